@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportpulse.config import DEFAULT_PROFILE, TokenProfile
+from reportpulse.functions.dates import parse_created
 from reportpulse.operators.manifest import TARGET_LANG, clean_manifest
 from reportpulse.operators.sentences import TextRules
 from reportpulse.operators.sentiment import Lexicon
 from reportpulse.sources.tables import read_table
 
 
+def target_rows(manifest: DataFrame, target_lang: str, dated: bool) -> DataFrame:
+    """Clean manifest rows of the qualifying raw rows (see ``Corpus.target_manifest``)."""
+    rows = manifest.where(F.col("lang") == target_lang)
+    if dated:
+        rows = rows.where(parse_created("created").isNotNull())
+    return clean_manifest(rows, target_lang)
+
+
 @dataclass
 class Corpus:
     """The tables of one corpus folder, with word lists read once."""
@@ -52,9 +61,10 @@ class Corpus:
         return clean_manifest(self.manifest, self.target_lang)
 
     def target_manifest(self, dated: bool) -> DataFrame:
-        """Clean manifest rows in the target language, optionally only the dated ones."""
-        m = self.clean_manifest().where(F.col("lang") == self.target_lang)
-        return m.where(F.col("created").isNotNull()) if dated else m
+        """One row per document among the manifest rows in the target language (and, when
+        ``dated``, with a valid creation date): the qualifying rows are selected first,
+        then each path's row with the smallest source path and created text is kept."""
+        return target_rows(self.manifest, self.target_lang, dated)
 
     def with_text(self, manifest_rows: DataFrame) -> DataFrame:
         """Manifest rows with their stored text (NULL when the document is missing)."""
