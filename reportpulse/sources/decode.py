@@ -16,6 +16,7 @@ from xml.etree import ElementTree
 W_NS = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 A_NS = "{http://schemas.openxmlformats.org/drawingml/2006/main}"
 DCTERMS_CREATED = "{http://purl.org/dc/terms/}created"
+CREATED_TEXT = re.compile(r"<dcterms:created\b[^>]*>([^<]*)</dcterms:created>")
 SLIDE_NAME = re.compile(r"^ppt/slides/slide(\d+)\.xml$")
 
 Decoder = Callable[[bytes], tuple[str, "str | None"]]
@@ -53,14 +54,23 @@ def _xml(pkg: zipfile.ZipFile, name: str) -> ElementTree.Element:
 
 
 def package_created(pkg: zipfile.ZipFile) -> str | None:
-    """``dcterms:created`` of ``docProps/core.xml``, or None."""
+    """``dcterms:created`` of ``docProps/core.xml``, or None.
+
+    Some writers leave a namespace prefix undeclared, which a strict XML parser rejects;
+    the element is then read from the raw text.
+    """
     if "docProps/core.xml" not in pkg.namelist():
         return None
     try:
-        node = ElementTree.fromstring(pkg.read("docProps/core.xml")).find(".//" + DCTERMS_CREATED)
-    except (ElementTree.ParseError, zipfile.BadZipFile, OSError):
+        raw = pkg.read("docProps/core.xml")
+    except (zipfile.BadZipFile, OSError):
         return None
-    return node.text if node is not None and node.text is not None else None
+    try:
+        node = ElementTree.fromstring(raw).find(".//" + DCTERMS_CREATED)
+        return node.text if node is not None and node.text is not None else None
+    except ElementTree.ParseError:
+        m = CREATED_TEXT.search(raw.decode("utf-8", errors="replace"))
+        return m.group(1) if m else None
 
 
 def decode_docx(data: bytes) -> tuple[str, str | None]:
