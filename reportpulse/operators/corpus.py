@@ -113,10 +113,43 @@ def key_collisions(keyed: DataFrame, extracted: DataFrame) -> DataFrame:
     return groups.join(kept, "doc_key", "left").select("doc_key", "n_files", "paths", "kept_path")
 
 
-def as_store_rows(ingested: DataFrame) -> DataFrame:
-    """Ingested documents in the store's shape: ``doc_path, text, metadata, lang``."""
-    metadata = F.when(F.col("created").isNotNull(),
-                      F.create_map(F.lit("Creation-Date"), F.col("created")))
+# Metadata keys of the stored documents: the creation date as the file gave it, and the
+# source file the document was extracted from.
+CREATED_KEY = "Creation-Date"
+SOURCE_KEY = "Source-Path"
+
+
+def as_store_rows(ingested: DataFrame, with_source: bool = False) -> DataFrame:
+    """Ingested documents in the store's shape: ``doc_path, text, metadata, lang``.
+
+    ``metadata`` holds the creation date when known and, with ``with_source``, the source
+    path, so a manifest can be derived from the store alone.
+    """
+    created = F.when(F.col("created").isNotNull(),
+                     F.create_map(F.lit(CREATED_KEY), F.col("created")))
+    if with_source:
+        source = F.create_map(F.lit(SOURCE_KEY), F.col("source_path"))
+        metadata = F.when(created.isNull(), source).otherwise(F.map_concat(created, source))
+    else:
+        metadata = created
     return ingested.select(
         F.concat(F.lit("store/"), F.col("doc_key"), F.lit(".json")).alias("doc_path"),
         "text", metadata.cast("map<string,string>").alias("metadata"), "lang")
+
+
+def manifest_rows(store_rows: DataFrame) -> DataFrame:
+    """``(source_path, doc_path, lang, created)`` derived from stored documents; created
+    is the raw creation-date text, '' when absent, as the append-only manifest holds it."""
+    meta = F.col("metadata")
+    return store_rows.select(
+        F.try_element_at(meta, F.lit(SOURCE_KEY)).alias("source_path"), "doc_path", "lang",
+        F.coalesce(F.try_element_at(meta, F.lit(CREATED_KEY)), F.lit("")).alias("created"))
+
+
+def ingested_rows(store_rows: DataFrame) -> DataFrame:
+    """``(doc_key, source_path, text, created, lang)`` of stored documents."""
+    meta = F.col("metadata")
+    key = F.regexp_replace(F.regexp_replace("doc_path", r"^store/", ""), r"\.json$", "")
+    return store_rows.select(
+        key.alias("doc_key"), F.try_element_at(meta, F.lit(SOURCE_KEY)).alias("source_path"),
+        "text", F.try_element_at(meta, F.lit(CREATED_KEY)).alias("created"), "lang")

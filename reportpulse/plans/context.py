@@ -13,7 +13,7 @@ from reportpulse.functions.dates import parse_created
 from reportpulse.operators.manifest import TARGET_LANG, clean_manifest
 from reportpulse.operators.sentences import TextRules
 from reportpulse.operators.sentiment import Lexicon
-from reportpulse.sources.tables import read_table
+from reportpulse.sources.tables import read_table, spread
 
 
 def target_rows(manifest: DataFrame, target_lang: str, dated: bool) -> DataFrame:
@@ -36,17 +36,20 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    @property
+    @cached_property
     def docs(self) -> DataFrame:
-        return self.table("report_docs")
+        """The document store, spread over the cores when its scan is narrow (the text
+        pipeline is CPU-bound per document)."""
+        return spread(self.table("report_docs"), "doc_path")
 
     @property
     def manifest(self) -> DataFrame:
         return self.table("report_manifest")
 
-    @property
+    @cached_property
     def files(self) -> DataFrame:
-        return self.table("report_files")
+        """The report-file listing, spread like ``docs`` (extraction is CPU-bound per file)."""
+        return spread(self.table("report_files"), "path")
 
     @cached_property
     def rules(self) -> TextRules:

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
+from reportpulse.config import new_run_folder
 from reportpulse.operators import corpus as C
 from reportpulse.operators.language import detect_language
 from reportpulse.plans.context import Corpus
 from reportpulse.sources.decode import Decoder
+from reportpulse.sources.outputs import (REJECTS_SCHEMA, read_table_or_empty, write_manifest,
+                                         write_rejects)
+from reportpulse.sources.tables import REPORT_DOCS_SCHEMA
 
 # Where the analysts' report folders are mounted; keys are relative to it.
 CORPUS_ROOT = "/data/informes"
@@ -46,12 +52,20 @@ def extract_documents(spark: SparkSession, folder: str) -> DataFrame:
     return extract_all(Corpus(spark, folder))
 
 
-def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Report files that could not be extracted, with their extension and the reason."""
+def extraction_rejects(spark: SparkSession, folder: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Report files that could not be extracted, with their extension and the reason.
+
+    The rejects are written to ``out_dir`` (a fresh folder by default) so they can be
+    inspected and retried, and returned as read back from there.
+    """
     c = Corpus(spark, folder)
     ext = C.scan_corpus(c.files.select("path")).select("path", "ext")
-    return (extract_all(c).where(F.col("error").isNotNull())
-            .join(ext, "path").select("path", "ext", "error"))
+    rejects = (extract_all(c).where(F.col("error").isNotNull())
+               .join(ext, "path").select("path", "ext", "error"))
+    path = out_dir or new_run_folder(spark, "rejects")
+    write_rejects(rejects, path)
+    return read_table_or_empty(spark, path, REJECTS_SCHEMA)
 
 
 def document_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +81,16 @@ def document_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_batch(c: Corpus, root: str = CORPUS_ROOT,
-                 decoders: dict[str, Decoder] | None = None) -> tuple[DataFrame, DataFrame]:
+                 decoders: dict[str, Decoder] | None = None,
+                 stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(documents, rejects)`` of one incremental ingest run.
 
-    New files (keys not in the store) are extracted; among a key's successful files the
-    smallest path wins; failures are returned as rejects and retried on a later run.
-    Languages are detected from the extracted text with the word profiles.
+    New files (keys whose store path is not in ``stored``, by default the document store)
+    are extracted; among a key's successful files the smallest path wins; failures are
+    returned as rejects and retried on a later run. Languages are detected from the
+    extracted text with the word profiles.
     """
-    fresh = C.new_files(_keyed(c, root), c.docs)
+    fresh = C.new_files(_keyed(c, root), c.docs if stored is None else stored)
     files = C.files_for(C.scan_corpus(c.files), fresh)
     extracted = C.extract(files).join(fresh.select("path", "doc_key"), "path")
     docs = C.pick_per_key(extracted)
@@ -87,16 +103,63 @@ def ingest_batch(c: Corpus, root: str = CORPUS_ROOT,
     return documents, rejects
 
 
-def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents one incremental ingest run stores."""
-    return ingest_batch(Corpus(spark, folder))[0]
+class IngestStore:
+    """A document store made of a base table plus the documents ingest runs appended.
+
+    ``<out_dir>/store/run=<id>`` holds what each run added, ``<out_dir>/manifest`` the
+    manifest derived from everything appended, ``<out_dir>/rejects`` the last run's
+    failures. A run first appends its documents and only then rewrites the manifest from
+    the store, so a run stopped between the two writes loses nothing: the next run skips
+    the stored keys and derives the manifest again. Stored rows are never rewritten.
+    """
+
+    def __init__(self, c: Corpus, out_dir: str, root: str = CORPUS_ROOT):
+        self.c, self.out_dir, self.root = c, out_dir.rstrip("/"), root
+
+    def appended(self) -> DataFrame:
+        return read_table_or_empty(self.c.spark, f"{self.out_dir}/store",
+                                   REPORT_DOCS_SCHEMA + ", run string")
+
+    def stored_paths(self) -> DataFrame:
+        return self.c.docs.select("doc_path").unionByName(self.appended().select("doc_path"))
 
+    def run(self, decoders: dict[str, Decoder] | None = None) -> DataFrame:
+        """Ingest the files whose keys are not stored yet; returns this run's documents."""
+        documents, rejects = ingest_batch(self.c, self.root, decoders, self.stored_paths())
+        run_id = uuid.uuid4().hex[:12]
+        (C.as_store_rows(documents, with_source=True)
+         .write.mode("overwrite").parquet(f"{self.out_dir}/store/run={run_id}"))
+        write_manifest(self.manifest(), f"{self.out_dir}/manifest")
+        write_rejects(rejects, f"{self.out_dir}/rejects")
+        return self.documents(run_id)
 
-def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
+    def manifest(self) -> DataFrame:
+        """``(source_path, doc_path, lang, created)``: one row per appended document."""
+        return C.manifest_rows(self.appended())
+
+    def documents(self, run_id: str | None = None) -> DataFrame:
+        """``(doc_key, source_path, text, created, lang)`` of the appended documents."""
+        rows = self.appended()
+        if run_id is not None:
+            rows = rows.where(F.col("run") == run_id)
+        return C.ingested_rows(rows)
+
+    def merged(self) -> DataFrame:
+        """The whole store with ``is_new`` marking the appended rows."""
+        old = self.c.docs.select("doc_path", "text", "lang", F.lit(False).alias("is_new"))
+        new = self.appended().select("doc_path", "text", "lang", F.lit(True).alias("is_new"))
+        return old.unionByName(new)
+
+
+def ingest_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The documents one incremental ingest run stores (appended under ``out_dir``)."""
+    store = IngestStore(Corpus(spark, folder), out_dir or new_run_folder(spark, "ingest"))
+    return store.run()
+
+
+def upsert_documents(spark: SparkSession, folder: str, out_dir: str | None = None
+                     ) -> DataFrame:
     """The store after one ingest: every stored document unchanged plus the new ones."""
-    c = Corpus(spark, folder)
-    new_rows = C.as_store_rows(ingest_reports(spark, folder))
-    old = c.docs.select("doc_path", "text", "lang", F.lit(False).alias("is_new"))
-    added = (new_rows.join(c.docs.select("doc_path"), "doc_path", "left_anti")
-             .select("doc_path", "text", "lang", F.lit(True).alias("is_new")))
-    return old.unionByName(added)
+    store = IngestStore(Corpus(spark, folder), out_dir or new_run_folder(spark, "ingest"))
+    store.run()
+    return store.merged()

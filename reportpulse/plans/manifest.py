@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reportpulse.config import new_run_folder
 from reportpulse.operators import language as L
 from reportpulse.operators import manifest as M
 from reportpulse.plans.context import Corpus
+from reportpulse.sources.outputs import STORE_MANIFEST_SCHEMA, write_manifest
 
 
 def document_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +21,14 @@ def clean_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return Corpus(spark, folder).clean_manifest().drop("created_text")
 
 
-def manifest_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Unlisted documents, orphan manifest rows and repeated appends."""
+def manifest_gaps(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Unlisted documents, orphan manifest rows and repeated appends.
+
+    The manifest is also rebuilt from the store into ``out_dir`` (a fresh folder by
+    default), so the unlisted documents become visible to the jobs that read it.
+    """
     c = Corpus(spark, folder)
+    write_manifest(M.rebuild_manifest(c.docs), out_dir or new_run_folder(spark, "manifest"))
     return M.manifest_gaps(c.manifest, c.docs)
 
 
@@ -37,9 +44,13 @@ def language_counts(spark: SparkSession, folder: str) -> DataFrame:
     return M.language_counts(c.clean_manifest(), c.target_lang)
 
 
-def rebuild_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest derived from the document store."""
-    return M.rebuild_manifest(Corpus(spark, folder).docs)
+def rebuild_manifest(spark: SparkSession, folder: str, out_dir: str | None = None
+                     ) -> DataFrame:
+    """The manifest derived from the document store, overwritten in ``out_dir`` (a fresh
+    folder by default) and returned as read back from there."""
+    path = out_dir or new_run_folder(spark, "manifest")
+    write_manifest(M.rebuild_manifest(Corpus(spark, folder).docs), path)
+    return spark.read.schema(STORE_MANIFEST_SCHEMA).parquet(path)
 
 
 def detect_language(spark: SparkSession, folder: str) -> DataFrame:

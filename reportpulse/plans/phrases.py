@@ -14,7 +14,7 @@ from reportpulse.operators.ranking import top_k
 from reportpulse.operators.sentences import add_kept_sentences
 from reportpulse.operators.sentiment import polarity
 from reportpulse.plans.context import Corpus
-from reportpulse.plans.sentiment import score_reports_of
+from reportpulse.plans.sentiment import score_table
 
 TOP_PHRASES = 20
 
@@ -136,7 +136,7 @@ def top_phrases_by_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent learned phrases of positive and of negative reports."""
     c = Corpus(spark, folder)
     view = phrase_view(c, learn(c).merged2)
-    labelled = (score_reports_of(c).select("doc_path", polarity("score").alias("polarity"))
+    labelled = (score_table(c).select("doc_path", polarity("score").alias("polarity"))
                 .where(F.col("polarity").isin("positive", "negative")))
     occ = (view.join(labelled, "doc_path")
            .select("doc_path", "polarity", F.explode(F.arrays_zip("tokens", "parts")).alias("z"))

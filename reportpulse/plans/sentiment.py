@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportpulse.config import new_run_folder
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import add_kept_sentences
 from reportpulse.plans.context import Corpus
+from reportpulse.sources.outputs import (SCORE_COLUMNS, read_index_csv, read_scores,
+                                         write_index_csv, write_scores)
 
-SCORE_COLUMNS = ("doc_path", "source_path", "lang", "created", "score", "n_scored",
-                 "n_sentences")
 FIRST_HALF_2016 = (dt.date(2016, 1, 1), dt.date(2016, 6, 30))
 
 
@@ -28,22 +29,45 @@ def score_reports_of(c: Corpus, lexicon: sen.Lexicon | None = None) -> DataFrame
                                keep=("source_path", "lang", "created")).select(*SCORE_COLUMNS)
 
 
-def score_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every dated Spanish report: mean sentence score, scored and kept sentences."""
-    return score_reports_of(Corpus(spark, folder))
+def score_table(c: Corpus, lexicon: sen.Lexicon | None = None, out_dir: str | None = None,
+                name: str = "scores") -> DataFrame:
+    """Score the reports, overwrite the score table (partitioned by month) and read it back.
 
+    Later steps (polarity, periods, the index, quantiles, topic selection) read the written
+    table: each document is scored once, the lineage back to the text is cut, and filters
+    on scores or months reach a Parquet scan instead of the text pipeline.
+    """
+    path = out_dir or new_run_folder(c.spark, name)
+    write_scores(score_reports_of(c, lexicon), path)
+    return read_scores(c.spark, path)
+
+
+def score_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Score every dated Spanish report: mean sentence score, scored and kept sentences.
+
+    The scores are written to ``out_dir`` (a fresh folder under the shared work root when
+    not given), partitioned by month, and returned as read from there.
+    """
+    return score_table(Corpus(spark, folder), out_dir=out_dir)
 
-def stemmed_scores_of(c: Corpus) -> DataFrame:
-    """Scores with tokens and lexicon both reduced to Spanish stems before matching."""
+
+def stemmed_lexicon_of(c: Corpus) -> sen.Lexicon:
+    """The stemmed lexicon as the corpus tokens whose stems it holds."""
     kept = add_kept_sentences(_reports(c).select("doc_path", "text"), c.rules)
     sentences = kept.select(F.inline("kept"))
-    lexicon = sen.stem_hit_lexicon(sentences, c.table("sentiment_words"))
-    return score_reports_of(c, lexicon)
+    return sen.stem_hit_lexicon(sentences, c.table("sentiment_words"))
+
+
+def stemmed_scores_of(c: Corpus, out_dir: str | None = None) -> DataFrame:
+    """Scores with tokens and lexicon both reduced to Spanish stems before matching,
+    written to their own score table."""
+    return score_table(c, stemmed_lexicon_of(c), out_dir, "stemmed-scores")
 
 
-def score_reports_stemmed(spark: SparkSession, folder: str) -> DataFrame:
-    """The report scores computed on Spanish stems."""
-    return stemmed_scores_of(Corpus(spark, folder))
+def score_reports_stemmed(spark: SparkSession, folder: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    """The report scores computed on Spanish stems (written like ``score_reports``)."""
+    return stemmed_scores_of(Corpus(spark, folder), out_dir)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +88,7 @@ def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def polarity_of(c: Corpus) -> DataFrame:
-    s = score_reports_of(c)
+    s = score_table(c)
     return s.select("doc_path", "created", "score", sen.polarity("score").alias("polarity"))
 
 
@@ -86,15 +110,26 @@ def period_polarity_documents(spark: SparkSession, folder: str, start=FIRST_HALF
     return sen.select_polarity(documents_in_period(spark, folder, start, end), polarity)
 
 
-def monthly_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The gap-filled monthly relative sentiment index."""
-    return idx.monthly_index(score_reports_of(Corpus(spark, folder)))
+def index_series(scores: DataFrame, out_dir: str | None = None, name: str = "index"
+                 ) -> DataFrame:
+    """Write the gap-filled monthly index of a score table as one CSV with a header,
+    ordered by month, and return it as read from that file."""
+    path = out_dir or new_run_folder(scores.sparkSession, name)
+    write_index_csv(idx.monthly_index(scores), path)
+    return read_index_csv(scores.sparkSession, path)
+
+
+def monthly_sentiment_index(spark: SparkSession, folder: str, out_dir: str | None = None
+                            ) -> DataFrame:
+    """The gap-filled monthly relative sentiment index (also written as CSV)."""
+    return index_series(score_table(Corpus(spark, folder)), out_dir)
 
 
-def monthly_index_between(spark: SparkSession, folder: str, start, end) -> DataFrame:
+def monthly_index_between(spark: SparkSession, folder: str, start, end,
+                          out_dir: str | None = None) -> DataFrame:
     """The monthly index of reports created between two bounds (both inclusive)."""
-    scores = sen.select_period(score_reports_of(Corpus(spark, folder)), start, end)
-    return idx.monthly_index(scores)
+    scores = sen.select_period(score_table(Corpus(spark, folder)), start, end)
+    return index_series(scores, out_dir)
 
 
 def monthly_index_2016(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,14 +137,15 @@ def monthly_index_2016(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_index_between(spark, folder, "2016-01", "2016-12")
 
 
-def monthly_index_stemmed(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_index_stemmed(spark: SparkSession, folder: str, out_dir: str | None = None
+                          ) -> DataFrame:
     """The monthly index computed from stemmed document scores."""
-    return idx.monthly_index(stemmed_scores_of(Corpus(spark, folder)))
+    return index_series(stemmed_scores_of(Corpus(spark, folder)), out_dir, "stemmed-index")
 
 
 def monthly_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10/50/90th percentiles and mean of document scores per month."""
-    return idx.monthly_score_quantiles(score_reports_of(Corpus(spark, folder)))
+    return idx.monthly_score_quantiles(score_table(Corpus(spark, folder)))
 
 
 def lexicon_word_frequency_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +173,7 @@ def corpus_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """
     c = Corpus(spark, folder)
     stored = c.docs.select("doc_path", F.lit(True).alias("_stored"))
-    scored = (score_reports_of(c)
+    scored = (score_table(c)
               .select("doc_path", F.lit(True).alias("_dated"), "n_sentences", "score",
                       sen.polarity("score").alias("polarity")))
     rows = c.clean_manifest().join(stored, "doc_path", "left").join(scored, "doc_path", "left")

@@ -9,7 +9,7 @@ from reportpulse.plans.context import Corpus
 from reportpulse.sources.tables import table_path
 from reportpulse.streaming.ingest import IngestStream
 from reportpulse.streaming.scores import ScoreStream
-from reportpulse.streaming.tables import new_run_folder
+from reportpulse.config import new_run_folder
 
 
 def stream_ingest_reports(spark: SparkSession, folder: str, out_dir: str | None = None

@@ -9,14 +9,14 @@ from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportpulse.config import materialize
+from reportpulse.config import materialize, new_run_folder
 from reportpulse.operators import topics as T
 from reportpulse.operators import vocabulary as V
 from reportpulse.operators.sentences import add_kept_sentences, flatten_kept, ngram_array
 from reportpulse.operators.sentiment import select_period, select_polarity, polarity
 from reportpulse.plans import phrases as PH
 from reportpulse.plans.context import Corpus
-from reportpulse.plans.sentiment import FIRST_HALF_2016, score_reports_of
+from reportpulse.plans.sentiment import FIRST_HALF_2016, score_table
 
 GRID_K = (5, 10, 20, 40)
 VIEWS = ("phrase", "uni", "bi", "tri")
@@ -26,7 +26,7 @@ SINGLE_K = 10
 def selected_reports(c: Corpus, start=None, end=None, polarity_value: str | None = None
                      ) -> DataFrame:
     """``doc_path`` of the scored reports of a period and polarity (all when unset)."""
-    s = score_reports_of(c).select("doc_path", "created", polarity("score").alias("polarity"))
+    s = score_table(c).select("doc_path", "created", polarity("score").alias("polarity"))
     if start is not None or end is not None:
         s = select_period(s, start, end)
     return select_polarity(s, polarity_value).select("doc_path")
@@ -112,22 +112,36 @@ def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str |
     return out
 
 
-def fit_topic_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Sixteen topic models (four views, k of 5, 10, 20, 40) over all scored reports."""
-    c = Corpus(spark, folder)
-    return grid(c, selected_reports(c))
+def topic_run_folder(base: str, start, end, polarity_value: str | None) -> str:
+    """The folder of one topic run, named by its period and polarity."""
+    return os.path.join(base, f"{start or 'start'}_{end or 'end'}_{polarity_value or 'all'}")
 
 
-def negative_topics_first_half_2016(spark: SparkSession, folder: str) -> DataFrame:
-    """The sixteen-model topic run of the negative reports of January to June 2016."""
+def topic_run(spark: SparkSession, folder: str, start=None, end=None,
+              polarity_value: str | None = None, out_dir: str | None = None,
+              ks=GRID_K, views=VIEWS) -> DataFrame:
+    """The topic models of one period and polarity, every view and k.
+
+    Each view's vocabulary and bag of words and each model are saved under
+    ``<out_dir>/<start>_<end>_<polarity>/<view>[/k=<k>]`` (``out_dir`` defaults to a fresh
+    folder under the shared work root).
+    """
     c = Corpus(spark, folder)
-    sel = selected_reports(c, FIRST_HALF_2016[0], FIRST_HALF_2016[1], "negative")
-    return grid(c, materialize(sel))
+    sel = materialize(selected_reports(c, start, end, polarity_value))
+    base = out_dir or new_run_folder(spark, "topics")
+    return grid(c, sel, ks, views, topic_run_folder(base, start, end, polarity_value))
 
 
-def topic_run_folder(base: str, start, end, polarity_value: str | None) -> str:
-    """The folder of one topic run, named by its period and polarity."""
-    return os.path.join(base, f"{start or 'start'}_{end or 'end'}_{polarity_value or 'all'}")
+def fit_topic_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Sixteen topic models (four views, k of 5, 10, 20, 40) over all scored reports."""
+    return topic_run(spark, folder, out_dir=out_dir)
+
+
+def negative_topics_first_half_2016(spark: SparkSession, folder: str,
+                                    out_dir: str | None = None) -> DataFrame:
+    """The sixteen-model topic run of the negative reports of January to June 2016."""
+    return topic_run(spark, folder, FIRST_HALF_2016[0], FIRST_HALF_2016[1], "negative",
+                     out_dir)
 
 
 def _unigram_inputs(c: Corpus) -> tuple[DataFrame, TopicInputs]:
@@ -147,11 +161,16 @@ def topic_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return V.prune_vocabulary(V.term_document_frequency(unigram_view(c, selected_reports(c))))
 
 
-def bag_of_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Sparse unigram counts per scored report over the pruned vocabulary."""
+def bag_of_words(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Sparse unigram counts per scored report over the pruned vocabulary, saved together
+    with the vocabulary under ``out_dir`` and returned as read back from there."""
     c = Corpus(spark, folder)
     tokens = materialize(unigram_view(c, selected_reports(c)))
-    return V.bag_of_words(tokens, V.prune_vocabulary(V.term_document_frequency(tokens)))
+    vocab = V.prune_vocabulary(V.term_document_frequency(tokens))
+    inputs = TopicInputs(vocab, V.bag_of_words(tokens, vocab), tokens.limit(0))
+    path = out_dir or new_run_folder(spark, "bag-of-words")
+    inputs.save(path)
+    return spark.read.parquet(os.path.join(path, "bow")).select("doc_path", "term_id", "n")
 
 
 @dataclass
@@ -162,10 +181,17 @@ class FittedTopics:
     theta: DataFrame
 
 
-def fitted(c: Corpus, k: int = SINGLE_K) -> FittedTopics:
+def fitted(c: Corpus, k: int = SINGLE_K, out_dir: str | None = None) -> FittedTopics:
+    """Fit the unigram model, save it with its vocabulary and counts under ``out_dir``
+    (a fresh folder by default), and derive phi and theta from the reloaded model."""
     _, inputs = _unigram_inputs(c)
     model = fit(inputs, k)
     spark = c.spark
+    if model is not None:
+        path = out_dir or new_run_folder(spark, "topic-model")
+        inputs.save(path)
+        model.write().overwrite().save(os.path.join(path, f"k={k}", "model"))
+        model = LocalLDAModel.load(os.path.join(path, f"k={k}", "model"))
     if model is None:
         return FittedTopics(spark.createDataFrame([], "topic int, term string, weight double"),
                             spark.createDataFrame([], "doc_path string, topic int, theta double, doc_len bigint"))

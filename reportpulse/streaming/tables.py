@@ -3,31 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reportpulse.config import checkpoint_dir
-
-
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and output tables.
-
-    The cluster's checkpoint folder (``spark.checkpoint.dir``) first, then the streaming
-    checkpoint location, then the warehouse folder; all three are shared storage on a
-    cluster.
-    """
-    root = (checkpoint_dir(spark)
-            or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-            or spark.conf.get("spark.sql.warehouse.dir"))
-    return root.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under the shared work root."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def read_table_stream(spark: SparkSession, table_file: str, schema: str,
