@@ -17,6 +17,7 @@ from reportpulse.operators.sentiment import select_period, select_polarity, pola
 from reportpulse.plans import phrases as PH
 from reportpulse.plans.context import Corpus
 from reportpulse.plans.sentiment import FIRST_HALF_2016, score_table
+from reportpulse.sources.tables import spread
 
 GRID_K = (5, 10, 20, 40)
 VIEWS = ("phrase", "uni", "bi", "tri")
@@ -65,11 +66,21 @@ class TopicInputs:
 
     @staticmethod
     def build(doc_tokens: DataFrame) -> "TopicInputs":
+        """Vocabulary, counts and vectors of a view, each computed once.
+
+        Every LDA pass maps over the vector table, so once computed it is spread over the
+        cluster's cores when it came out in fewer partitions (a small selection after
+        adaptive coalescing), instead of leaving the fits to one or two tasks.
+        """
         vocab = V.prune_vocabulary(V.term_document_frequency(doc_tokens))
         bow = materialize(V.bag_of_words(doc_tokens, vocab))
         terms = T.vocabulary_terms(vocab)
-        vectors = (materialize(T.count_vectors(doc_tokens, terms)) if terms
-                   else doc_tokens.select("doc_path").limit(0))
+        if not terms:
+            return TopicInputs(vocab, bow, doc_tokens.select("doc_path").limit(0))
+        vectors = materialize(T.count_vectors(doc_tokens, terms))
+        spread_vectors = spread(vectors, "doc_path")
+        if spread_vectors is not vectors:
+            vectors = materialize(spread_vectors)
         return TopicInputs(vocab, bow, vectors)
 
     def save(self, path: str) -> None:
