@@ -7,7 +7,7 @@ number of months is tiny, so a month holding a third of all documents costs noth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportpulse.functions.dates import utc_month_end
@@ -49,6 +49,38 @@ def monthly_index(scores: DataFrame, created: str = "created") -> DataFrame:
     return fill_months(monthly_aggregate(scores, created))
 
 
+def firm_of(path: str, root: str) -> Column:
+    """The research firm of a source path: its first folder under the corpus ``root``."""
+    prefix = root.rstrip("/") + "/"
+    rel = F.when(F.col(path).startswith(prefix),
+                 F.substring(F.col(path), len(prefix) + 1, 1 << 30))
+    return F.nullif(F.regexp_extract(rel, r"^([^/]+)/", 1), F.lit(""))
+
+
+def group_monthly_index(scores: DataFrame, group: str, created: str = "created") -> DataFrame:
+    """The monthly index per group, each group's empty months filled between its own first
+    and last month.
+
+    Month sums are combined map-side per (group, month), so a group holding a third of all
+    documents adds only its partial sums to the shuffle; the month range of each group is a
+    short generated sequence (one row per month), joined back on (group, month).
+    """
+    monthly = (scores.where(F.col(created).isNotNull() & F.col(group).isNotNull())
+               .withColumn("month", utc_month_end(created))
+               .groupBy(group, "month")
+               .agg(F.count("*").alias("n_docs"),
+                    F.sum("n_scored").cast("bigint").alias("n_scored"),
+                    F.sum("n_sentences").cast("bigint").alias("n_sentences"),
+                    F.avg("score").alias("score")))
+    bounds = monthly.groupBy(group).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    months = bounds.select(group, F.explode(F.sequence(
+        F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))).alias("m"))
+    months = months.select(group, F.last_day("m").alias("month"))
+    return (months.join(monthly, [group, "month"], "left")
+            .select(group, "month", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"),
+                    "n_scored", "n_sentences", "score"))
+
+
 def monthly_score_quantiles(scores: DataFrame, accuracy: int = 10_000,
                             created: str = "created") -> DataFrame:
     """Per month with a score: scored documents, approximate 10/50/90th percentiles, mean.

@@ -1,7 +1,7 @@
 """Language detection by word profiles.
 
 Each document's word tokens are exploded and joined to a ``(lang, word, weight)`` profile
-table. The profile is a bounded reference table, broadcast after its size is checked; the
+table. The profile is a bounded lookup table, broadcast after its size is checked; the
 per-(document, language) sums are combined map-side, so the shuffle carries at most one
 row per document and language.
 """

@@ -143,6 +143,19 @@ def monthly_index_stemmed(spark: SparkSession, folder: str, out_dir: str | None
     return index_series(stemmed_scores_of(Corpus(spark, folder)), out_dir, "stemmed-index")
 
 
+def firm_monthly_index(spark: SparkSession, folder: str, root: str = "/data/informes"
+                       ) -> DataFrame:
+    """The monthly sentiment index of each research firm (the first folder of a report's
+    source path under ``root``), to compare how positive each firm's analysts were.
+
+    Same measures and gap filling as the overall index, per firm between its own first and
+    last month; reports whose source path is outside ``root`` have no firm and are left out.
+    """
+    scores = score_table(Corpus(spark, folder))
+    return idx.group_monthly_index(scores.withColumn("firm", idx.firm_of("source_path", root)),
+                                   "firm")
+
+
 def monthly_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10/50/90th percentiles and mean of document scores per month."""
     return idx.monthly_score_quantiles(score_table(Corpus(spark, folder)))

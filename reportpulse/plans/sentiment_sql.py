@@ -157,3 +157,25 @@ SELECT o.month, w.category, w.word, count(*) AS n_occurrences,
 FROM occurrences o JOIN words w ON o.token = w.word
 GROUP BY o.month, w.category, w.word
 """
+
+FIRM_MONTHLY_INDEX = f"""
+WITH {SCORES},
+firms AS (
+  SELECT *, nullif(regexp_extract(substr(source_path, 16), '^([^/]+)/', 1), '') AS firm
+  FROM scores WHERE starts_with(source_path, '/data/informes/')
+),
+monthly AS (
+  SELECT firm, last_day(created::DATE) AS month, count(*) AS n_docs,
+         sum(n_scored) AS n_scored, sum(n_sentences) AS n_sentences, avg(score) AS score
+  FROM firms WHERE firm IS NOT NULL GROUP BY 1, 2
+),
+months AS (
+  SELECT firm, last_day(unnest(generate_series(date_trunc('month', min(month)),
+                                               date_trunc('month', max(month)),
+                                               INTERVAL 1 MONTH))::DATE) AS month
+  FROM monthly GROUP BY firm
+)
+SELECT m.firm, m.month, coalesce(x.n_docs, 0)::BIGINT AS n_docs, x.n_scored::BIGINT AS n_scored,
+       x.n_sentences::BIGINT AS n_sentences, x.score
+FROM months m LEFT JOIN monthly x ON m.firm = x.firm AND m.month = x.month
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reportpulse.operators import phrases as P
 from reportpulse.plans import phrases as PH
 from reportpulse.plans.context import Corpus
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def kept_docs(spark, sentences):

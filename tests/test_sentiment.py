@@ -11,8 +11,9 @@ from reportpulse.functions.dates import parse_created
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import TextRules
+from reportpulse.plans import sentiment as S
 from reportpulse.plans.context import Corpus
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 FILL = ["bolsa", "tasas", "deuda", "renta", "euro", "bonos", "plata", "oro"]
 
@@ -119,3 +120,14 @@ def test_swapping_lexicon_negates_scores_and_bounds_hold(spark, data_dir):
             assert -2 <= r["score"] <= 2
             assert abs(r["score"] + b[k]["score"]) < 1e-12
             assert r["n_scored"] <= r["n_sentences"]
+
+
+def test_firm_indexes_add_up_to_the_overall_index(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    firms = S.firm_monthly_index(spark, folder)
+    overall = S.monthly_sentiment_index(spark, folder)
+    per_month = firms.groupBy("month").agg(F.sum("n_docs").alias("n"))
+    joined = overall.join(per_month, "month", "left").select(
+        "month", "n_docs", F.coalesce("n", F.lit(0)).alias("n")).collect()
+    assert all(r["n_docs"] == r["n"] for r in joined)
+    assert firms.select("firm").distinct().count() > 1
