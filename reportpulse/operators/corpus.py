@@ -79,6 +79,9 @@ def extract(files: DataFrame, decoders: dict[str, Decoder] | None = None) -> Dat
 
     txt, docx and pptx are decoded by default; ``decoders`` maps further extensions to a
     function ``bytes -> (text, created)``. Failures give NULL text and created and an error.
+    Files reach Python in Arrow batches bounded in bytes by
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default) as well as in rows,
+    so large binary files do not pile up in one batch.
     """
     table = dict(DEFAULT_DECODERS)
     table.update(decoders or {})

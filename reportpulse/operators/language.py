@@ -1,9 +1,10 @@
 """Language detection by word profiles.
 
 Each document's word tokens are exploded and joined to a ``(lang, word, weight)`` profile
-table. The profile is a bounded lookup table, broadcast after its size is checked; the
-per-(document, language) sums are combined map-side, so the shuffle carries at most one
-row per document and language.
+table. When the profile's size check allows a broadcast, the join runs inside the scan's
+tasks and the per-(document, language) sums are combined map-side, so the shuffle carries
+at most one row per document and language. A profile too large to broadcast is joined by
+shuffle after the tokens are first counted per (document, word).
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ def detect_language(docs: DataFrame, profiles: DataFrame, key: str = "doc_path",
     in the chosen profile.
     """
     prof = profiles.select("lang", "word", "weight").distinct()
-    prof = F.broadcast(prof) if fits_broadcast(prof) else prof
     tokens = docs.select(key, F.explode(F.transform(
         F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0), lambda t: F.lower(t))
     ).alias("word"))
-    per_word = tokens.groupBy(key, "word").agg(F.count("*").alias("n"))
-    per_lang = (per_word.join(prof, "word")
-                .groupBy(key, "lang")
+    if fits_broadcast(prof):
+        hits = tokens.join(F.broadcast(prof), "word").withColumn("n", F.lit(1))
+    else:
+        per_word = tokens.groupBy(key, "word").agg(F.count("*").alias("n"))
+        hits = per_word.join(prof, "word")
+    per_lang = (hits.groupBy(key, "lang")
                 .agg(F.sum(F.col("weight") * F.col("n")).alias("total"),
                      F.sum("n").alias("hits")))
     best = per_lang.groupBy(key).agg(
