@@ -3,10 +3,13 @@
 Manifest rows arrive in any order, repeats included. A streaming aggregation keyed by
 ``doc_path`` keeps, in Spark's fault-tolerant state store, the best qualifying row seen so
 far (smallest source path, then created text) and emits only the documents whose choice
-changed in each micro-batch. Those documents are scored and upserted into the score table;
-the months they left or entered are recomputed from the score table and upserted into the
-monthly index. Late reports are never dropped: there is no watermark, and state holds one
-row per document.
+changed in each micro-batch. Each micro-batch first writes a change log: the changed
+documents' new scores and the months their old rows were in. The score table (hash
+buckets of ``doc_path``) is then upserted from the log, and the months the documents left
+or entered are recomputed from the score table into a new version of the monthly index.
+A re-run of a failed micro-batch reuses its log, so it repeats exactly the same updates.
+Late reports are never dropped: there is no watermark, and state holds one row per
+document.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from reportpulse.operators.index import fill_months, monthly_aggregate
 from reportpulse.operators.sentences import TextRules
 from reportpulse.operators.sentiment import Lexicon, score_documents
 from reportpulse.sources.tables import REPORT_MANIFEST_SCHEMA
-from reportpulse.streaming.tables import VersionedTable, read_table_stream
+from reportpulse.streaming.tables import (KeyBucketTable, VersionedTable, read_table_stream,
+                                          written)
 
 SCORES_SCHEMA = ("doc_path string, source_path string, lang string, created timestamp, "
                  "score double, n_scored bigint, n_sentences bigint")
@@ -33,7 +37,8 @@ class ScoreStream:
                  out_dir: str, target_lang: str = "es", with_index: bool = False):
         self.spark, self.docs, self.rules, self.lexicon = spark, docs, rules, lexicon
         self.target_lang, self.with_index = target_lang, with_index
-        self.scores = VersionedTable(spark, f"{out_dir}/scores", SCORES_SCHEMA)
+        self.out_dir = out_dir.rstrip("/")
+        self.scores = KeyBucketTable(spark, f"{out_dir}/scores", SCORES_SCHEMA, "doc_path")
         self.index = VersionedTable(spark, f"{out_dir}/index", INDEX_SCHEMA)
 
     def best_rows(self, manifest: DataFrame) -> DataFrame:
@@ -43,30 +48,37 @@ class ScoreStream:
         best = F.min(F.struct("source_path", "created", "lang"))
         return rows.groupBy("doc_path").agg(best.alias("best"))
 
+    def _change_log(self, changed: DataFrame, epoch: int) -> DataFrame:
+        """``SCORES_SCHEMA`` plus ``old_month``: the batch's new scores and the month of
+        each document's previous row, written once per epoch and reused by a re-run."""
+        path = f"{self.out_dir}/changes/epoch={epoch}"
+        if not written(self.spark, path):
+            rows = changed.select("doc_path", F.col("best.source_path").alias("source_path"),
+                                  F.col("best.lang").alias("lang"),
+                                  parse_created(F.col("best.created")).alias("created"))
+            with_text = rows.join(self.docs.select("doc_path", "text"), "doc_path", "left")
+            fresh = score_documents(with_text, self.rules, self.lexicon,
+                                    keep=("source_path", "lang", "created"))
+            old = self.scores.read().select(
+                "doc_path", utc_month_end("created").alias("old_month"))
+            (fresh.join(old, "doc_path", "left")
+             .select("doc_path", "source_path", "lang", "created", "score", "n_scored",
+                     "n_sentences", "old_month")
+             .write.mode("overwrite").parquet(path))
+        return self.spark.read.schema(SCORES_SCHEMA + ", old_month date").parquet(path)
+
     def process(self, changed: DataFrame, epoch: int) -> None:
-        rows = changed.select("doc_path", F.col("best.source_path").alias("source_path"),
-                              F.col("best.lang").alias("lang"),
-                              parse_created(F.col("best.created")).alias("created"))
-        with_text = rows.join(self.docs.select("doc_path", "text"), "doc_path", "left")
-        fresh = score_documents(with_text, self.rules, self.lexicon,
-                                keep=("source_path", "lang", "created")).select(
-            "doc_path", "source_path", "lang", "created", "score", "n_scored", "n_sentences")
-        current = self.scores.latest(before=epoch)
-        keys = rows.select("doc_path")
-        merged = current.join(keys, "doc_path", "left_anti").unionByName(fresh)
-        self.scores.write(merged, epoch)
+        log = self._change_log(changed, epoch)
+        self.scores.upsert(log.drop("old_month"))
         if self.with_index:
-            self._update_index(current.join(keys, "doc_path", "left_semi"), epoch)
+            self._update_index(log, epoch)
 
-    def _update_index(self, replaced: DataFrame, epoch: int) -> None:
-        scores = self.scores.latest()
-        touched = (replaced.select(utc_month_end("created").alias("month"))
-                   .unionByName(self.scores.latest().join(
-                       self.spark.read.parquet(f"{self.scores.path}/version={epoch}")
-                       .select("doc_path"), "doc_path", "left_semi")
-                       .select(utc_month_end("created").alias("month")))
-                   .distinct())
-        touched = F.broadcast(touched)
+    def _update_index(self, log: DataFrame, epoch: int) -> None:
+        touched = F.broadcast(
+            log.select(F.col("old_month").alias("month")).where(F.col("month").isNotNull())
+            .unionByName(log.select(utc_month_end("created").alias("month")))
+            .distinct())
+        scores = self.scores.read()
         recomputed = monthly_aggregate(scores.withColumn("_m", utc_month_end("created"))
                                        .join(touched, F.col("_m") == touched["month"], "left_semi")
                                        .drop("_m"))
@@ -86,7 +98,7 @@ class ScoreStream:
         query.awaitTermination()
 
     def score_table(self) -> DataFrame:
-        return self.scores.latest()
+        return self.scores.read()
 
     def monthly_index(self) -> DataFrame:
         """The index table with the empty months between first and last filled in."""

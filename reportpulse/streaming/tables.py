@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -71,3 +71,47 @@ class EpochAppendTable:
 
     def write(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+
+
+def written(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write left its success marker in ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(marker)
+
+
+class KeyBucketTable:
+    """A table upserted by key, stored in hash buckets of the key (``<path>/bucket=<b>``).
+
+    An upsert rewrites only the buckets that hold its keys (dynamic partition overwrite):
+    each such bucket's rows minus the upserted keys, plus the new rows. A failed write
+    leaves the old buckets in place, since a job's files are committed together, and
+    upserting the same rows again gives the same table. The cost of a micro-batch grows
+    with the buckets it touches, not with the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str,
+                 buckets: int = 256):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.buckets = buckets
+
+    def bucket_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema + ", bucket int")
+
+    def read(self) -> DataFrame:
+        return self._stored().drop("bucket")
+
+    def upsert(self, rows: DataFrame) -> None:
+        new = rows.withColumn("bucket", self.bucket_of(self.key))
+        touched = F.broadcast(new.select("bucket").distinct())
+        kept = (self._stored().join(touched, "bucket", "left_semi")
+                .join(rows.select(self.key), self.key, "left_anti"))
+        (kept.unionByName(new).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))

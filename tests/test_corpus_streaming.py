@@ -14,6 +14,7 @@ from reportpulse.plans import sentiment as SP
 from reportpulse.plans import streams as ST
 from reportpulse.plans.context import Corpus
 from reportpulse.streaming.ingest import IngestStream
+from reportpulse.streaming.scores import ScoreStream
 
 ROOT = "/data/informes"
 SPANISH = "la inflación y el mercado de bonos con las tasas del banco central " * 3
@@ -172,3 +173,42 @@ def test_clean_manifest_choice_gaps_and_buckets(spark):
                     ("repeated", "store/x.json"): 2}
     counts = {r[0]: (r[1], r[2]) for r in M.language_counts(M.clean_manifest(man)).collect()}
     assert counts == {"es": (1, 1), "other": (2, 0)}
+
+
+def test_stream_scores_with_late_rows_restart_and_replay(spark, small, scratch_dir):
+    manifest = spark.read.parquet(os.path.join(small, "report_manifest.parquet"))
+    listing = os.path.join(scratch_dir, "manifest")
+    # Rows arrive in four files in hash order, so a document's chosen row (smallest source
+    # path) often comes after a worse one and must replace it.
+    parts = manifest.withColumn("_p", F.pmod(F.xxhash64("source_path", "created"), F.lit(4)))
+    c = Corpus(spark, small)
+    out = os.path.join(scratch_dir, "out")
+
+    def run_stream():
+        job = ScoreStream(spark, c.docs, c.rules, c.lexicon, out, with_index=True)
+        job.run(listing, os.path.join(out, "_checkpoint"), max_files_per_trigger=1)
+        return job
+
+    for p in (0, 1):
+        parts.where(F.col("_p") == p).drop("_p").write.parquet(os.path.join(listing, f"part={p}"))
+    run_stream()
+    for p in (2, 3):
+        parts.where(F.col("_p") == p).drop("_p").write.parquet(os.path.join(listing, f"part={p}"))
+    job = run_stream()
+
+    batch = rows_of(SP.score_reports(spark, small), ["doc_path"])
+    streamed = rows_of(job.score_table(), ["doc_path"])
+    assert batch.keys() == streamed.keys()
+    assert all(close(batch[k], streamed[k]) for k in batch)
+    bi = rows_of(SP.monthly_sentiment_index(spark, small), ["month"])
+    si = rows_of(job.monthly_index(), ["month"])
+    assert bi.keys() == si.keys()
+    assert all(close(bi[k], si[k]) for k in bi)
+
+    # Replaying the last epoch (as after a failure) reuses its change log: nothing changes.
+    last = max(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "changes")))
+    job.process(spark.createDataFrame([], "doc_path string, best struct<source_path:string,"
+                                          "created:string,lang:string>"), last)
+    assert rows_of(job.score_table(), ["doc_path"]).keys() == batch.keys()
+    again = rows_of(job.monthly_index(), ["month"])
+    assert all(close(bi[k], again[k]) for k in bi)
