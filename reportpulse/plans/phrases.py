@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportpulse.config import TokenProfile, materialize
+from reportpulse.config import TokenProfile, materialize, new_run_folder
 from reportpulse.operators import phrases as P
 from reportpulse.operators.ranking import top_k
 from reportpulse.operators.sentences import add_kept_sentences
@@ -88,9 +88,16 @@ def level1_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return P.learn_level(spanish_documents(Corpus(spark, folder)))
 
 
-def learn_phrases(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted phrases of both levels."""
-    return learn(Corpus(spark, folder)).model.table()
+def learn_phrases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted phrases of both levels.
+
+    The model (both levels and the token profile they were learned under) is saved to
+    ``out_dir`` (a fresh folder under the shared work root by default) and the phrases are
+    returned from the reloaded model.
+    """
+    path = out_dir or new_run_folder(spark, "phrases")
+    learn(Corpus(spark, folder)).model.save(path)
+    return PhraseModel.load(spark, path).table()
 
 
 def _sentence_rows(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportpulse.config import new_run_folder
 from reportpulse.functions.stem import stem_table
 from reportpulse.operators import sentences as S
 from reportpulse.plans.context import Corpus
@@ -33,10 +34,21 @@ def tokenize_sentences(spark: SparkSession, folder: str) -> DataFrame:
     return S.tokenize_sentences(c.docs, c.rules)
 
 
-def sentence_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Filtered tokens of every sentence that keeps enough of them."""
+SENTENCE_TABLE_SCHEMA = "doc_path string, sent_idx int, tokens array<string>"
+
+
+def sentence_tokens(spark: SparkSession, folder: str, out_dir: str | None = None
+                    ) -> DataFrame:
+    """Filtered tokens of every sentence that keeps enough of them.
+
+    The sentence table is written once to ``out_dir`` (a fresh folder under the shared
+    work root by default) and returned as read from there, so later jobs reuse it instead
+    of tokenizing the documents again.
+    """
     c = Corpus(spark, folder)
-    return S.sentence_tokens(c.docs, c.rules)
+    path = out_dir or new_run_folder(spark, "sentences")
+    S.sentence_tokens(c.docs, c.rules).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SENTENCE_TABLE_SCHEMA).parquet(path)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
