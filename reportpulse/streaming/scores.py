@@ -4,9 +4,10 @@ Manifest rows arrive in any order, repeats included. A streaming aggregation key
 ``doc_path`` keeps, in Spark's fault-tolerant state store, the best qualifying row seen so
 far (smallest source path, then created text) and emits only the documents whose choice
 changed in each micro-batch. Each micro-batch first writes a change log: the changed
-documents' new scores and the months their old rows were in. The score table (hash
-buckets of ``doc_path``) is then upserted from the log, and the months the documents left
-or entered are recomputed from the score table into a new version of the monthly index.
+documents' new scores and the months their old rows were in. The score table (partitioned
+by month) is then upserted from the log, rewriting only the months the documents left or
+entered, and those months are recomputed from the score table into a new version of the
+monthly index.
 A re-run of a failed micro-batch reuses its log, so it repeats exactly the same updates.
 Late reports are never dropped: there is no watermark, and state holds one row per
 document.
@@ -22,7 +23,7 @@ from reportpulse.operators.index import fill_months, monthly_aggregate
 from reportpulse.operators.sentences import TextRules
 from reportpulse.operators.sentiment import Lexicon, score_documents
 from reportpulse.sources.tables import REPORT_MANIFEST_SCHEMA
-from reportpulse.streaming.tables import (KeyBucketTable, VersionedTable, read_table_stream,
+from reportpulse.streaming.tables import (MonthUpsertTable, VersionedTable, read_table_stream,
                                           written)
 
 SCORES_SCHEMA = ("doc_path string, source_path string, lang string, created timestamp, "
@@ -38,7 +39,8 @@ class ScoreStream:
         self.spark, self.docs, self.rules, self.lexicon = spark, docs, rules, lexicon
         self.target_lang, self.with_index = target_lang, with_index
         self.out_dir = out_dir.rstrip("/")
-        self.scores = KeyBucketTable(spark, f"{out_dir}/scores", SCORES_SCHEMA, "doc_path")
+        self.scores = MonthUpsertTable(spark, f"{out_dir}/scores", SCORES_SCHEMA, "doc_path",
+                                       utc_month_end("created"))
         self.index = VersionedTable(spark, f"{out_dir}/index", INDEX_SCHEMA)
 
     def best_rows(self, manifest: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ class ScoreStream:
 
     def process(self, changed: DataFrame, epoch: int) -> None:
         log = self._change_log(changed, epoch)
-        self.scores.upsert(log.drop("old_month"))
+        self.scores.upsert(log.drop("old_month"),
+                           log.select(F.col("old_month").alias("month"))
+                           .where(F.col("month").isNotNull()))
         if self.with_index:
             self._update_index(log, epoch)
 

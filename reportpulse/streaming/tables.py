@@ -81,37 +81,40 @@ def written(spark: SparkSession, path: str) -> bool:
     return fs.exists(marker)
 
 
-class KeyBucketTable:
-    """A table upserted by key, stored in hash buckets of the key (``<path>/bucket=<b>``).
-
-    An upsert rewrites only the buckets that hold its keys (dynamic partition overwrite):
-    each such bucket's rows minus the upserted keys, plus the new rows. A failed write
-    leaves the old buckets in place, since a job's files are committed together, and
-    upserting the same rows again gives the same table. The cost of a micro-batch grows
-    with the buckets it touches, not with the whole table.
+class MonthUpsertTable:
+    """A table upserted by key and stored partitioned by month (``<path>/month=<m>``).
+
+    An upsert rewrites only the months its rows enter or leave (dynamic partition
+    overwrite): each such month's stored rows minus the upserted keys, plus the new rows of
+    that month. Every rewritten month also gets one marker row with a NULL key, which
+    readers skip, so a month whose rows all moved away is emptied too. A failed write
+    leaves the old months in place, since a job's files are committed together, and
+    upserting the same rows again gives the same table. Reports change mostly in recent
+    months, so a micro-batch rewrites a few months rather than the whole table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str,
-                 buckets: int = 256):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, key
-        self.buckets = buckets
-
-    def bucket_of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, month: Column):
+        self.spark, self.path, self.schema, self.key, self.month = spark, path, schema, key, month
 
     def _stored(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema + ", bucket int").parquet(self.path)
+            return self.spark.read.schema(self.schema + ", month date").parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema + ", bucket int")
+            return self.spark.createDataFrame([], self.schema + ", month date")
 
     def read(self) -> DataFrame:
-        return self._stored().drop("bucket")
-
-    def upsert(self, rows: DataFrame) -> None:
-        new = rows.withColumn("bucket", self.bucket_of(self.key))
-        touched = F.broadcast(new.select("bucket").distinct())
-        kept = (self._stored().join(touched, "bucket", "left_semi")
+        return self._stored().where(F.col(self.key).isNotNull()).drop("month")
+
+    def upsert(self, rows: DataFrame, left_months: DataFrame) -> None:
+        """Replace the rows of ``rows``' keys; ``left_months`` (column ``month``) names the
+        months the previous rows of those keys were in."""
+        new = rows.withColumn("month", self.month)
+        touched = F.broadcast(new.select("month").unionByName(left_months.select("month"))
+                              .distinct())
+        kept = (self._stored().where(F.col(self.key).isNotNull())
+                .join(touched, "month", "left_semi")
                 .join(rows.select(self.key), self.key, "left_anti"))
-        (kept.unionByName(new).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in rows.schema.fields], "month")
+        (kept.unionByName(new).unionByName(markers).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.path))
