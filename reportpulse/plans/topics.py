@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LocalLDAModel
@@ -96,25 +97,37 @@ def fit(inputs: TopicInputs, k: int, seed: int = T.SEED) -> LocalLDAModel | None
     return T.fit_lda(inputs.vectors, k, seed)
 
 
+def _fit_one(view: str, inputs: TopicInputs, k: int, seed: int,
+             out_dir: str | None) -> DataFrame | None:
+    """Fit one model, save it when asked, and return its materialized topic-term rows."""
+    model = fit(inputs, k, seed)
+    if model is None:
+        return None
+    if out_dir:
+        model.write().overwrite().save(os.path.join(out_dir, view, f"k={k}", "model"))
+    return materialize(T.topic_terms(model, inputs.vocabulary)).select(
+        F.lit(view).alias("view"), F.lit(k).cast("int").alias("k"), "topic", "term", "weight")
+
+
 def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str | None = None,
          seed: int = T.SEED) -> DataFrame:
     """``(view, k, topic, term, weight)`` for every view and k; optionally saving each
-    view's vocabulary and counts and each model under ``out_dir/<view>/k=<k>``."""
+    view's vocabulary and counts and each model under ``out_dir/<view>/k=<k>``.
+
+    The fits of one view share its cached vectors and are submitted together from
+    separate threads: each LDA pass is a short distributed job, and running the k values
+    side by side keeps the cluster's cores busy between the passes of any one fit. Only
+    the models' k x vocabulary matrices sit on the driver at once.
+    """
     spark = c.spark
     results: list[DataFrame] = []
     for view, tokens in token_views(c, selection, views).items():
         inputs = TopicInputs.build(tokens)
         if out_dir:
             inputs.save(os.path.join(out_dir, view))
-        for k in ks:
-            model = fit(inputs, k, seed)
-            if model is None:
-                continue
-            if out_dir:
-                model.write().overwrite().save(os.path.join(out_dir, view, f"k={k}", "model"))
-            results.append(materialize(T.topic_terms(model, inputs.vocabulary)).select(
-                F.lit(view).alias("view"), F.lit(k).cast("int").alias("k"), "topic", "term",
-                "weight"))
+        with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+            fitted_k = list(pool.map(lambda k: _fit_one(view, inputs, k, seed, out_dir), ks))
+        results.extend(r for r in fitted_k if r is not None)
     if not results:
         return spark.createDataFrame([], "view string, k int, topic int, term string, weight double")
     out = results[0]
