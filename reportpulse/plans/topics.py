@@ -114,20 +114,25 @@ def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str |
     """``(view, k, topic, term, weight)`` for every view and k; optionally saving each
     view's vocabulary and counts and each model under ``out_dir/<view>/k=<k>``.
 
-    The fits of one view share its cached vectors and are submitted together from
-    separate threads: each LDA pass is a short distributed job, and running the k values
-    side by side keeps the cluster's cores busy between the passes of any one fit. Only
-    the models' k x vocabulary matrices sit on the driver at once.
+    The views are built side by side, and the fits of one view share its cached vectors
+    and are submitted together, all from separate driver threads: each LDA pass is a short
+    distributed job, and running them side by side keeps the cluster's cores busy between
+    the passes of any one fit. Only the models' k x vocabulary matrices sit on the driver.
     """
     spark = c.spark
-    results: list[DataFrame] = []
-    for view, tokens in token_views(c, selection, views).items():
+
+    def run_view(item: tuple[str, DataFrame]) -> list[DataFrame]:
+        view, tokens = item
         inputs = TopicInputs.build(tokens)
         if out_dir:
             inputs.save(os.path.join(out_dir, view))
         with ThreadPoolExecutor(max_workers=len(ks)) as pool:
             fitted_k = list(pool.map(lambda k: _fit_one(view, inputs, k, seed, out_dir), ks))
-        results.extend(r for r in fitted_k if r is not None)
+        return [r for r in fitted_k if r is not None]
+
+    items = list(token_views(c, selection, views).items())
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        results = [r for rs in pool.map(run_view, items) for r in rs]
     if not results:
         return spark.createDataFrame([], "view string, k int, topic int, term string, weight double")
     out = results[0]
