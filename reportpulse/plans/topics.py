@@ -89,6 +89,15 @@ class TopicInputs:
         self.vocabulary.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
         self.bow.write.mode("overwrite").parquet(os.path.join(path, "bow"))
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+        """``(vocabulary, bag of words)`` as saved by ``save``."""
+        vocab = spark.read.schema("term_id int, term string, doc_freq bigint").parquet(
+            os.path.join(path, "vocabulary"))
+        bow = spark.read.schema("doc_path string, term_id int, n bigint").parquet(
+            os.path.join(path, "bow"))
+        return vocab, bow
+
 
 def fit(inputs: TopicInputs, k: int, seed: int = T.SEED) -> LocalLDAModel | None:
     """One LDA fit; ``None`` when the vocabulary is empty."""
