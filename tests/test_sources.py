@@ -35,11 +35,19 @@ def test_document_store_reads_json_with_relative_paths(spark, scratch_dir):
     # Made-up broken file for the test: not valid JSON.
     write(f"{store}/firma/2016/roto.json", "{no es json")
     write(f"{store}/firma/2016/notas.txt", "ignored")
+    write(f"{store}/firma/2017/vacio.json", json.dumps({"contenido": None, "idioma": ""}))
+    write(f"{store}/firma/2017/lista.json",
+          json.dumps({"contenido": "Otro.", "metadata": {"Author": ["a", "b"]}, "idioma": "es"}))
     docs = {r["doc_path"]: r for r in FS.read_document_store(spark, store).collect()}
-    assert set(docs) == {"store/firma/2016/año uno.json", "store/firma/2016/roto.json"}
+    assert set(docs) == {"store/firma/2016/año uno.json", "store/firma/2016/roto.json",
+                         "store/firma/2017/vacio.json", "store/firma/2017/lista.json"}
     ok = docs["store/firma/2016/año uno.json"]
     assert (ok["text"], ok["lang"], ok["metadata"]["Creation-Date"]) == ("Texto.", "es", "2016-01-02")
     assert docs["store/firma/2016/roto.json"]["text"] is None
+    empty = docs["store/firma/2017/vacio.json"]
+    assert (empty["text"], empty["metadata"], empty["lang"]) == (None, None, "")
+    listed = docs["store/firma/2017/lista.json"]
+    assert listed["text"] == "Otro." and listed["metadata"]["Author"] is not None
 
 
 def test_manifest_prefers_the_curated_file(spark, scratch_dir):
