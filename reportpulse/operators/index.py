@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportpulse.functions.dates import utc_month_end
+from reportpulse.operators.rows import element_rows
 from reportpulse.sources.tables import NEGATIVE, POSITIVE
 
 
@@ -107,9 +108,10 @@ def lexicon_word_frequency(kept_docs: DataFrame, sentiment_words: DataFrame,
     """
     words = (sentiment_words.where(F.col("category").isin(positive, negative))
              .select("category", "word").distinct())
-    toks = (kept_docs.where(F.col(created).isNotNull())
-            .select(key, utc_month_end(created).alias("month"), F.explode("kept").alias("s"))
-            .select(key, "month", F.explode("s.tokens").alias("word")))
+    dated = kept_docs.where(F.col(created).isNotNull()).select(
+        key, utc_month_end(created).alias("month"), "kept")
+    sentences = element_rows(dated, [key, "month"], "kept", "s")
+    toks = element_rows(sentences, [key, "month"], "s.tokens", "word")
     hits = toks.join(F.broadcast(words.select("word").distinct()), "word", "left_semi")
     per_doc = hits.groupBy("month", key, "word").agg(F.count("*").alias("n"))
     per_month = per_doc.groupBy("month", "word").agg(F.sum("n").alias("n_occurrences"),

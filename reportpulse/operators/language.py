@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reportpulse.config import fits_broadcast
 from reportpulse.functions.text import WORD_PATTERN
+from reportpulse.operators.rows import element_rows
 
 
 def detect_language(docs: DataFrame, profiles: DataFrame, key: str = "doc_path",
@@ -25,9 +26,9 @@ def detect_language(docs: DataFrame, profiles: DataFrame, key: str = "doc_path",
     in the chosen profile.
     """
     prof = profiles.select("lang", "word", "weight").distinct()
-    tokens = docs.select(key, F.explode(F.transform(
-        F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0), lambda t: F.lower(t))
-    ).alias("word"))
+    words = F.transform(F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0),
+                        lambda t: F.lower(t))
+    tokens = element_rows(docs, [key], words, "word")
     if fits_broadcast(prof):
         hits = tokens.join(F.broadcast(prof), "word").withColumn("n", F.lit(1))
     else:

@@ -1,8 +1,8 @@
 """From document text to sentences and filtered tokens.
 
 Everything here is row-local: one document's text becomes its sentences and token arrays
-inside a single projection, with no shuffle. Sentence-level tables are produced with
-``posexplode``/``inline`` from the per-document arrays, and document token lists are
+inside a single projection, with no shuffle. Sentence-level tables are produced by
+exploding the per-document arrays (see ``rows``), and document token lists are
 ``flatten``-ed from them, so no step regroups sentences by document.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportpulse.config import DEFAULT_PROFILE, MAX_WORD_LIST_ROWS, TokenProfile, bounded_rows
+from reportpulse.operators.rows import element_rows, struct_rows
 from reportpulse.functions.text import (ASCII_PUNCTUATION, WHITESPACE_CLASS, clean_text,
                                         filter_tokens, sentence_texts, tokens_of, trim_words,
                                         words_of)
@@ -89,8 +90,8 @@ def add_sentences(docs: DataFrame, rules: TextRules, text: str = "text",
 def split_sentences(docs: DataFrame, rules: TextRules, key: str = "doc_path",
                     text: str = "text") -> DataFrame:
     """One row per sentence: ``(key, sent_idx, sentence)``; empty text gives no rows."""
-    return (add_sentences(docs.select(key, text), rules, text)
-            .select(key, F.posexplode("sentences").alias("sent_idx", "sentence")))
+    return element_rows(add_sentences(docs.select(key, text), rules, text), [key],
+                        "sentences", "sentence", pos="sent_idx")
 
 
 def tokenize_sentences(docs: DataFrame, rules: TextRules, key: str = "doc_path",
@@ -124,8 +125,7 @@ def add_kept_sentences(docs: DataFrame, rules: TextRules, text: str = "text",
 def sentence_tokens(docs: DataFrame, rules: TextRules, key: str = "doc_path",
                     text: str = "text") -> DataFrame:
     """The standard token profile, one row per kept sentence: ``(key, sent_idx, tokens)``."""
-    return (add_kept_sentences(docs.select(key, text), rules, text)
-            .select(key, F.inline("kept")))
+    return struct_rows(add_kept_sentences(docs.select(key, text), rules, text), [key], "kept")
 
 
 def flatten_kept(kept: str = "kept"):
@@ -158,5 +158,5 @@ def document_ngrams(doc_tokens: DataFrame, n: int, key: str = "doc_path",
     rows of one document already sit together, so the map-side partial aggregate does
     nearly all the work before the shuffle.
     """
-    return (doc_tokens.select(key, F.explode(ngram_array(tokens, n)).alias("ngram"))
+    return (element_rows(doc_tokens, [key], ngram_array(tokens, n), "ngram")
             .groupBy(key, "ngram").agg(F.count("*").alias("n")))

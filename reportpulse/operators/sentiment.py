@@ -17,6 +17,7 @@ from reportpulse.config import MAX_WORD_LIST_ROWS, bounded_rows
 from reportpulse.functions.dates import utc_day
 from reportpulse.functions.stem import stem_table
 from reportpulse.operators.sentences import TextRules, add_kept_sentences
+from reportpulse.operators.rows import element_rows, struct_rows
 from reportpulse.sources.tables import NEGATIVE, POSITIVE, lexicon_lists
 
 POLARITIES = ("positive", "negative", "neutral")
@@ -103,8 +104,7 @@ def sentence_hits_table(docs: DataFrame, rules: TextRules, lexicon: Lexicon,
     """One row per kept sentence: ``(key, sent_idx, p, n)``."""
     kept = add_kept_sentences(docs.select(key, text), rules, text)
     hits = add_sentence_hits(kept, lexicon)
-    return (hits.select(key, F.inline("hits"))
-            .select(key, "sent_idx", "p", "n"))
+    return struct_rows(hits.select(key, "hits"), [key], "hits").select(key, "sent_idx", "p", "n")
 
 
 def sentence_scores(sentence_hits: DataFrame, key: str = "doc_path") -> DataFrame:
@@ -183,7 +183,7 @@ def stem_hit_lexicon(sentence_table: DataFrame, sentiment_words: DataFrame,
     That set is bounded by the lexicon's reach, collected with a bound, and then counted
     exactly like an unstemmed lexicon.
     """
-    terms = sentence_table.select(F.explode("tokens").alias("term"))
+    terms = element_rows(sentence_table, [], "tokens", "term")
     stems = stem_table(terms)
     lex = stemmed_lexicon(sentiment_words, positive, negative)
     hits = stems.join(lex, "stem").select("category", "term").distinct()

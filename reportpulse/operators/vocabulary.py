@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reportpulse.config import fits_broadcast, materialize
 from reportpulse.operators.ranking import dense_ids
+from reportpulse.operators.rows import element_rows
 
 MIN_DOC_FREQ = 2
 
@@ -18,7 +19,7 @@ def term_document_frequency(doc_tokens: DataFrame, key: str = "doc_path",
     Terms are counted per (document, term) first, on the map side, then per term, so a
     very frequent term is pre-aggregated before it is shuffled.
     """
-    per_doc = (doc_tokens.select(key, F.explode(tokens).alias("term"))
+    per_doc = (element_rows(doc_tokens, [key], tokens, "term")
                .groupBy(key, "term").agg(F.count("*").alias("n")))
     return per_doc.groupBy("term").agg(F.count("*").alias("doc_freq"),
                                        F.sum("n").cast("bigint").alias("n_total"))
@@ -38,6 +39,6 @@ def bag_of_words(doc_tokens: DataFrame, vocabulary: DataFrame, key: str = "doc_p
     vocab = vocabulary.select("term", "term_id")
     if fits_broadcast(vocab):
         vocab = F.broadcast(vocab)
-    return (doc_tokens.select(key, F.explode(tokens).alias("term"))
+    return (element_rows(doc_tokens, [key], tokens, "term")
             .join(vocab, "term")
             .groupBy(key, "term_id").agg(F.count("*").alias("n")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reportpulse.config import TokenProfile, materialize, new_run_folder
 from reportpulse.operators import phrases as P
 from reportpulse.operators.ranking import top_k
+from reportpulse.operators.rows import element_rows, struct_rows
 from reportpulse.operators.sentences import add_kept_sentences
 from reportpulse.operators.sentiment import polarity
 from reportpulse.plans.context import Corpus
@@ -101,7 +102,7 @@ def learn_phrases(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def _sentence_rows(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_path", F.inline("kept"))
+    return struct_rows(docs, ["doc_path"], "kept")
 
 
 def merge_phrases(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +146,8 @@ def top_phrases_by_polarity(spark: SparkSession, folder: str) -> DataFrame:
     view = phrase_view(c, learn(c).merged2)
     labelled = (score_table(c).select("doc_path", polarity("score").alias("polarity"))
                 .where(F.col("polarity").isin("positive", "negative")))
-    occ = (view.join(labelled, "doc_path")
-           .select("doc_path", "polarity", F.explode(F.arrays_zip("tokens", "parts")).alias("z"))
+    occ = (element_rows(view.join(labelled, "doc_path"), ["doc_path", "polarity"],
+                        F.arrays_zip("tokens", "parts"), "z")
            .where(F.col("z.parts") >= 2)
            .select("doc_path", "polarity", F.col("z.tokens").alias("phrase")))
     per_doc = occ.groupBy("polarity", "phrase", "doc_path").agg(F.count("*").alias("n"))

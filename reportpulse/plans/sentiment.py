@@ -11,6 +11,7 @@ from reportpulse.config import new_run_folder
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import add_kept_sentences
+from reportpulse.operators.rows import struct_rows
 from reportpulse.plans.context import Corpus
 from reportpulse.sources.outputs import (SCORE_COLUMNS, read_index_csv, read_scores,
                                          write_index_csv, write_scores)
@@ -54,7 +55,7 @@ def score_reports(spark: SparkSession, folder: str, out_dir: str | None = None)
 def stemmed_lexicon_of(c: Corpus) -> sen.Lexicon:
     """The stemmed lexicon as the corpus tokens whose stems it holds."""
     kept = add_kept_sentences(_reports(c).select("doc_path", "text"), c.rules)
-    sentences = kept.select(F.inline("kept"))
+    sentences = struct_rows(kept, ["doc_path"], "kept")
     return sen.stem_hit_lexicon(sentences, c.table("sentiment_words"))
 
 
