@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportpulse.config import fits_broadcast
 from reportpulse.functions.dates import utc_month_end
 from reportpulse.operators.rows import element_rows
 from reportpulse.sources.tables import NEGATIVE, POSITIVE
@@ -104,7 +105,8 @@ def lexicon_word_frequency(kept_docs: DataFrame, sentiment_words: DataFrame,
     """Occurrences of each lexicon word per month, with the documents holding it.
 
     Tokens are first counted per (document, word) on the map side; only lexicon words
-    survive the broadcast semi-join, so the shuffle carries a few rows per document.
+    survive the semi-join (a broadcast when the lexicon passes the size check), so the
+    shuffle carries a few rows per document.
     """
     words = (sentiment_words.where(F.col("category").isin(positive, negative))
              .select("category", "word").distinct())
@@ -112,10 +114,13 @@ def lexicon_word_frequency(kept_docs: DataFrame, sentiment_words: DataFrame,
         key, utc_month_end(created).alias("month"), "kept")
     sentences = element_rows(dated, [key, "month"], "kept", "s")
     toks = element_rows(sentences, [key, "month"], "s.tokens", "word")
-    hits = toks.join(F.broadcast(words.select("word").distinct()), "word", "left_semi")
+    lexicon_words = words.select("word").distinct()
+    if fits_broadcast(words):
+        lexicon_words, words = F.broadcast(lexicon_words), F.broadcast(words)
+    hits = toks.join(lexicon_words, "word", "left_semi")
     per_doc = hits.groupBy("month", key, "word").agg(F.count("*").alias("n"))
     per_month = per_doc.groupBy("month", "word").agg(F.sum("n").alias("n_occurrences"),
                                                      F.count("*").alias("n_docs"))
-    return (per_month.join(F.broadcast(words), "word")
+    return (per_month.join(words, "word")
             .select("month", "category", "word", F.col("n_occurrences").cast("bigint"),
                     F.col("n_docs").cast("bigint")))
