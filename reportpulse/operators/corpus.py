@@ -61,8 +61,19 @@ def document_keys(corpus: DataFrame, root: str) -> DataFrame:
 
 
 def new_files(keyed: DataFrame, stored_paths: DataFrame) -> DataFrame:
-    """Keyed files whose store path is not yet stored (all files of a new key)."""
-    return keyed.join(stored_paths.select("doc_path").distinct(), "doc_path", "left_anti")
+    """Keyed files whose store path is not yet stored (all files of a new key).
+
+    The store grows with every run while a run's listing stays small. When the listing's
+    keys pass the broadcast size check, the stored paths are first filtered map-side
+    against them (a broadcast semi-join, no shuffle of the store), and the few matches
+    are then anti-joined by broadcast; otherwise both sides are shuffled by key.
+    """
+    keys = keyed.select("doc_path").distinct()
+    stored = stored_paths.select("doc_path")
+    if fits_broadcast(keys):
+        present = stored.join(F.broadcast(keys), "doc_path", "left_semi").distinct()
+        return keyed.join(F.broadcast(present), "doc_path", "left_anti")
+    return keyed.join(stored.distinct(), "doc_path", "left_anti")
 
 
 def files_for(files: DataFrame, paths: DataFrame) -> DataFrame:
