@@ -53,7 +53,7 @@ def token_views(c: Corpus, selection: DataFrame, views=VIEWS) -> dict[str, DataF
     if "phrase" in views:
         run = PH.learn(c)
         view = PH.phrase_view(c, run.merged2).join(selection, "doc_path", "left_semi")
-        out["phrase"] = view.select("doc_path", "tokens")
+        out["phrase"] = materialize(view.select("doc_path", "tokens"))
     return out
 
 
