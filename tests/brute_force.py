@@ -1,5 +1,5 @@
 """Straightforward single-machine versions of the text and scoring rules, used by the tests
-as brute-force oracles for the Spark jobs."""
+as brute-force checks of the Spark jobs."""
 
 import re
 import string

@@ -53,6 +53,8 @@ def files_table(spark, items):
 
 
 def generated_files():
+    # A made-up corpus for the test, broken files included on purpose: a docx that is not a
+    # zip, a pdf stub, an empty file and a Latin-1 text that is not valid UTF-8.
     return [
         ("firma/2016/Año.TXT", "﻿".encode() + ("Año\r\n" + SPANISH).encode("utf-8")),
         ("firma/2016/a.txt", SPANISH.encode()),
