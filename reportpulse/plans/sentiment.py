@@ -93,6 +93,20 @@ def polarity_of(c: Corpus) -> DataFrame:
     return s.select("doc_path", "created", "score", sen.polarity("score").alias("polarity"))
 
 
+def sentence_scores_stemmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and score of every kept sentence of the dated Spanish reports with tokens and
+    lexicon reduced to Spanish stems, beside the exact-match hits, to show which sentences
+    stemming turns from unscored to scored. Columns: ``doc_path, sent_idx, p, n, has_hits,
+    score`` (stemmed) and ``p_exact, n_exact``."""
+    c = Corpus(spark, folder)
+    stemmed = sen.sentence_scores(sen.sentence_hits_table(_reports(c), c.rules,
+                                                          stemmed_lexicon_of(c)))
+    exact = sen.sentence_hits_table(_reports(c), c.rules, c.lexicon).select(
+        "doc_path", "sent_idx", F.col("p").alias("p_exact"), F.col("n").alias("n_exact"))
+    return stemmed.join(exact, ["doc_path", "sent_idx"]).select(
+        "doc_path", "sent_idx", "p", "n", "has_hits", "score", "p_exact", "n_exact")
+
+
 def document_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Each scored report labelled positive, negative or neutral."""
     return polarity_of(Corpus(spark, folder))

@@ -131,3 +131,17 @@ def test_firm_indexes_add_up_to_the_overall_index(spark, data_dir):
         "month", "n_docs", F.coalesce("n", F.lit(0)).alias("n")).collect()
     assert all(r["n_docs"] == r["n"] for r in joined)
     assert firms.select("firm").distinct().count() > 1
+
+
+def test_stemmed_sentence_hits_cover_the_exact_hits(spark, data_dir):
+    rows = S.sentence_scores_stemmed(spark, os.path.join(data_dir, "sf0.01"))
+    exact = S.sentence_scores(spark, os.path.join(data_dir, "sf0.01"))
+    assert rows.count() == exact.count()
+    assert rows.where((F.col("p") < F.col("p_exact")) | (F.col("n") < F.col("n_exact"))).count() == 0
+    assert rows.where((F.col("score") < -2) | (F.col("score") > 2)).count() == 0
+    assert rows.where(F.col("has_hits") != F.col("score").isNotNull()).count() == 0
+    stemmed_docs = {r["doc_path"]: r["n_scored"]
+                    for r in S.score_reports_stemmed(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    per_doc = {r["doc_path"]: r["k"] for r in rows.groupBy("doc_path").agg(
+        F.count_if("has_hits").alias("k")).collect()}
+    assert all(stemmed_docs[d] == k for d, k in per_doc.items())
