@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -106,22 +107,34 @@ def fit(inputs: TopicInputs, k: int, seed: int = T.SEED) -> LocalLDAModel | None
     return T.fit_lda(inputs.vectors, k, seed)
 
 
-def _fit_one(view: str, inputs: TopicInputs, k: int, seed: int,
-             out_dir: str | None) -> DataFrame | None:
-    """Fit one model, save it when asked, and return its materialized topic-term rows."""
+Summary = Callable[[DataFrame, DataFrame], DataFrame]
+TOPIC_TERMS_SCHEMA = "view string, k int, topic int, term string, weight double"
+
+
+def _fit_one(view: str, inputs: TopicInputs, k: int, seed: int, out_dir: str | None,
+             summarize: Summary | None = None) -> DataFrame | None:
+    """Fit one model, save it when asked, and return its materialized topic-term rows, or
+    ``summarize(phi, theta)`` of the model when a summary is asked for."""
     model = fit(inputs, k, seed)
     if model is None:
         return None
     if out_dir:
         model.write().overwrite().save(os.path.join(out_dir, view, f"k={k}", "model"))
-    return materialize(T.topic_terms(model, inputs.vocabulary)).select(
-        F.lit(view).alias("view"), F.lit(k).cast("int").alias("k"), "topic", "term", "weight")
+    phi = materialize(T.topic_terms(model, inputs.vocabulary))
+    if summarize is None:
+        out = phi.select("topic", "term", "weight")
+    else:
+        theta = materialize(T.document_topics(model, inputs.vectors, inputs.bow))
+        out = materialize(summarize(phi, theta))
+    return out.select(F.lit(view).alias("view"), F.lit(k).cast("int").alias("k"), "*")
 
 
 def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str | None = None,
-         seed: int = T.SEED) -> DataFrame:
-    """``(view, k, topic, term, weight)`` for every view and k; optionally saving each
-    view's vocabulary and counts and each model under ``out_dir/<view>/k=<k>``.
+         seed: int = T.SEED, summarize: Summary | None = None,
+         empty_schema: str = TOPIC_TERMS_SCHEMA) -> DataFrame:
+    """``(view, k, topic, term, weight)`` for every view and k (or ``(view, k, ...)`` rows of
+    ``summarize(phi, theta)`` for each model); optionally saving each view's vocabulary
+    and counts and each model under ``out_dir/<view>/k=<k>``.
 
     The views are built side by side, and the fits of one view share its cached vectors
     and are submitted together, all from separate driver threads: each LDA pass is a short
@@ -136,14 +149,15 @@ def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str |
         if out_dir:
             inputs.save(os.path.join(out_dir, view))
         with ThreadPoolExecutor(max_workers=len(ks)) as pool:
-            fitted_k = list(pool.map(lambda k: _fit_one(view, inputs, k, seed, out_dir), ks))
+            fitted_k = list(pool.map(
+                lambda k: _fit_one(view, inputs, k, seed, out_dir, summarize), ks))
         return [r for r in fitted_k if r is not None]
 
     items = list(token_views(c, selection, views).items())
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
         results = [r for rs in pool.map(run_view, items) for r in rs]
     if not results:
-        return spark.createDataFrame([], "view string, k int, topic int, term string, weight double")
+        return spark.createDataFrame([], empty_schema)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -175,6 +189,21 @@ def fit_topic_grid(spark: SparkSession, folder: str, out_dir: str | None = None)
     return topic_run(spark, folder, out_dir=out_dir)
 
 
+def topic_grid_relevant_terms(spark: SparkSession, folder: str, out_dir: str | None = None
+                              ) -> DataFrame:
+    """The 30 most relevant terms (weight 0.6) of every topic of the sixteen grid models
+    over all scored reports: what each model says the reports talk about, as a topic
+    browser shows it model by model. Columns ``view, k, topic, rank, term, relevance,
+    weight``; the models are saved like ``fit_topic_grid``'s."""
+    c = Corpus(spark, folder)
+    sel = materialize(selected_reports(c))
+    base = out_dir or new_run_folder(spark, "topics")
+    return grid(c, sel, out_dir=topic_run_folder(base, None, None, None),
+                summarize=T.relevant_terms,
+                empty_schema="view string, k int, topic int, rank int, term string, "
+                             "relevance double, weight double")
+
+
 def negative_topics_first_half_2016(spark: SparkSession, folder: str,
                                     out_dir: str | None = None) -> DataFrame:
     """The sixteen-model topic run of the negative reports of January to June 2016."""

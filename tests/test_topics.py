@@ -1,13 +1,16 @@
 """Vocabulary, bag of words, LDA fits and the topic summaries."""
 
 import math
+import os
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reportpulse.operators import topics as T
 from reportpulse.operators import vocabulary as V
 from reportpulse.operators.ranking import dense_ids
+from reportpulse.plans import topics as TP
 
 
 def tokens_df(spark, docs):
@@ -135,3 +138,16 @@ def test_summaries_match_the_formulas(spark):
         m = (phi[a] + phi[b]) / 2
         expected = 0.5 * (phi[a] * np.log(phi[a] / m)).sum() + 0.5 * (phi[b] * np.log(phi[b] / m)).sum()
         assert abs(js - expected) < 1e-9 and 0 <= js <= math.log(2)
+
+
+def test_grid_relevant_terms_rank_each_models_topics(spark, data_dir, scratch_dir):
+    rows = TP.topic_grid_relevant_terms(spark, os.path.join(data_dir, "sf0.001"), scratch_dir)
+    groups = rows.groupBy("view", "k", "topic").agg(
+        F.count("*").alias("n"), F.min("rank").alias("lo"), F.max("rank").alias("hi"))
+    assert groups.where((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("n") > 30)).count() == 0
+    assert {(r["view"], r["k"]) for r in groups.select("view", "k").distinct().collect()} <= {
+        (v, k) for v in TP.VIEWS for k in TP.GRID_K}
+    order = Window.partitionBy("view", "k", "topic").orderBy("rank")
+    prev = rows.withColumn("_prev", F.lag("relevance").over(order))
+    assert prev.where(F.col("_prev") < F.col("relevance") - 1e-12).count() == 0
+    assert os.path.isdir(os.path.join(scratch_dir, "start_end_all", "uni", "k=5", "model"))
