@@ -214,3 +214,24 @@ def test_stream_scores_with_late_rows_restart_and_replay(spark, small, scratch_d
     assert rows_of(job.score_table(), ["doc_path"]).keys() == batch.keys()
     again = rows_of(job.monthly_index(), ["month"])
     assert all(close(bi[k], again[k]) for k in bi)
+
+
+def test_ingest_store_appends_once_and_derives_its_manifest(spark, scratch_dir):
+    inputs = os.path.join(scratch_dir, "in")
+    write_inputs(spark, inputs, generated_files())
+    out = os.path.join(scratch_dir, "out")
+    store = CP.IngestStore(Corpus(spark, inputs), out, ROOT)
+    first = {r["doc_key"]: r for r in store.run().collect()}
+    assert set(first) == {"firma/2016/Ano", "firma/2016/a", "firma/2016/deck"}
+    assert first["firma/2016/a"]["created"] == "2016-02-01T10:00:00Z"
+    manifest = {r["doc_path"]: r for r in store.manifest().collect()}
+    assert set(manifest) == {f"store/{k}.json" for k in first}
+    assert manifest["store/firma/2016/Ano.json"]["created"] == ""
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    assert {r["path"].rsplit("/", 1)[1] for r in rejects.collect()} == {
+        "roto.docx", "informe.pdf", "_vacio.txt", "latin.txt"}
+    again = CP.IngestStore(Corpus(spark, inputs), out, ROOT)
+    assert again.run().count() == 0
+    merged = again.merged()
+    assert merged.where("is_new").count() == 3
+    assert merged.count() == merged.select("doc_path").distinct().count() == 4
