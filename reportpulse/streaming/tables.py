@@ -74,11 +74,13 @@ class EpochAppendTable:
 
 
 def written(spark: SparkSession, path: str) -> bool:
-    """True when a completed Spark write left its success marker in ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(marker)
+    """True when a completed Spark write left its success marker in ``path`` (a failed or
+    interrupted write leaves none, whatever partial files it left behind)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
 
 class MonthUpsertTable:
