@@ -1,13 +1,14 @@
 """Sentence and document scores, polarity, periods and the monthly index."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from reportpulse.config import TokenProfile
-from reportpulse.functions.dates import parse_created
+from reportpulse.functions.dates import parse_created, utc_month_end
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import TextRules
@@ -145,3 +146,24 @@ def test_stemmed_sentence_hits_cover_the_exact_hits(spark, data_dir):
     per_doc = {r["doc_path"]: r["k"] for r in rows.groupBy("doc_path").agg(
         F.count_if("has_hits").alias("k")).collect()}
     assert all(stemmed_docs[d] == k for d, k in per_doc.items())
+
+
+def test_monthly_quantiles_are_scores_near_the_exact_rank(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {r["month"]: r for r in S.monthly_score_quantiles(spark, folder).collect()}
+    per_month = {}
+    for r in S.score_reports(spark, folder).where(F.col("score").isNotNull()).select(
+            utc_month_end("created").alias("month"), "score").collect():
+        per_month.setdefault(r["month"], []).append(r["score"])
+    assert set(got) == set(per_month)
+    for month, scores in per_month.items():
+        scores.sort()
+        n = len(scores)
+        row = got[month]
+        assert row["n_scored_docs"] == n
+        assert abs(row["mean"] - sum(scores) / n) < 1e-9
+        slack = max(1, math.ceil(0.01 * n))
+        for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
+            exact = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, s in enumerate(scores) if s == row[col]]
+            assert ranks and min(abs(r - exact) for r in ranks) <= slack, (month, col)
