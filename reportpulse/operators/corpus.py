@@ -118,7 +118,12 @@ def pick_per_key(extracted: DataFrame) -> DataFrame:
 
 
 def key_collisions(keyed: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Keys shared by two or more files, their sorted paths and the path that is kept."""
+    """Keys shared by two or more files, their sorted paths and the path that is kept.
+
+    Paths are unique and a key is a folder plus a folded file stem, so the files of one
+    key differ only in their extension or the accents of their name: a group holds a few
+    paths at most, however large the corpus, and its list is safe to gather.
+    """
     groups = (keyed.groupBy("doc_key")
               .agg(F.count("*").alias("n_files"), F.array_sort(F.collect_list("path")).alias("paths"))
               .where(F.col("n_files") >= 2))
