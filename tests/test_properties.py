@@ -95,3 +95,21 @@ def test_greedy_merge_matches_a_scan_and_unmerging_restores_tokens(spark, senten
     for j, toks in enumerate(sentences):
         assert got[j] == ref.greedy_merge(toks, phrases)
         assert [p for t in got[j][0] for p in t.split("_")] == toks
+
+
+@PROPERTY
+@given(sentences=st.lists(st.lists(st.sampled_from("abcd"), min_size=0, max_size=12),
+                          min_size=1, max_size=6),
+       phrases=st.sets(st.tuples(st.sampled_from("abcd"), st.sampled_from("abcd")),
+                       min_size=1, max_size=6))
+def test_joined_and_in_row_merges_agree(spark, sentences, phrases):
+    rows = [(f"d{i}", [(0, s)]) for i, s in enumerate(sentences)]
+    docs = P.with_parts(spark.createDataFrame(
+        rows, "doc_path string, kept array<struct<sent_idx:int,tokens:array<string>>>"))
+    table = spark.createDataFrame(sorted(phrases), "a string, b string")
+
+    def rows_of(df):
+        return sorted((r["doc_path"], r["s"]["tokens"], r["s"]["parts"], r["s"]["n_merges"])
+                      for r in df.select("doc_path", F.explode("kept").alias("s")).collect())
+
+    assert rows_of(P.merge_phrases(docs, table)) == rows_of(P.merge_phrases(docs, table, max_listed=0))
