@@ -1,7 +1,5 @@
 """Cleaning, trimming, sentence splitting, tokenizing and filtering on hand-made text."""
 
-from pyspark.sql import functions as F
-
 from reportpulse.config import TokenProfile
 from reportpulse.operators import sentences as S
 from reportpulse.functions.text import clean_text
