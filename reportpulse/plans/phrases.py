@@ -18,6 +18,8 @@ from reportpulse.plans.context import Corpus
 from reportpulse.plans.sentiment import score_table
 
 TOP_PHRASES = 20
+PHRASE_TABLE_SCHEMA = ("a string, b string, n_ab bigint, n_a bigint, n_b bigint, score double, "
+                       "level int")
 
 
 def spanish_documents(c: Corpus) -> DataFrame:
@@ -52,7 +54,7 @@ class PhraseModel:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "PhraseModel":
-        full = spark.read.parquet(os.path.join(path, "phrases"))
+        full = spark.read.schema(PHRASE_TABLE_SCHEMA).parquet(os.path.join(path, "phrases"))
         profile = TokenProfile.from_json(
             spark.read.json(os.path.join(path, "profile")).first()["profile"])
         cols = ["a", "b", "n_ab", "n_a", "n_b", "score"]

@@ -237,7 +237,7 @@ def bag_of_words(spark: SparkSession, folder: str, out_dir: str | None = None) -
     inputs = TopicInputs(vocab, V.bag_of_words(tokens, vocab), tokens.limit(0))
     path = out_dir or new_run_folder(spark, "bag-of-words")
     inputs.save(path)
-    return spark.read.parquet(os.path.join(path, "bow")).select("doc_path", "term_id", "n")
+    return TopicInputs.load(spark, path)[1]
 
 
 @dataclass

@@ -34,8 +34,12 @@ def write_scores(scores: DataFrame, path: str) -> None:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The document score table written by ``write_scores`` (without its month column)."""
-    return spark.read.parquet(path).select(*SCORE_COLUMNS)
+    """The document score table written by ``write_scores`` (without its month column).
+
+    The schema is declared, so a table with no rows (no month folder at all) reads as an
+    empty table.
+    """
+    return spark.read.schema(SCORE_SCHEMA + ", month date").parquet(path).select(*SCORE_COLUMNS)
 
 
 def write_index_csv(index: DataFrame, path: str) -> None:

@@ -167,3 +167,31 @@ def test_monthly_quantiles_are_scores_near_the_exact_rank(spark, data_dir):
             exact = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, s in enumerate(scores) if s == row[col]]
             assert ranks and min(abs(r - exact) for r in ranks) <= slack, (month, col)
+
+
+def test_jobs_over_a_corpus_without_spanish_reports(spark, scratch_dir):
+    from reportpulse.plans import phrases as PH
+    from reportpulse.plans import topics as TP
+
+    folder = os.path.join(scratch_dir, "tables")
+    tables = {
+        "report_manifest": ([("/d/a.pdf", "store/a.json", "en", "2016-01-01")],
+                            "source_path string, doc_path string, lang string, created string"),
+        "report_docs": ([("store/a.json", "The market rose. " * 20, None, "en")],
+                        "doc_path string, text string, metadata map<string,string>, lang string"),
+        "sentiment_words": ([("mejora", "alza")], "category string, word string"),
+        "stop_words": ([("para",)], "word string"),
+        "abbreviations": ([("sr",)], "abbrev string"),
+        "lang_profiles": ([("es", "mercado", 1.0)], "lang string, word string, weight double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert S.score_reports(spark, folder).count() == 0
+    assert S.monthly_sentiment_index(spark, folder).count() == 0
+    assert S.monthly_score_quantiles(spark, folder).count() == 0
+    assert PH.learn_phrases(spark, folder).count() == 0
+    assert TP.bag_of_words(spark, folder).count() == 0
+    assert S.corpus_funnel(spark, folder).first()["n_spanish"] == 0
+    assert TP.fit_topics(spark, folder).count() == 0
+    assert TP.relevant_terms(spark, folder).count() == 0
+    assert TP.fit_topic_grid(spark, folder, os.path.join(scratch_dir, "topics")).count() == 0
