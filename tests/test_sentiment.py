@@ -12,7 +12,10 @@ from reportpulse.functions.dates import parse_created, utc_month_end
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import TextRules
+from reportpulse.plans import phrases as PH
 from reportpulse.plans import sentiment as S
+from reportpulse.plans import streams as ST
+from reportpulse.plans import topics as TP
 from reportpulse.plans.context import Corpus
 from tests import brute_force as ref
 
@@ -170,9 +173,6 @@ def test_monthly_quantiles_are_scores_near_the_exact_rank(spark, data_dir):
 
 
 def test_jobs_over_a_corpus_without_spanish_reports(spark, scratch_dir):
-    from reportpulse.plans import phrases as PH
-    from reportpulse.plans import topics as TP
-
     folder = os.path.join(scratch_dir, "tables")
     tables = {
         "report_manifest": ([("/d/a.pdf", "store/a.json", "en", "2016-01-01")],
@@ -195,3 +195,5 @@ def test_jobs_over_a_corpus_without_spanish_reports(spark, scratch_dir):
     assert TP.fit_topics(spark, folder).count() == 0
     assert TP.relevant_terms(spark, folder).count() == 0
     assert TP.fit_topic_grid(spark, folder, os.path.join(scratch_dir, "topics")).count() == 0
+    assert ST.stream_document_scores(spark, folder, os.path.join(scratch_dir, "s")).count() == 0
+    assert ST.stream_monthly_index(spark, folder, os.path.join(scratch_dir, "i")).count() == 0
