@@ -179,3 +179,22 @@ SELECT m.firm, m.month, coalesce(x.n_docs, 0)::BIGINT AS n_docs, x.n_scored::BIG
        x.n_sentences::BIGINT AS n_sentences, x.score
 FROM months m LEFT JOIN monthly x ON m.firm = x.firm AND m.month = x.month
 """
+
+# Discrete percentiles at the exact rank ceil(q * N) of each month's non-NULL scores; the
+# approximate job returns a score within 1% of N positions of it, and the same score when
+# the month is small enough for the approximation to be exact.
+MONTHLY_SCORE_QUANTILES = f"""
+WITH {SCORES},
+ranked AS (
+  SELECT last_day(created::DATE) AS month, score,
+         row_number() OVER (PARTITION BY last_day(created::DATE) ORDER BY score) AS r,
+         count(*) OVER (PARTITION BY last_day(created::DATE)) AS n
+  FROM scores WHERE score IS NOT NULL
+)
+SELECT month, max(n)::BIGINT AS n_scored_docs,
+       max(score) FILTER (WHERE r = greatest(1, ceil(0.1 * n))) AS p10,
+       max(score) FILTER (WHERE r = greatest(1, ceil(0.5 * n))) AS p50,
+       max(score) FILTER (WHERE r = greatest(1, ceil(0.9 * n))) AS p90,
+       avg(score) AS mean
+FROM ranked GROUP BY month
+"""

@@ -49,6 +49,8 @@ CASES = {
     "monthly_index_2016": (sentiment.monthly_index_2016, sentiment_sql.MONTHLY_INDEX_2016),
     "corpus_funnel": (sentiment.corpus_funnel, sentiment_sql.CORPUS_FUNNEL),
     "firm_monthly_index": (sentiment.firm_monthly_index, sentiment_sql.FIRM_MONTHLY_INDEX),
+    "monthly_score_quantiles": (sentiment.monthly_score_quantiles,
+                                sentiment_sql.MONTHLY_SCORE_QUANTILES),
     "lexicon_word_frequency_by_month": (sentiment.lexicon_word_frequency_by_month,
                                         sentiment_sql.LEXICON_WORD_FREQUENCY_BY_MONTH),
     "collocation_counts": (phrases.collocation_counts, phrases_sql.COLLOCATION_COUNTS),
