@@ -28,8 +28,7 @@ counts AS (SELECT key, count(*) AS n FROM key_rows GROUP BY key)"""
 
 COLLOCATION_COUNTS = f"WITH {CORPUS} SELECT key, n FROM counts"
 
-LEVEL1_PHRASES = f"""
-WITH {CORPUS},
+SCORED = CORPUS + f""",
 pairs AS (
   SELECT DISTINCT p.a, p.b FROM (
     SELECT unnest(list_transform(range(1, len(tokens)),
@@ -44,6 +43,48 @@ scored AS (
   JOIN counts ab ON ab.key = p.a || '_' || p.b
   JOIN counts ca ON ca.key = p.a
   JOIN counts cb ON cb.key = p.b
-)
+)"""
+
+LEVEL1_PHRASES = f"""
+WITH {SCORED}
 SELECT a, b, n_ab, n_a, n_b, score FROM scored WHERE score > {THRESHOLD}
 """
+
+# Greedy left-to-right merging, stated with runs: candidate positions (a level-1 phrase
+# starts there) that follow each other form a run, and the 1st, 3rd, 5th... position of
+# each run is merged with the token after it.
+MERGE_PHRASES = f"""
+WITH {SCORED},
+level1 AS (SELECT a, b FROM scored WHERE score > {THRESHOLD}),
+sentence_positions AS (
+  SELECT doc_path, sent_idx, tokens, unnest(range(1, len(tokens) + 1)) AS pos FROM corpus
+),
+candidates AS (
+  SELECT x.doc_path, x.sent_idx, x.pos
+  FROM sentence_positions x JOIN level1 l ON l.a = x.tokens[x.pos] AND l.b = x.tokens[x.pos + 1]
+  WHERE x.pos < len(x.tokens)
+),
+runs AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY doc_path, sent_idx ORDER BY pos) AS run
+  FROM candidates
+),
+picked AS (
+  SELECT doc_path, sent_idx, pos FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_path, sent_idx, run ORDER BY pos) AS k
+    FROM runs)
+  WHERE k % 2 = 1
+),
+merge_marks AS (
+  SELECT x.doc_path, x.sent_idx, x.pos, x.tokens,
+         s.pos IS NOT NULL AS starts, c.pos IS NOT NULL AS consumed
+  FROM sentence_positions x
+  LEFT JOIN picked s ON s.doc_path = x.doc_path AND s.sent_idx = x.sent_idx AND s.pos = x.pos
+  LEFT JOIN picked c ON c.doc_path = x.doc_path AND c.sent_idx = x.sent_idx
+                    AND c.pos = x.pos - 1
+)
+SELECT doc_path, sent_idx,
+       list(CASE WHEN starts THEN tokens[pos] || '_' || tokens[pos + 1] ELSE tokens[pos] END
+            ORDER BY pos) FILTER (WHERE NOT consumed) AS tokens,
+       (count(*) FILTER (WHERE starts))::INT AS n_merges
+FROM merge_marks GROUP BY doc_path, sent_idx
+"""

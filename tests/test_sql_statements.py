@@ -55,6 +55,7 @@ CASES = {
                                         sentiment_sql.LEXICON_WORD_FREQUENCY_BY_MONTH),
     "collocation_counts": (phrases.collocation_counts, phrases_sql.COLLOCATION_COUNTS),
     "level1_phrases": (phrases.level1_phrases, phrases_sql.LEVEL1_PHRASES),
+    "merge_phrases": (phrases.merge_phrases, phrases_sql.MERGE_PHRASES),
     "term_document_frequency": (topics.term_document_frequency,
                                 topics_sql.TERM_DOCUMENT_FREQUENCY),
     "topic_vocabulary": (topics.topic_vocabulary, topics_sql.TOPIC_VOCABULARY),
