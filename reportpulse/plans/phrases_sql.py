@@ -1,90 +1,144 @@
-"""The collocation queries stated as plain SQL over the input tables.
+"""The collocation and phrase queries stated as plain SQL over the input tables.
 
 Written for DuckDB over the input tables registered under their own names. Keys are
-counted from one row per token and one row per adjacent pair; ``phrases.py`` does the same
-from each sentence's arrays. The tests compare the two.
+counted from one row per token and one row per adjacent pair, and greedy merging is
+stated with runs of candidate positions; ``phrases.py`` does the same inside each
+sentence's arrays. The tests compare the two. Each phrase level is the same pair of steps
+(count and score, then merge), so the common table expressions of a level come from two
+functions named by the level.
 """
 
 from reportpulse.plans.text_sql import KEPT
 
-# Collocation defaults: a pair needs more than MIN_COUNT joint occurrences, and its score
-# must exceed THRESHOLD.
+# Collocation defaults: a pair needs more than MIN_COUNT joint occurrences, its score must
+# exceed THRESHOLD, and merged tokens are joined with DELIMITER.
 MIN_COUNT = 5
 THRESHOLD = 10
+DELIMITER = "_"
 
-# Kept sentences of the documents that have a Spanish manifest row, dated or not.
-CORPUS = KEPT + """,
-corpus AS (
-  SELECT doc_path, sent_idx, tokens FROM kept
-  WHERE doc_path IN (SELECT doc_path FROM report_manifest WHERE lang = 'es')
-),
-key_rows AS (
-  SELECT unnest(tokens) AS key FROM corpus
+
+def scored_pairs(level: str, source: str) -> str:
+    """``{level}_counts (key, n)``, ``{level}_scored (a, b, n_ab, n_a, n_b, score)`` and
+    ``{level}_phrases (a, b)`` over the sentences of ``source (doc_path, sent_idx, tokens)``."""
+    return f"""
+{level}_keys AS (
+  SELECT unnest(tokens) AS key FROM {source}
   UNION ALL
-  SELECT unnest(list_transform(range(1, len(tokens)), lambda i: tokens[i] || '_' || tokens[i + 1]))
-  FROM corpus
+  SELECT unnest(list_transform(range(1, len(tokens)),
+                               lambda i: tokens[i] || '{DELIMITER}' || tokens[i + 1]))
+  FROM {source}
 ),
-counts AS (SELECT key, count(*) AS n FROM key_rows GROUP BY key)"""
-
-COLLOCATION_COUNTS = f"WITH {CORPUS} SELECT key, n FROM counts"
-
-SCORED = CORPUS + f""",
-pairs AS (
+{level}_counts AS (SELECT key, count(*) AS n FROM {level}_keys GROUP BY key),
+{level}_pairs AS (
   SELECT DISTINCT p.a, p.b FROM (
     SELECT unnest(list_transform(range(1, len(tokens)),
                                  lambda i: {{'a': tokens[i], 'b': tokens[i + 1]}})) AS p
-    FROM corpus)
+    FROM {source})
 ),
-scored AS (
+{level}_scored AS (
   SELECT p.a, p.b, ab.n AS n_ab, ca.n AS n_a, cb.n AS n_b,
          (ab.n - {MIN_COUNT})::DOUBLE / ca.n::DOUBLE / cb.n::DOUBLE
-           * (SELECT count(*) FROM counts)::DOUBLE AS score
-  FROM pairs p
-  JOIN counts ab ON ab.key = p.a || '_' || p.b
-  JOIN counts ca ON ca.key = p.a
-  JOIN counts cb ON cb.key = p.b
-)"""
+           * (SELECT count(*) FROM {level}_counts)::DOUBLE AS score
+  FROM {level}_pairs p
+  JOIN {level}_counts ab ON ab.key = p.a || '{DELIMITER}' || p.b
+  JOIN {level}_counts ca ON ca.key = p.a
+  JOIN {level}_counts cb ON cb.key = p.b
+),
+{level}_phrases AS (SELECT a, b FROM {level}_scored WHERE score > {THRESHOLD})"""
 
-LEVEL1_PHRASES = f"""
-WITH {SCORED}
-SELECT a, b, n_ab, n_a, n_b, score FROM scored WHERE score > {THRESHOLD}
-"""
 
-# Greedy left-to-right merging, stated with runs: candidate positions (a level-1 phrase
-# starts there) that follow each other form a run, and the 1st, 3rd, 5th... position of
-# each run is merged with the token after it.
-MERGE_PHRASES = f"""
-WITH {SCORED},
-level1 AS (SELECT a, b FROM scored WHERE score > {THRESHOLD}),
-sentence_positions AS (
-  SELECT doc_path, sent_idx, tokens, unnest(range(1, len(tokens) + 1)) AS pos FROM corpus
+def merged_sentences(name: str, source: str, phrases: str) -> str:
+    """``{name} (doc_path, sent_idx, tokens, n_merges)``: the sentences of ``source``
+    merged greedily left to right with the pairs of ``phrases``.
+
+    Candidate positions (a phrase starts there) that follow each other form a run, and the
+    1st, 3rd, 5th... position of each run is merged with the token after it.
+    """
+    return f"""
+{name}_positions AS (
+  SELECT doc_path, sent_idx, tokens, unnest(range(1, len(tokens) + 1)) AS pos FROM {source}
 ),
-candidates AS (
+{name}_candidates AS (
   SELECT x.doc_path, x.sent_idx, x.pos
-  FROM sentence_positions x JOIN level1 l ON l.a = x.tokens[x.pos] AND l.b = x.tokens[x.pos + 1]
+  FROM {name}_positions x JOIN {phrases} l ON l.a = x.tokens[x.pos] AND l.b = x.tokens[x.pos + 1]
   WHERE x.pos < len(x.tokens)
 ),
-runs AS (
-  SELECT *, pos - row_number() OVER (PARTITION BY doc_path, sent_idx ORDER BY pos) AS run
-  FROM candidates
-),
-picked AS (
+{name}_picked AS (
   SELECT doc_path, sent_idx, pos FROM (
     SELECT *, row_number() OVER (PARTITION BY doc_path, sent_idx, run ORDER BY pos) AS k
-    FROM runs)
+    FROM (SELECT *, pos - row_number() OVER (PARTITION BY doc_path, sent_idx ORDER BY pos)
+                   AS run
+          FROM {name}_candidates))
   WHERE k % 2 = 1
 ),
-merge_marks AS (
+{name}_marks AS (
   SELECT x.doc_path, x.sent_idx, x.pos, x.tokens,
          s.pos IS NOT NULL AS starts, c.pos IS NOT NULL AS consumed
-  FROM sentence_positions x
-  LEFT JOIN picked s ON s.doc_path = x.doc_path AND s.sent_idx = x.sent_idx AND s.pos = x.pos
-  LEFT JOIN picked c ON c.doc_path = x.doc_path AND c.sent_idx = x.sent_idx
-                    AND c.pos = x.pos - 1
-)
-SELECT doc_path, sent_idx,
-       list(CASE WHEN starts THEN tokens[pos] || '_' || tokens[pos + 1] ELSE tokens[pos] END
-            ORDER BY pos) FILTER (WHERE NOT consumed) AS tokens,
-       (count(*) FILTER (WHERE starts))::INT AS n_merges
-FROM merge_marks GROUP BY doc_path, sent_idx
+  FROM {name}_positions x
+  LEFT JOIN {name}_picked s ON s.doc_path = x.doc_path AND s.sent_idx = x.sent_idx
+                           AND s.pos = x.pos
+  LEFT JOIN {name}_picked c ON c.doc_path = x.doc_path AND c.sent_idx = x.sent_idx
+                           AND c.pos = x.pos - 1
+),
+{name} AS (
+  SELECT doc_path, sent_idx,
+         list(CASE WHEN starts THEN tokens[pos] || '{DELIMITER}' || tokens[pos + 1]
+                   ELSE tokens[pos] END ORDER BY pos) FILTER (WHERE NOT consumed) AS tokens,
+         (count(*) FILTER (WHERE starts))::INT AS n_merges
+  FROM {name}_marks GROUP BY doc_path, sent_idx
+)"""
+
+
+# Kept sentences of the documents that have a Spanish manifest row, dated or not.
+CORPUS = KEPT + """,
+spanish_docs AS (SELECT DISTINCT doc_path FROM report_manifest WHERE lang = 'es'),
+corpus AS (
+  SELECT doc_path, sent_idx, tokens FROM kept WHERE doc_path IN (SELECT doc_path FROM spanish_docs)
+)"""
+
+LEVEL1 = CORPUS + "," + scored_pairs("level1", "corpus")
+MERGED1 = LEVEL1 + "," + merged_sentences("merged1", "corpus", "level1_phrases")
+LEVEL2 = MERGED1 + "," + scored_pairs("level2", "merged1")
+MERGED2 = LEVEL2 + "," + merged_sentences("merged2", "merged1", "level2_phrases")
+
+COLLOCATION_COUNTS = f"WITH {LEVEL1} SELECT key, n FROM level1_counts"
+
+LEVEL1_PHRASES = f"""
+WITH {LEVEL1}
+SELECT a, b, n_ab, n_a, n_b, score FROM level1_scored WHERE score > {THRESHOLD}
+"""
+
+MERGE_PHRASES = f"WITH {MERGED1} SELECT doc_path, sent_idx, tokens, n_merges FROM merged1"
+
+LEARN_PHRASES = f"""
+WITH {LEVEL2}
+SELECT 1 AS level, a, b, n_ab, score FROM level1_scored WHERE score > {THRESHOLD}
+UNION ALL
+SELECT 2 AS level, a, b, n_ab, score FROM level2_scored WHERE score > {THRESHOLD}
+"""
+
+PHRASED_SENTENCES = f"""
+WITH {MERGED2}
+SELECT doc_path, sent_idx, array_to_string(tokens, ' ') AS text FROM merged2
+"""
+
+# The phrase view: merged tokens pass the token filter again (4+ code points, not in the
+# stopword list of the text statements, all letters or holding '_' and no decimal digit),
+# sentences need 6+ tokens, and each Spanish document concatenates its kept sentences in
+# order (empty when none).
+PHRASED_DOCUMENT_TOKENS = f"""
+WITH {MERGED2},
+refiltered AS (
+  SELECT doc_path, sent_idx,
+         list_filter(tokens, lambda t: length(t) >= 4 AND NOT list_contains(stops, t)
+           AND (regexp_full_match(t, '\\p{{L}}+')
+                OR (contains(t, '_') AND NOT regexp_matches(t, '\\p{{Nd}}')))) AS tokens
+  FROM merged2, stoplist
+),
+gated AS (SELECT * FROM refiltered WHERE len(tokens) >= 6)
+SELECT d.doc_path,
+       coalesce(flatten(list(g.tokens ORDER BY g.sent_idx) FILTER (WHERE g.tokens IS NOT NULL)),
+                []::VARCHAR[]) AS tokens
+FROM spanish_docs d LEFT JOIN gated g ON d.doc_path = g.doc_path
+GROUP BY d.doc_path
 """

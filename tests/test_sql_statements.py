@@ -56,6 +56,10 @@ CASES = {
     "collocation_counts": (phrases.collocation_counts, phrases_sql.COLLOCATION_COUNTS),
     "level1_phrases": (phrases.level1_phrases, phrases_sql.LEVEL1_PHRASES),
     "merge_phrases": (phrases.merge_phrases, phrases_sql.MERGE_PHRASES),
+    "learn_phrases": (phrases.learn_phrases, phrases_sql.LEARN_PHRASES),
+    "phrased_sentences": (phrases.phrased_sentences, phrases_sql.PHRASED_SENTENCES),
+    "phrased_document_tokens": (phrases.phrased_document_tokens,
+                                phrases_sql.PHRASED_DOCUMENT_TOKENS),
     "term_document_frequency": (topics.term_document_frequency,
                                 topics_sql.TERM_DOCUMENT_FREQUENCY),
     "topic_vocabulary": (topics.topic_vocabulary, topics_sql.TOPIC_VOCABULARY),
