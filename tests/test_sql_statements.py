@@ -9,8 +9,8 @@ import duckdb
 import pytest
 
 from reportpulse.plans import (corpus, corpus_sql, manifest, manifest_sql, phrases,
-                               phrases_sql, sentiment, sentiment_sql, text, text_sql, topics,
-                               topics_sql)
+                               phrases_sql, sentiment, sentiment_sql, streams, text, text_sql,
+                               topics, topics_sql)
 
 CASES = {
     "scan_corpus": (corpus.scan_corpus, corpus_sql.SCAN_CORPUS),
@@ -53,6 +53,8 @@ CASES = {
                                 sentiment_sql.MONTHLY_SCORE_QUANTILES),
     "lexicon_word_frequency_by_month": (sentiment.lexicon_word_frequency_by_month,
                                         sentiment_sql.LEXICON_WORD_FREQUENCY_BY_MONTH),
+    "stream_document_scores": (streams.stream_document_scores, sentiment_sql.SCORE_REPORTS),
+    "stream_monthly_index": (streams.stream_monthly_index, sentiment_sql.MONTHLY_SENTIMENT_INDEX),
     "collocation_counts": (phrases.collocation_counts, phrases_sql.COLLOCATION_COUNTS),
     "level1_phrases": (phrases.level1_phrases, phrases_sql.LEVEL1_PHRASES),
     "merge_phrases": (phrases.merge_phrases, phrases_sql.MERGE_PHRASES),
