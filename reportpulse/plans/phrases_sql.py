@@ -8,6 +8,7 @@ sentence's arrays. The tests compare the two. Each phrase level is the same pair
 functions named by the level.
 """
 
+from reportpulse.plans.sentiment_sql import SCORES_TAIL
 from reportpulse.plans.text_sql import KEPT
 
 # Collocation defaults: a pair needs more than MIN_COUNT joint occurrences, its score must
@@ -48,15 +49,17 @@ def scored_pairs(level: str, source: str) -> str:
 
 
 def merged_sentences(name: str, source: str, phrases: str) -> str:
-    """``{name} (doc_path, sent_idx, tokens, n_merges)``: the sentences of ``source``
-    merged greedily left to right with the pairs of ``phrases``.
+    """``{name} (doc_path, sent_idx, tokens, parts, n_merges)``: the sentences of ``source``
+    (with ``parts``, the number of original tokens in each token) merged greedily left to
+    right with the pairs of ``phrases``.
 
     Candidate positions (a phrase starts there) that follow each other form a run, and the
     1st, 3rd, 5th... position of each run is merged with the token after it.
     """
     return f"""
 {name}_positions AS (
-  SELECT doc_path, sent_idx, tokens, unnest(range(1, len(tokens) + 1)) AS pos FROM {source}
+  SELECT doc_path, sent_idx, tokens, parts, unnest(range(1, len(tokens) + 1)) AS pos
+  FROM {source}
 ),
 {name}_candidates AS (
   SELECT x.doc_path, x.sent_idx, x.pos
@@ -72,7 +75,7 @@ def merged_sentences(name: str, source: str, phrases: str) -> str:
   WHERE k % 2 = 1
 ),
 {name}_marks AS (
-  SELECT x.doc_path, x.sent_idx, x.pos, x.tokens,
+  SELECT x.doc_path, x.sent_idx, x.pos, x.tokens, x.parts,
          s.pos IS NOT NULL AS starts, c.pos IS NOT NULL AS consumed
   FROM {name}_positions x
   LEFT JOIN {name}_picked s ON s.doc_path = x.doc_path AND s.sent_idx = x.sent_idx
@@ -84,6 +87,8 @@ def merged_sentences(name: str, source: str, phrases: str) -> str:
   SELECT doc_path, sent_idx,
          list(CASE WHEN starts THEN tokens[pos] || '{DELIMITER}' || tokens[pos + 1]
                    ELSE tokens[pos] END ORDER BY pos) FILTER (WHERE NOT consumed) AS tokens,
+         list(CASE WHEN starts THEN parts[pos] + parts[pos + 1] ELSE parts[pos] END
+              ORDER BY pos) FILTER (WHERE NOT consumed) AS parts,
          (count(*) FILTER (WHERE starts))::INT AS n_merges
   FROM {name}_marks GROUP BY doc_path, sent_idx
 )"""
@@ -93,7 +98,8 @@ def merged_sentences(name: str, source: str, phrases: str) -> str:
 CORPUS = KEPT + """,
 spanish_docs AS (SELECT DISTINCT doc_path FROM report_manifest WHERE lang = 'es'),
 corpus AS (
-  SELECT doc_path, sent_idx, tokens FROM kept WHERE doc_path IN (SELECT doc_path FROM spanish_docs)
+  SELECT doc_path, sent_idx, tokens, list_transform(tokens, lambda t: 1) AS parts FROM kept
+  WHERE doc_path IN (SELECT doc_path FROM spanish_docs)
 )"""
 
 LEVEL1 = CORPUS + "," + scored_pairs("level1", "corpus")
@@ -125,20 +131,49 @@ SELECT doc_path, sent_idx, array_to_string(tokens, ' ') AS text FROM merged2
 # The phrase view: merged tokens pass the token filter again (4+ code points, not in the
 # stopword list of the text statements, all letters or holding '_' and no decimal digit),
 # sentences need 6+ tokens, and each Spanish document concatenates its kept sentences in
-# order (empty when none).
-PHRASED_DOCUMENT_TOKENS = f"""
-WITH {MERGED2},
-refiltered AS (
-  SELECT doc_path, sent_idx,
-         list_filter(tokens, lambda t: length(t) >= 4 AND NOT list_contains(stops, t)
-           AND (regexp_full_match(t, '\\p{{L}}+')
-                OR (contains(t, '_') AND NOT regexp_matches(t, '\\p{{Nd}}')))) AS tokens
+# order (empty when none). Part counts follow their tokens.
+PHRASE_VIEW = MERGED2 + r""",
+kept_positions AS (
+  SELECT doc_path, sent_idx, tokens, parts,
+         list_filter(range(1, len(tokens) + 1), lambda i: length(tokens[i]) >= 4
+           AND NOT list_contains(stops, tokens[i])
+           AND (regexp_full_match(tokens[i], '\p{L}+')
+                OR (contains(tokens[i], '_') AND NOT regexp_matches(tokens[i], '\p{Nd}'))))
+           AS keep
   FROM merged2, stoplist
 ),
-gated AS (SELECT * FROM refiltered WHERE len(tokens) >= 6)
+gated AS (
+  SELECT doc_path, sent_idx, list_transform(keep, lambda i: tokens[i]) AS tokens,
+         list_transform(keep, lambda i: parts[i]) AS parts
+  FROM kept_positions WHERE len(keep) >= 6
+)"""
+
+PHRASED_DOCUMENT_TOKENS = f"""
+WITH {PHRASE_VIEW}
 SELECT d.doc_path,
        coalesce(flatten(list(g.tokens ORDER BY g.sent_idx) FILTER (WHERE g.tokens IS NOT NULL)),
                 []::VARCHAR[]) AS tokens
 FROM spanish_docs d LEFT JOIN gated g ON d.doc_path = g.doc_path
 GROUP BY d.doc_path
 """
+
+# Phrases (tokens made of two or more original tokens) of the positive and of the negative
+# reports, the 20 most frequent of each, ties by phrase.
+TOP_PHRASES_BY_POLARITY = f"""
+WITH {PHRASE_VIEW}, {SCORES_TAIL},
+occurrences AS (
+  SELECT g.doc_path, p.polarity, unnest(g.tokens) AS phrase, unnest(g.parts) AS n_parts
+  FROM gated g JOIN polarity p ON g.doc_path = p.doc_path
+  WHERE p.polarity IN ('positive', 'negative')
+),
+counted AS (
+  SELECT polarity, phrase, count(*) AS n_occurrences, count(DISTINCT doc_path) AS n_docs
+  FROM occurrences WHERE n_parts >= 2 GROUP BY polarity, phrase
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY polarity ORDER BY n_occurrences DESC, phrase)
+              AS rank
+  FROM counted
+)
+SELECT polarity, rank::INT AS rank, phrase, n_occurrences, n_docs FROM ranked WHERE rank <= 20
+"""

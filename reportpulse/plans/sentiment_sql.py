@@ -31,7 +31,9 @@ reports AS (
   WHERE rn = 1
 )"""
 
-HITS = KEPT + "," + LEXICON + """,
+# The chain from kept sentences to document measures and polarity, without the text
+# chain it starts from, so other statements can append it to their own.
+HITS_TAIL = LEXICON + """,
 hits AS (
   SELECT doc_path, sent_idx,
          len(list_filter(tokens, lambda t: list_contains(pos, t)))::BIGINT AS p,
@@ -49,7 +51,9 @@ measures AS (
   FROM sentence_scores GROUP BY doc_path
 )"""
 
-SCORES = HITS + "," + REPORTS + """,
+HITS = KEPT + "," + HITS_TAIL
+
+SCORES_TAIL = HITS_TAIL + "," + REPORTS + """,
 scores AS (
   SELECT r.doc_path, r.source_path, r.lang, r.created, m.score, m.n_scored, m.n_sentences
   FROM reports r LEFT JOIN measures m ON r.doc_path = m.doc_path
@@ -61,6 +65,8 @@ polarity AS (
   FROM scores
 )"""
 
+SCORES = KEPT + "," + SCORES_TAIL
+
 
 def monthly_index(where: str = "TRUE") -> str:
     """The gap-filled monthly index of the scored reports matching ``where``."""

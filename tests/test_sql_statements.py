@@ -62,6 +62,8 @@ CASES = {
     "phrased_sentences": (phrases.phrased_sentences, phrases_sql.PHRASED_SENTENCES),
     "phrased_document_tokens": (phrases.phrased_document_tokens,
                                 phrases_sql.PHRASED_DOCUMENT_TOKENS),
+    "top_phrases_by_polarity": (phrases.top_phrases_by_polarity,
+                                phrases_sql.TOP_PHRASES_BY_POLARITY),
     "term_document_frequency": (topics.term_document_frequency,
                                 topics_sql.TERM_DOCUMENT_FREQUENCY),
     "topic_vocabulary": (topics.topic_vocabulary, topics_sql.TOPIC_VOCABULARY),
