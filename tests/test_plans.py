@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from reportpulse.operators import phrases as P
 from reportpulse.operators import sentences as S
 from reportpulse.plans import sentiment as SP
 from reportpulse.plans import text as TP
@@ -43,3 +44,12 @@ def test_reads_prune_columns(spark, data_dir, capsys):
     scores = SP.score_reports(spark, os.path.join(data_dir, "sf0.001"))
     plan = plan_of(scores.where("score > 0").select("doc_path"), capsys)
     assert "GreaterThan(score,0.0)" in plan and "text" not in plan.split("ReadSchema:")[1]
+
+
+def test_small_phrase_models_merge_without_moving_documents(spark, capsys):
+    rows = [(f"d{i}", [(0, ["tasa", "real", "alta", "tasa", "real"])]) for i in range(4)]
+    docs = P.with_parts(spark.createDataFrame(
+        rows, "doc_path string, kept array<struct<sent_idx:int,tokens:array<string>>>"))
+    phrases = spark.createDataFrame([("tasa", "real")], "a string, b string")
+    assert "Exchange" not in plan_of(P.merge_phrases(docs, phrases), capsys)
+    assert "Exchange" in plan_of(P.merge_phrases(docs, phrases, max_listed=0), capsys)
