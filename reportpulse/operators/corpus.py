@@ -68,12 +68,14 @@ def new_files(keyed: DataFrame, stored_paths: DataFrame) -> DataFrame:
     against them (a broadcast semi-join, no shuffle of the store), and the few matches
     are then anti-joined by broadcast; otherwise both sides are shuffled by key.
     """
-    keys = keyed.select("doc_path").distinct()
+    keys = keyed.select("doc_path")
     stored = stored_paths.select("doc_path")
     if fits_broadcast(keys):
-        present = stored.join(F.broadcast(keys), "doc_path", "left_semi").distinct()
+        # Semi and anti joins ignore repeated keys on their right side, so neither side
+        # needs a distinct (which would add an exchange).
+        present = stored.join(F.broadcast(keys), "doc_path", "left_semi")
         return keyed.join(F.broadcast(present), "doc_path", "left_anti")
-    return keyed.join(stored.distinct(), "doc_path", "left_anti")
+    return keyed.join(stored, "doc_path", "left_anti")
 
 
 def files_for(files: DataFrame, paths: DataFrame) -> DataFrame:

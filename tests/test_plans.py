@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from reportpulse.operators import corpus as C
 from reportpulse.operators import phrases as P
 from reportpulse.operators import sentences as S
 from reportpulse.plans import sentiment as SP
@@ -53,3 +54,14 @@ def test_small_phrase_models_merge_without_moving_documents(spark, capsys):
     phrases = spark.createDataFrame([("tasa", "real")], "a string, b string")
     assert "Exchange" not in plan_of(P.merge_phrases(docs, phrases), capsys)
     assert "Exchange" in plan_of(P.merge_phrases(docs, phrases, max_listed=0), capsys)
+
+
+def test_incremental_step_does_not_shuffle_the_store(spark, capsys):
+    keyed = spark.createDataFrame([("/d/a.txt", "f/a", "store/f/a.json")],
+                                  "path string, doc_key string, doc_path string")
+    stored = spark.range(1000).selectExpr("concat('store/f/', id, '.json') AS doc_path")
+    plan = plan_of(C.new_files(keyed, stored), capsys)
+    assert "BroadcastHashJoin" in plan
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert not exchanges, exchanges
+    assert C.new_files(keyed, stored).count() == 1
