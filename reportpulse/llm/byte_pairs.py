@@ -24,6 +24,7 @@ from reportpulse.llm.storage import shipped
 
 # Each byte becomes the character of the same number; a piece may not hold character 0.
 _NUL, _NUL_STAND_IN = chr(0), chr(256)
+ROWS_AT_ONCE = 512
 
 
 def as_characters(data: bytes) -> str:
@@ -74,11 +75,11 @@ def serialized_model(tokens: list[bytes]) -> bytes:
 
 
 class BytePairs:
-    """Encodes and decodes texts by the ranks of one file."""
+    """Encodes texts by the ranks of one file."""
 
     def __init__(self, path: str) -> None:
-        self.tokens = read_ranks(path)
-        model = sentencepiece.SentencePieceProcessor(model_proto=serialized_model(self.tokens))
+        model = sentencepiece.SentencePieceProcessor(
+            model_proto=serialized_model(read_ranks(path)))
         self._encoder = TextEncoder(lambda pretokens: model.encode(
             [as_characters(p.encode("utf-8", "replace")) for p in pretokens], num_threads=1))
 
@@ -86,8 +87,14 @@ class BytePairs:
         """The ids of each text, packed as little-endian 32-bit numbers."""
         return self._encoder.packed(texts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+
+def decoded(tokens: list[bytes], ids: list[int]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
+
+
+@functools.cache
+def _tokens(name: str) -> list[bytes]:
+    return read_ranks(SparkFiles.get(name))
 
 
 @functools.cache
@@ -109,7 +116,9 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text",
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield rows_of_ids(_tokenizer(name).encode(batch.to_pylist()))
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(at, ROWS_AT_ONCE).to_pylist()
+                yield rows_of_ids(_tokenizer(name).encode(some))
 
     return docs.withColumn(ids_col, encode(F.col(text_col).cast("string")))
 
@@ -126,8 +135,9 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids",
     @F.arrow_udf("binary")
     def decode(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in rows:
-            tokens = _tokenizer(name)
-            yield pa.array([None if ids is None else tokens.decode(ids)
-                            for ids in batch.to_pylist()], pa.binary())
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(at, ROWS_AT_ONCE).to_pylist()
+                yield pa.array([None if ids is None else decoded(_tokens(name), ids)
+                                for ids in some], pa.binary())
 
     return docs.withColumn(bytes_col, decode(ids_col))

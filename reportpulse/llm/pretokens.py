@@ -7,6 +7,7 @@ are those of its pre-tokens one after another, and most pre-tokens are frequent
 from __future__ import annotations
 
 import array
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -15,11 +16,21 @@ import regex
 
 # The published split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
-TEXTS_AT_ONCE = 256
 
-_pretokens = regex.compile(SPLIT_PATTERN).findall
+_any_text = regex.compile(SPLIT_PATTERN).findall
+# The same pattern in the terms of the standard library, which is faster. Its letters also
+# take in numerals other than digits, and its white space some control characters, so it
+# serves texts that have neither and stay within the Latin alphabets.
+_latin_text = re.compile(r" ?[^\W\d_]++|'(?:[stmd]|re|ve|ll)| ?\d++| ?(?:[^\s\w]|_)++"
+                         r"|\s+(?!\S)|\s+").findall
+_beyond_latin = re.compile("[^\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]").search
+
+
+def pretokens(text: str) -> list[str]:
+    """The matches of the split pattern, which make up the whole text."""
+    return _any_text(text) if _beyond_latin(text) else _latin_text(text)
 
 
 class TextEncoder:
@@ -35,11 +46,7 @@ class TextEncoder:
 
     def packed(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text (NULL: of the empty text)."""
-        return [packed for at in range(0, len(texts), TEXTS_AT_ONCE)
-                for packed in self._packed(texts[at:at + TEXTS_AT_ONCE])]
-
-    def _packed(self, texts: list[str | None]) -> list[bytes]:
-        split = [_pretokens(text or "") for text in texts]
+        split = [pretokens(text or "") for text in texts]
         new = list(set().union(*split).difference(self._known))
         self._known.update(zip(new, (array.array("I", ids).tobytes()
                                      for ids in self._encode_all(new))))
