@@ -36,29 +36,29 @@ def segment_search(queries: np.ndarray, held: np.ndarray,
     """For each query rows that include its top ``k + 1``, and their exact scores."""
     if not held.shape[1]:
         return [(np.arange(len(held)), np.zeros(len(held), np.int64)) for _ in queries]
-    asked = [segment_features(queries, s) for s in LEVELS]
     known = [segment_features(held, s) for s in LEVELS]
-    # Doubles hold integer sums exactly up to 2**53, and are faster to multiply.
+    # Floating-point sums of integers are exact up to a limit, and faster to compute.
     largest = np.abs(queries).max() * np.abs(held).max() * held.shape[1]
-    kind = np.float64 if largest < 2**53 else np.int64
-    exact_queries, exact_held = queries.astype(kind), held.astype(kind)
+    kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    exact = held.astype(kind)
     k = min(k + 1, len(held))
     results = []
     for at in range(0, len(queries), QUERIES_AT_ONCE):
-        bounds = asked[0][at:at + QUERIES_AT_ONCE] @ known[0].T
-        for offset, bound in enumerate(bounds):
-            query = at + offset
-            likely = np.argpartition(-bound, k - 1)[:k]
-            rows = np.arange(len(held))
-            for level in range(len(LEVELS)):
-                if level:
-                    bound = known[level][rows] @ asked[level][query]
-                    likely = rows[np.argpartition(-bound, k - 1)[:k]]
+        some = queries[at:at + QUERIES_AT_ONCE]
+        own = some.astype(kind)
+        rows, floor = np.arange(len(held)), None
+        for level, segments in enumerate(LEVELS):
+            bound = segment_features(some, segments) @ known[level][rows].T
+            if floor is None:
                 # The k-th best of any k exact scores is a floor for the k-th best of all.
-                floor = (exact_held[likely] @ exact_queries[query]).min()
-                rows = rows[bound >= floor - SLACK * (1 + np.abs(bound) + abs(floor))]
-            scores = exact_held[rows] @ exact_queries[query]
-            results.append((rows, scores.astype(np.int64)))
+                likely = np.argpartition(-bound, k - 1, axis=1)[:, :k]
+                floor = np.einsum("qkd,qd->qk", exact[likely], own).min(axis=1)[:, None]
+            open_pairs = bound >= floor - SLACK * (1 + np.abs(bound) + np.abs(floor))
+            wanted = open_pairs.any(axis=0)
+            rows, open_pairs = rows[wanted], open_pairs[:, wanted]
+        scores = own @ exact[rows].T
+        for pairs, own_scores in zip(open_pairs & (scores >= floor), scores):
+            results.append((rows[pairs], own_scores[pairs].astype(np.int64)))
     return results
 
 
