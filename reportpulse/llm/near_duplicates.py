@@ -25,14 +25,12 @@ from pyspark.sql import functions as F
 
 from reportpulse.llm.components import connected_components
 from reportpulse.llm.shingles import shingle_set
-from reportpulse.llm.storage import stored
+from reportpulse.llm.storage import sent_if_small, stored
 
 SIMILARITY_PERCENT = 75
 BAND_ROWS = 4
 BANDS = 32
 BLOCK_DOCUMENTS = 256
-# Up to so many rows of four numbers are sent to every executor; more are joined by shuffle.
-BROADCAST_MEMBERS = 2_000_000
 _SHIFTS = np.arange(BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
 _SLICE = 2048
 
@@ -136,11 +134,10 @@ def similar_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     """
     sizes = clusters.groupBy("component").agg(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    members = stored(clusters.join(sizes, "component").select(
-        "id", F.col("component").alias("cluster"),
-        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "blocks"), "members")
     # Few documents are in clusters; then the other texts need not move.
-    members = F.broadcast(members) if members.count() <= BROADCAST_MEMBERS else members
+    members = sent_if_small(stored(clusters.join(sizes, "component").select(
+        "id", F.col("component").alias("cluster"),
+        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "blocks"), "members"))
     sets = texts.join(members, "id").mapInArrow(
         _shingle_sets, "id long, cluster long, block int, blocks int, shingles binary")
     # A cluster of one block meets itself; otherwise a block meets each of the others.

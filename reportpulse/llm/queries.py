@@ -20,6 +20,7 @@ from reportpulse.llm.personal_rules import KINDS
 from reportpulse.llm.quality import fit_quality, score_quality
 from reportpulse.llm.segment_search import top_inner_products
 from reportpulse.llm.sharding import hilbert_shards
+from reportpulse.llm.storage import sent_if_small
 from reportpulse.sources.tables import read_table
 
 SHARDS = 8
@@ -94,7 +95,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    weights = fit_quality(docs.join(labels.where(~held_out), "doc_id"))
+    weights = fit_quality(docs.join(sent_if_small(labels.where(~held_out)), "doc_id"))
     return score_quality(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

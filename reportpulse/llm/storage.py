@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reportpulse.config import new_run_folder
 
+SENT_ROWS = 2_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared work folder and read back.
@@ -21,6 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked to be sent to every executor when its rows, counted here, are few; a
+    join with a larger one shuffles. Meant for tables of a few numbers per row."""
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df
+
+
 def numbered(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """``df`` with each row's place (0, 1, 2, ...) in a global ``order``.
 
