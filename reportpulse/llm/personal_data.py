@@ -38,7 +38,7 @@ SHAPES = MOST_DIGITS + 2
 ROUNDS = 12
 # Bounds of the learned log potentials, and the price of lacking the form of a kind. With
 # them only a skip link can outweigh a missing form.
-SHAPE_BOUND, CHAIN_BOUND, SKIP_BOUND, MISSING_FORM = 2.0, 0.25, 4.0, 3.0
+SHAPE_BOUND, CHAIN_BOUND, SKIP_BOUND, MISSING_FORM = 1.5, 0.25, 4.0, 2.25
 
 _NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){8,}")
 _WORD = re.compile(r"[A-Za-z0-9._%+@-]+")
@@ -147,10 +147,11 @@ def find_spans(text: str | None, potentials: Potentials) -> tuple[list[Span], li
     kinds: dict[str, set[bool]] = defaultdict(set)
     for node in nodes:
         kinds[node.key].add(node.label == NONE)
-    # Without a mention that shares a key with known personal data no label can change.
-    if not any(len(key) >= SHORTEST_NAME and len(found) == 2 for key, found in kinds.items()):
+    # Only a mention that shares its key with known personal data can change its label.
+    skips = [(a, b) for a, b in skip_links(nodes) if len(kinds[nodes[a].key]) == 2]
+    if not skips:
         return base, []
-    labels = infer_labels(nodes, skip_links(nodes), potentials)
+    labels = infer_labels(nodes, skips, potentials)
     added = [Span(n.start, int(label), n.end) for n, label in zip(nodes, labels)
              if n.label == NONE and label != NONE]
     return base, added
@@ -169,11 +170,10 @@ def count_factors(text: str | None) -> Iterator[tuple[str, int, int]]:
         yield "skip", nodes[a].label, nodes[b].label
 
 
-def _bounded_log_ratio(counts: np.ndarray, bound: float) -> np.ndarray:
-    """How much more often two values meet than by chance, as a bounded logarithm."""
-    share = (counts + 1) / (counts + 1).sum()
-    chance = share.sum(axis=1, keepdims=True) * share.sum(axis=0, keepdims=True)
-    return np.clip(np.log(share / chance), -bound, bound)
+def _against_none(counts: np.ndarray, bound: float) -> np.ndarray:
+    """How much more often two labels meet than each meets none, as a bounded logarithm."""
+    seen = np.log(counts + counts.T + 1)
+    return np.clip(seen - (seen[:, NONE:] + seen[NONE:, :]) / 2, -bound, bound)
 
 
 def learn_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
@@ -196,11 +196,10 @@ def learn_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
               "skip": np.zeros((NONE + 1, NONE + 1))}
     for factor, a, b, n in total.collect():
         tables[factor][a, b] = n
-    both_ways = {k: tables[k] + tables[k].T for k in ("chain", "skip")}
     by_shape = np.log((tables["shape"] + 1) / (tables["shape"][:, NONE:] + 1))
     return Potentials(np.clip(by_shape, -SHAPE_BOUND, SHAPE_BOUND),
-                      _bounded_log_ratio(both_ways["chain"], CHAIN_BOUND),
-                      _bounded_log_ratio(both_ways["skip"], SKIP_BOUND))
+                      _against_none(tables["chain"], CHAIN_BOUND),
+                      _against_none(tables["skip"], SKIP_BOUND))
 
 
 def personal_spans(text: Column, potentials: Potentials) -> Column:
