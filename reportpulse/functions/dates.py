@@ -12,7 +12,7 @@ from reportpulse.functions.text import col_of
 # ISO 8601 forms accepted as creation dates: a date, optionally followed by 'T' or one space
 # and hh:mm, optional :ss with an optional fraction, then an optional 'Z' or +hh:mm / -hh:mm.
 ISO_CREATED = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?"
-               r"(Z|[+-]\d{2}:\d{2})?)?$")
+               r"(Z|[+-]\d{2}:\d{2})?)?\z")
 
 
 def parse_created(text: str | Column, extra_formats: Iterable[str] = ()) -> Column:

@@ -15,13 +15,14 @@ from reportpulse.functions.text import col_of
 def latin_fold_table() -> tuple[str, str]:
     """Source and target strings for ``translate``.
 
-    Built by rule over Latin-1 Supplement and Latin Extended-A/B (U+00C0-U+024F): a letter
+    Built by rule over Latin-1 Supplement, Latin Extended-A/B (U+00C0-U+024F) and Latin
+    Extended Additional (U+1E00-U+1EFF): a letter
     whose canonical decomposition is an ASCII letter followed only by combining marks maps
     to that ASCII letter (á -> a, Ñ -> N, ü -> u). Letters without such a decomposition
     (ß, æ, ø, đ) are left alone.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         dec = unicodedata.normalize("NFD", ch)
         if (len(dec) > 1 and dec[0].isascii() and dec[0].isalpha()

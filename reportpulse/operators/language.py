@@ -25,7 +25,8 @@ def detect_language(docs: DataFrame, profiles: DataFrame, key: str = "doc_path",
     the smallest code, no hit gives NULL, and ``hits`` counts the token occurrences found
     in the chosen profile.
     """
-    prof = profiles.select("lang", "word", "weight").distinct()
+    # Decimals add up to the same total in any order, so ties are exact.
+    prof = profiles.select("lang", "word", F.col("weight").cast("decimal(18,9)").alias("weight")).distinct()
     words = F.transform(F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0),
                         lambda t: F.lower(t))
     tokens = element_rows(docs, [key], words, "word")

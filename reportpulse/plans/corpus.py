@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from reportpulse.config import new_run_folder
+from reportpulse.config import materialize, new_run_folder
 from reportpulse.operators import corpus as C
 from reportpulse.operators.language import detect_language
 from reportpulse.plans.context import Corpus
@@ -47,9 +47,10 @@ def extract_all(c: Corpus, decoders: dict[str, Decoder] | None = None) -> DataFr
     return C.extract(C.scan_corpus(c.files), decoders)
 
 
-def extract_documents(spark: SparkSession, folder: str) -> DataFrame:
+def extract_documents(spark: SparkSession, folder: str,
+                      decoders: dict[str, Decoder] | None = None) -> DataFrame:
     """Text and creation date of every report file, or the reason it failed."""
-    return extract_all(Corpus(spark, folder))
+    return extract_all(Corpus(spark, folder), decoders)
 
 
 def extraction_rejects(spark: SparkSession, folder: str, out_dir: str | None = None
@@ -92,7 +93,9 @@ def ingest_batch(c: Corpus, root: str = CORPUS_ROOT,
     """
     fresh = C.new_files(_keyed(c, root), c.docs if stored is None else stored)
     files = C.files_for(C.scan_corpus(c.files), fresh)
-    extracted = C.extract(files).join(fresh.select("path", "doc_key"), "path")
+    # Decoding is the costly step; documents, languages and rejects all start from its rows.
+    extracted = materialize(C.extract(files, decoders)
+                            .join(fresh.select("path", "doc_key"), "path"))
     docs = C.pick_per_key(extracted)
     langs = detect_language(docs.select("doc_key", "text"), c.table("lang_profiles"), key="doc_key")
     documents = docs.join(langs.select("doc_key", "lang"), "doc_key", "left").select(
@@ -151,15 +154,19 @@ class IngestStore:
         return old.unionByName(new)
 
 
-def ingest_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The documents one incremental ingest run stores (appended under ``out_dir``)."""
+def ingest_reports(spark: SparkSession, folder: str, out_dir: str | None = None,
+                   decoders: dict[str, Decoder] | None = None) -> DataFrame:
+    """The documents one incremental ingest run stores (appended under ``out_dir``).
+
+    ``decoders`` adds formats such as pdf, as in ``operators.corpus.extract``.
+    """
     store = IngestStore(Corpus(spark, folder), out_dir or new_run_folder(spark, "ingest"))
-    return store.run()
+    return store.run(decoders)
 
 
-def upsert_documents(spark: SparkSession, folder: str, out_dir: str | None = None
-                     ) -> DataFrame:
+def upsert_documents(spark: SparkSession, folder: str, out_dir: str | None = None,
+                     decoders: dict[str, Decoder] | None = None) -> DataFrame:
     """The store after one ingest: every stored document unchanged plus the new ones."""
     store = IngestStore(Corpus(spark, folder), out_dir or new_run_folder(spark, "ingest"))
-    store.run()
+    store.run(decoders)
     return store.merged()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportpulse.config import new_run_folder
+from reportpulse.functions.dates import parse_created
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import add_kept_sentences
@@ -26,8 +27,17 @@ def _reports(c: Corpus) -> DataFrame:
 
 def score_reports_of(c: Corpus, lexicon: sen.Lexicon | None = None) -> DataFrame:
     """Dated target-language reports with their sentiment measures."""
-    return sen.score_documents(_reports(c), c.rules, lexicon or c.lexicon,
-                               keep=("source_path", "lang", "created")).select(*SCORE_COLUMNS)
+    return with_scores(c, c.target_manifest(dated=True), lexicon)
+
+
+def with_scores(c: Corpus, manifest_rows: DataFrame, lexicon: sen.Lexicon | None = None
+                ) -> DataFrame:
+    """Manifest rows with the measures of their document, NULL where it is missing.
+
+    Texts are scored where they are read, on all cores, and only numbers are joined.
+    """
+    scores = sen.score_documents(c.docs, c.rules, lexicon or c.lexicon)
+    return manifest_rows.join(scores, "doc_path", "left").select(*SCORE_COLUMNS)
 
 
 def score_table(c: Corpus, lexicon: sen.Lexicon | None = None, out_dir: str | None = None,
@@ -52,6 +62,23 @@ def score_reports(spark: SparkSession, folder: str, out_dir: str | None = None)
     return score_table(Corpus(spark, folder), out_dir=out_dir)
 
 
+def union_groups(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Score the dated reports of every language, each language by itself, in one table.
+
+    A NULL or empty language is one group. Within a group a document's row with the
+    smallest source path, then created text, counts; a document listed under two languages
+    appears in both. The table is written like that of ``score_reports``.
+    """
+    c = Corpus(spark, folder)
+    rows = (c.manifest.where(parse_created("created").isNotNull())
+            .groupBy(F.nullif("lang", F.lit("")).alias("lang"), "doc_path")
+            .agg(F.min(F.struct("source_path", "created")).alias("row"))
+            .select("lang", "doc_path", "row.source_path", parse_created("row.created").alias("created")))
+    path = out_dir or new_run_folder(spark, "language-scores")
+    write_scores(with_scores(c, rows), path)
+    return read_scores(spark, path)
+
+
 def stemmed_lexicon_of(c: Corpus) -> sen.Lexicon:
     """The stemmed lexicon as the corpus tokens whose stems it holds."""
     kept = add_kept_sentences(_reports(c).select("doc_path", "text"), c.rules)

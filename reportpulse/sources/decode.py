@@ -10,7 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
 W_NS = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
@@ -73,11 +73,21 @@ def package_created(pkg: zipfile.ZipFile) -> str | None:
         return m.group(1) if m else None
 
 
+def _own_texts(node: ElementTree.Element) -> Iterator[str]:
+    """The ``w:t`` texts below a node, without those of paragraphs inside it (text boxes),
+    which are paragraphs of their own."""
+    for child in node:
+        if child.tag == W_NS + "t":
+            yield child.text or ""
+        elif child.tag != W_NS + "p":
+            yield from _own_texts(child)
+
+
 def decode_docx(data: bytes) -> tuple[str, str | None]:
     """Paragraph texts (their ``w:t`` runs concatenated), joined by newlines."""
     pkg = _package(data)
     root = _xml(pkg, "word/document.xml")
-    paragraphs = ["".join(t.text or "" for t in p.iter(W_NS + "t")) for p in root.iter(W_NS + "p")]
+    paragraphs = ["".join(_own_texts(p)) for p in root.iter(W_NS + "p")]
     return "\n".join(paragraphs), package_created(pkg)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reportpulse.operators import corpus as C
 from reportpulse.operators.language import detect_language
+from reportpulse.sources.decode import Decoder
 from reportpulse.sources.tables import REPORT_DOCS_SCHEMA, REPORT_FILES_SCHEMA, REPORT_MANIFEST_SCHEMA
 from reportpulse.streaming.tables import EpochAppendTable, read_table_stream
 
@@ -23,9 +24,9 @@ class IngestStream:
     """Extract new report files into an appended store, manifest and rejects table."""
 
     def __init__(self, spark: SparkSession, base_docs: DataFrame, profiles: DataFrame,
-                 out_dir: str, root: str):
+                 out_dir: str, root: str, decoders: dict[str, Decoder] | None = None):
         self.spark, self.base_docs, self.profiles, self.root = spark, base_docs, profiles, root
-        self.out_dir = out_dir
+        self.out_dir, self.decoders = out_dir, decoders
         self.store = EpochAppendTable(spark, f"{out_dir}/store", REPORT_DOCS_SCHEMA)
         self.manifest = EpochAppendTable(spark, f"{out_dir}/manifest", REPORT_MANIFEST_SCHEMA)
         self.rejects = EpochAppendTable(spark, f"{out_dir}/rejects", REJECTS_SCHEMA)
@@ -36,7 +37,7 @@ class IngestStream:
         keyed = C.document_keys(C.scan_corpus(batch.select("path")), self.root)
         fresh = C.new_files(keyed, stored)
         files = C.files_for(C.scan_corpus(batch), fresh)
-        extracted = C.extract(files).join(fresh.select("path", "doc_key"), "path")
+        extracted = C.extract(files, self.decoders).join(fresh.select("path", "doc_key"), "path")
         extracted = extracted.persist()
         docs = C.pick_per_key(extracted)
         langs = detect_language(docs.select("doc_key", "text"), self.profiles, key="doc_key")

@@ -235,3 +235,39 @@ def test_ingest_store_appends_once_and_derives_its_manifest(spark, scratch_dir):
     merged = again.merged()
     assert merged.where("is_new").count() == 3
     assert merged.count() == merged.select("doc_path").distinct().count() == 4
+
+
+def test_a_supplied_decoder_reads_pdf_once_in_batch_and_stream(spark, scratch_dir):
+    # Made-up bytes that only the test's own decoder understands.
+    def read(data):
+        with open(f"{scratch_dir}/calls", "a") as calls:
+            calls.write("x")
+        return data.decode().removeprefix("PDF "), None
+
+    table = spark.createDataFrame([("/data/informes/f/2017/a.pdf", "pdf", b"PDF hola")],
+                                  "path string, ext string, content binary")
+    assert C.extract(table, {"pdf": read}).first().text == "hola"
+    write_inputs(spark, scratch_dir, [("/data/informes/f/2017/b.PDF", b"PDF que tal")])
+    open(f"{scratch_dir}/calls", "w").close()
+    rows = CP.ingest_reports(spark, scratch_dir, f"{scratch_dir}/out", {"pdf": read}).collect()
+    assert [r.text for r in rows] == ["que tal"]
+    with open(f"{scratch_dir}/calls") as calls:
+        assert calls.read() == "x"
+
+
+def test_text_boxes_are_read_once():
+    from reportpulse.sources.decode import decode_docx
+    w = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
+    xml = (f'<w:document xmlns:w="{w}"><w:p><w:r><w:t>uno</w:t><w:box><w:p><w:r><w:t>caja</w:t>'
+           "</w:r></w:p></w:box></w:r></w:p></w:document>")
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as package:
+        package.writestr("word/document.xml", xml)
+    assert decode_docx(data.getvalue())[0] == "uno\ncaja"
+
+
+def test_language_groups_hold_the_spanish_scores(spark, small, scratch_dir):
+    groups = SP.union_groups(spark, small, f"{scratch_dir}/groups")
+    spanish = SP.score_reports(spark, small, f"{scratch_dir}/scores")
+    assert rows_of(groups.where("lang = 'es'"), ["doc_path"]) == rows_of(spanish, ["doc_path"])
+    assert groups.select("lang").distinct().count() > 1

@@ -54,3 +54,17 @@ def test_stem_table_runs_on_spark(spark):
     df = spark.createDataFrame([("mejoras",), ("mejora",), ("mejoras",), (None,)], "term string")
     got = {r["term"]: r["stem"] for r in stem_table(df).collect()}
     assert got == {"mejoras": "mejor", "mejora": "mejor"}
+
+
+def test_trailing_line_feeds_late_letters_and_exact_ties(spark):
+    from reportpulse.functions.dates import parse_created
+    from reportpulse.functions.fold import ascii_fold
+    from reportpulse.operators.language import detect_language
+    row = spark.createDataFrame([("2016-03-01\n", "Việt Nguyễn")], "d string, n string").select(
+        parse_created("d").alias("d"), ascii_fold("n").alias("n")).first()
+    assert (row.d, row.n) == (None, "Viet Nguyen")
+    profiles = spark.createDataFrame(
+        [("es", "a", .1), ("es", "b", .2), ("es", "c", .3), ("en", "a", .3), ("en", "b", .2), ("en", "c", .1)],
+        "lang string, word string, weight double")
+    docs = spark.createDataFrame([("x", "a b c")], "doc_path string, text string")
+    assert detect_language(docs, profiles).first().lang == "en"
