@@ -76,7 +76,7 @@ def union_groups(spark: SparkSession, folder: str, out_dir: str | None = None) -
             .select("lang", "doc_path", "row.source_path", parse_created("row.created").alias("created")))
     path = out_dir or new_run_folder(spark, "language-scores")
     write_scores(with_scores(c, rows), path)
-    return read_scores(spark, path)
+    return read_scores(spark, path).select("lang", *[n for n in SCORE_COLUMNS if n != "lang"])
 
 
 def stemmed_lexicon_of(c: Corpus) -> sen.Lexicon:
@@ -223,20 +223,23 @@ def stemmed_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """One row of counts: where documents drop out between manifest and scored reports.
 
-    The clean manifest is joined once to the store keys and once to the report scores
-    (both keyed by ``doc_path``), and a single aggregation counts every stage.
+    The clean manifest is joined to the store keys, to the documents with a Spanish row,
+    whichever row the clean manifest keeps, and to the report scores, all keyed by
+    ``doc_path``, and a single aggregation counts every stage.
     """
     c = Corpus(spark, folder)
     stored = c.docs.select("doc_path", F.lit(True).alias("_stored"))
     scored = (score_table(c)
               .select("doc_path", F.lit(True).alias("_dated"), "n_sentences", "score",
                       sen.polarity("score").alias("polarity")))
-    rows = c.clean_manifest().join(stored, "doc_path", "left").join(scored, "doc_path", "left")
+    spanish = c.target_manifest(dated=False).select("doc_path", F.lit(True).alias("_spanish"))
+    rows = (c.clean_manifest().join(stored, "doc_path", "left").join(spanish, "doc_path", "left")
+            .join(scored, "doc_path", "left"))
     dated = F.col("_dated").isNotNull()
     counts = rows.agg(
         F.count("*").alias("n_manifest"),
         F.count_if(F.col("_stored").isNull()).alias("n_missing"),
-        F.count_if(F.col("lang") == c.target_lang).alias("n_spanish"),
+        F.count("_spanish").alias("n_spanish"),
         F.count_if(dated).alias("n_dated"),
         F.count_if(dated & F.col("n_sentences").isNotNull()).alias("n_kept"),
         F.count_if(dated & F.col("score").isNotNull()).alias("n_scored"),

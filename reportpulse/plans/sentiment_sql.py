@@ -137,7 +137,7 @@ CORPUS_FUNNEL = f"""
 WITH {SCORES}, clean AS ({CLEAN_MANIFEST_ROWS})
 SELECT count(*) AS n_manifest,
        count(*) FILTER (WHERE d.doc_path IS NULL) AS n_missing,
-       count(*) FILTER (WHERE c.lang = 'es') AS n_spanish,
+       count(e.doc_path) AS n_spanish,
        count(p.doc_path) AS n_dated,
        count(s.n_sentences) AS n_kept,
        count(s.score) AS n_scored,
@@ -146,6 +146,8 @@ SELECT count(*) AS n_manifest,
        count(*) FILTER (WHERE p.polarity = 'neutral') AS n_neutral
 FROM clean c
 LEFT JOIN (SELECT DISTINCT doc_path FROM report_docs) d ON c.doc_path = d.doc_path
+LEFT JOIN (SELECT DISTINCT doc_path FROM report_manifest WHERE lang = 'es') e
+  ON c.doc_path = e.doc_path
 LEFT JOIN scores s ON c.doc_path = s.doc_path
 LEFT JOIN polarity p ON c.doc_path = p.doc_path
 """
