@@ -28,11 +28,19 @@ SINGLE_K = 10
 
 def selected_reports(c: Corpus, start=None, end=None, polarity_value: str | None = None
                      ) -> DataFrame:
-    """``doc_path`` of the scored reports of a period and polarity (all when unset)."""
-    s = score_table(c).select("doc_path", "created", polarity("score").alias("polarity"))
+    """``doc_path`` of the dated reports of a period and polarity (all when unset).
+
+    Only a polarity needs scores; without one the manifest tells which reports to take.
+    """
+    if polarity_value is None:
+        reports = c.target_manifest(dated=True).select("doc_path", "created")
+    else:
+        reports = score_table(c).select("doc_path", "created", polarity("score").alias("polarity"))
     if start is not None or end is not None:
-        s = select_period(s, start, end)
-    return select_polarity(s, polarity_value).select("doc_path")
+        reports = select_period(reports, start, end)
+    if polarity_value is not None:
+        reports = select_polarity(reports, polarity_value)
+    return reports.select("doc_path")
 
 
 def unigram_view(c: Corpus, selection: DataFrame) -> DataFrame:
