@@ -54,8 +54,8 @@ def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
 
 
 def fits_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counted without reading past the bound)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows. Each task counts its own rows."""
+    return df.count() <= limit
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -167,10 +167,10 @@ def manifest_rows(store_rows: DataFrame) -> DataFrame:
         F.coalesce(F.try_element_at(meta, F.lit(CREATED_KEY)), F.lit("")).alias("created"))
 
 
-def ingested_rows(store_rows: DataFrame) -> DataFrame:
-    """``(doc_key, source_path, text, created, lang)`` of stored documents."""
+def ingested_rows(store_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, doc_key, source_path, text, created, lang)`` of stored documents."""
     meta = F.col("metadata")
     key = F.regexp_replace(F.regexp_replace("doc_path", r"^store/", ""), r"\.json$", "")
     return store_rows.select(
-        key.alias("doc_key"), F.try_element_at(meta, F.lit(SOURCE_KEY)).alias("source_path"),
+        *keep, key.alias("doc_key"), F.try_element_at(meta, F.lit(SOURCE_KEY)).alias("source_path"),
         "text", F.try_element_at(meta, F.lit(CREATED_KEY)).alias("created"), "lang")

@@ -1,9 +1,13 @@
 """Streaming ingest: report files arrive on a stream and are extracted once.
 
 The file source's checkpoint remembers which listing files were read, so a restart does
-not extract them again. Each micro-batch appends its new documents, their manifest rows
+not extract them again. Each micro-batch appends its documents, their manifest rows
 (derived from the stored documents) and its rejects as one epoch folder per table; a
 re-run of a failed epoch overwrites exactly that epoch, so nothing is lost or repeated.
+
+Files that share a document key may arrive in different micro-batches. Each is appended,
+and readers keep the one with the smallest source path, so the order of arrival does not
+matter and the result is that of one batch ingest over all files.
 """
 
 from __future__ import annotations
@@ -32,25 +36,16 @@ class IngestStream:
         self.rejects = EpochAppendTable(spark, f"{out_dir}/rejects", REJECTS_SCHEMA)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        stored = self.base_docs.select("doc_path").unionByName(
-            self.store.read(before=epoch).select("doc_path"))
         keyed = C.document_keys(C.scan_corpus(batch.select("path")), self.root)
-        fresh = C.new_files(keyed, stored)
+        fresh = C.new_files(keyed, self.base_docs)
         files = C.files_for(C.scan_corpus(batch), fresh)
         extracted = C.extract(files, self.decoders).join(fresh.select("path", "doc_key"), "path")
         extracted = extracted.persist()
         docs = C.pick_per_key(extracted)
         langs = detect_language(docs.select("doc_key", "text"), self.profiles, key="doc_key")
         new_docs = docs.join(langs.select("doc_key", "lang"), "doc_key", "left")
-        self.store.write(C.as_store_rows(new_docs), epoch)
-        written = self.spark.read.parquet(f"{self.out_dir}/store/epoch={epoch}")
-        sources = new_docs.select(
-            F.concat(F.lit("store/"), F.col("doc_key"), F.lit(".json")).alias("doc_path"),
-            "source_path")
-        manifest_rows = written.join(sources, "doc_path").select(
-            "source_path", "doc_path", "lang",
-            F.coalesce(F.try_element_at("metadata", F.lit("Creation-Date")), F.lit("")).alias("created"))
-        self.manifest.write(manifest_rows, epoch)
+        self.store.write(C.as_store_rows(new_docs, with_source=True), epoch)
+        self.manifest.write(C.manifest_rows(self.store.read(only=epoch)), epoch)
         rejects = (extracted.where(F.col("error").isNotNull())
                    .join(C.scan_corpus(batch.select("path")).select("path", "ext"), "path")
                    .select("path", "ext", "error"))
@@ -68,10 +63,9 @@ class IngestStream:
         query.awaitTermination()
 
     def documents(self) -> DataFrame:
-        """``(doc_key, source_path, text, created, lang)`` of everything ingested."""
-        store = self.store.read()
-        manifest = self.manifest.read().select("doc_path", "source_path")
-        key = F.regexp_replace(F.regexp_replace("doc_path", r"^store/", ""), r"\.json$", "")
-        return store.join(manifest, "doc_path").select(
-            key.alias("doc_key"), "source_path", "text",
-            F.try_element_at("metadata", F.lit("Creation-Date")).alias("created"), "lang")
+        """``(doc_key, source_path, text, created, lang)`` of everything ingested, one row
+        per key. Only the narrow manifest is grouped; the texts meet its chosen paths."""
+        chosen = (self.manifest.read().groupBy("doc_path")
+                  .agg(F.min("source_path").alias("source_path")))
+        rows = C.ingested_rows(self.store.read(), keep=("doc_path",))
+        return rows.join(chosen, ["doc_path", "source_path"], "left_semi").drop("doc_path")

@@ -3,12 +3,10 @@
 Manifest rows arrive in any order, repeats included. A streaming aggregation keyed by
 ``doc_path`` keeps, in Spark's fault-tolerant state store, the best qualifying row seen so
 far (smallest source path, then created text) and emits only the documents whose choice
-changed in each micro-batch. Each micro-batch first writes a change log: the changed
-documents' new scores and the months their old rows were in. The score table (partitioned
-by month) is then upserted from the log, rewriting only the months the documents left or
-entered, and those months are recomputed from the score table into a new version of the
-monthly index.
-A re-run of a failed micro-batch reuses its log, so it repeats exactly the same updates.
+changed in each micro-batch. Each micro-batch appends the changed documents' new scores
+to the score table, and the months those documents left or entered are recomputed from it
+into a new version of the monthly index. A re-run of a failed micro-batch finds its scores
+appended and repeats only the index.
 Late reports are never dropped: there is no watermark, and state holds one row per
 document.
 """
@@ -18,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportpulse.config import fits_broadcast
 from reportpulse.functions.dates import parse_created, utc_month_end
 from reportpulse.operators.index import fill_months, monthly_aggregate
 from reportpulse.operators.sentences import TextRules
 from reportpulse.operators.sentiment import Lexicon, score_documents
 from reportpulse.sources.tables import REPORT_MANIFEST_SCHEMA
-from reportpulse.streaming.tables import (MonthUpsertTable, VersionedTable, read_table_stream,
-                                          written)
+from reportpulse.streaming.tables import (EpochAppendTable, MonthlyLog, VersionedTable,
+                                          read_table_stream)
 
 SCORES_SCHEMA = ("doc_path string, source_path string, lang string, created timestamp, "
                  "score double, n_scored bigint, n_sentences bigint")
@@ -38,9 +37,9 @@ class ScoreStream:
                  out_dir: str, target_lang: str = "es", with_index: bool = False):
         self.spark, self.docs, self.rules, self.lexicon = spark, docs, rules, lexicon
         self.target_lang, self.with_index = target_lang, with_index
-        self.out_dir = out_dir.rstrip("/")
-        self.scores = MonthUpsertTable(spark, f"{out_dir}/scores", SCORES_SCHEMA, "doc_path",
-                                       utc_month_end("created"))
+        self.scores = MonthlyLog(spark, f"{out_dir}/scores", SCORES_SCHEMA, "doc_path",
+                                 utc_month_end("created"))
+        self.chosen = EpochAppendTable(spark, f"{out_dir}/chosen", REPORT_MANIFEST_SCHEMA)
         self.index = VersionedTable(spark, f"{out_dir}/index", INDEX_SCHEMA)
 
     def best_rows(self, manifest: DataFrame) -> DataFrame:
@@ -50,44 +49,30 @@ class ScoreStream:
         best = F.min(F.struct("source_path", "created", "lang"))
         return rows.groupBy("doc_path").agg(best.alias("best"))
 
-    def _change_log(self, changed: DataFrame, epoch: int) -> DataFrame:
-        """``SCORES_SCHEMA`` plus ``old_month``: the batch's new scores and the month of
-        each document's previous row, written once per epoch and reused by a re-run."""
-        path = f"{self.out_dir}/changes/epoch={epoch}"
-        if not written(self.spark, path):
-            rows = changed.select("doc_path", F.col("best.source_path").alias("source_path"),
-                                  F.col("best.lang").alias("lang"),
-                                  parse_created(F.col("best.created")).alias("created"))
-            with_text = rows.join(self.docs.select("doc_path", "text"), "doc_path", "left")
-            fresh = score_documents(with_text, self.rules, self.lexicon,
-                                    keep=("source_path", "lang", "created"))
-            old = self.scores.read().select(
-                "doc_path", utc_month_end("created").alias("old_month"))
-            (fresh.join(old, "doc_path", "left")
-             .select("doc_path", "source_path", "lang", "created", "score", "n_scored",
-                     "n_sentences", "old_month")
-             .write.mode("overwrite").parquet(path))
-        return self.spark.read.schema(SCORES_SCHEMA + ", old_month date").parquet(path)
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        """Manifest rows with the scores of their documents; other texts are not processed."""
+        keys = rows.select("doc_path")
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        texts = self.docs.select("doc_path", "text").join(keys, "doc_path", "left_semi")
+        return rows.join(score_documents(texts, self.rules, self.lexicon), "doc_path", "left")
 
     def process(self, changed: DataFrame, epoch: int) -> None:
-        log = self._change_log(changed, epoch)
-        self.scores.upsert(log.drop("old_month"),
-                           log.select(F.col("old_month").alias("month"))
-                           .where(F.col("month").isNotNull()))
+        if not self.scores.has(epoch):
+            # Written first, so that the streaming aggregation runs once per batch.
+            self.chosen.write(changed.select("doc_path", "best.*"), epoch)
+            rows = self.chosen.read(only=epoch)
+            self.scores.append(self._scored(rows.withColumn("created", parse_created("created"))),
+                               epoch)
         if self.with_index:
-            self._update_index(log, epoch)
+            self._update_index(epoch)
 
-    def _update_index(self, log: DataFrame, epoch: int) -> None:
-        touched = F.broadcast(
-            log.select(F.col("old_month").alias("month")).where(F.col("month").isNotNull())
-            .unionByName(log.select(utc_month_end("created").alias("month")))
-            .distinct())
-        scores = self.scores.read()
-        recomputed = monthly_aggregate(scores.withColumn("_m", utc_month_end("created"))
-                                       .join(touched, F.col("_m") == touched["month"], "left_semi")
-                                       .drop("_m"))
+    def _update_index(self, epoch: int) -> None:
+        touched = self.scores.months_of(epoch)
+        recomputed = monthly_aggregate(
+            self.scores.read(before=epoch + 1, months=touched).drop("month"))
         current = self.index.latest(before=epoch)
-        merged = current.join(touched, "month", "left_anti").unionByName(recomputed)
+        merged = current.join(F.broadcast(touched), "month", "left_anti").unionByName(recomputed)
         self.index.write(merged, epoch)
 
     def run(self, manifest_table: str, checkpoint: str,
@@ -102,7 +87,7 @@ class ScoreStream:
         query.awaitTermination()
 
     def score_table(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop("month")
 
     def monthly_index(self) -> DataFrame:
         """The index table with the empty months between first and last filled in."""

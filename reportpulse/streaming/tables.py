@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from reportpulse.config import fits_broadcast
+from reportpulse.sources.outputs import read_table_or_empty
 
 
 def read_table_stream(spark: SparkSession, table_file: str, schema: str,
@@ -60,13 +62,11 @@ class EpochAppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def read(self, before: int | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-        if before is not None:
-            df = df.where(F.col("epoch") < before)
+    def read(self, only: int | None = None) -> DataFrame:
+        """All rows, or those of one epoch."""
+        df = read_table_or_empty(self.spark, self.path, self.schema + ", epoch int")
+        if only is not None:
+            df = df.where(F.col("epoch") == only)
         return df.drop("epoch")
 
     def write(self, df: DataFrame, epoch: int) -> None:
@@ -83,40 +83,53 @@ def written(spark: SparkSession, path: str) -> bool:
     return True
 
 
-class MonthUpsertTable:
-    """A table upserted by key and stored partitioned by month (``<path>/month=<m>``).
+class MonthlyLog:
+    """A table with one row per key, kept as the changes each micro-batch appended.
 
-    An upsert rewrites only the months its rows enter or leave (dynamic partition
-    overwrite): each such month's stored rows minus the upserted keys, plus the new rows of
-    that month. Every rewritten month also gets one marker row with a NULL key, which
-    readers skip, so a month whose rows all moved away is emptied too. A failed write
-    leaves the old months in place, since a job's files are committed together, and
-    upserting the same rows again gives the same table. Reports change mostly in recent
-    months, so a micro-batch rewrites a few months rather than the whole table.
+    ``<path>/epoch=<n>/month=<m>`` holds an epoch's new rows under their month, and a row
+    marked ``gone`` under the month that a changed key has left. Within a month the last
+    epoch's row of a key counts. Nothing written is ever replaced or deleted: a batch that
+    stops halfway leaves earlier epochs as they were, its re-run overwrites only its own
+    folder, and a few months can be read without the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, month: Column):
         self.spark, self.path, self.schema, self.key, self.month = spark, path, schema, key, month
 
-    def _stored(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema + ", month date").parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema + ", month date")
-
-    def read(self) -> DataFrame:
-        return self._stored().where(F.col(self.key).isNotNull()).drop("month")
-
-    def upsert(self, rows: DataFrame, left_months: DataFrame) -> None:
-        """Replace the rows of ``rows``' keys; ``left_months`` (column ``month``) names the
-        months the previous rows of those keys were in."""
-        new = rows.withColumn("month", self.month)
-        touched = F.broadcast(new.select("month").unionByName(left_months.select("month"))
-                              .distinct())
-        kept = (self._stored().where(F.col(self.key).isNotNull())
-                .join(touched, "month", "left_semi")
-                .join(rows.select(self.key), self.key, "left_anti"))
-        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                   for f in rows.schema.fields], "month")
-        (kept.unionByName(new).unionByName(markers).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.path))
+    def _rows(self) -> DataFrame:
+        return read_table_or_empty(self.spark, self.path,
+                                   self.schema + ", gone boolean, epoch int, month date")
+
+    def read(self, before: int | None = None, months: DataFrame | None = None) -> DataFrame:
+        """Current rows with their ``month``: as of the epochs ``before`` one, and only of
+        some ``months`` if given. An epoch that was never finished does not count."""
+        rows = self._rows()
+        if before is None:
+            last = rows.agg(F.max("epoch")).first()[0]
+            before = 0 if last is None else last + self.has(last)
+        rows = rows.where(F.col("epoch") < before)
+        if months is not None:
+            rows = rows.join(F.broadcast(months), "month", "left_semi")
+        columns = [c for c in rows.columns if c not in (self.key, "month", "epoch")]
+        return (rows.groupBy(self.key, "month")
+                .agg(F.max_by(F.struct(*columns), "epoch").alias("row"))
+                .where(~F.col("row.gone")).select(self.key, "row.*", "month").drop("gone"))
+
+    def has(self, epoch: int) -> bool:
+        return written(self.spark, f"{self.path}/epoch={epoch}")
+
+    def append(self, rows: DataFrame, epoch: int) -> None:
+        """Let ``rows`` replace the earlier rows of their keys."""
+        new = rows.withColumns({"gone": F.lit(False), "month": self.month}).persist()
+        keys = new.select(self.key, F.col("month").alias("new_month"))
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        left = (self.read(before=epoch).select(self.key, "month").join(keys, self.key)
+                .where("month != new_month").select(self.key, "month", F.lit(True).alias("gone")))
+        (new.unionByName(left, allowMissingColumns=True).write.mode("overwrite")
+         .partitionBy("month").parquet(f"{self.path}/epoch={epoch}"))
+        new.unpersist()
+
+    def months_of(self, epoch: int) -> DataFrame:
+        """The months that an epoch's rows entered or left."""
+        return self._rows().where(F.col("epoch") == epoch).select("month").distinct()

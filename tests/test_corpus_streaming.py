@@ -6,8 +6,10 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from reportpulse.functions.dates import utc_month_end
 from reportpulse.operators import corpus as C
 from reportpulse.plans import corpus as CP
 from reportpulse.plans import sentiment as SP
@@ -15,6 +17,7 @@ from reportpulse.plans import streams as ST
 from reportpulse.plans.context import Corpus
 from reportpulse.streaming.ingest import IngestStream
 from reportpulse.streaming.scores import ScoreStream
+from reportpulse.streaming.tables import MonthlyLog
 
 ROOT = "/data/informes"
 SPANISH = "la inflación y el mercado de bonos con las tasas del banco central " * 3
@@ -133,6 +136,41 @@ def test_stream_ingest_survives_a_restart(spark, scratch_dir):
     assert rejects == {"roto.docx", "informe.pdf", "_vacio.txt", "latin.txt"}
 
 
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_files_of_one_key_in_different_batches_give_the_batch_result(spark, scratch_dir, order):
+    files = generated_files()
+    inputs, listing, out = (os.path.join(scratch_dir, d) for d in ("in", "listing", "out"))
+    write_inputs(spark, inputs, files[1:3])
+    c = Corpus(spark, inputs)
+    for part in order:
+        files_table(spark, [files[part]]).write.parquet(os.path.join(listing, f"part={part}"))
+        job = IngestStream(spark, c.docs, c.table("lang_profiles"), out, ROOT)
+        job.run(listing, os.path.join(out, "_checkpoint"))
+    expected = CP.ingest_batch(c, ROOT)[0]
+    assert rows_of(job.documents(), ["doc_key"]) == rows_of(expected, ["doc_key"])
+
+
+def test_an_unfinished_score_update_is_not_read_and_can_be_repeated(spark, scratch_dir):
+    schema = "doc_path string, created timestamp, score double"
+    path = os.path.join(scratch_dir, "scores")
+    log = MonthlyLog(spark, path, schema, "doc_path", utc_month_end("created"))
+    jan, feb = dt.datetime(2016, 1, 5), dt.datetime(2016, 2, 5)
+
+    def scores():
+        return {r["doc_path"]: (r["month"].month, r["score"]) for r in log.read().collect()}
+
+    assert scores() == {}
+    log.append(spark.createDataFrame([("a", jan, 1.0), ("b", jan, None)], schema), 0)
+    update = spark.createDataFrame([("a", feb, 2.0)], schema)
+    log.append(update, 1)
+    assert scores() == {"a": (2, 2.0), "b": (1, None)}
+    os.remove(os.path.join(path, "epoch=1", "_SUCCESS"))  # as if the job had stopped halfway
+    assert scores() == {"a": (1, 1.0), "b": (1, None)}
+    log.append(update, 1)
+    assert scores() == {"a": (2, 2.0), "b": (1, None)}
+    assert {r["month"].month for r in log.months_of(1).collect()} == {1, 2}
+
+
 def rows_of(df, key):
     return {tuple(r[c] for c in key): r.asDict() for r in df.collect()}
 
@@ -207,8 +245,8 @@ def test_stream_scores_with_late_rows_restart_and_replay(spark, small, scratch_d
     assert bi.keys() == si.keys()
     assert all(close(bi[k], si[k]) for k in bi)
 
-    # Replaying the last epoch (as after a failure) reuses its change log: nothing changes.
-    last = max(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "changes")))
+    # Replaying the last epoch (as after a failure) finds its scores: nothing changes.
+    last = max(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "scores")))
     job.process(spark.createDataFrame([], "doc_path string, best struct<source_path:string,"
                                           "created:string,lang:string>"), last)
     assert rows_of(job.score_table(), ["doc_path"]).keys() == batch.keys()
