@@ -7,7 +7,7 @@ number of months is tiny, so a month holding a third of all documents costs noth
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportpulse.config import fits_broadcast
@@ -83,6 +83,24 @@ def group_monthly_index(scores: DataFrame, group: str, created: str = "created")
                     "n_scored", "n_sentences", "score"))
 
 
+def revisions(scores: DataFrame, arrived: str, created: str = "created") -> DataFrame:
+    """``(month, as_of, n_new, n_docs, score)``: each month's documents and mean score as
+    known at the end of every month ``as_of`` in which some of its documents arrived.
+
+    Documents are summed per pair of months first; the running totals then go over those
+    few rows.
+    """
+    known = Window.partitionBy("month").orderBy("as_of")
+    return (scores.where(F.col(created).isNotNull())
+            .groupBy(utc_month_end(created).alias("month"),
+                     utc_month_end(F.greatest(arrived, created)).alias("as_of"))
+            .agg(F.count("*").alias("n_new"), F.sum("score").alias("_sum"),
+                 F.count("score").alias("_n"))
+            .select("month", "as_of", "n_new", F.sum("n_new").over(known).alias("n_docs"),
+                    (F.sum("_sum").over(known) / F.nullif(F.sum("_n").over(known), F.lit(0)))
+                    .alias("score")))
+
+
 def monthly_score_quantiles(scores: DataFrame, accuracy: int = 10_000,
                             created: str = "created") -> DataFrame:
     """Per month with a score: scored documents, approximate 10/50/90th percentiles, mean.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportpulse.config import MAX_WORD_LIST_ROWS, bounded_rows
+from reportpulse.config import fits_broadcast, materialize
 from reportpulse.functions.dates import utc_day
 from reportpulse.functions.stem import stem_table
 from reportpulse.operators.sentences import TextRules, add_kept_sentences
@@ -174,20 +174,27 @@ def stemmed_lexicon(sentiment_words: DataFrame, positive: str = POSITIVE,
             .select("category", "stem").distinct())
 
 
-def stem_hit_lexicon(sentence_table: DataFrame, sentiment_words: DataFrame,
-                     positive: str = POSITIVE, negative: str = NEGATIVE) -> Lexicon:
-    """The stemmed lexicon, expressed as the corpus tokens it hits.
+def stemmed_sentence_hits(kept_docs: DataFrame, sentiment_words: DataFrame,
+                          key: str = "doc_path", positive: str = POSITIVE,
+                          negative: str = NEGATIVE) -> DataFrame:
+    """``(key, sent_idx, p, n)`` of every kept sentence, tokens and lexicon both stemmed.
 
-    A token is a positive hit when its stem is a positive stem (likewise negative), so the
-    set of hitting tokens is the distinct corpus vocabulary joined to the stemmed lexicon.
-    That set is bounded by the lexicon's reach, collected with a bound, and then counted
-    exactly like an unstemmed lexicon.
+    Each distinct token is stemmed once and meets the stemmed lexicon by its stem; the
+    hitting tokens then meet the sentences by a join, so neither list has a size limit.
     """
-    terms = element_rows(sentence_table, [], "tokens", "term")
-    stems = stem_table(terms)
-    lex = stemmed_lexicon(sentiment_words, positive, negative)
-    hits = stems.join(lex, "stem").select("category", "term").distinct()
-    rows = bounded_rows(hits, 4 * MAX_WORD_LIST_ROWS, "stem hit list")
-    pos = sorted(r["term"] for r in rows if r["category"] == positive)
-    neg = sorted(r["term"] for r in rows if r["category"] == negative)
-    return Lexicon(tuple(pos), tuple(neg))
+    sentences = struct_rows(kept_docs, [key], "kept")
+    tokens = element_rows(sentences, [key, "sent_idx"], "tokens", "term")
+    lexicon = stemmed_lexicon(sentiment_words, positive, negative)
+    words = materialize(stem_table(tokens).join(lexicon, "stem").groupBy("term").agg(
+        F.count_if(F.col("category") == positive).alias("p"),
+        F.count_if(F.col("category") == negative).alias("n")))
+    return (tokens.join(F.broadcast(words) if fits_broadcast(words) else words, "term", "left")
+            .groupBy(key, "sent_idx")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("p", "n")]))
+
+
+def scores_of_sentences(sentence_hits: DataFrame, key: str = "doc_path") -> DataFrame:
+    """``(key, score, n_scored, n_sentences)`` of the documents in a sentence hit table."""
+    return sentence_scores(sentence_hits, key).groupBy(key).agg(
+        F.avg("score").alias("score"), F.count("score").alias("n_scored"),
+        F.count("*").alias("n_sentences"))

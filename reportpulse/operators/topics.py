@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportpulse.operators.ranking import top_k
@@ -158,3 +158,42 @@ def topic_distances(phi: DataFrame) -> DataFrame:
     return (parts.groupBy(F.col("x.topic_a").alias("topic_a"), F.col("x.topic_b").alias("topic_b"))
             .agg(F.sum("x.c").alias("js")))
 
+
+
+def model_summary(phi: DataFrame, theta: DataFrame) -> DataFrame:
+    """``(kind, topic, topic_b, rank, term, n_tokens, value)``: one model's summaries.
+
+    Kind ``topic`` holds each topic's tokens and share of them, ``term`` the most salient
+    terms and ``pair`` the distance of two topics; columns a kind lacks are NULL.
+    """
+    kinds = [
+        topic_prevalence(theta).select(F.lit("topic").alias("kind"), "topic", "rank", "n_tokens",
+                                       F.col("share").alias("value")),
+        salient_terms(phi, theta).select(F.lit("term").alias("kind"), "rank", "term",
+                                         F.col("saliency").alias("value")),
+        topic_distances(phi).select(F.lit("pair").alias("kind"), F.col("topic_a").alias("topic"),
+                                    "topic_b", F.col("js").alias("value")),
+    ]
+    rows = kinds[0].unionByName(kinds[1], True).unionByName(kinds[2], True)
+    return rows.select("kind", "topic", "topic_b", "rank", "term", "n_tokens", "value")
+
+
+def topic_sentiment(theta: DataFrame, scores: DataFrame, month: Column,
+                    key: str = "doc_path") -> DataFrame:
+    """``(month, topic, n_tokens, share, n_scored_tokens, score)`` per month and topic.
+
+    A document adds ``theta * doc_len`` tokens to each topic of its month; ``score`` is the
+    mean document score weighted by them, over documents that have one.
+    """
+    w = F.col("theta") * F.col("doc_len")
+    scored = F.when(F.col("score").isNotNull(), w)
+    sums = (theta.where("doc_len > 0")
+            .join(scores.select(key, "score", month.alias("month")), key)
+            .groupBy("month", "topic")
+            .agg(F.sum(w).alias("n_tokens"),
+                 F.coalesce(F.sum(scored), F.lit(0.0)).alias("n_scored_tokens"),
+                 F.sum(w * F.col("score")).alias("_weighted")))
+    return sums.select("month", "topic", "n_tokens",
+                       (F.col("n_tokens") / F.sum("n_tokens").over(Window.partitionBy("month")))
+                       .alias("share"), "n_scored_tokens",
+                       (F.col("_weighted") / F.nullif("n_scored_tokens", F.lit(0.0))).alias("score"))

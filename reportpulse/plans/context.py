@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reportpulse.config import DEFAULT_PROFILE, TokenProfile
 from reportpulse.functions.dates import parse_created
 from reportpulse.operators.manifest import TARGET_LANG, clean_manifest
-from reportpulse.operators.sentences import TextRules
+from reportpulse.operators.sentences import TextRules, add_kept_sentences
 from reportpulse.operators.sentiment import Lexicon
 from reportpulse.sources.tables import read_table, spread
 
@@ -42,7 +42,7 @@ class Corpus:
         pipeline is CPU-bound per document)."""
         return spread(self.table("report_docs"), "doc_path")
 
-    @property
+    @cached_property
     def manifest(self) -> DataFrame:
         return self.table("report_manifest")
 
@@ -69,6 +69,18 @@ class Corpus:
         then each path's row with the smallest source path and created text is kept."""
         return target_rows(self.manifest, self.target_lang, dated)
 
-    def with_text(self, manifest_rows: DataFrame) -> DataFrame:
-        """Manifest rows with their stored text (NULL when the document is missing)."""
-        return manifest_rows.join(self.docs.select("doc_path", "text"), "doc_path", "left")
+    def with_sentences(self, manifest_rows: DataFrame) -> DataFrame:
+        """Manifest rows with the kept sentences of their document (``kept``), empty when it
+        is missing. Texts are split and filtered where they are read, before the join."""
+        kept = add_kept_sentences(self.docs.select("doc_path", "text"), self.rules)
+        none = F.array().cast("array<struct<sent_idx:int,tokens:array<string>>>")
+        return (manifest_rows.join(kept, "doc_path", "left")
+                .withColumn("kept", F.coalesce("kept", none)))
+
+    def extended(self, docs: DataFrame, manifest: DataFrame) -> "Corpus":
+        """The same corpus with further stored documents and manifest rows."""
+        grown = replace(self)
+        grown.docs = self.docs.select("doc_path", "text").unionByName(
+            docs.select("doc_path", "text"))
+        grown.manifest = self.manifest.unionByName(manifest)
+        return grown

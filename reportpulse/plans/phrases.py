@@ -12,7 +12,6 @@ from reportpulse.config import TokenProfile, materialize, new_run_folder
 from reportpulse.operators import phrases as P
 from reportpulse.operators.ranking import top_k
 from reportpulse.operators.rows import element_rows, struct_rows
-from reportpulse.operators.sentences import add_kept_sentences
 from reportpulse.operators.sentiment import polarity
 from reportpulse.plans.context import Corpus
 from reportpulse.plans.sentiment import score_table
@@ -22,11 +21,12 @@ PHRASE_TABLE_SCHEMA = ("a string, b string, n_ab bigint, n_a bigint, n_b bigint,
                        "level int")
 
 
-def spanish_documents(c: Corpus) -> DataFrame:
+def spanish_documents(c: Corpus, selection: DataFrame | None = None) -> DataFrame:
     """Kept sentences (with ``parts``) of every target-language manifest document, dated
-    or not, computed once for the several passes that follow."""
-    docs = c.with_text(c.target_manifest(dated=False).select("doc_path"))
-    return materialize(P.with_parts(add_kept_sentences(docs, c.rules)))
+    or not, or of a ``selection``, computed once for the several passes that follow."""
+    if selection is None:
+        selection = c.target_manifest(dated=False)
+    return materialize(P.with_parts(c.with_sentences(selection.select("doc_path"))))
 
 
 @dataclass
@@ -52,6 +52,10 @@ class PhraseModel:
         spark.createDataFrame([(self.profile.to_json(),)], "profile string").coalesce(1) \
             .write.mode("overwrite").json(os.path.join(path, "profile"))
 
+    def rewrite(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the phrases of both levels joined."""
+        return P.merge_phrases(P.merge_phrases(docs, self.level1), self.level2)
+
     @staticmethod
     def load(spark: SparkSession, path: str) -> "PhraseModel":
         full = spark.read.schema(PHRASE_TABLE_SCHEMA).parquet(os.path.join(path, "phrases"))

@@ -7,12 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportpulse.config import new_run_folder
+from reportpulse.config import materialize, new_run_folder
 from reportpulse.functions.dates import parse_created
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import add_kept_sentences
-from reportpulse.operators.rows import struct_rows
 from reportpulse.plans.context import Corpus
 from reportpulse.sources.outputs import (SCORE_COLUMNS, read_index_csv, read_scores,
                                          write_index_csv, write_scores)
@@ -20,27 +19,19 @@ from reportpulse.sources.outputs import (SCORE_COLUMNS, read_index_csv, read_sco
 FIRST_HALF_2016 = (dt.date(2016, 1, 1), dt.date(2016, 6, 30))
 
 
-def _reports(c: Corpus) -> DataFrame:
-    return c.with_text(c.target_manifest(dated=True)
-                       .select("doc_path", "source_path", "lang", "created"))
-
-
-def score_reports_of(c: Corpus, lexicon: sen.Lexicon | None = None) -> DataFrame:
-    """Dated target-language reports with their sentiment measures."""
-    return with_scores(c, c.target_manifest(dated=True), lexicon)
-
-
-def with_scores(c: Corpus, manifest_rows: DataFrame, lexicon: sen.Lexicon | None = None
+def with_scores(c: Corpus, manifest_rows: DataFrame, scores: DataFrame | None = None
                 ) -> DataFrame:
     """Manifest rows with the measures of their document, NULL where it is missing.
 
     Texts are scored where they are read, on all cores, and only numbers are joined.
+    ``scores`` replaces the plain lexicon scores by others of the same columns.
     """
-    scores = sen.score_documents(c.docs, c.rules, lexicon or c.lexicon)
+    if scores is None:
+        scores = sen.score_documents(c.docs, c.rules, c.lexicon)
     return manifest_rows.join(scores, "doc_path", "left").select(*SCORE_COLUMNS)
 
 
-def score_table(c: Corpus, lexicon: sen.Lexicon | None = None, out_dir: str | None = None,
+def score_table(c: Corpus, scores: DataFrame | None = None, out_dir: str | None = None,
                 name: str = "scores") -> DataFrame:
     """Score the reports, overwrite the score table (partitioned by month) and read it back.
 
@@ -49,7 +40,7 @@ def score_table(c: Corpus, lexicon: sen.Lexicon | None = None, out_dir: str | No
     on scores or months reach a Parquet scan instead of the text pipeline.
     """
     path = out_dir or new_run_folder(c.spark, name)
-    write_scores(score_reports_of(c, lexicon), path)
+    write_scores(with_scores(c, c.target_manifest(dated=True), scores), path)
     return read_scores(c.spark, path)
 
 
@@ -79,17 +70,16 @@ def union_groups(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return read_scores(spark, path).select("lang", *[n for n in SCORE_COLUMNS if n != "lang"])
 
 
-def stemmed_lexicon_of(c: Corpus) -> sen.Lexicon:
-    """The stemmed lexicon as the corpus tokens whose stems it holds."""
-    kept = add_kept_sentences(_reports(c).select("doc_path", "text"), c.rules)
-    sentences = struct_rows(kept, ["doc_path"], "kept")
-    return sen.stem_hit_lexicon(sentences, c.table("sentiment_words"))
+def stemmed_hits_of(c: Corpus) -> DataFrame:
+    """Lexicon hits of every kept sentence in the store, counted on Spanish stems."""
+    kept = materialize(add_kept_sentences(c.docs.select("doc_path", "text"), c.rules))
+    return sen.stemmed_sentence_hits(kept, c.table("sentiment_words"))
 
 
 def stemmed_scores_of(c: Corpus, out_dir: str | None = None) -> DataFrame:
     """Scores with tokens and lexicon both reduced to Spanish stems before matching,
     written to their own score table."""
-    return score_table(c, stemmed_lexicon_of(c), out_dir, "stemmed-scores")
+    return score_table(c, sen.scores_of_sentences(stemmed_hits_of(c)), out_dir, "stemmed-scores")
 
 
 def score_reports_stemmed(spark: SparkSession, folder: str, out_dir: str | None = None
@@ -104,10 +94,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return sen.score_documents(c.docs, c.rules, c.lexicon)
 
 
+def of_reports(c: Corpus, rows: DataFrame) -> DataFrame:
+    """The rows that belong to dated target-language reports."""
+    return rows.join(c.target_manifest(dated=True).select("doc_path"), "doc_path", "left_semi")
+
+
 def sentence_lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative hits of every kept sentence of the dated Spanish reports."""
     c = Corpus(spark, folder)
-    return sen.sentence_hits_table(_reports(c), c.rules, c.lexicon)
+    return of_reports(c, sen.sentence_hits_table(c.docs, c.rules, c.lexicon))
 
 
 def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +121,8 @@ def sentence_scores_stemmed(spark: SparkSession, folder: str) -> DataFrame:
     stemming turns from unscored to scored. Columns: ``doc_path, sent_idx, p, n, has_hits,
     score`` (stemmed) and ``p_exact, n_exact``."""
     c = Corpus(spark, folder)
-    stemmed = sen.sentence_scores(sen.sentence_hits_table(_reports(c), c.rules,
-                                                          stemmed_lexicon_of(c)))
-    exact = sen.sentence_hits_table(_reports(c), c.rules, c.lexicon).select(
+    stemmed = sen.sentence_scores(of_reports(c, stemmed_hits_of(c)))
+    exact = sen.sentence_hits_table(c.docs, c.rules, c.lexicon).select(
         "doc_path", "sent_idx", F.col("p").alias("p_exact"), F.col("n").alias("n_exact"))
     return stemmed.join(exact, ["doc_path", "sent_idx"]).select(
         "doc_path", "sent_idx", "p", "n", "has_hits", "score", "p_exact", "n_exact")
@@ -203,10 +197,23 @@ def monthly_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return idx.monthly_score_quantiles(score_table(Corpus(spark, folder)))
 
 
+def index_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How late reports revised the index: each month's document count and score after every
+    month in which reports for it arrived.
+
+    A report arrives when its source file was last modified, or when it was created if that
+    is later or the file is not listed.
+    """
+    c = Corpus(spark, folder)
+    files = c.table("report_files").select(F.col("path").alias("source_path"),
+                                           "modification_time")
+    return idx.revisions(score_table(c).join(files, "source_path", "left"), "modification_time")
+
+
 def lexicon_word_frequency_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each positive and negative word in dated Spanish reports, per month."""
     c = Corpus(spark, folder)
-    kept = add_kept_sentences(_reports(c).select("doc_path", "created", "text"), c.rules)
+    kept = c.with_sentences(c.target_manifest(dated=True).select("doc_path", "created"))
     return idx.lexicon_word_frequency(kept, c.table("sentiment_words"))
 
 

@@ -133,6 +133,20 @@ MONTHLY_SENTIMENT_INDEX = monthly_index()
 MONTHLY_INDEX_2016 = monthly_index(
     "created >= TIMESTAMP '2016-01-01' AND created < TIMESTAMP '2017-01-01'")
 
+INDEX_REVISIONS = f"""
+WITH {SCORES},
+arrivals AS (
+  SELECT last_day(s.created::DATE) AS month, s.score,
+         last_day(greatest(s.created::TIMESTAMP, f.modification_time::TIMESTAMP)::DATE) AS as_of
+  FROM scores s LEFT JOIN report_files f ON s.source_path = f.path
+)
+SELECT k.month, k.as_of, count(*) FILTER (WHERE a.as_of = k.as_of) AS n_new,
+       count(*) AS n_docs, avg(a.score) AS score
+FROM (SELECT DISTINCT month, as_of FROM arrivals) k
+JOIN arrivals a ON a.month = k.month AND a.as_of <= k.as_of
+GROUP BY k.month, k.as_of
+"""
+
 CORPUS_FUNNEL = f"""
 WITH {SCORES}, clean AS ({CLEAN_MANIFEST_ROWS})
 SELECT count(*) AS n_manifest,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportpulse.config import materialize, new_run_folder
+from reportpulse.functions.dates import utc_day, utc_month_end
 from reportpulse.operators import topics as T
 from reportpulse.operators import vocabulary as V
-from reportpulse.operators.sentences import add_kept_sentences, flatten_kept, ngram_array
+from reportpulse.operators.sentences import flatten_kept, ngram_array
 from reportpulse.operators.sentiment import select_period, select_polarity, polarity
 from reportpulse.plans import phrases as PH
 from reportpulse.plans.context import Corpus
@@ -26,16 +28,18 @@ VIEWS = ("phrase", "uni", "bi", "tri")
 SINGLE_K = 10
 
 
-def selected_reports(c: Corpus, start=None, end=None, polarity_value: str | None = None
-                     ) -> DataFrame:
+def selected_reports(c: Corpus, start=None, end=None, polarity_value: str | None = None,
+                     scores: DataFrame | None = None) -> DataFrame:
     """``doc_path`` of the dated reports of a period and polarity (all when unset).
 
-    Only a polarity needs scores; without one the manifest tells which reports to take.
+    ``scores`` is a score table saved before, whose reports are then taken. Only a polarity
+    needs scores; without one the manifest tells which reports to take.
     """
-    if polarity_value is None:
+    if scores is None and polarity_value is None:
         reports = c.target_manifest(dated=True).select("doc_path", "created")
     else:
-        reports = score_table(c).select("doc_path", "created", polarity("score").alias("polarity"))
+        scores = score_table(c) if scores is None else scores
+        reports = scores.select("doc_path", "created", polarity("score").alias("polarity"))
     if start is not None or end is not None:
         reports = select_period(reports, start, end)
     if polarity_value is not None:
@@ -45,14 +49,21 @@ def selected_reports(c: Corpus, start=None, end=None, polarity_value: str | None
 
 def unigram_view(c: Corpus, selection: DataFrame) -> DataFrame:
     """``(doc_path, tokens)``: the document token lists of the selected reports."""
-    docs = c.with_text(selection)
-    return add_kept_sentences(docs, c.rules).select("doc_path", flatten_kept("kept").alias("tokens"))
+    return c.with_sentences(selection).select("doc_path", flatten_kept("kept").alias("tokens"))
 
 
-def token_views(c: Corpus, selection: DataFrame, views=VIEWS) -> dict[str, DataFrame]:
-    """The four token views of the selected reports (only those asked for are built)."""
+def token_views(c: Corpus, selection: DataFrame, views=VIEWS,
+                phrases: PH.PhraseModel | None = None) -> dict[str, DataFrame]:
+    """The four token views of the selected reports (only those asked for are built).
+
+    All come from one table of sentences, so each text is read once. The phrase view uses
+    the model ``phrases``, or learns one from all target-language documents.
+    """
+    learn = phrases is None and "phrase" in views
+    docs = PH.spanish_documents(c, None if learn else selection)
+    chosen = docs.join(selection, "doc_path", "left_semi")
+    uni = chosen.select("doc_path", flatten_kept("kept").alias("tokens"))
     out: dict[str, DataFrame] = {}
-    uni = materialize(unigram_view(c, selection)) if set(views) & {"uni", "bi", "tri"} else None
     if "uni" in views:
         out["uni"] = uni
     if "bi" in views:
@@ -60,8 +71,8 @@ def token_views(c: Corpus, selection: DataFrame, views=VIEWS) -> dict[str, DataF
     if "tri" in views:
         out["tri"] = uni.select("doc_path", ngram_array("tokens", 3).alias("tokens"))
     if "phrase" in views:
-        run = PH.learn(c)
-        view = PH.phrase_view(c, run.merged2).join(selection, "doc_path", "left_semi")
+        model = PH.learn(c, docs).model if learn else phrases
+        view = PH.phrase_view(c, model.rewrite(chosen))
         out["phrase"] = materialize(view.select("doc_path", "tokens"))
     return out
 
@@ -139,7 +150,8 @@ def _fit_one(view: str, inputs: TopicInputs, k: int, seed: int, out_dir: str | N
 
 def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str | None = None,
          seed: int = T.SEED, summarize: Summary | None = None,
-         empty_schema: str = TOPIC_TERMS_SCHEMA) -> DataFrame:
+         empty_schema: str = TOPIC_TERMS_SCHEMA,
+         phrases: PH.PhraseModel | None = None) -> DataFrame:
     """``(view, k, topic, term, weight)`` for every view and k (or ``(view, k, ...)`` rows of
     ``summarize(phi, theta)`` for each model); optionally saving each view's vocabulary
     and counts and each model under ``out_dir/<view>/k=<k>``.
@@ -161,7 +173,7 @@ def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str |
                 lambda k: _fit_one(view, inputs, k, seed, out_dir, summarize), ks))
         return [r for r in fitted_k if r is not None]
 
-    items = list(token_views(c, selection, views).items())
+    items = list(token_views(c, selection, views, phrases).items())
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
         results = [r for rs in pool.map(run_view, items) for r in rs]
     if not results:
@@ -179,17 +191,20 @@ def topic_run_folder(base: str, start, end, polarity_value: str | None) -> str:
 
 def topic_run(spark: SparkSession, folder: str, start=None, end=None,
               polarity_value: str | None = None, out_dir: str | None = None,
-              ks=GRID_K, views=VIEWS) -> DataFrame:
-    """The topic models of one period and polarity, every view and k.
+              ks=GRID_K, views=VIEWS, scores: DataFrame | None = None,
+              phrases: PH.PhraseModel | None = None) -> DataFrame:
+    """The topic models of one period and polarity, every view and k, from a score table
+    and phrase model saved before or, by default, made anew.
 
     Each view's vocabulary and bag of words and each model are saved under
     ``<out_dir>/<start>_<end>_<polarity>/<view>[/k=<k>]`` (``out_dir`` defaults to a fresh
     folder under the shared work root).
     """
     c = Corpus(spark, folder)
-    sel = materialize(selected_reports(c, start, end, polarity_value))
+    sel = materialize(selected_reports(c, start, end, polarity_value, scores))
     base = out_dir or new_run_folder(spark, "topics")
-    return grid(c, sel, ks, views, topic_run_folder(base, start, end, polarity_value))
+    return grid(c, sel, ks, views, topic_run_folder(base, start, end, polarity_value),
+                phrases=phrases)
 
 
 def fit_topic_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -219,6 +234,45 @@ def negative_topics_first_half_2016(spark: SparkSession, folder: str,
                      out_dir)
 
 
+def topic_runs_by_polarity(spark: SparkSession, folder: str, out_dir: str | None = None
+                           ) -> DataFrame:
+    """What positive and what negative reports talk about: a run of sixteen models each.
+
+    The score table and the phrase model are saved under ``out_dir`` first and loaded by
+    both runs, which neither score a report nor learn a phrase again.
+    """
+    c = Corpus(spark, folder)
+    base = out_dir or new_run_folder(spark, "topics-by-polarity")
+    scores = score_table(c, out_dir=f"{base}/scores")
+    PH.learn(c).model.save(f"{base}/phrase-model")
+    phrases = PH.PhraseModel.load(spark, f"{base}/phrase-model")
+    positive, negative = (
+        topic_run(spark, folder, polarity_value=value, out_dir=base, scores=scores,
+                  phrases=phrases).select(F.lit(value).alias("polarity"), "*")
+        for value in ("positive", "negative"))
+    return positive.unionByName(negative)
+
+
+SUMMARY_SCHEMA = ("view string, k int, kind string, topic int, topic_b int, rank int, term string, "
+                  "n_tokens double, value double")
+
+
+def topic_grid_summaries(spark: SparkSession, folder: str, out_dir: str | None = None
+                         ) -> DataFrame:
+    """Topic shares, salient terms and topic distances of the sixteen grid models, as a
+    topic browser shows them (rows as in ``operators.topics.model_summary``), saved by view
+    and k beside the models and returned as read back."""
+    c = Corpus(spark, folder)
+    sel = materialize(selected_reports(c))
+    base = out_dir or new_run_folder(spark, "topics")
+    rows = grid(c, sel, out_dir=topic_run_folder(base, None, None, None),
+                summarize=T.model_summary, empty_schema=SUMMARY_SCHEMA)
+    path = f"{base}/summaries"
+    rows.write.mode("overwrite").partitionBy("view", "k").parquet(path)
+    columns = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*columns)
+
+
 def _unigram_inputs(c: Corpus) -> tuple[DataFrame, TopicInputs]:
     tokens = materialize(unigram_view(c, selected_reports(c)))
     return tokens, TopicInputs.build(tokens)
@@ -311,3 +365,38 @@ def term_topic_share(spark: SparkSession, folder: str) -> DataFrame:
 def topic_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Jensen-Shannon divergence of every pair of topics."""
     return T.topic_distances(fitted(Corpus(spark, folder)).phi)
+
+
+def topic_sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """What reports talk about over time, and in what tone: each topic's monthly share of
+    the tokens and its mean document score, weighted by the document's tokens on it."""
+    c = Corpus(spark, folder)
+    return T.topic_sentiment(fitted(c).theta, score_table(c), utc_month_end("created"))
+
+
+def new_report_topics(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2017, 1, 1),
+                      k: int = SINGLE_K, out_dir: str | None = None) -> DataFrame:
+    """Topic mixtures of the reports created from ``first_day`` (UTC) on, under a model of
+    the earlier ones.
+
+    Vocabulary and model are saved under ``out_dir``, loaded, and applied as they are. A
+    report without a known term has ``doc_len`` 0 and no meaningful mixture.
+    """
+    c = Corpus(spark, folder)
+    dated = c.target_manifest(dated=True).select(
+        "doc_path", (utc_day("created") >= F.lit(first_day)).alias("later"))
+    tokens = materialize(c.with_sentences(dated).select(
+        "doc_path", "later", flatten_kept("kept").alias("tokens")))
+    earlier, later = (tokens.where(F.col("later") == new).drop("later") for new in (False, True))
+    inputs = TopicInputs.build(earlier)
+    model = fit(inputs, k)
+    if model is None:
+        return later.select("doc_path", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("topic"),
+                            F.lit(1.0 / k).alias("theta"), F.lit(0).cast("bigint").alias("doc_len"))
+    path = out_dir or new_run_folder(spark, "topic-model")
+    inputs.save(path)
+    model.write().overwrite().save(os.path.join(path, f"k={k}", "model"))
+    vocabulary, _ = TopicInputs.load(spark, path)
+    return T.document_topics(LocalLDAModel.load(os.path.join(path, f"k={k}", "model")),
+                             T.count_vectors(later, T.vocabulary_terms(vocabulary)),
+                             V.bag_of_words(later, vocabulary))

@@ -51,8 +51,8 @@ def write_index_csv(index: DataFrame, path: str) -> None:
      .write.mode("overwrite").option("header", "true").csv(path))
 
 
-def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INDEX_SCHEMA).option("header", "true").csv(path)
+def read_index_csv(spark: SparkSession, path: str, schema: str = INDEX_SCHEMA) -> DataFrame:
+    return spark.read.schema(schema).option("header", "true").csv(path)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from reportpulse.plans import corpus as CP
 from reportpulse.plans import sentiment as SP
 from reportpulse.plans import streams as ST
 from reportpulse.plans.context import Corpus
+from reportpulse.plans.refresh import refresh_index
 from reportpulse.streaming.ingest import IngestStream
 from reportpulse.streaming.scores import ScoreStream
 from reportpulse.streaming.tables import MonthlyLog
@@ -275,6 +276,26 @@ def test_ingest_store_appends_once_and_derives_its_manifest(spark, scratch_dir):
     assert merged.count() == merged.select("doc_path").distinct().count() == 4
 
 
+def test_key_collisions_name_the_file_that_is_kept(spark, scratch_dir):
+    write_inputs(spark, scratch_dir, generated_files())
+    rows = CP.document_key_collisions(spark, scratch_dir).collect()
+    assert [(r["doc_key"], r["n_files"], [p.rsplit("/", 1)[1] for p in r["paths"]],
+             r["kept_path"].rsplit("/", 1)[1]) for r in rows] == [
+        ("firma/2016/a", 2, ["a.docx", "a.txt"], "a.docx")]
+
+
+def test_refreshing_the_index_adds_new_reports_once(spark, medium, scratch_dir):
+    before = rows_of(SP.monthly_sentiment_index(spark, medium), ["month"])
+    first = rows_of(refresh_index(spark, medium, scratch_dir), ["month"])
+    again = rows_of(refresh_index(spark, medium, scratch_dir), ["month"])
+    added = sum(r["n_new"] for r in first.values())
+    assert added > 0
+    assert added == sum(r["n_docs"] for r in first.values()) - sum(r["n_docs"] for r in before.values())
+    assert all(close({**r, "n_new": 0}, again[k]) for k, r in first.items())
+    assert first.keys() == again.keys()
+    assert all(close(r, first[k]) for k, r in before.items() if not first[k]["n_new"])
+
+
 def test_a_supplied_decoder_reads_pdf_once_in_batch_and_stream(spark, scratch_dir):
     # Made-up bytes that only the test's own decoder understands.
     def read(data):

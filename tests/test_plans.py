@@ -25,11 +25,23 @@ def corpus(spark, data_dir):
 
 
 def test_scoring_runs_no_python_and_pushes_the_language_filter(corpus, capsys):
-    plan = plan_of(SP.score_reports_of(corpus), capsys)
+    plan = plan_of(SP.with_scores(corpus, corpus.target_manifest(dated=True)), capsys)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "EqualTo(lang,es)" in plan
 
 
+def test_texts_are_processed_before_joins(corpus, capsys):
+    reports = corpus.target_manifest(dated=True).select("doc_path")
+    for df in (SP.with_scores(corpus, corpus.target_manifest(dated=True)),
+               corpus.with_sentences(reports)):
+        plan = plan_of(df, capsys)
+        moved = [line for line in plan.splitlines()
+                 if line.startswith("Input") and "text#" in line]
+        steps = plan.split("\n\n")
+        assert moved and not any("text#" in s for s in steps
+                                 if "BroadcastExchange" in s or "Join" in s.split("\n")[0])
+
+
 def test_sentence_rows_do_not_filter_on_the_text_pipeline(corpus, capsys):
     for df in (S.sentence_tokens(corpus.docs, corpus.rules),
                S.split_sentences(corpus.docs, corpus.rules),

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reportpulse.plans import text as T
+from reportpulse.functions.stem import spanish_stem
 from reportpulse.config import TokenProfile
 from reportpulse.functions.dates import parse_created, utc_month_end
 from reportpulse.operators import index as idx
@@ -137,6 +139,43 @@ def test_firm_indexes_add_up_to_the_overall_index(spark, data_dir):
     assert firms.select("firm").distinct().count() > 1
 
 
+def test_stemmed_scores_equal_a_scan_of_the_tokens(spark, small, monkeypatch):
+    words = {"mejora": set(), "deterioro": set()}
+    entries = spark.read.parquet(os.path.join(small, "sentiment_words.parquet"))
+    for r in entries.where(F.col("category").isin(*words)).collect():
+        words[r["category"]].add(spanish_stem(r["word"]))
+    assert {(r["category"], r["stem"]) for r in S.stemmed_lexicon(spark, small).collect()} == {
+        (c, s) for c, stems in words.items() for s in stems}
+    per_doc = {}
+    for r in T.sentence_tokens(spark, small).collect():
+        stems = [spanish_stem(t) for t in r["tokens"]]
+        p, n = (sum(s in words[c] for s in stems) for c in ("mejora", "deterioro"))
+        per_doc.setdefault(r["doc_path"], []).append((p - n) / ((p + n) / 2) if p + n else None)
+
+    def check():
+        rows = S.score_reports_stemmed(spark, small).collect()
+        assert any(r["n_scored"] for r in rows)
+        for r in rows:
+            scores = per_doc.get(r["doc_path"])
+            hit = [s for s in scores or [] if s is not None]
+            assert r["n_sentences"] == (len(scores) if scores else None)
+            assert r["n_scored"] == (len(hit) if scores else None)
+            assert r["score"] == (pytest.approx(sum(hit) / len(hit)) if hit else None)
+
+    check()
+    monkeypatch.setattr(sen, "fits_broadcast", lambda df: False)
+    check()
+
+
+def test_the_stemmed_index_covers_the_same_reports(spark, small):
+    stemmed = {r["month"]: r for r in S.monthly_index_stemmed(spark, small).collect()}
+    plain = {r["month"]: r for r in S.monthly_sentiment_index(spark, small).collect()}
+    assert stemmed.keys() == plain.keys()
+    for month, r in plain.items():
+        assert stemmed[month]["n_docs"] == r["n_docs"]
+        assert (stemmed[month]["n_scored"] or 0) >= (r["n_scored"] or 0)
+
+
 def test_stemmed_sentence_hits_cover_the_exact_hits(spark, data_dir):
     rows = S.sentence_scores_stemmed(spark, os.path.join(data_dir, "sf0.01"))
     exact = S.sentence_scores(spark, os.path.join(data_dir, "sf0.01"))

@@ -47,6 +47,7 @@ CASES = {
     "monthly_sentiment_index": (sentiment.monthly_sentiment_index,
                                 sentiment_sql.MONTHLY_SENTIMENT_INDEX),
     "monthly_index_2016": (sentiment.monthly_index_2016, sentiment_sql.MONTHLY_INDEX_2016),
+    "index_revisions": (sentiment.index_revisions, sentiment_sql.INDEX_REVISIONS),
     "corpus_funnel": (sentiment.corpus_funnel, sentiment_sql.CORPUS_FUNNEL),
     "firm_monthly_index": (sentiment.firm_monthly_index, sentiment_sql.FIRM_MONTHLY_INDEX),
     "monthly_score_quantiles": (sentiment.monthly_score_quantiles,
