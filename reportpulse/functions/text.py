@@ -62,11 +62,6 @@ def trim_words(words: str | Column, fraction: float) -> Column:
         F.array().cast("array<string>"))
 
 
-def trimmed_text(text: str | Column, fraction: float) -> Column:
-    """Clean a raw text and drop ``fraction`` of its words at each end; '' when none stay."""
-    return F.array_join(trim_words(words_of(clean_text(text)), fraction), " ")
-
-
 def _normalized(words: Iterable[str]) -> list[str]:
     return sorted({w for w in words})
 
@@ -104,19 +99,6 @@ def tokens_of(sentence: str | Column) -> Column:
                        lambda t: F.lower(t))
 
 
-def stopword_values(words: Iterable[str | None]) -> list[str]:
-    """The stopword set: each word with surrounding whitespace removed and lower-cased,
-    empty results dropped, plus every ASCII punctuation character."""
-    out = set(ASCII_PUNCTUATION)
-    for w in words:
-        if w is None:
-            continue
-        s = w.strip().lower()
-        if s:
-            out.add(s)
-    return sorted(out)
-
-
 def keep_token(t: Column, stopwords: list[str], min_len: int, alphabetic: bool) -> Column:
     """The token filter: long enough, not a stopword, and (optionally) alphabetic.
 

@@ -46,6 +46,11 @@ class Corpus:
     def manifest(self) -> DataFrame:
         return self.table("report_manifest")
 
+    @property
+    def listing(self) -> DataFrame:
+        """The report files without their content."""
+        return self.table("report_files").select("path", "modification_time", "length")
+
     @cached_property
     def files(self) -> DataFrame:
         """The report-file listing, spread like ``docs`` (extraction is CPU-bound per file)."""

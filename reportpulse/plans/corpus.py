@@ -21,14 +21,14 @@ CORPUS_ROOT = "/data/informes"
 
 
 def _keyed(c: Corpus, root: str = CORPUS_ROOT) -> DataFrame:
-    return C.document_keys(C.scan_corpus(c.files.select("path", "modification_time", "length")),
+    return C.document_keys(C.scan_corpus(c.listing),
                            root)
 
 
 def scan_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Report files whose extension is one of the six report formats."""
     c = Corpus(spark, folder)
-    return C.scan_corpus(c.files.select("path", "modification_time", "length")).select(
+    return C.scan_corpus(c.listing).select(
         "path", "ext", "modification_time", "length")
 
 
@@ -61,7 +61,7 @@ def extraction_rejects(spark: SparkSession, folder: str, out_dir: str | None = N
     inspected and retried, and returned as read back from there.
     """
     c = Corpus(spark, folder)
-    ext = C.scan_corpus(c.files.select("path")).select("path", "ext")
+    ext = C.scan_corpus(c.listing).select("path", "ext")
     rejects = (extract_all(c).where(F.col("error").isNotNull())
                .join(ext, "path").select("path", "ext", "error"))
     path = out_dir or new_run_folder(spark, "rejects")
@@ -101,7 +101,7 @@ def ingest_batch(c: Corpus, root: str = CORPUS_ROOT,
     documents = docs.join(langs.select("doc_key", "lang"), "doc_key", "left").select(
         "doc_key", "source_path", "text", "created", "lang")
     rejects = (extracted.where(F.col("error").isNotNull())
-               .join(C.scan_corpus(c.files.select("path")).select("path", "ext"), "path")
+               .join(C.scan_corpus(c.listing).select("path", "ext"), "path")
                .select("path", "ext", "error"))
     return documents, rejects
 
@@ -166,7 +166,11 @@ def ingest_reports(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 def upsert_documents(spark: SparkSession, folder: str, out_dir: str | None = None,
                      decoders: dict[str, Decoder] | None = None) -> DataFrame:
-    """The store after one ingest: every stored document unchanged plus the new ones."""
-    store = IngestStore(Corpus(spark, folder), out_dir or new_run_folder(spark, "ingest"))
+    """The store after one ingest: every stored document unchanged plus the new ones,
+    written as one table under ``out_dir`` and read back."""
+    out = out_dir or new_run_folder(spark, "ingest")
+    store = IngestStore(Corpus(spark, folder), out)
     store.run(decoders)
-    return store.merged()
+    merged = store.merged()
+    merged.write.mode("overwrite").parquet(f"{out}/merged")
+    return spark.read.schema(merged.schema).parquet(f"{out}/merged")

@@ -205,7 +205,7 @@ def index_revisions(spark: SparkSession, folder: str) -> DataFrame:
     is later or the file is not listed.
     """
     c = Corpus(spark, folder)
-    files = c.table("report_files").select(F.col("path").alias("source_path"),
+    files = c.listing.select(F.col("path").alias("source_path"),
                                            "modification_time")
     return idx.revisions(score_table(c).join(files, "source_path", "left"), "modification_time")
 

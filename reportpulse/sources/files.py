@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from reportpulse.sources.tables import read_manifest_csv
 
@@ -72,10 +73,12 @@ def read_document_store(spark: SparkSession, store_root: str,
 def read_manifest(spark: SparkSession, work_folder: str) -> DataFrame:
     """The manifest of a working folder: the curated file when present, else the
     append-only log (the two are never merged)."""
-    curated = os.path.join(work_folder, CURATED_MANIFEST)
-    chosen = curated if os.path.exists(curated) else os.path.join(work_folder,
-                                                                  APPEND_ONLY_MANIFEST)
-    return read_manifest_csv(spark, chosen)
+    try:
+        return read_manifest_csv(spark, os.path.join(work_folder, CURATED_MANIFEST))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_manifest_csv(spark, os.path.join(work_folder, APPEND_ONLY_MANIFEST))
 
 
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:

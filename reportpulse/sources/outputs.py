@@ -8,7 +8,6 @@ it. Readers declare their schemas.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reportpulse.functions.dates import utc_month_end
@@ -71,11 +70,3 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Overwrite a manifest table (one row per stored document)."""
     manifest.write.mode("overwrite").parquet(path)
-
-
-def write_manifest_csv(manifest: DataFrame, path: str) -> None:
-    """Overwrite a manifest as headerless CSV of ``source_path, doc_path, lang, created``
-    with quotes escaped by doubling, the append-only log's format."""
-    (manifest.select("source_path", "doc_path", "lang",
-                     F.coalesce(F.col("created"), F.lit("")).alias("created"))
-     .write.mode("overwrite").option("header", "false").option("escape", '"').csv(path))

@@ -41,18 +41,6 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_files")
-
-
-def read_report_docs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_docs")
-
-
-def read_report_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_manifest")
-
-
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """An append-only manifest written as headerless CSV (quotes escaped by doubling)."""
     return (spark.read.schema(REPORT_MANIFEST_SCHEMA)
@@ -60,15 +48,6 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def first_existing(paths: list[str]) -> str:
-    """The first of several candidate manifest locations that exists (a curated
-    manifest replaces the append-only log wholesale when present)."""
-    for p in paths:
-        if os.path.exists(p):
-            return p
-    raise FileNotFoundError(f"none of {paths} exists")
-
-
 def word_list(df: DataFrame, column: str, what: str) -> list:
     """Distinct non-NULL values of a small fixed table's column, collected with a bound."""
     rows = bounded_rows(df.select(column).where(F.col(column).isNotNull()).distinct(),

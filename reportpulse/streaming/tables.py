@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,9 +17,10 @@ def read_table_stream(spark: SparkSession, table_file: str, schema: str,
     A single file is addressed through a one-match glob so the file source can list it;
     the source's checkpoint then records which files were already read.
     """
-    path = table_file
-    if os.path.isfile(table_file):
-        path = table_file[:-1] + "[" + table_file[-1] + "]"
+    path = table_file.rstrip("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith("/" + path.rsplit("/", 1)[-1]):
+        path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
