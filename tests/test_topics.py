@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from reportpulse.operators import topics as T
 from reportpulse.operators import vocabulary as V
 from reportpulse.operators.ranking import dense_ids
 from reportpulse.plans import topics as TP
+from reportpulse.plans.context import Corpus
 
 
 def tokens_df(spark, docs):
@@ -151,3 +153,48 @@ def test_grid_relevant_terms_rank_each_models_topics(spark, data_dir, scratch_di
     prev = rows.withColumn("_prev", F.lag("relevance").over(order))
     assert prev.where(F.col("_prev") < F.col("relevance") - 1e-12).count() == 0
     assert os.path.isdir(os.path.join(scratch_dir, "start_end_all", "uni", "k=5", "model"))
+
+
+@pytest.mark.parametrize("job, run", [
+    (TP.fit_topic_grid, "start_end_all"),
+    (TP.negative_topics_first_half_2016, "2016-01-01_2016-06-30_negative")])
+def test_a_topic_run_gives_sixteen_models_over_their_vocabularies(spark, medium, scratch_dir, job, run):
+    models = {(r["view"], r["k"]): r for r in job(spark, medium, scratch_dir).groupBy("view", "k").agg(
+        F.count("*").alias("rows"), F.collect_set("term").alias("terms"),
+        F.collect_set("topic").alias("topics"), F.sum("weight").alias("total")).collect()}
+    assert models.keys() == {(v, k) for v in TP.VIEWS for k in TP.GRID_K}
+    for view in TP.VIEWS:
+        vocabulary, _ = TP.TopicInputs.load(spark, os.path.join(scratch_dir, run, view))
+        terms = {r["term"] for r in vocabulary.collect()}
+        for k in TP.GRID_K:
+            model = models[view, k]
+            assert set(model["terms"]) == terms and set(model["topics"]) == set(range(k))
+            assert model["rows"] == k * len(terms) and abs(model["total"] - k) < 1e-6
+
+
+def test_model_summaries_hold_every_topic_term_and_pair(spark):
+    phi, theta = count_based_model(spark)[4:]
+    rows = T.model_summary(phi, theta).collect()
+    for kind, expected, key in (("topic", T.topic_prevalence(theta), "share"),
+                                ("term", T.salient_terms(phi, theta), "saliency"),
+                                ("pair", T.topic_distances(phi), "js")):
+        got = sorted(r["value"] for r in rows if r["kind"] == kind)
+        assert got == pytest.approx(sorted(r[key] for r in expected.collect()))
+
+
+def test_topic_sentiment_weighs_scores_by_tokens(spark):
+    theta = spark.createDataFrame(
+        [("a", 0, 0.25, 8), ("a", 1, 0.75, 8), ("b", 0, 1.0, 2), ("b", 1, 0.0, 2), ("c", 0, 0.0, 0)],
+        "doc_path string, topic int, theta double, doc_len bigint")
+    scores = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 2.0)], "doc_path string, score double")
+    rows = {r["topic"]: tuple(r)[2:] for r in T.topic_sentiment(theta, scores, F.lit("m")).collect()}
+    assert rows == {0: (4.0, 0.4, 2.0, 1.0), 1: (6.0, 0.6, 6.0, 1.0)}
+
+
+def test_new_reports_get_mixtures_of_the_earlier_model(spark, medium, scratch_dir):
+    rows = TP.new_report_topics(spark, medium, out_dir=scratch_dir)
+    docs = rows.groupBy("doc_path").agg(F.count("*").alias("n"), F.sum("theta").alias("total"),
+                                        F.max("doc_len").alias("doc_len")).collect()
+    later = {r["doc_path"] for r in TP.selected_reports(Corpus(spark, medium), "2017-01-01").collect()}
+    assert {r["doc_path"] for r in docs} == later
+    assert all(r["n"] == 10 and (not r["doc_len"] or abs(r["total"] - 1) < 1e-6) for r in docs)
