@@ -68,4 +68,5 @@ class IngestStream:
         chosen = (self.manifest.read().groupBy("doc_path")
                   .agg(F.min("source_path").alias("source_path")))
         rows = C.ingested_rows(self.store.read(), keep=("doc_path",))
-        return rows.join(chosen, ["doc_path", "source_path"], "left_semi").drop("doc_path")
+        return rows.join(chosen, ["doc_path", "source_path"], "left_semi").select(
+            "doc_key", "source_path", "text", "created", "lang")

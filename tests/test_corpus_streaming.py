@@ -149,6 +149,7 @@ def test_files_of_one_key_in_different_batches_give_the_batch_result(spark, scra
         job.run(listing, os.path.join(out, "_checkpoint"))
     expected = CP.ingest_batch(c, ROOT)[0]
     assert rows_of(job.documents(), ["doc_key"]) == rows_of(expected, ["doc_key"])
+    assert job.documents().columns == expected.columns
 
 
 def test_an_unfinished_score_update_is_not_read_and_can_be_repeated(spark, scratch_dir):
