@@ -6,20 +6,22 @@ field labels such mentions from the rest of the document:
 
 * Nodes are the spans found by rule, whose labels are fixed, and all other mentions: runs
   of nine or more digits, and words with a digit or ``@``.
-* Neighbouring nodes are linked (the chain), and so are successive nodes with the same last
-  nine digits or the same name part, however far apart (the skips).
+* Neighbouring nodes are linked (the chain), and every node is linked to the first span found
+  by rule with the same last nine digits or the same name part, however far apart (the skips).
 * Loopy message passing carries labels along both kinds of link, and a mention whose most
   likely label is a kind of personal data becomes a span.
 
-The potentials are learned from counts over all documents, factor by factor. A mention
-without a skip link to known personal data can't win a label, so plain numbers stay alone.
+The potentials are learned from counts over all documents, factor by factor. What a mention
+that repeats known personal data without its form is labelled is the question, so such
+mentions are not counted. A mention without a skip link to known personal data can't win a
+label, so plain numbers stay alone.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,9 +38,11 @@ SHORTEST_NAME = 6
 MOST_DIGITS = 20
 SHAPES = MOST_DIGITS + 2
 ROUNDS = 12
-# Bounds of the learned log potentials, and the price of lacking the form of a kind. With
-# them only a skip link can outweigh a missing form.
-SHAPE_BOUND, CHAIN_BOUND, SKIP_BOUND, MISSING_FORM = 1.5, 0.25, 4.0, 2.25
+# Bounds of the learned log potentials, and the price of lacking the form of a kind.
+SHAPE_BOUND, CHAIN_BOUND, MISSING_FORM = 1.5, 0.25, 2.25
+# A skip link outweighs a missing form whatever the other factors say, also when the kinds
+# share it evenly.
+SAME_KEY = MISSING_FORM + SHAPE_BOUND + 4 * CHAIN_BOUND + 2.0
 
 _NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){8,}")
 _WORD = re.compile(r"[A-Za-z0-9._%+@-]+")
@@ -87,15 +91,13 @@ def document_nodes(text: str, base: list[Span]) -> list[Node]:
 
 
 def skip_links(nodes: list[Node]) -> list[tuple[int, int]]:
-    """Successive nodes with the same key."""
-    last: dict[str, int] = {}
-    links = []
+    """The first span found by rule of each key, with every other node of that key."""
+    first: dict[str, int] = {}
     for k, node in enumerate(nodes):
-        if len(node.key) >= SHORTEST_NAME:
-            if node.key in last:
-                links.append((last[node.key], k))
-            last[node.key] = k
-    return links
+        if node.label != NONE and len(node.key) >= SHORTEST_NAME:
+            first.setdefault(node.key, k)
+    return [(first[node.key], k) for k, node in enumerate(nodes)
+            if first.get(node.key, k) != k]
 
 
 @dataclass(frozen=True)
@@ -109,11 +111,14 @@ class Potentials:
 
 def infer_labels(nodes: list[Node], skips: list[tuple[int, int]],
                  potentials: Potentials) -> np.ndarray:
-    """The most likely label of every node after loopy sum-product message passing."""
+    """The most likely label of every node after loopy sum-product message passing.
+
+    Only mentions at the far end of a skip link are open; all other nodes keep their label.
+    """
     fixed = np.array([n.label for n in nodes])
     own = potentials.shape[[n.shape for n in nodes]].copy()
     own[:, :NONE] -= MISSING_FORM
-    known = np.flatnonzero(fixed != NONE)
+    known = np.setdiff1d(np.arange(len(nodes)), [k for _, k in skips])
     own[known] = -50.0
     own[known, fixed[known]] = 0.0
     chain = [(k, k + 1) for k in range(len(nodes) - 1)]
@@ -144,11 +149,7 @@ def find_spans(text: str | None, potentials: Potentials) -> tuple[list[Span], li
     if not base:
         return [], []
     nodes = document_nodes(text, base)
-    kinds: dict[str, set[bool]] = defaultdict(set)
-    for node in nodes:
-        kinds[node.key].add(node.label == NONE)
-    # Only a mention that shares its key with known personal data can change its label.
-    skips = [(a, b) for a, b in skip_links(nodes) if len(kinds[nodes[a].key]) == 2]
+    skips = [(a, b) for a, b in skip_links(nodes) if nodes[b].label == NONE]
     if not skips:
         return base, []
     labels = infer_labels(nodes, skips, potentials)
@@ -158,16 +159,21 @@ def find_spans(text: str | None, potentials: Potentials) -> tuple[list[Span], li
 
 
 def count_factors(text: str | None) -> Iterator[tuple[str, int, int]]:
-    """Each factor of a document's field with the labels that the rules give its nodes."""
+    """Each factor of a document's field whose labels are known."""
     if not text or not _HINT.search(text):
         return
     nodes = document_nodes(text, find_base_spans(text))
-    for node in nodes:
-        yield "shape", node.shape, node.label
-    for a, b in itertools.pairwise(nodes):
-        yield "chain", a.label, b.label
-    for a, b in skip_links(nodes):
-        yield "skip", nodes[a].label, nodes[b].label
+    skips = skip_links(nodes)
+    unsure = {b for _, b in skips if nodes[b].label == NONE}
+    for k, node in enumerate(nodes):
+        if k not in unsure:
+            yield "shape", node.shape, node.label
+    for k, (a, b) in enumerate(itertools.pairwise(nodes)):
+        if k not in unsure and k + 1 not in unsure:
+            yield "chain", a.label, b.label
+    for a, b in skips:
+        if b not in unsure:
+            yield "skip", nodes[a].label, nodes[b].label
 
 
 def _against_none(counts: np.ndarray, bound: float) -> np.ndarray:
@@ -176,6 +182,15 @@ def _against_none(counts: np.ndarray, bound: float) -> np.ndarray:
     return np.clip(seen - (seen[:, NONE:] + seen[NONE:, :]) / 2, -bound, bound)
 
 
+def _same_key(counts: np.ndarray) -> np.ndarray:
+    """``SAME_KEY`` for a kind linked to itself, shared with other kinds as often as rules
+    have found them under one key; nothing for none."""
+    seen = (counts + counts.T)[:NONE, :NONE] + np.where(np.eye(NONE), 1, 0.01)
+    shared = np.zeros((NONE + 1, NONE + 1))
+    shared[:NONE, :NONE] = np.maximum(SAME_KEY + np.log(seen / seen.sum(axis=1, keepdims=True)), 0)
+    return shared
+
+
 def learn_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
     """Potentials from the counts of every factor over all documents.
 
@@ -199,7 +214,7 @@ def learn_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
     by_shape = np.log((tables["shape"] + 1) / (tables["shape"][:, NONE:] + 1))
     return Potentials(np.clip(by_shape, -SHAPE_BOUND, SHAPE_BOUND),
                       _against_none(tables["chain"], CHAIN_BOUND),
-                      _against_none(tables["skip"], SKIP_BOUND))
+                      _same_key(tables["skip"]))
 
 
 def personal_spans(text: Column, potentials: Potentials) -> Column:

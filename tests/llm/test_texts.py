@@ -144,6 +144,17 @@ def test_repeated_mentions_take_the_label_of_known_ones(spark):
     assert (masked[1], masked[2], masked[3]) == (texts[1], None, "")
 
 
+def test_repeats_are_labelled_where_most_lack_their_form(spark):
+    # Made-up numbers: each phone number comes once with its form and then always without,
+    # among plain numbers of the same length.
+    texts = [f"Call +1 974 555 {k:04}, order 300 444 {k:04}." + f" So 974 555 {k:04}, 811 222 {k:04}." * 20
+             for k in range(1000, 1400)]
+    rows = personal_data.mask_personal_data(frame(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == {
+        k: t.replace("+1 974 555 " + t[16:20], "[phone]").replace("974 555 " + t[16:20], "[phone]")
+        for k, t in enumerate(texts)}
+
+
 def test_quality_is_learned_and_held_out(spark, medium):
     docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(medium, "labels.parquet"))
