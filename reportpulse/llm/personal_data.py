@@ -5,7 +5,8 @@ that form: a phone number without ``+``, the name part of an e-mail address by i
 field labels such mentions from the rest of the document:
 
 * Nodes are the spans found by rule, whose labels are fixed, and all other mentions: runs
-  of nine or more digits, and words with a digit or ``@``.
+  of nine or more digits, words with a digit or ``@``, and words equal to the name part of
+  an address in the same document, if it has six characters or more.
 * Neighbouring nodes are linked (the chain), and every node is linked to the first span found
   by rule with the same last nine digits or the same name part, however far apart (the skips).
 * Loopy message passing carries labels along both kinds of link, and a mention whose most
@@ -45,7 +46,8 @@ SHAPE_BOUND, CHAIN_BOUND, MISSING_FORM = 1.5, 0.25, 2.25
 SAME_KEY = MISSING_FORM + SHAPE_BOUND + 4 * CHAIN_BOUND + 2.0
 
 _NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){8,}")
-_WORD = re.compile(r"[A-Za-z0-9._%+@-]+")
+# A full stop or hyphen at either end belongs to the sentence.
+_WORD = re.compile(r"[A-Za-z0-9_%+@](?:[A-Za-z0-9._%+@-]*[A-Za-z0-9_%+@])?")
 _HINT = re.compile(r"[0-9@]")
 
 
@@ -83,8 +85,9 @@ def document_nodes(text: str, base: list[Span]) -> list[Node]:
     numbers = list(free(_NUMBER.finditer(text)))
     nodes += [_node(text, a, b, NONE) for a, b in numbers]
     taken = sorted(taken + numbers)
-    words = (m for m in _WORD.finditer(text)
-             if m.end() - m.start() >= SHORTEST_NAME and _HINT.search(m[0]))
+    names = {n.key for n in nodes if n.label == 0}
+    words = (m for m in _WORD.finditer(text) if m.end() - m.start() >= SHORTEST_NAME
+             and (_HINT.search(m[0]) or m[0].lower() in names))
     nodes += [_node(text, a, b, NONE) for a, b in free(words)
               if re.search("[A-Za-z@]", text[a:b])]
     return sorted(nodes, key=lambda n: (n.start, n.label))

@@ -155,6 +155,14 @@ def test_repeats_are_labelled_where_most_lack_their_form(spark):
         for k, t in enumerate(texts)}
 
 
+def test_names_without_digits_are_labelled(spark):
+    # A made-up address whose name part comes back by itself.
+    text = "Write to Anna.Lopez@mail.example.com. Signed: anna.lopez. Not anna.lopezz or lopez."
+    rows = personal_data.mask_personal_data(frame(spark, [text, "By anna.lopez, 2 pages."])).collect()
+    assert {r.doc_id: r.text for r in rows} == {
+        0: "Write to [email]. Signed: [email]. Not anna.lopezz or lopez.", 1: "By anna.lopez, 2 pages."}
+
+
 def test_quality_is_learned_and_held_out(spark, medium):
     docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(medium, "labels.parquet"))
