@@ -73,20 +73,28 @@ def fit_quality(labelled: DataFrame, text_col: str = "text",
     """The weights learned from ``labelled`` texts with labels 0 and 1.
 
     Groups hold about 4,096 texts, so no task grows with the table; the result has a fixed
-    size. Rows with another or no label are ignored. Without labelled rows all weights are
+    size. Copies of a text are counted, then spread evenly over the groups, and each one is
+    learned from. Rows with another or no label are ignored. Without labelled rows all weights are
     zero and every score is 0.5.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"),
                            F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     groups = max(1, -(-rows.count() // GROUP_TEXTS))
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(groups)))
+    # Copy k of a text goes to the k-th group from the text's own, and round again.
+    dealt = (rows.groupBy("text", "label").agg(F.count("*").alias("copies"))
+             .select("text", "label", "copies", F.explode(F.sequence(
+                 F.lit(0), F.least("copies", F.lit(groups)).cast("int") - 1)).alias("k"))
+             .select("text", "label",
+                     F.expr(f"(copies - k + {groups - 1}) div {groups}").alias("copies"),
+                     ((F.pmod(F.xxhash64("text"), F.lit(groups)) + F.col("k")) % groups).alias("part")))
 
     def learn_group(table: pa.Table) -> pa.Table:
         # Texts are shuffled by their hash order, the same in every run.
-        table = table.sort_by([("text", "ascending")])
-        order = np.random.default_rng(11).permutation(table.num_rows)
-        texts, labels = table.column("text").to_pylist(), table.column("label").to_numpy()
-        found = learn([features(texts[k]) for k in order], labels[order])
+        table = table.sort_by([("text", "ascending"), ("label", "ascending")])
+        rows = np.repeat(np.arange(table.num_rows), table.column("copies").to_numpy())
+        order = np.random.default_rng(11).permutation(rows)
+        known = [features(text.as_py()) for text in table.column("text")]
+        found = learn([known[k] for k in order], table.column("label").to_numpy()[order])
         index = np.flatnonzero(found)
         return pa.table({"feature": index, "weight": found[index]})
 

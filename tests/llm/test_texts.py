@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from reportpulse.llm import packing_plan, personal_data
+from reportpulse.llm import packing_plan, personal_data, quality
 from reportpulse.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from reportpulse.llm.components import connected_components
 from reportpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -172,3 +172,17 @@ def test_quality_is_learned_and_held_out(spark, medium):
     assert np.mean([(r.score >= 0.5) == r.label for r in rows]) > 0.95
     odd = score_quality(frame(spark, ODD), fit_quality(known.limit(0))).collect()
     assert len(odd) == len(ODD) and {r.score for r in odd} == {0.5}
+
+
+def test_copies_spread_over_all_training_groups(spark, monkeypatch):
+    def group_size(rows, labels):
+        return np.bincount([len(rows)], minlength=2**quality.BITS + 1).astype(float)
+
+    monkeypatch.setattr(quality, "GROUP_TEXTS", 50)
+    monkeypatch.setattr(quality, "learn", group_size)
+    texts = ["the same"] * 203 + [None] * 101 + [f"text {k}" for k in range(196)]
+    rows = spark.createDataFrame([(t, k % 2) for k, t in enumerate(texts)], "text string, label int")
+    shares = fit_quality(rows)  # By group size, the share of the 10 groups that have it.
+    sizes = np.flatnonzero(shares)
+    assert round(10 * float(shares[sizes] @ sizes)) == len(texts)
+    assert sizes.max() < 80
