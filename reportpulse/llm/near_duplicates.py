@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reportpulse.llm.components import connected_components
 from reportpulse.llm.shingles import shingle_set
-from reportpulse.llm.storage import sent_if_small, stored
+from reportpulse.llm.storage import numbered, sent_if_small, stored
 
 SIMILARITY_PERCENT = 75
 BAND_ROWS = 4
@@ -182,6 +182,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the
-    smallest id, and every row whose id is NULL."""
-    dropped = near_duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    smallest id, and every row whose id is NULL.
+
+    Where ids repeat, every row counts as a document of its own: of near copies under one id
+    a single row stays, and different texts under one id all stay.
+    """
+    rows, key = docs, id_col
+    repeats = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+    if not repeats.isEmpty():
+        key = "_row"
+        # Places in the order of ids tell the rows apart; the second column spreads one id.
+        rows = numbered(docs.withColumn("_tie", F.monotonically_increasing_id()),
+                        [F.col(id_col), F.col("_tie")], key)
+        rows = rows.withColumn(key, F.when(F.col(id_col).isNotNull(), F.col(key)))
+    dropped = near_duplicate_groups(rows, key, text_col).where(~F.col("kept")).select(key)
+    return rows.join(dropped, key, "left_anti").select(docs.columns)

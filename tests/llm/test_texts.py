@@ -114,6 +114,15 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert near_duplicate_groups(frame(spark, [])).count() == 0
 
 
+def test_one_row_stays_of_copies_under_one_id(spark):
+    first, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([("a", 3, first), ("b", 5, first), ("c", 5, other), ("c", 5, other),
+                                  ("d", 7, other), ("e", None, first), ("e", None, first)],
+                                 "source string, doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == [
+        ("a", 3, first), ("c", 5, other), ("e", None, first), ("e", None, first)]
+
+
 def test_components_of_chains_hubs_and_nothing(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)] + [(7, 7), (900, 900)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
