@@ -44,8 +44,10 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: Search, k: int,
     """``(query_id, rank, vec_id, score)``: the ``k`` highest scores of each query.
 
     ``vectors(id, vector)`` holds all rows, and ``is_query`` marks the queries among them.
-    A query is no candidate for itself. Equal scores are ranked by the smaller id.
+    A query is no candidate for itself. Equal scores are ranked by the smaller id. Rows that
+    repeat both id and vector count once, so that copies take no places.
     """
+    vectors = vectors.distinct()
     counts = vectors.agg(F.count("*").alias("all"), F.count_if(is_query).alias("asked")).first()
     blocks, asking = (max(1, -(-counts[c] // BLOCK_VECTORS)) for c in ("all", "asked"))
 

@@ -71,6 +71,13 @@ def vectors(spark, rng):
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>")
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(k, [1.0, float(k)]) for k in range(1, 31)]
+    table = spark.createDataFrame(rows + rows[:1] * 2 + rows[-1:], "vec_id long, embedding array<double>")
+    found = top_inner_products(table, F.col("id") == 1, 20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(30, 10, -1))
+
+
 def test_searches_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("reportpulse.llm.vector_blocks.BLOCK_VECTORS", 600)
     table = vectors(spark, np.random.default_rng(4))
