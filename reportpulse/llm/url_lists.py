@@ -29,17 +29,22 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """``(domain, category, valid_from, valid_to)`` from ``entries(domain, category, listed_at,
     listed)``.
 
-    An entry holds from its date until the domain's next entry (``valid_to`` NULL: still
-    holds). ``listed`` false takes the domain off the list. Of entries with the same domain
-    and time one that lists wins, then the smallest category. Rows with a NULL domain or
-    time are ignored, and a NULL ``listed`` counts as false.
+    An entry holds until the next one of its domain and category (``valid_to`` NULL: still
+    holds). ``listed`` false takes the domain off the list of that category, or off all lists
+    when the category is NULL. Of entries with the same domain, category and time one that
+    lists wins. Rows with a NULL domain or time are ignored, and a NULL ``listed`` counts as
+    false.
     """
     per_time = (entries.where(F.col("domain").isNotNull() & F.col("listed_at").isNotNull())
-                .groupBy(F.lower("domain").alias("domain"), F.col("listed_at").alias("valid_from"))
-                .agg(F.coalesce(F.max("listed"), F.lit(False)).alias("listed"),
-                     F.min(F.when(F.col("listed"), F.col("category"))).alias("category")))
-    later = F.lead("valid_from").over(Window.partitionBy("domain").orderBy("valid_from"))
-    return (per_time.withColumn("valid_to", later).where("listed")
+                .groupBy(F.lower("domain").alias("domain"), "category",
+                         F.col("listed_at").alias("valid_from"))
+                .agg(F.coalesce(F.max("listed"), F.lit(False)).alias("listed")))
+    later = F.lead("valid_from").over(Window.partitionBy("domain", "category").orderBy("valid_from"))
+    # The domain's next entry, after this one's time, that ends all categories.
+    at = F.unix_micros(F.col("valid_from").cast("timestamp"))
+    off = F.min(F.when(~F.col("listed") & F.col("category").isNull(), F.col("valid_from"))).over(
+        Window.partitionBy("domain").orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1))
+    return (per_time.withColumn("valid_to", F.least(later, off)).where("listed")
             .select("domain", "category", "valid_from", "valid_to"))
 
 

@@ -64,6 +64,19 @@ def test_captures_meet_the_list_of_their_day(spark):
     assert judge_captures(captures, entries.limit(0)).where("not blocked").count() == 9
 
 
+def test_a_delisting_ends_only_its_own_category(spark):
+    entries = spark.createDataFrame(
+        [("bad.example", "spam", "2024-01-01", True), ("bad.example", "malware", "2024-02-01", True),
+         ("bad.example", "spam", "2024-03-01", False), ("bad.example", None, "2024-05-01", False)],
+        "domain string, category string, day string, listed boolean"
+    ).withColumn("listed_at", F.to_timestamp("day"))
+    captures = spark.createDataFrame(
+        [(k, "http://bad.example", f"2024-0{k}-15") for k in range(1, 6)],
+        "page_id long, url string, day string").withColumn("fetched_at", F.to_timestamp("day"))
+    found = {r.page_id: r.category for r in judge_captures(captures, entries).collect()}
+    assert found == {1: "spam", 2: "malware", 3: "malware", 4: "malware", 5: None}
+
+
 def vectors(spark, rng):
     rows = [(k, v.tolist()) for k, v in enumerate(rng.normal(size=(1500, 64)))]
     rows += [(2000 + k, rows[0][1]) for k in range(60)]
