@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reportpulse.llm.byte_pairs import decode_ids, encode_texts
 from reportpulse.llm.collision_search import nearest_neighbours
+from reportpulse.llm.middle_filling import fill_in_middle, index_boundaries, restore_text
 from reportpulse.llm.near_duplicates import near_duplicate_groups
 from reportpulse.llm.packing import pack_documents
 from reportpulse.llm.personal_data import find_personal_data
@@ -105,3 +106,12 @@ def top_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The highest integer inner products for every twentieth vector id, exactly."""
     return top_inner_products(read_table(spark, folder, "embeddings"),
                               F.col("id") % QUERY_EVERY == 0, NEIGHBOURS)
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for filling in the middle, and the text restored from that."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return fill_in_middle(index_boundaries(docs)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(), 256).alias("restored_sha256"))
