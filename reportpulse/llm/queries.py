@@ -15,6 +15,7 @@ from reportpulse.llm.byte_pairs import decode_ids, encode_texts
 from reportpulse.llm.collision_search import nearest_neighbours
 from reportpulse.llm.middle_filling import fill_in_middle, index_boundaries, restore_text
 from reportpulse.llm.near_duplicates import near_duplicate_groups
+from reportpulse.llm.ngram_join import overlap_groups
 from reportpulse.llm.packing import pack_documents
 from reportpulse.llm.personal_data import find_personal_data
 from reportpulse.llm.personal_rules import KINDS
@@ -115,3 +116,8 @@ def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore_text(), 256).alias("restored_sha256"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same three-word shingles that each belongs to."""
+    return overlap_groups(read_table(spark, folder, "documents"))

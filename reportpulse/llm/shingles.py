@@ -1,8 +1,8 @@
 """Word shingles of a text as a set of 64-bit hashes.
 
 Words are runs of anything but ASCII white space, with ``A-Z`` lower-cased. A text's set
-holds one hash per distinct run of five words; a text of fewer words gives its whole
-sequence as one shingle, and a text without words the empty set.
+holds one hash per distinct run of five words (or as many as asked for); a text of fewer
+words gives its whole sequence as one shingle, and a text without words the empty set.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ _PLACES = np.array([pow(0xD6E8FEB86659FD93, k + 1, 2**64) for k in range(SHINGLE
                    dtype=np.uint64)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """The sorted distinct shingle hashes of a text (NULL: the empty set)."""
+def shingle_set(text: str | None, words_each: int = SHINGLE_WORDS) -> np.ndarray:
+    """The sorted distinct hashes of a text's shingles of up to five words each (NULL: the
+    empty set)."""
     words = run_hashes((text or "").encode("utf-8", "replace").lower(), WHITE_SPACE, skip=1)
     if not len(words):
         return np.empty(0, np.uint64)
-    width = min(len(words), SHINGLE_WORDS)
+    width = min(len(words), words_each)
     n = len(words) - width + 1
     total = np.full(n, width, np.uint64)
     for k in range(width):
