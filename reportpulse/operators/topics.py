@@ -1,144 +1,99 @@
-"""Topic models (latent Dirichlet allocation) and the summaries of a fitted model.
+"""Summaries of fitted topic models.
 
-Fitting uses MLlib's online variational LDA [Hoffman, Blei and Bach 2010] over sparse
-count vectors. The summaries follow LDAvis [Sievert and Shirley 2014] and Termite
-[Chuang, Manning and Heer 2012]; they take plain topic-term (phi) and document-topic
-(theta) tables, so they also apply to any other model's output.
+They follow LDAvis [Sievert and Shirley 2014] and Termite [Chuang, Manning and Heer 2012] and
+take plain tables: ``phi(topic, term, weight)``, the probability of every term in every
+topic, and ``theta(doc_path, topic, theta, doc_len)``, the share of every topic in every
+document and the document's known words. ``by`` names columns that tell several models apart,
+which are then all summarised by one job.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportpulse.operators.ranking import top_k
 
-PASSES = 10
-SEED = 7
 RELEVANCE_LAMBDA = 0.6
 TOP_TERMS = 30
-# The model keeps a k x vocabulary matrix on the driver; the vocabulary itself goes with
-# it. Beyond this many terms the caller should prune harder rather than fit.
-MAX_MODEL_TERMS = 2_000_000
-
-
-def vocabulary_terms(vocabulary: DataFrame) -> list[str]:
-    """Terms ordered by ``term_id`` (ids are dense), collected with a bound."""
-    rows = vocabulary.orderBy("term_id").select("term").limit(MAX_MODEL_TERMS + 1).collect()
-    if len(rows) > MAX_MODEL_TERMS:
-        raise ValueError(f"vocabulary exceeds {MAX_MODEL_TERMS} terms; prune it before fitting")
-    return [r[0] for r in rows]
-
-
-def count_vectors(doc_tokens: DataFrame, terms: list[str], key: str = "doc_path",
-                  tokens: str = "tokens") -> DataFrame:
-    """``(key, features)``: sparse term-count vectors with index = ``term_id``."""
-    model = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol="features")
-    return model.transform(doc_tokens.select(key, tokens)).select(key, "features")
-
+READ_TERMS = 10
 
-def fit_lda(vectors: DataFrame, k: int, seed: int = SEED, passes: int = PASSES) -> LocalLDAModel:
-    """Online LDA with symmetric priors 1/k, every document used in each pass."""
-    lda = LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0,
-              learningOffset=1.0, learningDecay=0.51, optimizeDocConcentration=False,
-              docConcentration=[1.0 / k] * k, topicConcentration=1.0 / k,
-              featuresCol="features")
-    return lda.fit(vectors)
 
+def topic_terms(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, topic, term, weight)`` of saved models ``(*by, term, weights)``."""
+    return models.select(*by, "term", F.posexplode("weights").alias("topic", "weight")).select(
+        *by, "topic", "term", "weight")
 
-def topic_terms(model: LocalLDAModel, vocabulary: DataFrame) -> DataFrame:
-    """``(topic, term, weight)``: every vocabulary term's probability in every topic."""
-    described = model.describeTopics(maxTermsPerTopic=model.vocabSize())
-    return (described.select("topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("z"))
-            .select(F.col("topic").cast("int"), F.col("z.termIndices").alias("term_id"),
-                    F.col("z.termWeights").alias("weight"))
-            .join(vocabulary.select("term_id", "term"), "term_id")
-            .select("topic", "term", "weight"))
 
+def document_topics(mixtures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, doc_path, topic, theta, doc_len)`` of saved mixtures ``(*by, doc_path,
+    doc_len, theta)``."""
+    return mixtures.select(*by, "doc_path", "doc_len", F.posexplode("theta").alias("topic", "theta")).select(
+        *by, "doc_path", "topic", "theta", "doc_len")
 
-def document_topics(model: LocalLDAModel, vectors: DataFrame, bow: DataFrame,
-                    key: str = "doc_path") -> DataFrame:
-    """``(key, topic, theta, doc_len)``: each document's topic mixture and token count."""
-    lengths = bow.groupBy(key).agg(F.sum("n").cast("bigint").alias("doc_len"))
-    mix = (model.transform(vectors)
-           .select(key, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "theta")))
-    return (mix.join(lengths, key, "left")
-            .select(key, F.col("topic").cast("int"), "theta",
-                    F.coalesce("doc_len", F.lit(0)).cast("bigint").alias("doc_len")))
-
-
-def topic_sizes(theta: DataFrame) -> DataFrame:
-    """``(topic, n_tokens)``: N_k = sum over documents of theta * doc_len."""
-    return theta.groupBy("topic").agg(F.sum(F.col("theta") * F.col("doc_len")).alias("n_tokens"))
 
+def topic_sizes(theta: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, topic, n_tokens, share)``: N_k = sum over documents of theta * doc_len, and its
+    part of all the model's tokens. One row per topic."""
+    sizes = theta.groupBy(*by, "topic").agg(F.sum(F.col("theta") * F.col("doc_len")).alias("n_tokens"))
+    return sizes.withColumn("share", F.col("n_tokens") / F.sum("n_tokens").over(Window.partitionBy(*by)))
 
-def topic_prevalence(theta: DataFrame) -> DataFrame:
-    """``(topic, n_tokens, share, rank)``: token share per topic, ranked (k rows)."""
-    sizes = topic_sizes(theta)
-    total = F.sum("n_tokens").over(Window.partitionBy())
-    ranked = sizes.withColumn("share", F.col("n_tokens") / total)
-    return ranked.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("share"), F.asc("topic"))).cast("int"))
 
+def topic_prevalence(theta: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, topic, n_tokens, share, rank)``: token share per topic, ranked."""
+    return topic_sizes(theta, by).withColumn("rank", F.row_number().over(
+        Window.partitionBy(*by).orderBy(F.desc("share"), F.asc("topic"))).cast("int"))
 
-def term_frequencies(phi: DataFrame, theta: DataFrame) -> DataFrame:
-    """``(topic, term, weight, freq, n_tokens)`` with freq = phi * N_k (topics broadcast)."""
-    sizes = F.broadcast(topic_sizes(theta))
-    return phi.join(sizes, "topic").withColumn("freq", F.col("weight") * F.col("n_tokens"))
 
-
-def term_marginals(phi: DataFrame, theta: DataFrame) -> DataFrame:
-    """``(term, p_w)``: p_w = sum_k f_kw / sum_k N_k."""
-    total = topic_sizes(theta).agg(F.sum("n_tokens")).first()[0] or 0.0
-    per_term = term_frequencies(phi, theta).groupBy("term").agg(F.sum("freq").alias("f"))
-    return per_term.select("term", (F.col("f") / F.lit(float(total))).alias("p_w"))
+def term_frequencies(phi: DataFrame, theta: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``phi`` with ``freq`` = phi * N_k, the topic's ``share`` and the term's probability in the
+    whole model, ``p_w`` = sum over topics of phi * share. Topics, a few rows, are broadcast."""
+    return (phi.join(F.broadcast(topic_sizes(theta, by)), [*by, "topic"])
+            .withColumns({"freq": F.col("weight") * F.col("n_tokens"),
+                          "p_w": F.sum(F.col("weight") * F.col("share")).over(
+                              Window.partitionBy(*by, "term"))}))
 
 
 def relevant_terms(phi: DataFrame, theta: DataFrame, lam: float = RELEVANCE_LAMBDA,
-                   top: int = TOP_TERMS) -> DataFrame:
-    """``(topic, rank, term, relevance, weight)``: the ``top`` terms of each topic by
+                   top: int = TOP_TERMS, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, topic, rank, term, relevance, weight)``: the ``top`` terms of each topic by
     relevance = lam * ln(phi) + (1 - lam) * ln(phi / p_w)."""
-    scored = (phi.join(term_marginals(phi, theta), "term")
-              .withColumn("relevance", F.lit(lam) * F.ln("weight")
-                          + F.lit(1.0 - lam) * F.ln(F.col("weight") / F.col("p_w"))))
-    ranked = top_k(scored, ["topic"], [F.desc_nulls_last("relevance"), F.asc("term")], top, ["term"])
-    return ranked.select("topic", F.col("rank").cast("int"), "term", "relevance", "weight")
+    scored = term_frequencies(phi, theta, by).withColumn(
+        "relevance", F.lit(lam) * F.ln("weight") + F.lit(1.0 - lam) * F.ln(F.col("weight") / F.col("p_w")))
+    ranked = top_k(scored, [*by, "topic"], [F.desc_nulls_last("relevance"), F.asc("term")], top, ["term"])
+    return ranked.select(*by, "topic", F.col("rank").cast("int"), "term", "relevance", "weight")
 
 
-def salient_terms(phi: DataFrame, theta: DataFrame, top: int = TOP_TERMS) -> DataFrame:
-    """``(rank, term, saliency, p_w)``: the ``top`` terms by
+def salient_terms(phi: DataFrame, theta: DataFrame, top: int = TOP_TERMS, by: Sequence[str] = ()
+                  ) -> DataFrame:
+    """``(*by, rank, term, saliency, p_w)``: the ``top`` terms by
     saliency = p_w * sum_k q_kw ln(q_kw / P(k)), with q_kw = phi_kw / sum_j phi_jw."""
-    sizes = topic_sizes(theta)
-    shares = F.broadcast(sizes.select("topic", (F.col("n_tokens") / F.sum("n_tokens").over(
-        Window.partitionBy())).alias("p_k")))
-    q = (phi.withColumn("q", F.col("weight") / F.sum("weight").over(Window.partitionBy("term")))
-         .join(shares, "topic"))
-    distinct = q.groupBy("term").agg(F.sum(F.when(
-        F.col("q") > 0, F.col("q") * F.ln(F.col("q") / F.col("p_k"))).otherwise(F.lit(0.0))).alias("kl"))
-    sal = (distinct.join(term_marginals(phi, theta), "term")
-           .withColumn("saliency", F.col("p_w") * F.col("kl")))
-    ranked = top_k(sal, [], [F.desc("saliency"), F.asc("term")], top, ["term"])
-    return ranked.select(F.col("rank").cast("int"), "term", "saliency", "p_w")
+    q = term_frequencies(phi, theta, by).withColumn(
+        "q", F.col("weight") / F.sum("weight").over(Window.partitionBy(*by, "term")))
+    known = F.when(F.col("q") > 0, F.col("q") * F.ln(F.col("q") / F.col("share"))).otherwise(0.0)
+    sal = q.groupBy(*by, "term").agg(F.max("p_w").alias("p_w"), (F.max("p_w") * F.sum(known)).alias("saliency"))
+    ranked = top_k(sal, list(by), [F.desc("saliency"), F.asc("term")], top, ["term"])
+    return ranked.select(*by, F.col("rank").cast("int"), "term", "saliency", "p_w")
 
 
 def term_topic_share(phi: DataFrame, theta: DataFrame) -> DataFrame:
     """``(term, topic, freq, share)``: how each term's expected frequency divides."""
-    f = term_frequencies(phi, theta)
-    return f.select("term", "topic", "freq",
-                    (F.col("freq") / F.sum("freq").over(Window.partitionBy("term"))).alias("share"))
+    return term_frequencies(phi, theta).select(
+        "term", "topic", "freq", (F.col("freq") / F.sum("freq").over(Window.partitionBy("term"))).alias("share"))
 
 
-def topic_distances(phi: DataFrame) -> DataFrame:
-    """``(topic_a, topic_b, js)``: Jensen-Shannon divergence for every topic pair a < b.
+def topic_distances(phi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, topic_a, topic_b, js)``: Jensen-Shannon divergence for every topic pair a < b.
 
     Each term's k weights are gathered into one short array (k values per term), every
     topic pair's contribution is computed inside that array, and contributions are summed
     per pair with a map-side partial aggregate.
     """
-    per_term = (phi.groupBy("term")
+    per_term = (phi.groupBy(*by, "term")
                 .agg(F.array_sort(F.collect_list(F.struct("topic", "weight"))).alias("w")))
 
     def half_kl(p, m):
@@ -154,28 +109,105 @@ def topic_distances(phi: DataFrame) -> DataFrame:
                                + half_kl(w[j]["weight"], (w[i]["weight"] + w[j]["weight"]) / 2))
                  ).alias("c")))))
 
-    parts = per_term.select(F.explode(contributions(F.col("w"))).alias("x"))
-    return (parts.groupBy(F.col("x.topic_a").alias("topic_a"), F.col("x.topic_b").alias("topic_b"))
+    parts = per_term.select(*by, F.explode(contributions(F.col("w"))).alias("x"))
+    return (parts.groupBy(*by, F.col("x.topic_a").alias("topic_a"), F.col("x.topic_b").alias("topic_b"))
             .agg(F.sum("x.c").alias("js")))
 
 
-
-def model_summary(phi: DataFrame, theta: DataFrame) -> DataFrame:
-    """``(kind, topic, topic_b, rank, term, n_tokens, value)``: one model's summaries.
+def model_summary(phi: DataFrame, theta: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, kind, topic, topic_b, rank, term, n_tokens, value)``: the summaries of a model.
 
     Kind ``topic`` holds each topic's tokens and share of them, ``term`` the most salient
     terms and ``pair`` the distance of two topics; columns a kind lacks are NULL.
     """
     kinds = [
-        topic_prevalence(theta).select(F.lit("topic").alias("kind"), "topic", "rank", "n_tokens",
-                                       F.col("share").alias("value")),
-        salient_terms(phi, theta).select(F.lit("term").alias("kind"), "rank", "term",
-                                         F.col("saliency").alias("value")),
-        topic_distances(phi).select(F.lit("pair").alias("kind"), F.col("topic_a").alias("topic"),
-                                    "topic_b", F.col("js").alias("value")),
+        topic_prevalence(theta, by).select(*by, F.lit("topic").alias("kind"), "topic", "rank", "n_tokens",
+                                           F.col("share").alias("value")),
+        salient_terms(phi, theta, by=by).select(*by, F.lit("term").alias("kind"), "rank", "term",
+                                                F.col("saliency").alias("value")),
+        topic_distances(phi, by).select(*by, F.lit("pair").alias("kind"), F.col("topic_a").alias("topic"),
+                                        "topic_b", F.col("js").alias("value")),
     ]
     rows = kinds[0].unionByName(kinds[1], True).unionByName(kinds[2], True)
-    return rows.select("kind", "topic", "topic_b", "rank", "term", "n_tokens", "value")
+    return rows.select(*by, "kind", "topic", "topic_b", "rank", "term", "n_tokens", "value")
+
+
+def scale_distances(distances: np.ndarray) -> np.ndarray:
+    """Two coordinates per point from a square matrix of distances, by classical
+    multidimensional scaling. An axis whose eigenvalue isn't positive is 0 throughout."""
+    centred = np.eye(len(distances)) - 1 / len(distances)
+    values, vectors = np.linalg.eigh(centred @ (-distances ** 2 / 2) @ centred)
+    # Below this an eigenvalue is rounding noise of a zero.
+    noise = 1e-12 * max(1.0, abs(values).max())
+    places = np.zeros((len(distances), 2))
+    for axis in range(min(2, len(distances))):
+        value, vector = values[-1 - axis], vectors[:, -1 - axis]
+        if value > noise:
+            places[:, axis] = vector * np.sqrt(value)
+    return places
+
+
+def topic_map(phi: DataFrame, theta: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, topic, x, y, share)``: the topics of each model on a plane, as far apart as
+    their distances allow. A task gets the distances of one model, k values per topic."""
+    pairs = topic_distances(phi, by)
+    both = pairs.unionByName(pairs.select(*by, F.col("topic_b").alias("topic_a"),
+                                          F.col("topic_a").alias("topic_b"), "js"))
+    apart = both.groupBy(*by, F.col("topic_a").alias("topic")).agg(
+        F.array_sort(F.collect_list(F.struct("topic_b", "js")))["js"].alias("apart"))
+    topics = topic_sizes(theta, by).join(apart, [*by, "topic"], "left").select(*by, "topic", "share", "apart")
+
+    def place(models: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
+        rows = models.sort_values("topic")
+        # Each row lists the other topics in order, so its own zero goes in its own place.
+        matrix = np.array([np.insert(np.array([] if a is None else a, float), k, 0.0)
+                           for k, a in enumerate(rows["apart"])])
+        places = scale_distances(matrix)
+        return rows.assign(x=places[:, 0], y=places[:, 1])[[*by, "topic", "x", "y", "share"]]
+
+    kinds = ", ".join(f"{c} {topics.schema[c].dataType.simpleString()}" for c in by)
+    return topics.groupBy(*by).applyInPandas(place, f"{kinds}, topic int, x double, y double, share double")
+
+
+def topic_coherence(phi: DataFrame, counts: DataFrame, models: Sequence[str], top: int = READ_TERMS
+                    ) -> DataFrame:
+    """How well the top terms of every topic belong together, and each model's rank.
+
+    ``phi(view, k, topic, term, weight)`` are the models, told apart by the columns ``models``
+    (``view`` and ``k``), and ``counts(view, doc_path, term)`` the terms that each document of
+    a view holds. With D the number of documents holding all the terms given, a topic's
+    coherence is the mean of ln((D(a, b) + 1) / D(a)) over its pairs of top terms, a above b
+    [Mimno et al. 2011]. Only documents' top terms are looked at, a few per topic.
+    """
+    first = top_k(phi, [*models, "topic"], [F.desc("weight"), F.asc("term")], top, ["term"], "place")
+    tops = first.select(*models, "topic", "term", "place")
+    held = (counts.join(F.broadcast(tops), ["view", "term"])
+            .groupBy(*models, "topic", "doc_path").agg(F.array_sort(F.collect_list("place")).alias("places")))
+    # A place paired with itself counts the documents that hold the term.
+    pairs = F.flatten(F.transform("places", lambda a: F.transform(
+        F.filter("places", lambda b: b >= a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    together = (held.select(*models, "topic", F.explode(pairs).alias("pair"))
+                .groupBy(*models, "topic", "pair.a", "pair.b").agg(F.count("*").alias("n")))
+    counted = together.groupBy(*models, "topic").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.struct("a", "b"), "n"))).alias("n"))
+    topics = (first.groupBy(*models, "topic")
+              .agg(F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
+              .join(counted, [*models, "topic"], "left"))
+
+    def documents(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_element_at("n", F.struct(a.alias("a"), b.alias("b"))), F.lit(0))
+
+    places = F.sequence(F.lit(1), F.size("terms"))
+    fits = F.flatten(F.transform(places, lambda a: F.transform(
+        F.filter(places, lambda b: b > a),
+        lambda b: F.ln((documents(a, b) + 1) / documents(a, a)))))
+    mean = F.aggregate("fits", F.lit(0.0), lambda total, x: total + x) / F.nullif(F.size("fits"), F.lit(0))
+    scored = topics.withColumn("fits", fits).select(*models, "topic", "terms", mean.alias("coherence"))
+    ranked = scored.groupBy(*models).agg(F.avg("coherence").alias("model_coherence")).withColumn(
+        "model_rank", F.row_number().over(Window.partitionBy("view").orderBy(
+            F.desc_nulls_last("model_coherence"), "k")))
+    return scored.join(F.broadcast(ranked), list(models)).select(
+        *models, "topic", "terms", "coherence", "model_coherence", "model_rank")
 
 
 def topic_sentiment(theta: DataFrame, scores: DataFrame, month: Column,

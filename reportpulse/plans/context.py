@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportpulse.config import DEFAULT_PROFILE, TokenProfile
+from reportpulse.config import DEFAULT_PROFILE, TokenProfile, fits_broadcast
 from reportpulse.functions.dates import parse_created
 from reportpulse.operators.manifest import TARGET_LANG, clean_manifest
 from reportpulse.operators.sentences import TextRules, add_kept_sentences
@@ -36,11 +36,33 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    @cached_property
+    def store(self) -> DataFrame:
+        """The document store as it is scanned."""
+        return self.table("report_docs")
+
     @cached_property
     def docs(self) -> DataFrame:
         """The document store, spread over the cores when its scan is narrow (the text
         pipeline is CPU-bound per document)."""
-        return spread(self.table("report_docs"), "doc_path")
+        return spread(self.store, "doc_path")
+
+    def texts_of(self, rows: DataFrame) -> DataFrame:
+        """``(doc_path, text)`` of the stored documents that ``rows`` name, spread like
+        ``docs``; the others are dropped where they are read, before any work on their text.
+
+        Up to a checked number of rows, the tasks that scan the store get one 64-bit hash per
+        path, whatever the length of the paths. Another document may share a hash by chance,
+        so callers still join on ``doc_path``.
+        """
+        texts = self.store.select("doc_path", "text")
+        hashes = rows.select(F.xxhash64("doc_path").alias("_path_hash"))
+        if fits_broadcast(hashes):
+            chosen = texts.join(F.broadcast(hashes), F.xxhash64("doc_path") == F.col("_path_hash"),
+                                "left_semi")
+        else:
+            chosen = texts.join(rows.select("doc_path"), "doc_path", "left_semi")
+        return spread(chosen, "doc_path", self.store)
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -76,8 +98,9 @@ class Corpus:
 
     def with_sentences(self, manifest_rows: DataFrame) -> DataFrame:
         """Manifest rows with the kept sentences of their document (``kept``), empty when it
-        is missing. Texts are split and filtered where they are read, before the join."""
-        kept = add_kept_sentences(self.docs.select("doc_path", "text"), self.rules)
+        is missing. Only the texts of these rows are split and filtered, where they are
+        read, before the join."""
+        kept = add_kept_sentences(self.texts_of(manifest_rows), self.rules)
         none = F.array().cast("array<struct<sent_idx:int,tokens:array<string>>>")
         return (manifest_rows.join(kept, "doc_path", "left")
                 .withColumn("kept", F.coalesce("kept", none)))
@@ -85,7 +108,7 @@ class Corpus:
     def extended(self, docs: DataFrame, manifest: DataFrame) -> "Corpus":
         """The same corpus with further stored documents and manifest rows."""
         grown = replace(self)
-        grown.docs = self.docs.select("doc_path", "text").unionByName(
+        grown.store = self.store.select("doc_path", "text").unionByName(
             docs.select("doc_path", "text"))
         grown.manifest = self.manifest.unionByName(manifest)
         return grown

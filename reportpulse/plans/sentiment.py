@@ -23,27 +23,39 @@ def with_scores(c: Corpus, manifest_rows: DataFrame, scores: DataFrame | None =
                 ) -> DataFrame:
     """Manifest rows with the measures of their document, NULL where it is missing.
 
-    Texts are scored where they are read, on all cores, and only numbers are joined.
-    ``scores`` replaces the plain lexicon scores by others of the same columns.
+    The texts of these rows are scored where they are read, on all cores, and only numbers
+    are joined. ``scores`` replaces the plain lexicon scores by others of the same columns.
     """
     if scores is None:
-        scores = sen.score_documents(c.docs, c.rules, c.lexicon)
+        scores = sen.score_documents(c.texts_of(manifest_rows), c.rules, c.lexicon)
     return manifest_rows.join(scores, "doc_path", "left").select(*SCORE_COLUMNS)
 
 
 def score_table(c: Corpus, scores: DataFrame | None = None, out_dir: str | None = None,
-                name: str = "scores") -> DataFrame:
+                name: str = "scores", start=None, end=None) -> DataFrame:
     """Score the reports, overwrite the score table (partitioned by month) and read it back.
+    With a ``start`` or ``end``, only reports created between them are scored.
 
     Later steps (polarity, periods, the index, quantiles, topic selection) read the written
     table: each document is scored once, the lineage back to the text is cut, and filters
     on scores or months reach a Parquet scan instead of the text pipeline.
     """
     path = out_dir or new_run_folder(c.spark, name)
-    write_scores(with_scores(c, c.target_manifest(dated=True), scores), path)
+    reports = c.target_manifest(dated=True)
+    if start is not None or end is not None:
+        reports = sen.select_period(reports, start, end)
+    write_scores(with_scores(c, reports, scores), path)
     return read_scores(c.spark, path)
 
 
+def period_scores(c: Corpus, start=None, end=None, scores_dir: str | None = None) -> DataFrame:
+    """Scores of the reports created between two bounds, both inclusive: from the score
+    table saved under ``scores_dir``, or by scoring just these reports."""
+    if scores_dir is None:
+        return score_table(c, start=start, end=end)
+    return sen.select_period(read_scores(c.spark, scores_dir), start, end)
+
+
 def score_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Score every dated Spanish report: mean sentence score, scored and kept sentences.
 
@@ -71,8 +83,8 @@ def union_groups(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def stemmed_hits_of(c: Corpus) -> DataFrame:
-    """Lexicon hits of every kept sentence in the store, counted on Spanish stems."""
-    kept = materialize(add_kept_sentences(c.docs.select("doc_path", "text"), c.rules))
+    """Lexicon hits of the kept sentences of the dated Spanish reports, counted on stems."""
+    kept = materialize(add_kept_sentences(c.texts_of(c.target_manifest(dated=True)), c.rules))
     return sen.stemmed_sentence_hits(kept, c.table("sentiment_words"))
 
 
@@ -99,10 +111,15 @@ def of_reports(c: Corpus, rows: DataFrame) -> DataFrame:
     return rows.join(c.target_manifest(dated=True).select("doc_path"), "doc_path", "left_semi")
 
 
+def report_hits(c: Corpus) -> DataFrame:
+    """Lexicon hits of every kept sentence of the dated target-language reports."""
+    texts = c.texts_of(c.target_manifest(dated=True))
+    return of_reports(c, sen.sentence_hits_table(texts, c.rules, c.lexicon))
+
+
 def sentence_lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative hits of every kept sentence of the dated Spanish reports."""
-    c = Corpus(spark, folder)
-    return of_reports(c, sen.sentence_hits_table(c.docs, c.rules, c.lexicon))
+    return report_hits(Corpus(spark, folder))
 
 
 def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,9 +127,8 @@ def sentence_scores(spark: SparkSession, folder: str) -> DataFrame:
     return sen.sentence_scores(sentence_lexicon_hits(spark, folder))
 
 
-def polarity_of(c: Corpus) -> DataFrame:
-    s = score_table(c)
-    return s.select("doc_path", "created", "score", sen.polarity("score").alias("polarity"))
+def with_polarity(scores: DataFrame) -> DataFrame:
+    return scores.select("doc_path", "created", "score", sen.polarity("score").alias("polarity"))
 
 
 def sentence_scores_stemmed(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,28 +138,30 @@ def sentence_scores_stemmed(spark: SparkSession, folder: str) -> DataFrame:
     score`` (stemmed) and ``p_exact, n_exact``."""
     c = Corpus(spark, folder)
     stemmed = sen.sentence_scores(of_reports(c, stemmed_hits_of(c)))
-    exact = sen.sentence_hits_table(c.docs, c.rules, c.lexicon).select(
+    exact = report_hits(c).select(
         "doc_path", "sent_idx", F.col("p").alias("p_exact"), F.col("n").alias("n_exact"))
     return stemmed.join(exact, ["doc_path", "sent_idx"]).select(
         "doc_path", "sent_idx", "p", "n", "has_hits", "score", "p_exact", "n_exact")
 
 
-def document_polarity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each scored report labelled positive, negative or neutral."""
-    return polarity_of(Corpus(spark, folder))
+def document_polarity(spark: SparkSession, folder: str, scores_dir: str | None = None) -> DataFrame:
+    """Each scored report labelled positive, negative or neutral, from the score table under
+    ``scores_dir`` when one was saved before."""
+    return with_polarity(period_scores(Corpus(spark, folder), scores_dir=scores_dir))
 
 
 def documents_in_period(spark: SparkSession, folder: str, start=FIRST_HALF_2016[0],
-                        end=FIRST_HALF_2016[1]) -> DataFrame:
-    """Scored reports created within a period, both end days included whole."""
-    return sen.select_period(polarity_of(Corpus(spark, folder)), start, end)
+                        end=FIRST_HALF_2016[1], scores_dir: str | None = None) -> DataFrame:
+    """Scored reports created within a period, both end days included whole; scores saved
+    before are taken from ``scores_dir``."""
+    return with_polarity(period_scores(Corpus(spark, folder), start, end, scores_dir))
 
 
 def period_polarity_documents(spark: SparkSession, folder: str, start=FIRST_HALF_2016[0],
-                              end=FIRST_HALF_2016[1], polarity: str | None = "negative"
-                              ) -> DataFrame:
+                              end=FIRST_HALF_2016[1], polarity: str | None = "negative",
+                              scores_dir: str | None = None) -> DataFrame:
     """The reports of one period and polarity: the document set of a topic run."""
-    return sen.select_polarity(documents_in_period(spark, folder, start, end), polarity)
+    return sen.select_polarity(documents_in_period(spark, folder, start, end, scores_dir), polarity)
 
 
 def index_series(scores: DataFrame, out_dir: str | None = None, name: str = "index"
@@ -162,10 +180,10 @@ def monthly_sentiment_index(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def monthly_index_between(spark: SparkSession, folder: str, start, end,
-                          out_dir: str | None = None) -> DataFrame:
-    """The monthly index of reports created between two bounds (both inclusive)."""
-    scores = sen.select_period(score_table(Corpus(spark, folder)), start, end)
-    return index_series(scores, out_dir)
+                          out_dir: str | None = None, scores_dir: str | None = None) -> DataFrame:
+    """The monthly index of reports created between two bounds (both inclusive), from the
+    scores saved under ``scores_dir`` or by scoring these reports."""
+    return index_series(period_scores(Corpus(spark, folder), start, end, scores_dir), out_dir)
 
 
 def monthly_index_2016(spark: SparkSession, folder: str) -> DataFrame:

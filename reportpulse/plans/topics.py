@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from reportpulse.config import materialize, new_run_folder
+from reportpulse.config import materialize, new_run_folder, scratch_tables
 from reportpulse.functions.dates import utc_day, utc_month_end
+from reportpulse.operators import lda
 from reportpulse.operators import topics as T
 from reportpulse.operators import vocabulary as V
 from reportpulse.operators.sentences import flatten_kept, ngram_array
@@ -21,7 +24,7 @@ from reportpulse.operators.sentiment import select_period, select_polarity, pola
 from reportpulse.plans import phrases as PH
 from reportpulse.plans.context import Corpus
 from reportpulse.plans.sentiment import FIRST_HALF_2016, score_table
-from reportpulse.sources.tables import spread
+from reportpulse.sources.outputs import read_table_or_empty
 
 GRID_K = (5, 10, 20, 40)
 VIEWS = ("phrase", "uni", "bi", "tri")
@@ -38,7 +41,7 @@ def selected_reports(c: Corpus, start=None, end=None, polarity_value: str | None
     if scores is None and polarity_value is None:
         reports = c.target_manifest(dated=True).select("doc_path", "created")
     else:
-        scores = score_table(c) if scores is None else scores
+        scores = score_table(c, start=start, end=end) if scores is None else scores
         reports = scores.select("doc_path", "created", polarity("score").alias("polarity"))
     if start is not None or end is not None:
         reports = select_period(reports, start, end)
@@ -79,30 +82,17 @@ def token_views(c: Corpus, selection: DataFrame, views=VIEWS,
 
 @dataclass
 class TopicInputs:
-    """A view's pruned vocabulary, bag of words and count vectors."""
+    """A view's pruned vocabulary and bag of words, and the paths of all its documents."""
 
     vocabulary: DataFrame
     bow: DataFrame
-    vectors: DataFrame
+    documents: DataFrame
 
     @staticmethod
     def build(doc_tokens: DataFrame) -> "TopicInputs":
-        """Vocabulary, counts and vectors of a view, each computed once.
-
-        Every LDA pass maps over the vector table, so once computed it is spread over the
-        cluster's cores when it came out in fewer partitions (a small selection after
-        adaptive coalescing), instead of leaving the fits to one or two tasks.
-        """
         vocab = V.prune_vocabulary(V.term_document_frequency(doc_tokens))
-        bow = materialize(V.bag_of_words(doc_tokens, vocab))
-        terms = T.vocabulary_terms(vocab)
-        if not terms:
-            return TopicInputs(vocab, bow, doc_tokens.select("doc_path").limit(0))
-        vectors = materialize(T.count_vectors(doc_tokens, terms))
-        spread_vectors = spread(vectors, "doc_path")
-        if spread_vectors is not vectors:
-            vectors = materialize(spread_vectors)
-        return TopicInputs(vocab, bow, vectors)
+        return TopicInputs(vocab, materialize(V.bag_of_words(doc_tokens, vocab)),
+                           doc_tokens.select("doc_path"))
 
     def save(self, path: str) -> None:
         """Vocabulary and counts saved together."""
@@ -119,69 +109,94 @@ class TopicInputs:
         return vocab, bow
 
 
-def fit(inputs: TopicInputs, k: int, seed: int = T.SEED) -> LocalLDAModel | None:
-    """One LDA fit; ``None`` when the vocabulary is empty."""
-    if "features" not in inputs.vectors.columns:
-        return None
-    return T.fit_lda(inputs.vectors, k, seed)
+MODEL = ["view", "k"]
 
 
-Summary = Callable[[DataFrame, DataFrame], DataFrame]
-TOPIC_TERMS_SCHEMA = "view string, k int, topic int, term string, weight double"
+@dataclass
+class SavedRun:
+    """The topic models saved under one folder, to be summarised without fitting again.
 
+    ``<path>/<view>`` holds a view's vocabulary and counts, ``<path>/models/view=<view>/k=<k>``
+    the term weights of a model and ``<path>/mixtures/view=<view>/k=<k>`` the topic shares of
+    its documents. A view without vocabulary has no models.
+    """
 
-def _fit_one(view: str, inputs: TopicInputs, k: int, seed: int, out_dir: str | None,
-             summarize: Summary | None = None) -> DataFrame | None:
-    """Fit one model, save it when asked, and return its materialized topic-term rows, or
-    ``summarize(phi, theta)`` of the model when a summary is asked for."""
-    model = fit(inputs, k, seed)
-    if model is None:
-        return None
-    if out_dir:
-        model.write().overwrite().save(os.path.join(out_dir, view, f"k={k}", "model"))
-    phi = materialize(T.topic_terms(model, inputs.vocabulary))
-    if summarize is None:
-        out = phi.select("topic", "term", "weight")
-    else:
-        theta = materialize(T.document_topics(model, inputs.vectors, inputs.bow))
-        out = materialize(summarize(phi, theta))
-    return out.select(F.lit(view).alias("view"), F.lit(k).cast("int").alias("k"), "*")
-
-
-def grid(c: Corpus, selection: DataFrame, ks=GRID_K, views=VIEWS, out_dir: str | None = None,
-         seed: int = T.SEED, summarize: Summary | None = None,
-         empty_schema: str = TOPIC_TERMS_SCHEMA,
-         phrases: PH.PhraseModel | None = None) -> DataFrame:
-    """``(view, k, topic, term, weight)`` for every view and k (or ``(view, k, ...)`` rows of
-    ``summarize(phi, theta)`` for each model); optionally saving each view's vocabulary
-    and counts and each model under ``out_dir/<view>/k=<k>``.
-
-    The views are built side by side, and the fits of one view share its cached vectors
-    and are submitted together, all from separate driver threads: each LDA pass is a short
-    distributed job, and running them side by side keeps the cluster's cores busy between
-    the passes of any one fit. Only the models' k x vocabulary matrices sit on the driver.
+    spark: SparkSession
+    path: str
+
+    def models(self) -> DataFrame:
+        """``(view, k, term_id, term, weights)``, a term's probability in every topic."""
+        return read_table_or_empty(self.spark, f"{self.path}/models",
+                                   "term_id int, term string, weights array<double>, view string, k int")
+
+    def phi(self) -> DataFrame:
+        """``(view, k, topic, term, weight)``."""
+        return T.topic_terms(self.models(), MODEL)
+
+    def theta(self) -> DataFrame:
+        """``(view, k, doc_path, topic, theta, doc_len)``."""
+        return T.document_topics(read_table_or_empty(
+            self.spark, f"{self.path}/mixtures",
+            "doc_path string, doc_len bigint, theta array<double>, view string, k int"), MODEL)
+
+    def held_terms(self) -> DataFrame:
+        """``(view, doc_path, term)``: the vocabulary terms in each document."""
+        views = []
+        for view in VIEWS:
+            with suppress(AnalysisException):
+                vocab, bow = TopicInputs.load(self.spark, os.path.join(self.path, view))
+                views.append(bow.join(vocab, "term_id").select(F.lit(view).alias("view"), "doc_path", "term"))
+        return reduce(DataFrame.unionByName, views)
+
+    def fit(self, view: str, inputs: TopicInputs, ks: tuple[int, ...], seed: int = lda.SEED) -> None:
+        """Fit and save one model per number of topics over one view, in the same passes."""
+        inputs.save(os.path.join(self.path, view))
+        vocabulary, bow = TopicInputs.load(self.spark, os.path.join(self.path, view))
+        blocks = lda.DocumentBlocks.build(bow)
+        with scratch_tables(self.spark, "topic-fit") as stored:
+            if vocabulary.isEmpty():
+                weights, inputs = vocabulary.withColumn("weights", F.array(F.lit(0.0))), replace(
+                    inputs, documents=inputs.documents.limit(0))
+            else:
+                weights = stored(lda.fit_topics(blocks, vocabulary, ks, stored, seed))
+            (_by_model(weights.select("term_id", "term", "weights"), "weights", ks).write.mode("overwrite").partitionBy("k")
+             .parquet(f"{self.path}/models/view={view}"))
+            save_mixtures(blocks, weights, inputs.documents, ks, f"{self.path}/mixtures/view={view}")
+
+
+def _by_model(df: DataFrame, column: str, ks: tuple[int, ...]) -> DataFrame:
+    """One row per model, with its own part of an array that holds model after model."""
+    starts = accumulate(ks, initial=1)
+    parts = F.array(*[F.struct(F.lit(k).alias("k"), F.slice(column, start, k).alias(column))
+                      for start, k in zip(starts, ks)])
+    rest = [c for c in df.columns if c != column]
+    return df.select(*rest, F.explode(parts).alias("model")).select(*rest, "model.*")
+
+
+def save_mixtures(blocks: lda.DocumentBlocks, weights: DataFrame, documents: DataFrame,
+                  ks: tuple[int, ...], path: str) -> None:
+    """Infer and save the topic shares of all ``documents``; one without a known word has
+    ``doc_len`` 0 and equal shares."""
+    mixtures = lda.topic_mixtures(blocks, weights, ks).withColumnRenamed("doc", "doc_path")
+    even = F.array(*[F.lit(1.0 / k) for k in ks for _ in range(k)])
+    rows = documents.join(mixtures, "doc_path", "left").select(
+        "doc_path", F.coalesce("doc_len", F.lit(0)).alias("doc_len"), F.coalesce("theta", even).alias("theta"))
+    _by_model(rows, "theta", ks).write.mode("overwrite").partitionBy("k").parquet(path)
+
+
+def grid(c: Corpus, selection: DataFrame, path: str, ks=GRID_K, views=VIEWS, seed: int = lda.SEED,
+         phrases: PH.PhraseModel | None = None) -> SavedRun:
+    """Fit and save the models of every view and k over the selected reports.
+
+    The models of one view are fitted in the same passes over its documents, and the views
+    side by side from separate driver threads, so that the short jobs of one fill the gaps
+    between those of another.
     """
-    spark = c.spark
-
-    def run_view(item: tuple[str, DataFrame]) -> list[DataFrame]:
-        view, tokens = item
-        inputs = TopicInputs.build(tokens)
-        if out_dir:
-            inputs.save(os.path.join(out_dir, view))
-        with ThreadPoolExecutor(max_workers=len(ks)) as pool:
-            fitted_k = list(pool.map(
-                lambda k: _fit_one(view, inputs, k, seed, out_dir, summarize), ks))
-        return [r for r in fitted_k if r is not None]
-
-    items = list(token_views(c, selection, views, phrases).items())
+    run = SavedRun(c.spark, path)
+    items = token_views(c, selection, views, phrases).items()
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        results = [r for rs in pool.map(run_view, items) for r in rs]
-    if not results:
-        return spark.createDataFrame([], empty_schema)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        list(pool.map(lambda item: run.fit(item[0], TopicInputs.build(item[1]), tuple(ks), seed), items))
+    return run
 
 
 def topic_run_folder(base: str, start, end, polarity_value: str | None) -> str:
@@ -189,22 +204,25 @@ def topic_run_folder(base: str, start, end, polarity_value: str | None) -> str:
     return os.path.join(base, f"{start or 'start'}_{end or 'end'}_{polarity_value or 'all'}")
 
 
-def topic_run(spark: SparkSession, folder: str, start=None, end=None,
-              polarity_value: str | None = None, out_dir: str | None = None,
-              ks=GRID_K, views=VIEWS, scores: DataFrame | None = None,
-              phrases: PH.PhraseModel | None = None) -> DataFrame:
+def saved_topic_run(spark: SparkSession, folder: str, start=None, end=None,
+                    polarity_value: str | None = None, out_dir: str | None = None,
+                    ks=GRID_K, views=VIEWS, scores: DataFrame | None = None,
+                    phrases: PH.PhraseModel | None = None) -> SavedRun:
     """The topic models of one period and polarity, every view and k, from a score table
     and phrase model saved before or, by default, made anew.
 
-    Each view's vocabulary and bag of words and each model are saved under
-    ``<out_dir>/<start>_<end>_<polarity>/<view>[/k=<k>]`` (``out_dir`` defaults to a fresh
-    folder under the shared work root).
+    They are saved under ``<out_dir>/<start>_<end>_<polarity>`` (``out_dir`` defaults to a
+    fresh folder under the shared work root).
     """
     c = Corpus(spark, folder)
     sel = materialize(selected_reports(c, start, end, polarity_value, scores))
     base = out_dir or new_run_folder(spark, "topics")
-    return grid(c, sel, ks, views, topic_run_folder(base, start, end, polarity_value),
-                phrases=phrases)
+    return grid(c, sel, topic_run_folder(base, start, end, polarity_value), ks, views, phrases=phrases)
+
+
+def topic_run(spark: SparkSession, folder: str, *args, **kwargs) -> DataFrame:
+    """``(view, k, topic, term, weight)`` of a topic run (see ``saved_topic_run``)."""
+    return saved_topic_run(spark, folder, *args, **kwargs).phi()
 
 
 def fit_topic_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -212,19 +230,35 @@ def fit_topic_grid(spark: SparkSession, folder: str, out_dir: str | None = None)
     return topic_run(spark, folder, out_dir=out_dir)
 
 
-def topic_grid_relevant_terms(spark: SparkSession, folder: str, out_dir: str | None = None
-                              ) -> DataFrame:
+def _run(spark: SparkSession, folder: str, out_dir: str | None, run_dir: str | None) -> SavedRun:
+    """The run saved under ``run_dir``, or a new one over all scored reports."""
+    return SavedRun(spark, run_dir) if run_dir else saved_topic_run(spark, folder, out_dir=out_dir)
+
+
+def topic_grid_relevant_terms(spark: SparkSession, folder: str, out_dir: str | None = None,
+                              run_dir: str | None = None) -> DataFrame:
     """The 30 most relevant terms (weight 0.6) of every topic of the sixteen grid models
     over all scored reports: what each model says the reports talk about, as a topic
     browser shows it model by model. Columns ``view, k, topic, rank, term, relevance,
-    weight``; the models are saved like ``fit_topic_grid``'s."""
-    c = Corpus(spark, folder)
-    sel = materialize(selected_reports(c))
-    base = out_dir or new_run_folder(spark, "topics")
-    return grid(c, sel, out_dir=topic_run_folder(base, None, None, None),
-                summarize=T.relevant_terms,
-                empty_schema="view string, k int, topic int, rank int, term string, "
-                             "relevance double, weight double")
+    weight``. A run saved before is summarised from ``run_dir``."""
+    run = _run(spark, folder, out_dir, run_dir)
+    return T.relevant_terms(run.phi(), run.theta(), by=MODEL)
+
+
+def topic_map(spark: SparkSession, folder: str, out_dir: str | None = None,
+              run_dir: str | None = None) -> DataFrame:
+    """The topics of every model of a saved run on a plane, near each other when they use
+    similar words, with their share of the tokens."""
+    run = _run(spark, folder, out_dir, run_dir)
+    return T.topic_map(run.phi(), run.theta(), MODEL)
+
+
+def compare_topic_models(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         run_dir: str | None = None) -> DataFrame:
+    """Which number of topics reads best: the ten top terms of every topic of a saved run,
+    how well they belong together, and each model's mean and rank within its view."""
+    run = _run(spark, folder, out_dir, run_dir)
+    return T.topic_coherence(run.phi(), run.held_terms(), MODEL)
 
 
 def negative_topics_first_half_2016(spark: SparkSession, folder: str,
@@ -257,25 +291,18 @@ SUMMARY_SCHEMA = ("view string, k int, kind string, topic int, topic_b int, rank
                   "n_tokens double, value double")
 
 
-def topic_grid_summaries(spark: SparkSession, folder: str, out_dir: str | None = None
-                         ) -> DataFrame:
+def topic_grid_summaries(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         run_dir: str | None = None) -> DataFrame:
     """Topic shares, salient terms and topic distances of the sixteen grid models, as a
     topic browser shows them (rows as in ``operators.topics.model_summary``), saved by view
-    and k beside the models and returned as read back."""
-    c = Corpus(spark, folder)
-    sel = materialize(selected_reports(c))
+    and k and returned as read back. A run saved before is summarised from ``run_dir``."""
     base = out_dir or new_run_folder(spark, "topics")
-    rows = grid(c, sel, out_dir=topic_run_folder(base, None, None, None),
-                summarize=T.model_summary, empty_schema=SUMMARY_SCHEMA)
+    run = _run(spark, folder, base, run_dir)
     path = f"{base}/summaries"
-    rows.write.mode("overwrite").partitionBy("view", "k").parquet(path)
+    (T.model_summary(run.phi(), run.theta(), MODEL)
+     .write.mode("overwrite").partitionBy("view", "k").parquet(path))
     columns = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*columns)
-
-
-def _unigram_inputs(c: Corpus) -> tuple[DataFrame, TopicInputs]:
-    tokens = materialize(unigram_view(c, selected_reports(c)))
-    return tokens, TopicInputs.build(tokens)
+    return read_table_or_empty(spark, path, SUMMARY_SCHEMA).select(*columns)
 
 
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,76 +329,61 @@ def bag_of_words(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return TopicInputs.load(spark, path)[1]
 
 
-@dataclass
-class FittedTopics:
-    """A ten-topic unigram model with its phi and theta tables."""
-
-    phi: DataFrame
-    theta: DataFrame
-
+def fitted(spark: SparkSession, folder: str, model_dir: str | None = None, k: int = SINGLE_K,
+           out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(phi, theta)`` of the unigram model saved under ``model_dir``; without one, a model
+    is fitted to all scored reports and saved under ``out_dir`` (a fresh folder by default)."""
+    path = model_dir or out_dir or new_run_folder(spark, "topic-model")
+    run = SavedRun(spark, path)
+    if model_dir is None:
+        c = Corpus(spark, folder)
+        tokens = materialize(unigram_view(c, materialize(selected_reports(c))))
+        run.fit("uni", TopicInputs.build(tokens), (k,))
+    return run.phi().drop(*MODEL), run.theta().drop(*MODEL)
 
-def fitted(c: Corpus, k: int = SINGLE_K, out_dir: str | None = None) -> FittedTopics:
-    """Fit the unigram model, save it with its vocabulary and counts under ``out_dir``
-    (a fresh folder by default), and derive phi and theta from the reloaded model."""
-    _, inputs = _unigram_inputs(c)
-    model = fit(inputs, k)
-    spark = c.spark
-    if model is not None:
-        path = out_dir or new_run_folder(spark, "topic-model")
-        inputs.save(path)
-        model.write().overwrite().save(os.path.join(path, f"k={k}", "model"))
-        model = LocalLDAModel.load(os.path.join(path, f"k={k}", "model"))
-    if model is None:
-        return FittedTopics(spark.createDataFrame([], "topic int, term string, weight double"),
-                            spark.createDataFrame([], "doc_path string, topic int, theta double, doc_len bigint"))
-    phi = materialize(T.topic_terms(model, inputs.vocabulary))
-    theta = materialize(T.document_topics(model, inputs.vectors, inputs.bow))
-    return FittedTopics(phi, theta)
 
+def fit_topics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Term distribution of each topic of a ten-topic unigram model, saved under ``out_dir``."""
+    return fitted(spark, folder, out_dir=out_dir)[0]
 
-def fit_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Term distribution of each topic of a ten-topic unigram model."""
-    return fitted(Corpus(spark, folder)).phi
 
+def document_topics(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Topic mixture of every scored report under the ten-topic model. Like the summaries
+    below, it reads the model saved under ``model_dir`` if one is given."""
+    return fitted(spark, folder, model_dir)[1]
 
-def document_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic mixture of every scored report under the ten-topic model."""
-    return fitted(Corpus(spark, folder)).theta
 
-
-def topic_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+def topic_prevalence(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Token share of each topic, ranked."""
-    return T.topic_prevalence(fitted(Corpus(spark, folder)).theta)
+    return T.topic_prevalence(fitted(spark, folder, model_dir)[1])
 
 
-def relevant_terms(spark: SparkSession, folder: str) -> DataFrame:
+def relevant_terms(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """The 30 most relevant terms of each topic at weight 0.6."""
-    f = fitted(Corpus(spark, folder))
-    return T.relevant_terms(f.phi, f.theta)
+    return T.relevant_terms(*fitted(spark, folder, model_dir))
 
 
-def salient_terms(spark: SparkSession, folder: str) -> DataFrame:
+def salient_terms(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """The 30 most salient terms of the model."""
-    f = fitted(Corpus(spark, folder))
-    return T.salient_terms(f.phi, f.theta)
+    return T.salient_terms(*fitted(spark, folder, model_dir))
 
 
-def term_topic_share(spark: SparkSession, folder: str) -> DataFrame:
+def term_topic_share(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """How each term's expected frequency divides among the topics."""
-    f = fitted(Corpus(spark, folder))
-    return T.term_topic_share(f.phi, f.theta)
+    return T.term_topic_share(*fitted(spark, folder, model_dir))
 
 
-def topic_distances(spark: SparkSession, folder: str) -> DataFrame:
+def topic_distances(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Jensen-Shannon divergence of every pair of topics."""
-    return T.topic_distances(fitted(Corpus(spark, folder)).phi)
+    return T.topic_distances(fitted(spark, folder, model_dir)[0])
 
 
-def topic_sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def topic_sentiment_by_month(spark: SparkSession, folder: str, model_dir: str | None = None
+                             ) -> DataFrame:
     """What reports talk about over time, and in what tone: each topic's monthly share of
     the tokens and its mean document score, weighted by the document's tokens on it."""
-    c = Corpus(spark, folder)
-    return T.topic_sentiment(fitted(c).theta, score_table(c), utc_month_end("created"))
+    return T.topic_sentiment(fitted(spark, folder, model_dir)[1], score_table(Corpus(spark, folder)),
+                             utc_month_end("created"))
 
 
 def new_report_topics(spark: SparkSession, folder: str, first_day: dt.date = dt.date(2017, 1, 1),
@@ -388,15 +400,11 @@ def new_report_topics(spark: SparkSession, folder: str, first_day: dt.date = dt.
     tokens = materialize(c.with_sentences(dated).select(
         "doc_path", "later", flatten_kept("kept").alias("tokens")))
     earlier, later = (tokens.where(F.col("later") == new).drop("later") for new in (False, True))
-    inputs = TopicInputs.build(earlier)
-    model = fit(inputs, k)
-    if model is None:
-        return later.select("doc_path", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("topic"),
-                            F.lit(1.0 / k).alias("theta"), F.lit(0).cast("bigint").alias("doc_len"))
-    path = out_dir or new_run_folder(spark, "topic-model")
-    inputs.save(path)
-    model.write().overwrite().save(os.path.join(path, f"k={k}", "model"))
-    vocabulary, _ = TopicInputs.load(spark, path)
-    return T.document_topics(LocalLDAModel.load(os.path.join(path, f"k={k}", "model")),
-                             T.count_vectors(later, T.vocabulary_terms(vocabulary)),
-                             V.bag_of_words(later, vocabulary))
+    run = SavedRun(spark, out_dir or new_run_folder(spark, "topic-model"))
+    run.fit("uni", TopicInputs.build(earlier), (k,))
+    model = run.models()
+    blocks = lda.DocumentBlocks.build(V.bag_of_words(later, model))
+    path = f"{run.path}/new-mixtures"
+    save_mixtures(blocks, model, later.select("doc_path"), (k,), path)
+    rows = spark.read.schema("doc_path string, doc_len bigint, theta array<double>").parquet(path)
+    return T.document_topics(rows)

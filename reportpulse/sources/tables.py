@@ -27,16 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Spread a scanned table over the cluster's cores when its scan is narrower.
 
     The text work is CPU-bound per row. A table stored as a few large files (or one row
     group) scans into a few tasks, which would then do all of it; hash-partitioning by
     ``key`` spreads the rows first. A large table already scans into at least as many
-    splits as there are cores and is returned unchanged, with no shuffle.
+    splits as there are cores and is returned unchanged, with no shuffle. When ``df`` is
+    more than a scan, ``scan`` is the table whose splits count.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (scan or df).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
 

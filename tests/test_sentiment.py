@@ -14,6 +14,7 @@ from reportpulse.functions.dates import parse_created, utc_month_end
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import TextRules
+from reportpulse.plans import context
 from reportpulse.plans import phrases as PH
 from reportpulse.plans import sentiment as S
 from reportpulse.plans import streams as ST
@@ -236,3 +237,39 @@ def test_jobs_over_a_corpus_without_spanish_reports(spark, scratch_dir):
     assert TP.fit_topic_grid(spark, folder, os.path.join(scratch_dir, "topics")).count() == 0
     assert ST.stream_document_scores(spark, folder, os.path.join(scratch_dir, "s")).count() == 0
     assert ST.stream_monthly_index(spark, folder, os.path.join(scratch_dir, "i")).count() == 0
+
+
+def test_only_the_texts_of_a_period_are_scored(spark, medium, scratch_dir, monkeypatch):
+    seen = []
+    score = sen.score_documents
+
+    def counted(docs, *args, **kwargs):
+        seen.append(docs.count())
+        return score(docs, *args, **kwargs)
+
+    monkeypatch.setattr(sen, "score_documents", counted)
+    stored = Corpus(spark, medium).store.count()
+    few = S.documents_in_period(spark, medium)
+    assert few.count() == seen[0] < stored / 5
+    saved = f"{scratch_dir}/scores"
+    S.score_reports(spark, medium, saved)
+    assert seen[1] < stored and len(seen) == 2
+    again = S.documents_in_period(spark, medium, scores_dir=saved)
+    assert len(seen) == 2 and again.exceptAll(few).isEmpty() and few.exceptAll(again).isEmpty()
+    month = S.monthly_index_between(spark, medium, "2016-02", "2016-02", f"{scratch_dir}/index", saved)
+    assert len(seen) == 2 and [r.month.isoformat() for r in month.collect()] == ["2016-02-29"]
+
+
+def test_only_the_texts_of_selected_reports_are_tokenised(spark, medium, monkeypatch):
+    seen = []
+    split = context.add_kept_sentences
+    monkeypatch.setattr(context, "add_kept_sentences",
+                        lambda docs, *args: seen.append(docs.count()) or split(docs, *args))
+    corpus = Corpus(spark, medium)
+    selection = TP.selected_reports(corpus, "2016-01-01", "2016-03-31")
+    assert TP.unigram_view(corpus, selection).count() >= seen[0] > 0
+    assert seen[0] < corpus.store.count() / 10
+    # Above the broadcast bound the same texts are picked by a join.
+    picked = corpus.texts_of(selection)
+    monkeypatch.setattr(context, "fits_broadcast", lambda df: False)
+    assert corpus.texts_of(selection).exceptAll(picked).isEmpty() and picked.count() == seen[0]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reportpulse.operators import lda
 from reportpulse.operators import topics as T
 from reportpulse.operators import vocabulary as V
 from reportpulse.operators.ranking import dense_ids
@@ -55,32 +56,34 @@ def planted_docs():
 
 def test_planted_topics_are_recovered_and_models_reload(spark, scratch_dir):
     sets, docs = planted_docs()
-    df = tokens_df(spark, docs)
-    vocab = V.prune_vocabulary(V.term_document_frequency(df))
-    terms = T.vocabulary_terms(vocab)
-    vectors = T.count_vectors(df, terms).cache()
-    model = T.fit_lda(vectors, 10, seed=7)
-    phi = T.topic_terms(model, vocab)
-    sums = [r[1] for r in phi.groupBy("topic").agg(F.sum("weight")).collect()]
-    assert len(sums) == 10 and all(abs(s - 1) < 1e-6 for s in sums)
-    assert phi.count() == 10 * len(terms)
-    pure = set()
-    for k in range(10):
-        top = [r["term"] for r in phi.where(F.col("topic") == k).orderBy(F.desc("weight")).limit(10).collect()]
-        pure |= {i for i, s in enumerate(sets) if set(top) <= set(s)}
-    assert pure == {0, 1, 2}
-    bow = V.bag_of_words(df, vocab)
-    theta = T.document_topics(model, vectors, bow)
-    per_doc = {r[0]: r[1] for r in theta.groupBy("doc_path").agg(F.sum("theta")).collect()}
-    assert len(per_doc) == len(docs)
-    assert all(abs(v - 1) < 1e-6 for d, v in per_doc.items() if d != f"d{len(docs) - 1:03d}")
-    path = f"{scratch_dir}/model"
-    model.write().overwrite().save(path)
-    from pyspark.ml.clustering import LocalLDAModel
-    again = T.topic_terms(LocalLDAModel.load(path), vocab)
-    a = {(r[0], r[1]): r[2] for r in phi.collect()}
-    b = {(r[0], r[1]): r[2] for r in again.collect()}
-    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+    run = TP.SavedRun(spark, scratch_dir)
+    run.fit("uni", TP.TopicInputs.build(tokens_df(spark, docs)), (3, 10))
+    phi = run.phi().collect()
+    weights = {(r["k"], r["topic"], r["term"]): r["weight"] for r in phi}
+    for k in (3, 10):
+        totals = [sum(w for (m, t, _), w in weights.items() if (m, t) == (k, topic)) for topic in range(k)]
+        assert totals == pytest.approx([1] * k)
+        pure = set()
+        for topic in range(k):
+            terms = sorted((-w, term) for (m, t, term), w in weights.items() if (m, t) == (k, topic))
+            pure |= {i for i, s in enumerate(sets) if {term for _, term in terms[:10]} <= set(s)}
+        assert pure == {0, 1, 2}
+    theta = run.theta().groupBy("k", "doc_path").agg(
+        F.sum("theta").alias("total"), F.max("theta").alias("top"), F.max("doc_len").alias("doc_len")).collect()
+    assert len(theta) == 2 * len(docs) and all(abs(r["total"] - 1) < 1e-9 for r in theta)
+    assert all(r["top"] > 0.9 for r in theta if r["k"] == 3 and r["doc_len"])
+    assert {r["doc_len"] for r in theta} == {0, 40}
+
+
+def test_a_model_does_not_depend_on_how_documents_are_dealt(spark, monkeypatch, scratch_dir):
+    docs = planted_docs()[1]
+    found = []
+    for entries in (50, 100_000):
+        monkeypatch.setattr(lda, "BLOCK_ENTRIES", entries)
+        run = TP.SavedRun(spark, f"{scratch_dir}/{entries}")
+        run.fit("uni", TP.TopicInputs.build(tokens_df(spark, docs)), (4,))
+        found.append({(r["topic"], r["term"]): r["weight"] for r in run.phi().collect()})
+    assert found[0] == found[1]
 
 
 def count_based_model(spark, n_docs=60, k=5):
@@ -152,7 +155,7 @@ def test_grid_relevant_terms_rank_each_models_topics(spark, data_dir, scratch_di
     order = Window.partitionBy("view", "k", "topic").orderBy("rank")
     prev = rows.withColumn("_prev", F.lag("relevance").over(order))
     assert prev.where(F.col("_prev") < F.col("relevance") - 1e-12).count() == 0
-    assert os.path.isdir(os.path.join(scratch_dir, "start_end_all", "uni", "k=5", "model"))
+    assert os.path.isdir(os.path.join(scratch_dir, "start_end_all", "models", "view=uni", "k=5"))
 
 
 @pytest.mark.parametrize("job, run", [
@@ -198,3 +201,48 @@ def test_new_reports_get_mixtures_of_the_earlier_model(spark, medium, scratch_di
     later = {r["doc_path"] for r in TP.selected_reports(Corpus(spark, medium), "2017-01-01").collect()}
     assert {r["doc_path"] for r in docs} == later
     assert all(r["n"] == 10 and (not r["doc_len"] or abs(r["total"] - 1) < 1e-6) for r in docs)
+
+
+def test_points_on_a_plane_keep_their_distances():
+    points = np.random.default_rng(2).normal(size=(12, 2)) * [3, 1]
+    places = T.scale_distances(np.linalg.norm(points[:, None] - points[None], axis=2))
+    assert np.allclose(np.linalg.norm(places[:, None] - places[None], axis=2),
+                       np.linalg.norm(points[:, None] - points[None], axis=2))
+    assert np.allclose(places.sum(axis=0), 0) and abs(places.prod(axis=1).sum()) < 1e-9
+    assert not T.scale_distances(np.zeros((3, 3))).any() and not T.scale_distances(np.zeros((1, 1))).any()
+
+
+def test_saved_runs_are_summarised_without_tokenising_or_fitting(spark, scratch_dir, monkeypatch):
+    docs = planted_docs()[1]
+    run = TP.SavedRun(spark, scratch_dir)
+    run.fit("uni", TP.TopicInputs.build(tokens_df(spark, docs)), (2, 5))
+    run.fit("tri", TP.TopicInputs.build(tokens_df(spark, [["once"], []])), (2, 5))
+    monkeypatch.setattr(lda, "fit_topics", None)
+    monkeypatch.setattr(Corpus, "with_sentences", None)
+
+    places = TP.topic_map(spark, "", run_dir=scratch_dir).collect()
+    assert sorted((r.view, r.k, r.topic) for r in places) == [("uni", k, t) for k in (2, 5) for t in range(k)]
+    js = {(r.k, r.topic_a, r.topic_b): r.js for r in T.topic_distances(run.phi(), TP.MODEL).collect()}
+    for k in (2, 5):
+        rows = sorted((r for r in places if r.k == k), key=lambda r: r.topic)
+        assert sum(r.share for r in rows) == pytest.approx(1)
+        matrix = np.array([[js.get((k, min(a, b), max(a, b)), 0.0) for b in range(k)] for a in range(k)])
+        assert np.allclose(np.abs([(r.x, r.y) for r in rows]), np.abs(T.scale_distances(matrix)))
+
+    weights = {}
+    for r in run.phi().collect():
+        weights.setdefault((r.k, r.topic), []).append((-r.weight, r.term))
+    held = [set(d) for d in docs]
+    compared = TP.compare_topic_models(spark, "", run_dir=scratch_dir).collect()
+    assert len(compared) == 7
+    means = {}
+    for r in compared:
+        top = [term for _, term in sorted(weights[r.k, r.topic])[:10]]
+        fits = [math.log((sum({a, b} <= d for d in held) + 1) / sum(a in d for d in held))
+                for i, a in enumerate(top) for b in top[i + 1:]]
+        assert r.terms == top and r.coherence == pytest.approx(np.mean(fits))
+        means.setdefault(r.k, []).append(r.coherence)
+    best = sorted(means, key=lambda k: (-np.mean(means[k]), k))
+    for r in compared:
+        assert r.model_coherence == pytest.approx(np.mean(means[r.k])) and r.model_rank == best.index(r.k) + 1
+    assert TP.topic_prevalence(spark, "", f"{scratch_dir}/none").count() == 0
