@@ -90,15 +90,23 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and output tables.
 
     The cluster's checkpoint folder (``spark.checkpoint.dir``) first, then the streaming
-    checkpoint location, then the warehouse folder; all three are shared storage on a
-    cluster.
+    checkpoint location. Only a session on one machine may do without both and use the
+    warehouse folder, which would be local to each machine of a cluster.
     """
-    root = (checkpoint_dir(spark)
-            or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-            or spark.conf.get("spark.sql.warehouse.dir"))
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A shared folder that later sessions find again (the checkpoint folder of a session
+    is its own)."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or work_root(spark)).rstrip('/')}/{name}"
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the shared work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -109,12 +109,20 @@ class _Block:
         return shares, divided * (self.counts / divided.sum(axis=1))[:, None]
 
 
-def _pass(ks: tuple[int, ...]):
+def _priors(ks: tuple[int, ...]) -> np.ndarray:
+    """The prior count of a term in each topic, and of a topic in each document."""
+    return np.repeat([1 / k for k in ks], ks)
+
+
+def _pass(ks: tuple[int, ...], totals: np.ndarray, n_terms: int):
+    """The work of one pass on a block whose terms come with their counts. ``totals`` are the
+    counts of each topic over all terms."""
     def work(docs: pa.Table, terms: pa.Table) -> pa.Table:
         names = ["term_id", *(f"c{j}" for j in range(sum(ks)))]
         if not docs.num_rows or not terms.num_rows:
             return pa.table({n: pa.array([], pa.int32() if n == "term_id" else pa.int64()) for n in names})
         block = _Block.read(docs, terms)
+        block.weights = (block.weights / _UNIT + _priors(ks)) / (totals / _UNIT + n_terms * _priors(ks))
         order = np.argsort(block.term, kind="stable")
         starts = np.flatnonzero(np.diff(block.term[order], prepend=-1))
         columns = [pa.array(block.term_ids[block.term[order][starts]], pa.int32())]
@@ -138,11 +146,8 @@ def fit_topics(blocks: DocumentBlocks, vocabulary: DataFrame, ks: tuple[int, ...
     """
     columns, n_terms = [f"c{j}" for j in range(sum(ks))], vocabulary.count()
 
-    def weights(counts: DataFrame) -> DataFrame:
-        totals = counts.agg(*[F.sum(c).alias(c) for c in columns]).first()
-        return counts.select("term_id", F.array(*[
-            (F.col(columns[j]) / _UNIT + 1 / (high - low)) / (totals[j] / _UNIT + n_terms / (high - low))
-            for low, high in _spans(ks) for j in range(low, high)]).alias("weights"))
+    def totals(counts: DataFrame) -> np.ndarray:
+        return np.array(counts.agg(*[F.sum(c) for c in columns]).first(), float)
 
     # Every term starts near one count per topic; the differences break the symmetry.
     counts = stored(vocabulary.select("term_id", *[
@@ -150,9 +155,14 @@ def fit_topics(blocks: DocumentBlocks, vocabulary: DataFrame, ks: tuple[int, ...
         for j, c in enumerate(columns)]))
     schema = ", ".join(["term_id int", *(f"{c} long" for c in columns)])
     for _ in range(passes):
-        divided = blocks.with_weights(weights(counts), _pass(ks), schema)
+        sent = counts.select("term_id", F.array(*columns).alias("weights"))
+        divided = blocks.with_weights(sent, _pass(ks, totals(counts), n_terms), schema)
         counts = stored(divided.groupBy("term_id").agg(*[F.sum(c).alias(c) for c in columns]))
-    return vocabulary.select("term_id", "term").join(weights(counts), "term_id")
+    sizes = totals(counts) / _UNIT + n_terms * _priors(ks)
+    weights = F.array(*[(F.col(c) / _UNIT + float(prior)) / float(size)
+                        for c, prior, size in zip(columns, _priors(ks), sizes)])
+    return vocabulary.select("term_id", "term").join(
+        counts.select("term_id", weights.alias("weights")), "term_id")
 
 
 def topic_mixtures(blocks: DocumentBlocks, model: DataFrame, ks: tuple[int, ...]) -> DataFrame:

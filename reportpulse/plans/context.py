@@ -8,11 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportpulse.config import DEFAULT_PROFILE, TokenProfile, fits_broadcast
+from reportpulse.config import (DEFAULT_PROFILE, TokenProfile, fits_broadcast, lasting_folder,
+                                materialize)
 from reportpulse.functions.dates import parse_created
 from reportpulse.operators.manifest import TARGET_LANG, clean_manifest
-from reportpulse.operators.sentences import TextRules, add_kept_sentences
+from reportpulse.operators.sentences import TextRules
 from reportpulse.operators.sentiment import Lexicon
+from reportpulse.plans.sentence_table import SentenceTable, text_key
 from reportpulse.sources.tables import read_table, spread
 
 
@@ -83,6 +85,10 @@ class Corpus:
         return TextRules.from_tables(self.table("stop_words"), self.table("abbreviations"),
                                      self.profile)
 
+    @cached_property
+    def sentences(self) -> SentenceTable:
+        return SentenceTable(self.spark, lasting_folder(self.spark, "sentences"), self.rules)
+
     @cached_property
     def lexicon(self) -> Lexicon:
         return Lexicon.from_table(self.table("sentiment_words"))
@@ -98,11 +104,14 @@ class Corpus:
 
     def with_sentences(self, manifest_rows: DataFrame) -> DataFrame:
         """Manifest rows with the kept sentences of their document (``kept``), empty when it
-        is missing. Only the texts of these rows are split and filtered, where they are
-        read, before the join."""
-        kept = add_kept_sentences(self.texts_of(manifest_rows), self.rules)
+        is missing. They come from the shared sentence table, to which the texts of these
+        rows are added first if they are new."""
+        texts = self.texts_of(manifest_rows)
+        keys = materialize(texts.select("doc_path", text_key().alias("text_key")))
+        self.sentences.extend(texts, keys)
         none = F.array().cast("array<struct<sent_idx:int,tokens:array<string>>>")
-        return (manifest_rows.join(kept, "doc_path", "left")
+        return (manifest_rows.join(keys, "doc_path", "left")
+                .join(self.sentences.read(), "text_key", "left").drop("text_key")
                 .withColumn("kept", F.coalesce("kept", none)))
 
     def extended(self, docs: DataFrame, manifest: DataFrame) -> "Corpus":

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportpulse.config import new_run_folder
 from reportpulse.functions.stem import stem_table
 from reportpulse.operators import sentences as S
+from reportpulse.operators.rows import struct_rows
 from reportpulse.plans.context import Corpus
 
 
@@ -41,14 +41,15 @@ def sentence_tokens(spark: SparkSession, folder: str, out_dir: str | None = None
                     ) -> DataFrame:
     """Filtered tokens of every sentence that keeps enough of them.
 
-    The sentence table is written once to ``out_dir`` (a fresh folder under the shared
-    work root by default) and returned as read from there, so later jobs reuse it instead
-    of tokenizing the documents again.
+    They are kept in the sentence table that phrase and topic jobs read too, so whichever
+    job comes first splits the texts. With an ``out_dir`` the rows are also written there.
     """
     c = Corpus(spark, folder)
-    path = out_dir or new_run_folder(spark, "sentences")
-    S.sentence_tokens(c.docs, c.rules).write.mode("overwrite").parquet(path)
-    return spark.read.schema(SENTENCE_TABLE_SCHEMA).parquet(path)
+    rows = struct_rows(c.with_sentences(c.store.select("doc_path")), ["doc_path"], "kept")
+    if out_dir is None:
+        return rows
+    rows.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(SENTENCE_TABLE_SCHEMA).parquet(out_dir)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,16 +30,17 @@ def test_scoring_runs_no_python_and_pushes_the_language_filter(corpus, capsys):
     assert "EqualTo(lang,es)" in plan
 
 
-def test_texts_are_processed_before_joins(corpus, capsys):
+def test_unselected_texts_are_dropped_where_they_are_read(corpus, capsys):
+    plan = plan_of(SP.with_scores(corpus, corpus.target_manifest(dated=True)), capsys)
+    assert plan.count("BroadcastHashJoin LeftSemi BuildRight") == 1
+    steps = [s for s in plan.split("\n\n") if any(
+        line.startswith("Input") and "text#" in line for line in s.splitlines())]
+    assert steps and not any("BroadcastExchange" in s or "SortMergeJoin" in s for s in steps)
+
+
+def test_stored_sentences_are_read_without_the_texts(corpus, capsys):
     reports = corpus.target_manifest(dated=True).select("doc_path")
-    for df in (SP.with_scores(corpus, corpus.target_manifest(dated=True)),
-               corpus.with_sentences(reports)):
-        plan = plan_of(df, capsys)
-        moved = [line for line in plan.splitlines()
-                 if line.startswith("Input") and "text#" in line]
-        steps = plan.split("\n\n")
-        assert moved and not any("text#" in s for s in steps
-                                 if "BroadcastExchange" in s or "Join" in s.split("\n")[0])
+    assert "text#" not in plan_of(corpus.with_sentences(reports), capsys)
 
 
 def test_sentence_rows_do_not_filter_on_the_text_pipeline(corpus, capsys):

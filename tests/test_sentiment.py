@@ -13,8 +13,8 @@ from reportpulse.config import TokenProfile
 from reportpulse.functions.dates import parse_created, utc_month_end
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
-from reportpulse.operators.sentences import TextRules
-from reportpulse.plans import context
+from reportpulse.operators.sentences import TextRules, document_tokens
+from reportpulse.plans import context, sentence_table
 from reportpulse.plans import phrases as PH
 from reportpulse.plans import sentiment as S
 from reportpulse.plans import streams as ST
@@ -260,16 +260,44 @@ def test_only_the_texts_of_a_period_are_scored(spark, medium, scratch_dir, monke
     assert len(seen) == 2 and [r.month.isoformat() for r in month.collect()] == ["2016-02-29"]
 
 
-def test_only_the_texts_of_selected_reports_are_tokenised(spark, medium, monkeypatch):
+def test_texts_are_split_once_and_only_when_selected(spark, medium, scratch_dir, monkeypatch):
     seen = []
-    split = context.add_kept_sentences
-    monkeypatch.setattr(context, "add_kept_sentences",
-                        lambda docs, *args: seen.append(docs.count()) or split(docs, *args))
+    split = sentence_table.add_kept_sentences
+    monkeypatch.setattr(sentence_table, "add_kept_sentences",
+                        lambda texts, rules: seen.append(texts.count()) or split(texts, rules))
+    monkeypatch.setattr(context, "lasting_folder", lambda spark, name: f"{scratch_dir}/{name}")
+    corpus = Corpus(spark, medium)
+    quarter = TP.selected_reports(corpus, "2016-01-01", "2016-03-31")
+    first = TP.unigram_view(corpus, quarter).collect()
+    assert len(first) >= seen[0] > 0 and seen[0] < corpus.store.count() / 10
+    assert sorted(TP.unigram_view(Corpus(spark, medium), quarter).collect()) == sorted(first)
+    assert len(seen) == 1
+
+    half = TP.selected_reports(corpus, "2016-01-01", "2016-06-30")
+    expected = {r.doc_path: r.tokens for r in document_tokens(
+        corpus.store.join(half, "doc_path", "left_semi"), corpus.rules).collect()}
+    found = {r.doc_path: r.tokens for r in TP.unigram_view(corpus, half).collect()}
+    assert {k: v for k, v in found.items() if v} == {k: v for k, v in expected.items() if v}
+    assert len(seen) == 2 and sum(seen) <= len(expected)
+
+    # Two reports come in: one new text and one that is stored already.
+    old = corpus.store.join(half, "doc_path", "left_semi").where("length(text) > 500").first().text
+    new = spark.createDataFrame([("store/new.json", old + " Fin."), ("store/copy.json", old)],
+                                "doc_path string, text string")
+    grown = corpus.extended(new, corpus.manifest.limit(0))
+    TP.unigram_view(grown, half.union(new.select("doc_path"))).collect()
+    assert seen[2:] == [1]
+
+    # A job that ran at the same time has stored everything again; each text counts once.
+    corpus.sentences.read().write.mode("append").parquet(corpus.sentences.path + "-copy")
+    spark.read.parquet(corpus.sentences.path + "-copy").write.mode("append").parquet(corpus.sentences.path)
+    assert TP.unigram_view(Corpus(spark, medium), quarter).count() == len(first)
+
+
+def test_selected_texts_are_the_same_above_the_broadcast_bound(spark, medium, monkeypatch):
     corpus = Corpus(spark, medium)
     selection = TP.selected_reports(corpus, "2016-01-01", "2016-03-31")
-    assert TP.unigram_view(corpus, selection).count() >= seen[0] > 0
-    assert seen[0] < corpus.store.count() / 10
-    # Above the broadcast bound the same texts are picked by a join.
     picked = corpus.texts_of(selection)
     monkeypatch.setattr(context, "fits_broadcast", lambda df: False)
-    assert corpus.texts_of(selection).exceptAll(picked).isEmpty() and picked.count() == seen[0]
+    joined = corpus.texts_of(selection)
+    assert joined.exceptAll(picked).isEmpty() and picked.exceptAll(joined).isEmpty()
