@@ -34,10 +34,10 @@ cloudpickle.register_pickle_by_value(decode_mod)
 
 def scan_corpus(files: DataFrame, formats: tuple[str, ...] = REPORT_FORMATS) -> DataFrame:
     """Report files by extension (case-insensitive), with ``ext`` lower-cased."""
-    pattern = r"\.(" + "|".join(re.escape(f) for f in formats) + r")$"
+    pattern = r"\.(" + "|".join(re.escape(f) for f in formats) + r")\z"
     lower = F.lower("path")
     return (files.where(lower.rlike(pattern))
-            .withColumn("ext", F.regexp_extract(lower, r"\.([^./]*)$", 1)))
+            .withColumn("ext", F.regexp_extract(lower, r"\.([^./]*)\z", 1)))
 
 
 def document_keys(corpus: DataFrame, root: str) -> DataFrame:
@@ -110,6 +110,19 @@ def extract(files: DataFrame, decoders: dict[str, Decoder] | None = None) -> Dat
     return files.select("path", "ext", "content").mapInPandas(run, EXTRACT_SCHEMA)
 
 
+def legacy_texts(files: DataFrame) -> DataFrame:
+    """``(path, charset, text)`` of the txt files among ``(path, ext, content)`` that aren't
+    valid UTF-8, read in the charset that suits their bytes best."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            read = [(path, *found) for path, content in zip(b["path"], b["content"])
+                    if content is not None and (found := decode_mod.decode_legacy(bytes(content)))]
+            yield pd.DataFrame(read, columns=["path", "charset", "text"])
+
+    return (files.where("ext = 'txt'").select("path", "content")
+            .mapInPandas(run, "path string, charset string, text string"))
+
+
 def pick_per_key(extracted: DataFrame) -> DataFrame:
     """Among successful extractions sharing a ``doc_key``, the one with the smallest path."""
     ok = extracted.where(F.col("error").isNull())

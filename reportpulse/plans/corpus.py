@@ -129,12 +129,21 @@ class IngestStore:
     def run(self, decoders: dict[str, Decoder] | None = None) -> DataFrame:
         """Ingest the files whose keys are not stored yet; returns this run's documents."""
         documents, rejects = ingest_batch(self.c, self.root, decoders, self.stored_paths())
+        run_id = self.append(documents)
+        write_rejects(rejects, f"{self.out_dir}/rejects")
+        return self.documents(run_id)
+
+    def append(self, documents: DataFrame) -> str:
+        """Store documents under a new run, whose id is returned, and derive the manifest."""
         run_id = uuid.uuid4().hex[:12]
         (C.as_store_rows(documents, with_source=True)
          .write.mode("overwrite").parquet(f"{self.out_dir}/store/run={run_id}"))
         write_manifest(self.manifest(), f"{self.out_dir}/manifest")
-        write_rejects(rejects, f"{self.out_dir}/rejects")
-        return self.documents(run_id)
+        return run_id
+
+    def rejects(self) -> DataFrame:
+        """``(path, ext, error)``: the files that the last run could not read."""
+        return read_table_or_empty(self.c.spark, f"{self.out_dir}/rejects", REJECTS_SCHEMA)
 
     def manifest(self) -> DataFrame:
         """``(source_path, doc_path, lang, created)``: one row per appended document."""
@@ -164,6 +173,29 @@ def ingest_reports(spark: SparkSession, folder: str, out_dir: str | None = None,
     return store.run(decoders)
 
 
+def recover_legacy_texts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """``(path, charset, text, is_new)``: the txt reports that ingest rejects because they
+    aren't UTF-8, read with their accents.
+
+    Those whose document isn't stored yet are appended to the ingest store under ``out_dir``
+    (a fresh folder by default), one per document key, with their manifest rows, and all of
+    them leave its rejects table.
+    """
+    c = Corpus(spark, folder)
+    store = IngestStore(c, out_dir or new_run_folder(spark, "ingest"))
+    keyed = _keyed(c)
+    read = materialize(C.legacy_texts(C.scan_corpus(c.files)).join(keyed.select("path", "doc_key", "doc_path"), "path"))
+    fresh = materialize(C.new_files(read.select("path", "doc_path"), store.stored_paths()).select("path"))
+    documents = C.pick_per_key(read.join(fresh, "path").withColumns(
+        {"created": F.lit(None).cast("string"), "error": F.lit(None).cast("string")}))
+    langs = detect_language(documents.select("doc_key", "text"), c.table("lang_profiles"), key="doc_key")
+    store.append(documents.join(langs.select("doc_key", "lang"), "doc_key", "left"))
+    rejects = materialize(store.rejects().join(read, "path", "left_anti"))
+    write_rejects(rejects, f"{store.out_dir}/rejects")
+    return read.join(fresh.withColumn("is_new", F.lit(True)), "path", "left").select(
+        "path", "charset", "text", F.coalesce("is_new", F.lit(False)).alias("is_new"))
+
+
 def upsert_documents(spark: SparkSession, folder: str, out_dir: str | None = None,
                      decoders: dict[str, Decoder] | None = None) -> DataFrame:
     """The store after one ingest: every stored document unchanged plus the new ones,

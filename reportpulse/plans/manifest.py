@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reportpulse.config import new_run_folder
+from reportpulse.config import materialize, new_run_folder
 from reportpulse.operators import language as L
 from reportpulse.operators import manifest as M
+from reportpulse.operators import spelling as S
 from reportpulse.plans.context import Corpus
 from reportpulse.sources.outputs import STORE_MANIFEST_SCHEMA, write_manifest
 
@@ -63,3 +65,22 @@ def language_detection_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Stored versus detected language, counted per pair."""
     c = Corpus(spark, folder)
     return L.language_agreement(c.docs, L.detect_language(c.docs, c.table("lang_profiles")))
+
+
+def backfill_languages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """``(doc_path, lang)``: a language for every stored report that has none, learned from how
+    the labelled reports are spelled.
+
+    Under ``out_dir`` (a fresh folder by default) lie the model, the store's rows of these
+    reports with their new language and their manifest rows, likewise.
+    """
+    c, out = Corpus(spark, folder), out_dir or new_run_folder(spark, "languages")
+    blank = F.coalesce(F.trim("lang"), F.lit("")) == ""
+    S.learn_spelling(c.docs.where(~blank)).write.mode("overwrite").parquet(f"{out}/model")
+    model = spark.read.schema("piece string, lang string, weight long").parquet(f"{out}/model")
+    learned = materialize(S.detect_spelling(c.docs.where(blank).select("doc_path", "text"), model))
+    (c.docs.where(blank).drop("lang").join(learned, "doc_path")
+     .write.mode("overwrite").parquet(f"{out}/store"))
+    rows = c.manifest.drop("lang").join(learned, "doc_path").select(c.manifest.columns)
+    write_manifest(rows, f"{out}/manifest")
+    return learned

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportpulse.config import new_run_folder
 from reportpulse.functions.stem import stem_table
+from reportpulse.operators import abbreviations as A
 from reportpulse.operators import sentences as S
 from reportpulse.operators.rows import struct_rows
 from reportpulse.plans.context import Corpus
+from reportpulse.sources.tables import abbreviation_values
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,10 +27,22 @@ def trim_text_edges(spark: SparkSession, folder: str) -> DataFrame:
     return S.trim_documents(c.docs, c.profile.trim)
 
 
-def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
-    """The ordered sentences of every trimmed text."""
+def learn_abbreviations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Words after which a period doesn't end a sentence, learned from the stored texts and
+    saved under ``out_dir`` (a fresh folder by default), where ``split_sentences`` reads them."""
+    path = out_dir or new_run_folder(spark, "abbreviations")
+    A.learn_abbreviations(Corpus(spark, folder).docs).write.mode("overwrite").parquet(path)
+    return spark.read.schema("abbrev string, n_period bigint, n_plain bigint").parquet(path)
+
+
+def split_sentences(spark: SparkSession, folder: str, abbreviations_dir: str | None = None) -> DataFrame:
+    """The ordered sentences of every trimmed text. The abbreviations saved under
+    ``abbreviations_dir`` replace the given list."""
     c = Corpus(spark, folder)
-    return S.split_sentences(c.docs, c.rules)
+    if abbreviations_dir is None:
+        return S.split_sentences(c.docs, c.rules)
+    learned = spark.read.schema("abbrev string").parquet(abbreviations_dir)
+    return S.split_sentences(c.docs, replace(c.rules, abbreviations=tuple(abbreviation_values(learned))))
 
 
 def tokenize_sentences(spark: SparkSession, folder: str) -> DataFrame:

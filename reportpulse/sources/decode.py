@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import re
+import unicodedata
 import zipfile
 from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
@@ -37,6 +38,48 @@ def decode_txt(data: bytes) -> tuple[str, None]:
     return text, None
 
 
+# Charsets of old text files, the likeliest first.
+LEGACY_CHARSETS = ("windows-1252", "macintosh", "ibm850")
+
+
+def _small_letters(charset: str) -> tuple[bytes, bytes]:
+    """The bytes from 80 (hex) up that are small letters in a charset, and the undefined ones."""
+    found, undefined = bytearray(), bytearray()
+    for value in range(0x80, 0x100):
+        try:
+            if unicodedata.category(bytes([value]).decode(charset)) == "Ll":
+                found.append(value)
+        except UnicodeDecodeError:
+            undefined.append(value)
+    return bytes(found), bytes(undefined)
+
+
+_LEGACY = {charset: _small_letters(charset) for charset in LEGACY_CHARSETS}
+
+
+def legacy_charset(data: bytes) -> str:
+    """The charset of a text that isn't UTF-8: UTF-16 by its byte order mark, else the one
+    that turns most bytes beyond ASCII into small letters, which accented letters mostly are.
+    A charset that lacks one of the bytes is out."""
+    if data[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return "utf-16"
+    beyond = data.translate(None, bytes(range(0x80)))
+    letters = {charset: len(beyond) - len(beyond.translate(None, small))
+               for charset, (small, undefined) in _LEGACY.items()
+               if len(beyond.translate(None, undefined)) == len(beyond)}
+    return max(letters, key=letters.get)
+
+
+def decode_legacy(data: bytes) -> tuple[str, str] | None:
+    """``(charset, text)`` of a text file that isn't valid UTF-8, None for one that is."""
+    try:
+        data.decode("utf-8")
+        return None
+    except UnicodeDecodeError:
+        charset = legacy_charset(data)
+        return charset, data.decode(charset, "replace")
+
+
 def _package(data: bytes) -> zipfile.ZipFile:
     try:
         return zipfile.ZipFile(io.BytesIO(data))
