@@ -39,6 +39,9 @@ class VersionedTable:
         self.spark, self.path, self.schema = spark, path, schema
 
     def latest(self, before: int | None = None) -> DataFrame:
+        if before is not None and written(self.spark, f"{self.path}/version={before - 1}"):
+            # The usual case, found without listing the older versions.
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={before - 1}")
         try:
             all_versions = self.spark.read.parquet(self.path)
         except AnalysisException:
@@ -63,10 +66,9 @@ class EpochAppendTable:
 
     def read(self, only: int | None = None) -> DataFrame:
         """All rows, or those of one epoch."""
-        df = read_table_or_empty(self.spark, self.path, self.schema + ", epoch int")
         if only is not None:
-            df = df.where(F.col("epoch") == only)
-        return df.drop("epoch")
+            return read_table_or_empty(self.spark, f"{self.path}/epoch={only}", self.schema)
+        return read_table_or_empty(self.spark, self.path, self.schema + ", epoch int").drop("epoch")
 
     def write(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
@@ -82,6 +84,10 @@ def written(spark: SparkSession, path: str) -> bool:
     return True
 
 
+# A log is summed up after this many epochs.
+EPOCHS_PER_SNAPSHOT = 20
+
+
 class MonthlyLog:
     """A table with one row per key, kept as the changes each micro-batch appended.
 
@@ -90,18 +96,33 @@ class MonthlyLog:
     epoch's row of a key counts. Nothing written is ever replaced or deleted: a batch that
     stops halfway leaves earlier epochs as they were, its re-run overwrites only its own
     folder, and a few months can be read without the others.
+
+    After some epochs the log starts anew in ``<path>-since/<n>``, whose first epoch is a
+    snapshot of all current rows. One row appended to ``<path>-starts`` makes it count, so a
+    run that stops before leaves the old log in use. A micro-batch therefore reads a snapshot
+    and a few epochs, however many there have been.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, month: Column):
         self.spark, self.path, self.schema, self.key, self.month = spark, path, schema, key, month
+        self.since = self._starts().agg(F.max("epoch")).first()[0] or 0
+
+    def _starts(self) -> DataFrame:
+        return read_table_or_empty(self.spark, f"{self.path}-starts", "epoch int")
+
+    def _folder(self, since: int | None = None) -> str:
+        """Where the log lies that holds all rows from epoch ``since`` on (the current one)."""
+        since = self.since if since is None else since
+        return f"{self.path}-since/{since}" if since else self.path
 
     def _rows(self) -> DataFrame:
-        return read_table_or_empty(self.spark, self.path,
+        return read_table_or_empty(self.spark, self._folder(),
                                    self.schema + ", gone boolean, epoch int, month date")
 
-    def read(self, before: int | None = None, months: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, months: DataFrame | None = None,
+             keys: DataFrame | None = None) -> DataFrame:
         """Current rows with their ``month``: as of the epochs ``before`` one, and only of
-        some ``months`` if given. An epoch that was never finished does not count."""
+        some ``months`` or ``keys`` if given. An epoch that was never finished does not count."""
         rows = self._rows()
         if before is None:
             last = rows.agg(F.max("epoch")).first()[0]
@@ -109,26 +130,38 @@ class MonthlyLog:
         rows = rows.where(F.col("epoch") < before)
         if months is not None:
             rows = rows.join(F.broadcast(months), "month", "left_semi")
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
         columns = [c for c in rows.columns if c not in (self.key, "month", "epoch")]
         return (rows.groupBy(self.key, "month")
                 .agg(F.max_by(F.struct(*columns), "epoch").alias("row"))
                 .where(~F.col("row.gone")).select(self.key, "row.*", "month").drop("gone"))
 
     def has(self, epoch: int) -> bool:
-        return written(self.spark, f"{self.path}/epoch={epoch}")
+        return written(self.spark, f"{self._folder()}/epoch={epoch}")
 
     def append(self, rows: DataFrame, epoch: int) -> None:
         """Let ``rows`` replace the earlier rows of their keys."""
+        if epoch - self.since >= EPOCHS_PER_SNAPSHOT:
+            self._start_anew(epoch)
         new = rows.withColumns({"gone": F.lit(False), "month": self.month}).persist()
         keys = new.select(self.key, F.col("month").alias("new_month"))
         if fits_broadcast(keys):
             keys = F.broadcast(keys)
-        left = (self.read(before=epoch).select(self.key, "month").join(keys, self.key)
+        left = (self.read(before=epoch, keys=keys).select(self.key, "month").join(keys, self.key)
                 .where("month != new_month").select(self.key, "month", F.lit(True).alias("gone")))
-        (new.unionByName(left, allowMissingColumns=True).write.mode("overwrite")
-         .partitionBy("month").parquet(f"{self.path}/epoch={epoch}"))
+        self._write(new.unionByName(left, allowMissingColumns=True), self._folder(), epoch)
         new.unpersist()
 
+    def _write(self, rows: DataFrame, folder: str, epoch: int) -> None:
+        (rows.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/epoch={epoch}"))
+
+    def _start_anew(self, epoch: int) -> None:
+        snapshot = self.read(before=epoch).withColumn("gone", F.lit(False)).hint("rebalance", "month")
+        self._write(snapshot, self._folder(epoch), epoch - 1)
+        self.spark.range(1).select(F.lit(epoch).alias("epoch")).write.mode("append").parquet(f"{self.path}-starts")
+        self.since = epoch
+
     def months_of(self, epoch: int) -> DataFrame:
         """The months that an epoch's rows entered or left."""
         return self._rows().where(F.col("epoch") == epoch).select("month").distinct()

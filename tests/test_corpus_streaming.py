@@ -18,6 +18,7 @@ from reportpulse.plans.context import Corpus
 from reportpulse.plans.refresh import refresh_index
 from reportpulse.streaming.ingest import IngestStream
 from reportpulse.streaming.scores import ScoreStream
+from reportpulse.streaming import tables
 from reportpulse.streaming.tables import MonthlyLog
 
 ROOT = "/data/informes"
@@ -188,6 +189,40 @@ def close(a, b):
     return True
 
 
+def test_a_long_log_is_read_from_its_last_snapshot(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "EPOCHS_PER_SNAPSHOT", 3)
+    schema, path = "doc_path string, created timestamp, score double", f"{scratch_dir}/log"
+
+    def opened():
+        return MonthlyLog(spark, path, schema, "doc_path", utc_month_end("created"))
+
+    def changes(epoch):
+        # Every epoch moves one report to another month and changes the score of another.
+        rows = [(f"r{epoch % 4}", dt.datetime(2016, 1 + epoch % 5, 9), float(epoch)), ("r9", dt.datetime(2016, 7, 1), -1.0 * epoch)]
+        return spark.createDataFrame(rows, schema), rows
+
+    log, expected, files = opened(), {}, []
+    for epoch in range(10):
+        rows, plain = changes(epoch)
+        if epoch == 6:
+            # The run stops after the snapshot was written and before it counts.
+            starts = MonthlyLog._start_anew
+            with monkeypatch.context() as m:
+                m.setattr(MonthlyLog, "_start_anew", lambda self, epoch: (
+                    self._write(self.read(before=epoch).limit(1).withColumn("gone", F.lit(False)),
+                                self._folder(epoch), epoch - 1), 1 / 0))
+                with pytest.raises(ZeroDivisionError):
+                    log.append(rows, epoch)
+            assert MonthlyLog._start_anew is starts
+            log = opened()
+            assert {r.doc_path: r.score for r in log.read().collect()} == expected
+        log.append(rows, epoch)
+        expected |= {key: score for key, _, score in plain}
+        files.append(len(log._rows().inputFiles()))
+        assert {r.doc_path: r.score for r in opened().read().collect()} == expected
+    assert log.since == 9 and max(files[3:]) <= max(files[:6]) + 2
+
+
 def test_streams_equal_batch(spark, small, scratch_dir):
     batch = rows_of(SP.score_reports(spark, small), ["doc_path"])
     streamed = rows_of(ST.stream_document_scores(spark, small, os.path.join(scratch_dir, "s")), ["doc_path"])
