@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportpulse.llm.components import connected_components
+from reportpulse.llm.copies import first_copies, with_copy_columns
 from reportpulse.llm.shingles import shingle_set
-from reportpulse.llm.storage import numbered, sent_if_small, stored
+from reportpulse.llm.storage import free_name, numbered, sent_if_small, stored
 
 SIMILARITY_PERCENT = 75
 BAND_ROWS = 4
@@ -163,18 +164,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signatures, _SIGNATURE_SCHEMA), "signatures")
-    usable = signed.where(F.col("digest").isNotNull() & F.col("id").isNotNull())
-    firsts = usable.groupBy("digest").agg(F.min("id").alias("first"))
-    distinct = usable.join(firsts, "digest").where(F.col("id") == F.col("first"))
+    firsts = first_copies(signed)
+    distinct = signed.join(firsts.select("digest", F.col("first").alias("id")), ["digest", "id"], "left_semi")
     buckets = distinct.select("id", F.explode("bands").alias("band"))
     shared = (buckets.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last"))
               .where(F.col("b") != F.col("last")).drop("last"))
     candidates = buckets.join(shared, "band").select(F.col("id").alias("a"), "b")
     links = similar_links(texts, connected_components(candidates))
     groups = connected_components(links).withColumnRenamed("id", "first")
-    own = (signed.select("id", "n_shingles", "digest").join(firsts, "digest", "left")
-           .join(groups, "first", "left"))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
+    named = firsts.join(groups, "first", "left").select(
+        "digest", "copies", F.coalesce("component", "first").alias("component"))
+    own = with_copy_columns(signed.select("id", "n_shingles", "digest"), named, ["component"])
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return own.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                       (F.col("id").isNull() | (component == F.col("id"))).alias("kept"))
 
@@ -190,10 +191,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     rows, key = docs, id_col
     repeats = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
     if not repeats.isEmpty():
-        key = "_row"
+        key, tie = free_name(docs, "row"), free_name(docs, "tie")
         # Places in the order of ids tell the rows apart; the second column spreads one id.
-        rows = numbered(docs.withColumn("_tie", F.monotonically_increasing_id()),
-                        [F.col(id_col), F.col("_tie")], key)
+        rows = numbered(docs.withColumn(tie, F.monotonically_increasing_id()),
+                        [F.col(id_col), F.col(tie)], key)
         rows = rows.withColumn(key, F.when(F.col(id_col).isNotNull(), F.col(key)))
     dropped = near_duplicate_groups(rows, key, text_col).where(~F.col("kept")).select(key)
     return rows.join(dropped, key, "left_anti").select(docs.columns)

@@ -165,10 +165,12 @@ def overlapping_links(texts: DataFrame, members: DataFrame) -> DataFrame:
     grade = F.floor(F.ln("n_shingles") / F.lit(float(np.log(GRADE_RATIO)))).cast("int")
     placed = members.select("id", F.col("component").alias("cluster"),
                             F.explode(F.array(grade, grade - 1)).alias("grade"))
-    sizes = (placed.groupBy("cluster", "grade").agg(F.count("*").alias("n")).where("n > 1")
-             .select("cluster", "grade", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("blocks")))
-    dealt = sent_if_small(stored(placed.join(sizes, ["cluster", "grade"]).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "members"))
+    placed = placed.withColumn("digest", F.concat_ws(" ", "cluster", "grade").cast("binary"))
+    sizes = stored(placed.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1").withColumn(
+        "blocks", F.ceil(F.col("copies") / BLOCK_DOCUMENTS).cast("int")), "sizes")
+    dealt = with_copy_columns(placed, sizes, ["blocks"]).where("blocks is not null").withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = sent_if_small(stored(dealt.drop("digest"), "members"))
     sets = texts.join(dealt, "id").select("id", "cluster", "grade", "block", "blocks", "text").mapInArrow(
         _incidence, "id long, cluster long, grade int, block int, blocks int, shingles binary")
     # A cluster of one block meets itself; otherwise a block meets each of the others.

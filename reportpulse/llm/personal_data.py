@@ -32,9 +32,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportpulse.llm.personal_rules import KINDS, Span, digits_of, find_base_spans
+from reportpulse.llm.storage import free_name
 
 NONE = len(KINDS)
-SHARED_DIGITS = 9
+# A number repeated without its country code has at least so many digits.
+LOCAL_DIGITS = 9
+LONGEST_COUNTRY_CODE = 3
 SHORTEST_NAME = 6
 MOST_DIGITS = 20
 SHAPES = MOST_DIGITS + 2
@@ -66,7 +69,7 @@ def _node(text: str, start: int, end: int, label: int) -> Node:
     digits = digits_of(said)
     if label == 0 or re.search("[A-Za-z@]", said):
         return Node(start, end, label, SHAPES - 1, said.partition("@")[0].strip(".-").lower())
-    return Node(start, end, label, min(len(digits), MOST_DIGITS), digits[-SHARED_DIGITS:])
+    return Node(start, end, label, min(len(digits), MOST_DIGITS), digits.lstrip("0"))
 
 
 def document_nodes(text: str, base: list[Span]) -> list[Node]:
@@ -93,12 +96,24 @@ def document_nodes(text: str, base: list[Span]) -> list[Node]:
     return sorted(nodes, key=lambda n: (n.start, n.label))
 
 
+def short_forms(node: Node) -> Iterator[str]:
+    """A node's key, and that of a phone number also without its country code: whole numbers,
+    apart from leading zeros."""
+    yield node.key
+    if node.label == KINDS.index("phone"):
+        for code in range(1, LONGEST_COUNTRY_CODE + 1):
+            local = node.key[code:].lstrip("0")
+            if len(local) >= LOCAL_DIGITS:
+                yield local
+
+
 def skip_links(nodes: list[Node]) -> list[tuple[int, int]]:
     """The first span found by rule of each key, with every other node of that key."""
     first: dict[str, int] = {}
     for k, node in enumerate(nodes):
         if node.label != NONE and len(node.key) >= SHORTEST_NAME:
-            first.setdefault(node.key, k)
+            for key in short_forms(node):
+                first.setdefault(key, k)
     return [(first[node.key], k) for k, node in enumerate(nodes)
             if first.get(node.key, k) != k]
 
@@ -253,12 +268,13 @@ def find_personal_data(docs: DataFrame, text_col: str = "text",
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every span of personal data in ``text_col`` replaced by its kind, as in
     ``[email]``. Where spans overlap, the earliest names what they cover together."""
-    found = find_personal_data(docs, text_col, "_spans")
+    spans = free_name(docs, "spans")
+    found = find_personal_data(docs, text_col, spans)
     # Text between spans, from the greatest end so far to the next start.
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
     whole = F.col(text_col)
     masked = F.aggregate(
-        "_spans", start,
+        spans, start,
         lambda done, s: F.when(s["start"] >= done["end"], F.struct(
             s["end"].alias("end"),
             F.concat(done["text"], F.substr(whole, done["end"] + 1, s["start"] - done["end"]),
@@ -266,4 +282,4 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .otherwise(F.struct(F.greatest(done["end"], s["end"]).alias("end"),
                             done["text"].alias("text"))),
         lambda done: F.concat(done["text"], F.substr(whole, done["end"] + 1)))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(whole)).drop("_spans")
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(whole)).drop(spans)

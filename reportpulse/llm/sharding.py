@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reportpulse.llm.storage import numbered, stored
+from reportpulse.llm.storage import free_name, numbered, sent_if_small, stored
 
 BITS = 4
 
 
-def ordered_number(df: DataFrame, column: str) -> Column:
-    """A number that keeps the column's order: strings by their first seven bytes."""
-    if isinstance(df.schema[column].dataType, T.StringType):
-        prefix = F.rpad(F.substring(F.hex(F.encode(column, "utf-8")), 1, 14), 14, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    return F.col(column).cast("double")
+def with_ordered_number(df: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` with a number in ``name`` that keeps the column's order: for strings, the place
+    of the whole string among all distinct ones."""
+    if not isinstance(df.schema[column].dataType, T.StringType):
+        return df.withColumn(name, F.col(column).cast("double"))
+    distinct = df.select(F.col(column).alias("value")).where("value is not null").distinct()
+    places = numbered(distinct, [F.col("value")], "place")
+    return (df.join(sent_if_small(places), F.col(column) == F.col("value"), "left")
+            .select(*[df[c] for c in df.columns], F.col("place").cast("double").alias(name)))
 
 
 def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
@@ -67,12 +70,15 @@ def hilbert_shards(df: DataFrame, key: str, dimensions: list[str], shards: int,
     """``df`` with ``curve``, ``shard`` (from 0) and ``slot`` (place in the shard, from 0).
 
     Shards are runs of the order by curve position and ``key``, and their row counts differ
-    by at most one. NULL in a dimension sorts below all values. Ties in ``key``, such as
-    repeated rows, get places in any order; an empty table gives an empty result. Pass only
-    the columns that later steps need: the table is written once and sorted.
+    by at most one. Columns of ``df`` with these names are replaced, all others stay. NULL
+    in a dimension sorts below all values. Ties in ``key``, such as repeated rows, get places
+    in any order; an empty table gives an empty result. Pass only the columns that later
+    steps need: the table is written once and sorted.
     """
-    numbers = {f"_d{k}": ordered_number(df, c) for k, c in enumerate(dimensions)}
-    table = stored(df.withColumns(numbers), "dimensions")
+    numbers, table = [free_name(df, f"d{k}") for k in range(len(dimensions))], df
+    for name, column in zip(numbers, dimensions):
+        table = with_ordered_number(table, column, name)
+    table = stored(table, "dimensions")
     shares = [k / 2**bits for k in range(1, 2**bits)]
     # One row with a few quantiles per dimension, whatever the table's size.
     bounds = table.agg(*[F.percentile_approx(c, shares).alias(c) for c in numbers]).first()
@@ -80,14 +86,15 @@ def hilbert_shards(df: DataFrame, key: str, dimensions: list[str], shards: int,
     for c in numbers:
         above = [F.when(F.col(c) > v, 1).otherwise(0) for v in dict.fromkeys(bounds[c] or [])]
         cells.append(sum(above, F.lit(0)))
+    position = free_name(df, "position")
     placed = numbered(table.withColumn("curve", hilbert_index(cells, bits)).drop(*numbers),
-                      [F.col("curve"), F.col(key)])
+                      [F.col("curve"), F.col(key)], position)
     rows = table.count()
     # Shard s holds the positions from ceil(s * rows / shards) on.
-    shard = F.expr(f"position * {shards} div {max(rows, 1)}").cast("int")
+    shard = F.expr(f"`{position}` * {shards} div {max(rows, 1)}").cast("int")
     start = F.expr(f"(shard * {rows}L + {shards - 1}) div {shards}")
     return (placed.withColumn("shard", shard)
-            .withColumn("slot", F.col("position") - start).drop("position"))
+            .withColumn("slot", F.col(position) - start).drop(position))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -29,6 +29,14 @@ def sent_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SENT_ROWS else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def numbered(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """``df`` with each row's place (0, 1, 2, ...) in a global ``order``.
 
@@ -37,15 +45,15 @@ def numbered(df: DataFrame, order: list[Column], position: str = "position") ->
     ``order`` should end in a column without ties, which also spreads equal values over
     partitions.
     """
-    run = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part, at, shift = (free_name(df, name) for name in ("_part", "_at", "_shift"))
+    run = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     placed = stored(df.orderBy(*order)
-                    .withColumns({"_part": F.spark_partition_id(),
-                                  "_at": F.monotonically_increasing_id()}), "ordered")
-    parts = (placed.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
-             .select("_part", (F.coalesce(F.sum("_rows").over(run), F.lit(0)) - F.col("_first"))
-                     .alias("_shift")))
-    return (placed.join(F.broadcast(parts), "_part")
-            .withColumn(position, F.col("_at") + F.col("_shift")).drop("_part", "_at", "_shift"))
+                    .withColumns({part: F.spark_partition_id(),
+                                  at: F.monotonically_increasing_id()}), "ordered")
+    parts = (placed.groupBy(part).agg(F.count("*").alias("rows"), F.min(at).alias("first"))
+             .select(part, (F.coalesce(F.sum("rows").over(run), F.lit(0)) - F.col("first")).alias(shift)))
+    return (placed.join(F.broadcast(parts), part)
+            .withColumn(position, F.col(at) + F.col(shift)).drop(part, at, shift))
 
 
 def shipped(spark: SparkSession, path: str) -> str:

@@ -47,6 +47,16 @@ def test_shards_are_even_gapless_and_narrow(spark, scratch_dir):
     assert hilbert_shards(docs.limit(0), "id", ["n"], 8).count() == 0
 
 
+def test_long_strings_spread_over_the_cells_and_no_column_is_lost(spark):
+    docs = spark.range(2000).select("id", F.concat(F.lit("crawl-20"), F.col("id") % 20 + 10).alias("source"),
+                                    F.lit("own").alias("position"), F.lit("own").alias("_part"))
+    cut = hilbert_shards(docs, "id", ["source"], 4)
+    assert cut.select("curve").distinct().count() >= 15
+    assert cut.where("position = 'own' and _part = 'own'").count() == 2000
+    bounds = cut.groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high")).orderBy("shard").collect()
+    assert all(a.high <= b.low for a, b in zip(bounds, bounds[1:]))
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     entries = spark.createDataFrame(
         [("bad.example", "spam", "2024-02-01", True), ("bad.example", None, "2024-05-01", False),

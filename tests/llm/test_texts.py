@@ -164,6 +164,13 @@ def test_repeats_are_labelled_where_most_lack_their_form(spark):
         for k, t in enumerate(texts)}
 
 
+def test_numbers_are_compared_whole(spark):
+    # Made-up numbers: an invoice ends like the phone number before it.
+    text = "Call +1 974 555 1234. Invoice 300745551234, or 0974 555 1234, or 001 974 555 1234."
+    rows = personal_data.mask_personal_data(frame(spark, [text])).collect()
+    assert rows[0].text == "Call [phone]. Invoice 300745551234, or [phone], or [phone]."
+
+
 def test_names_without_digits_are_labelled(spark):
     # A made-up address whose name part comes back by itself.
     text = "Write to Anna.Lopez@mail.example.com. Signed: anna.lopez. Not anna.lopezz or lopez."
