@@ -14,7 +14,7 @@ from reportpulse.llm.packing import pack_documents
 from reportpulse.llm.personal_data import mask_personal_data
 from reportpulse.llm.quality import fit_quality, score_quality
 from reportpulse.llm.queries import tokenizer_path
-from reportpulse.llm.storage import sent_if_small, stored
+from reportpulse.llm.storage import free_name, sent_if_small, stored
 from reportpulse.sources.tables import read_table
 
 
@@ -22,7 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     weights = fit_quality(docs.select("doc_id", "text").join(sent_if_small(labels), "doc_id"))
-    return score_quality(docs, weights, score_col="_score").where("_score >= 0.5").drop("_score")
+    score = free_name(docs, "score")
+    return score_quality(docs, weights, score_col=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
