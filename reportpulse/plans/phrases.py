@@ -12,7 +12,8 @@ from reportpulse.config import TokenProfile, materialize, new_run_folder
 from reportpulse.operators import phrases as P
 from reportpulse.operators.ranking import top_k
 from reportpulse.operators.rows import element_rows, struct_rows
-from reportpulse.operators.sentiment import polarity
+from reportpulse.operators.sentiment import add_sentence_hits, polarity, sentence_score
+from reportpulse.operators.tone import phrase_tone
 from reportpulse.plans.context import Corpus
 from reportpulse.plans.sentiment import score_table
 
@@ -162,3 +163,17 @@ def top_phrases_by_polarity(spark: SparkSession, folder: str) -> DataFrame:
     order: list[Column] = [F.desc("n_occurrences"), F.asc("phrase")]
     return top_k(counts, ["polarity"], order, TOP_PHRASES, ["phrase"]).select(
         "polarity", F.col("rank").cast("int"), "phrase", "n_occurrences", "n_docs")
+
+
+def phrase_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """In what tone reports speak of each subject: the mean score of the sentences that hold
+    each learned phrase, over the dated Spanish reports.
+
+    Sentences are scored before merging and carry their scores through both phrase levels.
+    """
+    c = Corpus(spark, folder)
+    docs = add_sentence_hits(spanish_documents(c), c.lexicon)
+    tones = F.transform("hits", lambda s: sentence_score(s["p"], s["n"]))
+    merged = learn(c, docs.withColumn("tones", tones).drop("hits")).merged2
+    dated = c.target_manifest(dated=True).select("doc_path")
+    return phrase_tone(merged.join(dated, "doc_path", "left_semi"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from reportpulse.config import materialize, new_run_folder
 from reportpulse.functions.dates import parse_created
+from reportpulse.operators import estimates
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
 from reportpulse.operators.sentences import add_kept_sentences
+from reportpulse.operators.tone import tone_associations
 from reportpulse.plans.context import Corpus
 from reportpulse.sources.outputs import (SCORE_COLUMNS, read_index_csv, read_scores,
                                          write_index_csv, write_scores)
@@ -228,6 +230,31 @@ def index_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return idx.revisions(score_table(c).join(files, "source_path", "left"), "modification_time")
 
 
+def index_confidence(spark: SparkSession, folder: str, scores_dir: str | None = None) -> DataFrame:
+    """How far each month's index can be trusted: the range it could take by chance.
+
+    Computed from the score table saved under ``scores_dir``; without one, the reports are
+    scored and saved first.
+    """
+    return estimates.month_confidence(period_scores(Corpus(spark, folder), scores_dir=scores_dir))
+
+
+def firm_adjusted_index(spark: SparkSession, folder: str, scores_dir: str | None = None) -> DataFrame:
+    """The monthly index freed of who happened to publish: each month's tone without every
+    research firm's usual optimism or pessimism."""
+    scores = period_scores(Corpus(spark, folder), scores_dir=scores_dir)
+    return estimates.firm_adjusted_months(scores, estimates.firm_of_document())
+
+
+def lexicon_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Words missing from the lexicon, with how strongly they keep company with its positive
+    or negative words in the sentences of dated Spanish reports."""
+    c = Corpus(spark, folder)
+    kept = c.with_sentences(c.target_manifest(dated=True).select("doc_path"))
+    terms = tone_associations(sen.add_sentence_hits(kept, c.lexicon))
+    return terms.where(~F.col("term").isin([*c.lexicon.positive, *c.lexicon.negative]))
+
+
 def lexicon_word_frequency_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each positive and negative word in dated Spanish reports, per month."""
     c = Corpus(spark, folder)

@@ -220,3 +220,35 @@ SELECT month, max(n)::BIGINT AS n_scored_docs,
        avg(score) AS mean
 FROM ranked GROUP BY month
 """
+
+LEXICON_CANDIDATES = f"""
+WITH {HITS}, {REPORTS},
+toned AS (
+  SELECT h.p > h.n AS positive, k.tokens
+  FROM hits h JOIN kept k ON h.doc_path = k.doc_path AND h.sent_idx = k.sent_idx
+  WHERE h.p <> h.n AND h.doc_path IN (SELECT doc_path FROM reports)
+),
+totals AS (
+  SELECT count(*) FILTER (positive)::DOUBLE AS all_p, count(*) FILTER (NOT positive)::DOUBLE AS all_n
+  FROM toned
+),
+terms AS (
+  SELECT term, count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n
+  FROM (SELECT positive, unnest(list_distinct(tokens)) AS term FROM toned) GROUP BY term
+),
+cells AS (
+  SELECT term, p AS seen, (p + n) * all_p / (all_p + all_n) AS expected FROM terms, totals
+  UNION ALL SELECT term, n, (p + n) * all_n / (all_p + all_n) FROM terms, totals
+  UNION ALL SELECT term, all_p - p, (all_p + all_n - p - n) * all_p / (all_p + all_n) FROM terms, totals
+  UNION ALL SELECT term, all_n - n, (all_p + all_n - p - n) * all_n / (all_p + all_n) FROM terms, totals
+),
+strengths AS (
+  SELECT term, 2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END) AS strength
+  FROM cells GROUP BY term
+)
+SELECT term, p AS n_positive, n AS n_negative, strength,
+       CASE WHEN p * all_n > n * all_p THEN 'positive' WHEN p * all_n < n * all_p THEN 'negative'
+            ELSE 'neutral' END AS side
+FROM terms JOIN strengths USING (term), totals, lexicon
+WHERE NOT list_contains(pos, term) AND NOT list_contains(neg, term)
+"""

@@ -54,6 +54,7 @@ CASES = {
                                 sentiment_sql.MONTHLY_SCORE_QUANTILES),
     "lexicon_word_frequency_by_month": (sentiment.lexicon_word_frequency_by_month,
                                         sentiment_sql.LEXICON_WORD_FREQUENCY_BY_MONTH),
+    "lexicon_candidates": (sentiment.lexicon_candidates, sentiment_sql.LEXICON_CANDIDATES),
     "stream_document_scores": (streams.stream_document_scores, sentiment_sql.SCORE_REPORTS),
     "stream_monthly_index": (streams.stream_monthly_index, sentiment_sql.MONTHLY_SENTIMENT_INDEX),
     "collocation_counts": (phrases.collocation_counts, phrases_sql.COLLOCATION_COUNTS),
