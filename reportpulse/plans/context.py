@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reportpulse.config import (DEFAULT_PROFILE, TokenProfile, fits_broadcast, lasting_folder,
                                 materialize)
 from reportpulse.functions.dates import parse_created
+from reportpulse.operators.corpus import files_for, scan_corpus
 from reportpulse.operators.manifest import TARGET_LANG, clean_manifest
 from reportpulse.operators.sentences import TextRules
 from reportpulse.operators.sentiment import Lexicon
@@ -80,6 +81,10 @@ class Corpus:
         """The report-file listing, spread like ``docs`` (extraction is CPU-bound per file)."""
         return spread(self.table("report_files"), "path")
 
+    def report_files(self, paths: DataFrame) -> DataFrame:
+        """The report files that ``paths`` names, with their content."""
+        return files_for(scan_corpus(self.files), paths)
+
     @cached_property
     def rules(self) -> TextRules:
         return TextRules.from_tables(self.table("stop_words"), self.table("abbreviations"),

@@ -92,9 +92,8 @@ def ingest_batch(c: Corpus, root: str = CORPUS_ROOT,
     extracted text with the word profiles.
     """
     fresh = C.new_files(_keyed(c, root), c.docs if stored is None else stored)
-    files = C.files_for(C.scan_corpus(c.files), fresh)
     # Decoding is the costly step; documents, languages and rejects all start from its rows.
-    extracted = materialize(C.extract(files, decoders)
+    extracted = materialize(C.extract(c.report_files(fresh), decoders)
                             .join(fresh.select("path", "doc_key"), "path"))
     docs = C.pick_per_key(extracted)
     langs = detect_language(docs.select("doc_key", "text"), c.table("lang_profiles"), key="doc_key")
