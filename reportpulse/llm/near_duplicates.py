@@ -8,9 +8,13 @@ similarity of at least 0.75, and groups are the connected components of those li
   ring of 2**32 places, and the second, shifted along the ring by one place per
   coordinate, ranks them. Bands of four coordinates are hashed to buckets. With 32 bands a
   pair at the threshold shares no bucket in about 5 of a million cases.
-* Documents that share buckets, directly or through others, form a cluster. Full shingle
-  sets are compared within each cluster, a large one in pairs of blocks, so no task holds
-  a whole large group. A task returns links that span what it found, never all pairs.
+* Documents that share buckets, directly or through others, form a cluster. A common footer
+  can join many unrelated documents that way. So a cluster of more than one block is parted
+  first: its documents are compared inside each of their buckets by a sketch of the
+  signature, one byte per coordinate, and those that differ in half of it are not linked.
+* Full shingle sets are compared within each cluster, a large one in pairs of blocks, so no
+  task holds a whole large group. A task returns links that span what it found, never all
+  pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ SIMILARITY_PERCENT = 75
 BAND_ROWS = 4
 BANDS = 32
 BLOCK_DOCUMENTS = 256
+# A pair at the threshold agrees in 96 of 128 coordinates on average; in fewer than these,
+# about once in a thousand million pairs.
+ALIKE_COORDINATES = 64
+BIN_ROWS = 4_096
 _SHIFTS = np.arange(BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
 _SLICE = 2048
 
@@ -51,27 +59,30 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket key per band."""
-    bands = np.ascontiguousarray(signature(shingles).reshape(BANDS, BAND_ROWS))
+def band_keys(lowest: np.ndarray) -> np.ndarray:
+    """One 64-bit bucket key per band of a signature."""
+    bands = np.ascontiguousarray(lowest.reshape(BANDS, BAND_ROWS))
     return np.array([xxhash.xxh64_intdigest(band.tobytes(), seed=k)
                      for k, band in enumerate(bands)], np.uint64).view(np.int64)
 
 
-_SIGNATURE_SCHEMA = "id long, n_shingles long, digest binary, bands array<long>"
+_SIGNATURE_SCHEMA = "id long, n_shingles long, digest binary, bands array<long>, sketch binary"
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, digests, bands = [], [], []
+        counts, digests, bands, sketches = [], [], [], []
         for text in batch.column(1):
             shingles = shingle_set(text.as_py())
             counts.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            bands.append(band_keys(shingles) if len(shingles) else None)
+            lowest = signature(shingles) if len(shingles) else None
+            bands.append(None if lowest is None else band_keys(lowest))
+            sketches.append(None if lowest is None else lowest.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], ["id", "n_shingles", "digest", "bands"])
+             pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+            ["id", "n_shingles", "digest", "bands", "sketch"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +137,75 @@ def _linked(table: pa.Table) -> pa.Table:
                      "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """``members`` of groups of two or more, dealt into blocks of about 256 documents: adds
+    ``block`` and the group's number of ``blocks``."""
+    sizes = members.groupBy(group).agg(F.count("*").alias("size")).where("size > 1").select(
+        group, F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    return members.join(sizes, group).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """Each row once for every meeting of its block, named by ``low`` and ``high``.
+
+    A group of one block meets itself; otherwise a block meets each of the others.
+    """
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1),
+                      lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    return (members.withColumn("other", F.explode(others))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("block", "blocks", "other"))
+
+
+def alike_links(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect the documents whose sketches agree, directly or through others."""
+    links, waiting = [], np.argsort(ids, kind="stable")
+    while len(waiting) > 1:
+        edge, waiting = [waiting[0]], waiting[1:]
+        while edge and len(waiting):
+            node = edge.pop()
+            alike = (sketches[waiting] == sketches[node]).sum(axis=1) >= ALIKE_COORDINATES
+            links += [(int(ids[k]), int(ids[node])) for k in waiting[alike]]
+            edge += list(waiting[alike])
+            waiting = waiting[~alike]
+    return links
+
+
+def _alike(table: pa.Table) -> pa.Table:
+    """The links inside each of the meetings that share this bin."""
+    table = table.sort_by([("band", "ascending"), ("low", "ascending"), ("high", "ascending")])
+    ids, band, low, high = (table.column(c).to_numpy() for c in ("id", "band", "low", "high"))
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+    starts = np.flatnonzero((np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+    links = {link for at, end in zip([0, *starts], [*starts, len(ids)])
+             for link in alike_links(ids[at:end], sketches[at:end])}
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                     "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def parted(clusters: DataFrame, signed: DataFrame) -> DataFrame:
+    """``clusters(id, component)`` with those of more than one block parted into documents
+    that are alike by their sketches, directly or through others.
+
+    Only documents of one bucket are compared, and each pair above the threshold shares one,
+    so no such pair is parted. Documents that are like no other are left out.
+    """
+    clusters = stored(clusters, "clusters")
+    large = clusters.groupBy("component").count().where(F.col("count") > BLOCK_DOCUMENTS).select("component")
+    members = stored(clusters.join(large, "component", "left_semi").select("id"), "large")
+    if members.isEmpty():
+        return clusters
+    buckets = (signed.join(sent_if_small(members), "id", "left_semi")
+               .select("id", "sketch", F.explode("bands").alias("band")))
+    meeting = stored(meetings(in_blocks(buckets, "band")), "meetings")
+    bins = meeting.count() // BIN_ROWS + 1
+    links = (meeting.groupBy(F.pmod(F.xxhash64("band", "low", "high"), F.lit(bins)).alias("bin"))
+             .applyInArrow(_alike, "a long, b long"))
+    return clusters.join(large, "component", "left_anti").select("id", "component").unionByName(
+        connected_components(links))
+
+
 def similar_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     """``(a, b)``: verified links among the documents of each cluster.
 
@@ -133,21 +213,12 @@ def similar_links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     compare. A cluster is dealt into blocks of about 256 documents, and each two blocks
     meet in one task.
     """
-    sizes = clusters.groupBy("component").agg(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     # Few documents are in clusters; then the other texts need not move.
-    members = sent_if_small(stored(clusters.join(sizes, "component").select(
-        "id", F.col("component").alias("cluster"),
-        F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "blocks"), "members"))
+    members = sent_if_small(stored(in_blocks(clusters, "component").select(
+        "id", F.col("component").alias("cluster"), "block", "blocks"), "members"))
     sets = texts.join(members, "id").mapInArrow(
         _shingle_sets, "id long, cluster long, block int, blocks int, shingles binary")
-    # A cluster of one block meets itself; otherwise a block meets each of the others.
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1),
-                      lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
-    meetings = (sets.withColumn("other", F.explode(others))
-                .select("id", "shingles", "cluster", F.least("block", "other").alias("low"),
-                        F.greatest("block", "other").alias("high")))
-    return (meetings.groupBy("cluster", "low", "high")
+    return (meetings(sets).groupBy("cluster", "low", "high")
             .applyInArrow(_linked, "a long, b long"))
 
 
@@ -170,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id",
     shared = (buckets.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last"))
               .where(F.col("b") != F.col("last")).drop("last"))
     candidates = buckets.join(shared, "band").select(F.col("id").alias("a"), "b")
-    links = similar_links(texts, connected_components(candidates))
+    links = similar_links(texts, parted(connected_components(candidates), distinct))
     groups = connected_components(links).withColumnRenamed("id", "first")
     named = firsts.join(groups, "first", "left").select(
         "digest", "copies", F.coalesce("component", "first").alias("component"))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import tiktoken
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 from reportpulse.llm import packing_plan, personal_data, quality
 from reportpulse.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from reportpulse.llm.components import connected_components
-from reportpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from reportpulse.llm.near_duplicates import (drop_near_duplicates, near_duplicate_groups,
+                                             similar_links)
 from reportpulse.llm.packing import pack_documents
 from reportpulse.llm.personal_rules import find_base_spans
 from reportpulse.llm.pretokens import SPLIT_PATTERN
@@ -114,6 +116,26 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert near_duplicate_groups(frame(spark, [])).count() == 0
 
 
+def test_a_common_footer_forms_no_cluster(spark, monkeypatch):
+    rng = random.Random(5)
+    footer = " ".join(f"f{k}" for k in range(120))
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(160)) + " " + footer for _ in range(400)]
+    # Made-up near copies of some of them: one word differs.
+    texts += [text.replace("f60 ", "f61 ") for text in texts[:40]]
+    compared = []
+
+    def watched(docs, clusters):
+        compared.extend(clusters.collect())
+        return similar_links(docs, clusters)
+
+    monkeypatch.setattr("reportpulse.llm.near_duplicates.similar_links", watched)
+    monkeypatch.setattr("reportpulse.llm.near_duplicates.BLOCK_DOCUMENTS", 50)
+    rows = near_duplicate_groups(frame(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {k: k % 400 for k in range(440)}
+    # Only clusters within one block stay as the shared buckets make them.
+    assert max(Counter(r.component for r in compared).values()) <= 50
+
+
 def test_one_row_stays_of_copies_under_one_id(spark):
     first, other = "one two three four five six", "seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([("a", 3, first), ("b", 5, first), ("c", 5, other), ("c", 5, other),
