@@ -146,7 +146,8 @@ def ngram_array(tokens: str, n: int):
     t = F.col(tokens)
     size = F.size(t)
     idx = F.sequence(F.lit(0), size - n)
-    grams = F.transform(idx, lambda i: F.array_join(F.slice(t, i + 1, n), " "))
+    # ``slice`` would copy the whole array for every n-gram.
+    grams = F.transform(idx, lambda i: F.concat_ws(" ", *[F.get(t, i + j) for j in range(n)]))
     return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
@@ -154,9 +155,19 @@ def document_ngrams(doc_tokens: DataFrame, n: int, key: str = "doc_path",
                     tokens: str = "tokens") -> DataFrame:
     """``(key, ngram, n)``: each document's n-gram counts over its whole token list.
 
-    Windows span sentence boundaries and removed words. The count runs per document, and
-    rows of one document already sit together, so the map-side partial aggregate does
-    nearly all the work before the shuffle.
+    Windows span sentence boundaries and removed words. Equal n-grams are counted where they
+    stand next to each other in the document's sorted list, so none is shuffled unless a
+    ``key`` comes in several rows, whose counts are then added up.
     """
-    return (element_rows(doc_tokens, [key], ngram_array(tokens, n), "ngram")
-            .groupBy(key, "ngram").agg(F.count("*").alias("n")))
+    listed = doc_tokens.select(key, F.sort_array(ngram_array(tokens, n)).alias("_grams"))
+    # Beyond its ends an array gives NULL, so the first place always starts a run.
+    starts = listed.withColumn("_starts", F.filter(
+        F.sequence(F.lit(0), F.size("_grams")),
+        lambda i: ~F.get("_grams", i).eqNullSafe(F.get("_grams", i - 1))))
+    runs = F.transform(F.slice("_starts", 1, F.size("_starts") - 1), lambda at, i: F.struct(
+        F.get("_grams", at).alias("ngram"),
+        (F.get("_starts", i + 1) - at).cast("bigint").alias("n")))
+    counts = struct_rows(starts, [key], F.when(F.size("_grams") > 0, runs))
+    if doc_tokens.groupBy(key).count().where("count > 1").isEmpty():
+        return counts
+    return counts.groupBy(key, "ngram").agg(F.sum("n").alias("n"))

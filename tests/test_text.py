@@ -95,3 +95,14 @@ def test_stopword_set_trims_folds_and_adds_punctuation(spark):
     assert {"para", "también", "tambien"} <= words
     assert "" not in words
     assert len(words) == 3 + 32
+
+
+def test_ngrams_are_counted_without_a_shuffle(spark, capsys):
+    docs = [("a", "x y x y x".split()), ("b", ["x"]), ("c", []), ("d", None), (None, ["x", "y"])]
+    counts = S.document_ngrams(spark.createDataFrame(docs, "doc_path string, tokens array<string>"), 2)
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(map(tuple, counts.collect()), key=str) == [("a", "x y", 2), ("a", "y x", 2), (None, "x y", 1)]
+    twice = spark.createDataFrame(docs + docs[:1] + docs[-1:], "doc_path string, tokens array<string>")
+    assert sorted(map(tuple, S.document_ngrams(twice, 2).collect()), key=str) == [
+        ("a", "x y", 4), ("a", "y x", 4), (None, "x y", 2)]
