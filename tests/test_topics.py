@@ -86,6 +86,16 @@ def test_a_model_does_not_depend_on_how_documents_are_dealt(spark, monkeypatch,
     assert found[0] == found[1]
 
 
+def test_term_weights_are_not_sent_through_the_driver(spark, capsys):
+    # An array counts as one number in Spark's estimates, so small ones here stand for large ones.
+    words = spark.range(40).selectExpr("cast(id % 7 as string) doc_path", "cast(id as int) term_id", "2L n")
+    weights = spark.range(40).select(F.col("id").cast("int").alias("term_id"), F.array(F.lit(0.5), F.lit(0.5)).alias("weights"))
+    mixtures = lda.topic_mixtures(lda.DocumentBlocks.build(words), weights, (2,))
+    mixtures.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r["doc_len"] for r in mixtures.collect()) == [10, 10, 12, 12, 12, 12, 12]
+
+
 def count_based_model(spark, n_docs=60, k=5):
     """phi: add-one smoothed term distribution of the documents assigned to each topic
     (document i to topic i % k); theta: one-hot."""
