@@ -15,7 +15,7 @@ once per pass for all of them.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -35,6 +35,8 @@ SEED = 7
 REFINEMENTS = 20
 # Distinct words, summed over its documents, that one block holds at most on average.
 BLOCK_ENTRIES = 200_000
+# Distinct words whose documents are refined together: their weights fit a processor's cache.
+BATCH_ENTRIES = 8_000
 _UNIT = 1_000_000
 
 
@@ -69,6 +71,19 @@ def _never_broadcast(weights: DataFrame) -> DataFrame:
     return weights.hint("merge")
 
 
+def _batches(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Documents of similar length, and the length that all of a batch are filled up to. It
+    follows from a document's own length alone, and so do the sums over its words."""
+    step = 2 ** np.maximum(np.log2(lengths).astype(int) - 3, 2)
+    widths = -(-lengths // step) * step
+    order = np.argsort(widths, kind="stable")
+    for alike in np.split(order, np.flatnonzero(np.diff(widths[order])) + 1):
+        width = int(widths[alike[0]]) if len(alike) else 1
+        size = max(1, BATCH_ENTRIES // width)
+        for start in range(0, len(alike), size):
+            yield alike[start:start + size], width
+
+
 def _spans(ks: tuple[int, ...]) -> list[tuple[int, int]]:
     """Where the topics of each model stand among those of all models."""
     return list(pairwise(accumulate(ks, initial=0)))
@@ -108,9 +123,15 @@ class _Block:
         owner = np.repeat(np.arange(len(held)), held)
         weights = self.weights[self.term, low:high]
         shares = np.ones((len(held), high - low))
-        for _ in range(REFINEMENTS):
-            scale = self.counts / np.einsum("ij,ij->i", weights, shares[owner])
-            shares = prior + shares * np.add.reduceat(weights * scale[:, None], starts)
+        for docs, width in _batches(held):
+            filled = np.arange(width) < held[docs, None]
+            entries = np.where(filled, starts[docs, None] + np.arange(width), 0)
+            used, counts = weights[entries], np.where(filled, self.counts[entries], 0.0)[:, None]
+            refined = np.ones((len(docs), 1, high - low))
+            for _ in range(REFINEMENTS):
+                scale = counts / (used @ refined.transpose(0, 2, 1)).transpose(0, 2, 1)
+                refined = prior + refined * (scale @ used)
+            shares[docs] = refined[:, 0]
         divided = weights * shares[owner]
         return shares, divided * (self.counts / divided.sum(axis=1))[:, None]
 

@@ -96,6 +96,27 @@ def test_term_weights_are_not_sent_through_the_driver(spark, capsys):
     assert sorted(r["doc_len"] for r in mixtures.collect()) == [10, 10, 12, 12, 12, 12, 12]
 
 
+def test_documents_are_refined_in_batches_of_similar_length():
+    rng = np.random.default_rng(4)
+    lengths = np.array([0, 1, 700, 3, 90, 0, 91, 20_000, 5, 3])
+    entries = lengths.sum()
+    block = lda._Block(lengths, rng.integers(1, 5, entries).astype(float), rng.integers(0, 50, entries),
+                       np.arange(50), rng.random((50, 7)))
+    held = lengths[lengths > 0]
+    dealt = list(lda._batches(held))
+    assert sorted(np.concatenate([docs for docs, _ in dealt])) == list(range(len(held)))
+    assert all((held[docs] <= width).all() and (width < held[docs] * 1.25 + 4).all() for docs, width in dealt)
+    shares, divided = block.divide(2, 7)
+    weights = block.weights[block.term, 2:7]
+    ends = np.cumsum(held)
+    for i, part in enumerate(slice(end - n, end) for end, n in zip(ends, held)):
+        expected = np.ones(5)
+        for _ in range(lda.REFINEMENTS):
+            expected = 1 / 5 + expected * ((block.counts[part] / (weights[part] @ expected)) @ weights[part])
+        assert np.allclose(shares[i], expected)
+        assert np.allclose(divided[part].sum(axis=1), block.counts[part])
+
+
 def count_based_model(spark, n_docs=60, k=5):
     """phi: add-one smoothed term distribution of the documents assigned to each topic
     (document i to topic i % k); theta: one-hot."""
