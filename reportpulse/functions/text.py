@@ -79,11 +79,10 @@ def sentence_texts(trimmed: str | Column, abbreviations: Iterable[str]) -> Colum
     abbrevs = _normalized(abbreviations)
 
     def ends_sentence(w: Column) -> Column:
-        punct = w.rlike(r"[.!?]$")
-        if not abbrevs:
-            return punct
-        bare = F.lower(F.regexp_replace(w, r"\.$", ""))
-        return punct & ~(w.rlike(r"\.$") & bare.isin(abbrevs))
+        period = w.endswith(".")
+        if abbrevs:
+            period = period & ~F.lower(F.regexp_replace(w, r"\.$", "")).isin(abbrevs)
+        return period | w.endswith("!") | w.endswith("?")
 
     marked = F.array_join(
         F.transform(F.split(col_of(trimmed), " "),

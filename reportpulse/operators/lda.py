@@ -50,11 +50,11 @@ class DocumentBlocks:
     @staticmethod
     def build(bow: DataFrame, key: str = "doc_path") -> "DocumentBlocks":
         """From ``(key, term_id, n)`` rows. A document is one row and stays in one block."""
-        bags = bow.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("term_id", "n"))).alias("bag"))
         blocks = max(bow.sparkSession.sparkContext.defaultParallelism, bow.count() // BLOCK_ENTRIES + 1)
-        docs = materialize(bags.select(
-            F.col(key).alias("doc"), F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"),
-            F.col("bag.term_id").alias("terms"), F.col("bag.n").alias("counts")))
+        dealt = bow.select(F.col(key).alias("doc"), F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"),
+                           F.col("term_id").cast("int").alias("term_id"), F.col("n").cast("long").alias("n"))
+        bags = dealt.groupBy("block").applyInArrow(_gather, "doc string, block int, terms array<int>, counts array<long>")
+        docs = materialize(bags)
         return DocumentBlocks(docs, materialize(
             docs.select("block", F.explode("terms").alias("term_id")).distinct()))
 
@@ -65,6 +65,19 @@ class DocumentBlocks:
         return self.docs.groupBy("block").cogroup(sent.groupBy("to")).applyInArrow(work, schema)
 
 
+def _gather(entries: pa.Table) -> pa.Table:
+    """One row per document of a block, with its terms in order and their counts."""
+    doc = entries.column("doc").combine_chunks().dictionary_encode("encode")
+    owner, term = doc.indices.to_numpy(), entries.column("term_id").to_numpy()
+    order = np.lexsort((term, owner))
+    ends = pa.array(np.concatenate(([0], np.cumsum(np.bincount(owner)))), pa.int32())
+    return pa.table([
+        doc.dictionary, pa.array(np.full(len(doc.dictionary), entries.column("block")[0].as_py()), pa.int32()),
+        pa.ListArray.from_arrays(ends, pa.array(term[order])),
+        pa.ListArray.from_arrays(ends, pa.array(entries.column("n").to_numpy()[order]))],
+        names=["doc", "block", "terms", "counts"])
+
+
 def _never_broadcast(weights: DataFrame) -> DataFrame:
     """``weights`` for a join that keeps them off the driver. Spark takes an array for one
     number when it estimates sizes, so it would broadcast tables many times its limit."""
@@ -150,12 +163,12 @@ def _pass(ks: tuple[int, ...], totals: np.ndarray, n_terms: int):
             return pa.table({n: pa.array([], pa.int32() if n == "term_id" else pa.int64()) for n in names})
         block = _Block.read(docs, terms)
         block.weights = (block.weights / _UNIT + _priors(ks)) / (totals / _UNIT + n_terms * _priors(ks))
-        order = np.argsort(block.term, kind="stable")
-        starts = np.flatnonzero(np.diff(block.term[order], prepend=-1))
-        columns = [pa.array(block.term_ids[block.term[order][starts]], pa.int32())]
+        used = np.flatnonzero(np.bincount(block.term))
+        columns = [pa.array(block.term_ids[used], pa.int32())]
         for span in _spans(ks):
-            whole = np.rint(block.divide(*span)[1] * _UNIT).astype(np.int64)
-            columns += [pa.array(c) for c in np.add.reduceat(whole[order], starts).T]
+            # Whole numbers of this size add up exactly in any order.
+            whole = np.rint(block.divide(*span)[1] * _UNIT)
+            columns += [pa.array(np.bincount(block.term, c)[used].astype(np.int64)) for c in whole.T]
         return pa.table(columns, names=names)
 
     return work

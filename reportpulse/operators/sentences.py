@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportpulse.config import DEFAULT_PROFILE, MAX_WORD_LIST_ROWS, TokenProfile, bounded_rows
-from reportpulse.operators.rows import element_rows, struct_rows
+from reportpulse.operators.rows import element_counts, element_rows, struct_rows
 from reportpulse.functions.text import (ASCII_PUNCTUATION, WHITESPACE_CLASS, clean_text,
                                         filter_tokens, sentence_texts, tokens_of, trim_words,
                                         words_of)
@@ -155,19 +155,6 @@ def document_ngrams(doc_tokens: DataFrame, n: int, key: str = "doc_path",
                     tokens: str = "tokens") -> DataFrame:
     """``(key, ngram, n)``: each document's n-gram counts over its whole token list.
 
-    Windows span sentence boundaries and removed words. Equal n-grams are counted where they
-    stand next to each other in the document's sorted list, so none is shuffled unless a
-    ``key`` comes in several rows, whose counts are then added up.
+    Windows span sentence boundaries and removed words.
     """
-    listed = doc_tokens.select(key, F.sort_array(ngram_array(tokens, n)).alias("_grams"))
-    # Beyond its ends an array gives NULL, so the first place always starts a run.
-    starts = listed.withColumn("_starts", F.filter(
-        F.sequence(F.lit(0), F.size("_grams")),
-        lambda i: ~F.get("_grams", i).eqNullSafe(F.get("_grams", i - 1))))
-    runs = F.transform(F.slice("_starts", 1, F.size("_starts") - 1), lambda at, i: F.struct(
-        F.get("_grams", at).alias("ngram"),
-        (F.get("_starts", i + 1) - at).cast("bigint").alias("n")))
-    counts = struct_rows(starts, [key], F.when(F.size("_grams") > 0, runs))
-    if doc_tokens.groupBy(key).count().where("count > 1").isEmpty():
-        return counts
-    return counts.groupBy(key, "ngram").agg(F.sum("n").alias("n"))
+    return element_counts(doc_tokens, key, ngram_array(tokens, n), "ngram")

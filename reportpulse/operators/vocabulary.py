@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reportpulse.config import fits_broadcast, materialize
 from reportpulse.operators.ranking import dense_ids
-from reportpulse.operators.rows import element_rows
+from reportpulse.operators.rows import element_counts
 
 MIN_DOC_FREQ = 2
 # Above this many terms, the vocabulary of a token view is joined by a shuffle: n-grams are long
@@ -19,13 +19,16 @@ def term_document_frequency(doc_tokens: DataFrame, key: str = "doc_path",
                             tokens: str = "tokens") -> DataFrame:
     """``(term, doc_freq, n_total)`` over the documents' token lists.
 
-    Terms are counted per (document, term) first, on the map side, then per term, so a
-    very frequent term is pre-aggregated before it is shuffled.
+    Terms are counted inside each document first, then per term, so a very frequent term is
+    pre-aggregated before it is shuffled.
     """
-    per_doc = (element_rows(doc_tokens, [key], tokens, "term")
-               .groupBy(key, "term").agg(F.count("*").alias("n")))
-    return per_doc.groupBy("term").agg(F.count("*").alias("doc_freq"),
-                                       F.sum("n").cast("bigint").alias("n_total"))
+    return document_frequency(element_counts(doc_tokens, key, tokens, "term"))
+
+
+def document_frequency(counts: DataFrame) -> DataFrame:
+    """``term_document_frequency`` of ``(key, term, n)``, the term counts of each document."""
+    return counts.groupBy("term").agg(F.count("*").alias("doc_freq"),
+                                      F.sum("n").cast("bigint").alias("n_total"))
 
 
 def prune_vocabulary(tdf: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
@@ -39,9 +42,12 @@ def prune_vocabulary(tdf: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFr
 def bag_of_words(doc_tokens: DataFrame, vocabulary: DataFrame, key: str = "doc_path",
                  tokens: str = "tokens") -> DataFrame:
     """``(key, term_id, n)``: in-vocabulary term counts per document."""
+    return known_counts(element_counts(doc_tokens, key, tokens, "term"), vocabulary, key)
+
+
+def known_counts(counts: DataFrame, vocabulary: DataFrame, key: str = "doc_path") -> DataFrame:
+    """``bag_of_words`` of ``(key, term, n)``, the term counts of each document."""
     vocab = vocabulary.select("term", "term_id")
     if fits_broadcast(vocab, MAX_BROADCAST_TERMS):
         vocab = F.broadcast(vocab)
-    return (element_rows(doc_tokens, [key], tokens, "term")
-            .join(vocab, "term")
-            .groupBy(key, "term_id").agg(F.count("*").alias("n")))
+    return counts.join(vocab, "term").select(key, "term_id", "n")

@@ -19,6 +19,7 @@ from reportpulse.functions.dates import utc_day, utc_month_end
 from reportpulse.operators import lda
 from reportpulse.operators import topics as T
 from reportpulse.operators import vocabulary as V
+from reportpulse.operators.rows import count_rows, counted_lists
 from reportpulse.operators.sentences import flatten_kept, ngram_array
 from reportpulse.operators.sentiment import select_period, select_polarity, polarity
 from reportpulse.plans import phrases as PH
@@ -90,9 +91,11 @@ class TopicInputs:
 
     @staticmethod
     def build(doc_tokens: DataFrame) -> "TopicInputs":
-        vocab = V.prune_vocabulary(V.term_document_frequency(doc_tokens))
-        return TopicInputs(vocab, materialize(V.bag_of_words(doc_tokens, vocab)),
-                           doc_tokens.select("doc_path"))
+        """From ``(doc_path, tokens)``, which is computed once."""
+        bags = materialize(counted_lists(doc_tokens, "doc_path", "tokens", "term"))
+        counts = count_rows(bags, "doc_path", "term")
+        vocab = V.prune_vocabulary(V.document_frequency(counts))
+        return TopicInputs(vocab, V.known_counts(counts, vocab), bags.select("doc_path"))
 
     def save(self, path: str) -> None:
         """Vocabulary and counts saved together."""
@@ -337,8 +340,7 @@ def fitted(spark: SparkSession, folder: str, model_dir: str | None = None, k: in
     run = SavedRun(spark, path)
     if model_dir is None:
         c = Corpus(spark, folder)
-        tokens = materialize(unigram_view(c, materialize(selected_reports(c))))
-        run.fit("uni", TopicInputs.build(tokens), (k,))
+        run.fit("uni", TopicInputs.build(unigram_view(c, materialize(selected_reports(c)))), (k,))
     return run.phi().drop(*MODEL), run.theta().drop(*MODEL)
 
 

@@ -46,6 +46,16 @@ def test_bag_of_words_sums_to_term_totals(spark):
     assert sums == totals
 
 
+def test_terms_are_counted_inside_their_documents(spark, capsys):
+    df = tokens_df(spark, [["b", "a", "b"], ["a", "b"], []]).repartition(2).localCheckpoint()
+    vocab = spark.createDataFrame([(0, "b")], "term_id int, term string")
+    bow = V.bag_of_words(df, vocab)
+    capsys.readouterr()
+    bow.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(map(tuple, bow.collect())) == [("d000", 0, 2), ("d001", 0, 1)]
+
+
 def planted_docs():
     # Three disjoint made-up vocabularies; each document draws from one of them.
     rng = np.random.default_rng(3)
