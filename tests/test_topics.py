@@ -186,6 +186,20 @@ def test_summaries_match_the_formulas(spark):
         assert abs(js - expected) < 1e-9 and 0 <= js <= math.log(2)
 
 
+def test_saved_models_are_summarised_without_moving_their_terms(spark, capsys):
+    phi, theta = count_based_model(spark)[4:]
+    models = T.term_weights(phi).localCheckpoint()
+    theta = theta.localCheckpoint()
+    for job in (T.relevant_terms, T.salient_terms, T.term_topic_share, lambda phi, _: T.topic_distances(phi)):
+        summary = job(models, theta)
+        capsys.readouterr()
+        summary.explain()
+        assert "hashpartitioning(term#" not in capsys.readouterr().out
+        rows, expected = (sorted(map(tuple, df.collect()), key=lambda r: [x for x in r if not isinstance(x, float)])
+                          for df in (summary, job(phi, theta)))
+        assert len(rows) == len(expected) and all(a == pytest.approx(b) for a, b in zip(rows, expected))
+
+
 def test_grid_relevant_terms_rank_each_models_topics(spark, data_dir, scratch_dir):
     rows = TP.topic_grid_relevant_terms(spark, os.path.join(data_dir, "sf0.001"), scratch_dir)
     groups = rows.groupBy("view", "k", "topic").agg(
