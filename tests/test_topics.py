@@ -267,6 +267,16 @@ def test_points_on_a_plane_keep_their_distances():
     assert not T.scale_distances(np.zeros((3, 3))).any() and not T.scale_distances(np.zeros((1, 1))).any()
 
 
+def test_vocabularies_are_cut_to_the_terms_asked_for_before_they_are_sent(spark, scratch_dir, capsys):
+    docs = tokens_df(spark, [["a", "b", "c"], ["b", "a"], ["c"]])
+    TP.TopicInputs.build(docs).save(os.path.join(scratch_dir, "uni"))
+    held = TP.SavedRun(spark, scratch_dir).held_terms(spark.createDataFrame([("uni", "a"), ("bi", "b")], "view string, term string"))
+    assert sorted(map(tuple, held.collect())) == [("uni", "d000", "a"), ("uni", "d001", "a")]
+    capsys.readouterr()
+    held.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_saved_runs_are_summarised_without_tokenising_or_fitting(spark, scratch_dir, monkeypatch):
     docs = planted_docs()[1]
     run = TP.SavedRun(spark, scratch_dir)
