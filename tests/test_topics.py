@@ -96,6 +96,21 @@ def test_a_model_does_not_depend_on_how_documents_are_dealt(spark, monkeypatch,
     assert found[0] == found[1]
 
 
+def test_views_are_fitted_in_the_same_passes(spark, monkeypatch, scratch_dir):
+    docs = planted_docs()[1]
+    views = {"uni": docs, "bi": [[f"{a} {b}" for a, b in zip(d, d[1:])] for d in docs], "tri": [["once"], []]}
+    fits, fit = [], lda.fit_topics
+    monkeypatch.setattr(lda, "fit_topics", lambda *args: fits.append(1) or fit(*args))
+    run = TP.SavedRun(spark, f"{scratch_dir}/together")
+    run.fit_views({view: TP.TopicInputs.build(tokens_df(spark, d)) for view, d in views.items()}, (2, 3))
+    assert len(fits) == 1
+    alone = TP.SavedRun(spark, f"{scratch_dir}/alone")
+    for view in ("uni", "bi"):
+        alone.fit(view, TP.TopicInputs.build(tokens_df(spark, views[view])), (2, 3))
+    found, expected = (sorted(map(tuple, r.phi().collect())) for r in (run, alone))
+    assert found == expected and {row[0] for row in found} == {"uni", "bi"}
+
+
 def test_term_weights_are_not_sent_through_the_driver(spark, capsys):
     # An array counts as one number in Spark's estimates, so small ones here stand for large ones.
     words = spark.range(40).selectExpr("cast(id % 7 as string) doc_path", "cast(id as int) term_id", "2L n")
