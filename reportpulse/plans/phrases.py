@@ -12,7 +12,8 @@ from reportpulse.config import TokenProfile, materialize, new_run_folder
 from reportpulse.operators import phrases as P
 from reportpulse.operators.ranking import top_k
 from reportpulse.operators.rows import element_rows, struct_rows
-from reportpulse.operators.sentiment import add_sentence_hits, polarity, sentence_score
+from reportpulse.operators.sentiment import (add_sentence_hits, document_measures, polarity,
+                                             sentence_score)
 from reportpulse.operators.tone import phrase_tone
 from reportpulse.plans.context import Corpus
 from reportpulse.plans.sentiment import score_table
@@ -30,6 +31,12 @@ def spanish_documents(c: Corpus, selection: DataFrame | None = None) -> DataFram
     return materialize(P.with_parts(c.with_sentences(selection.select("doc_path"))))
 
 
+def sentence_scores(c: Corpus, docs: DataFrame) -> DataFrame:
+    """Document scores from the kept sentences of ``spanish_documents``, without splitting
+    their texts again."""
+    return add_sentence_hits(docs, c.lexicon).select("doc_path", *document_measures("hits"))
+
+
 @dataclass
 class PhraseModel:
     """Both collocation levels with the token profile they were learned under."""
@@ -150,8 +157,9 @@ def phrased_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def top_phrases_by_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent learned phrases of positive and of negative reports."""
     c = Corpus(spark, folder)
-    view = phrase_view(c, learn(c).merged2)
-    labelled = (score_table(c).select("doc_path", polarity("score").alias("polarity"))
+    docs = spanish_documents(c)
+    view = phrase_view(c, learn(c, docs).merged2)
+    labelled = (score_table(c, sentence_scores(c, docs)).select("doc_path", polarity("score").alias("polarity"))
                 .where(F.col("polarity").isin("positive", "negative")))
     occ = (element_rows(view.join(labelled, "doc_path"), ["doc_path", "polarity"],
                         F.arrays_zip("tokens", "parts"), "z")

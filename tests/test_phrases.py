@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from reportpulse.operators import phrases as P
+from reportpulse.operators import sentiment
 from reportpulse.plans import phrases as PH
 from reportpulse.plans.context import Corpus
 from tests import brute_force as ref
@@ -105,3 +106,14 @@ def test_six_token_sentence_with_one_merge_leaves_the_phrase_view(spark, data_di
     l1 = spark.createDataFrame([("alfa", "beta")], "a string, b string")
     view = PH.phrase_view(c, P.merge_phrases(docs, l1)).first()
     assert view["tokens"] == []
+
+
+def test_top_phrases_split_each_text_once(spark, small, monkeypatch):
+    c = Corpus(spark, small)
+    docs = PH.spanish_documents(c)
+    rows = [sorted(map(tuple, scores.join(docs, "doc_path", "left_semi").collect())) for scores in (
+        PH.sentence_scores(c, docs), sentiment.score_documents(c.docs, c.rules, c.lexicon))]
+    stored = {r[0] for r in rows[1]}
+    assert [r for r in rows[0] if r[0] in stored] == rows[1]
+    monkeypatch.setattr(sentiment, "score_documents", None)
+    assert {r["polarity"] for r in PH.top_phrases_by_polarity(spark, small).collect()} <= {"positive", "negative"}
