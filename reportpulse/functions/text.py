@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Whitespace: Unicode space separators, tab through carriage return, the four information
 # separators U+001C-U+001F and NEXT LINE (U+0085).
 WHITESPACE_CLASS = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+# The runs that collapsing changes: most words stand a single space apart already.
+UNEVEN_SPACE = f"{WHITESPACE_CLASS}(?:(?<=[^ ]){WHITESPACE_CLASS}*|{WHITESPACE_CLASS}+)"
 # A token is a maximal run of letters, numbers and '_', or of any other non-space characters.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{Z}\t-\r\x1c-\x1f\x85]+"
 # A word-only token, as used for language detection.
@@ -39,12 +41,12 @@ def clean_text(text: str | Column) -> Column:
     NULL stays NULL.
     """
     joined = F.regexp_replace(col_of(text), LINE_END_HYPHEN, "")
-    return F.trim(F.regexp_replace(joined, WHITESPACE_CLASS + "+", " "))
+    return F.trim(F.regexp_replace(joined, UNEVEN_SPACE, " "))
 
 
 def words_of(cleaned: str | Column) -> Column:
     """The words of a cleaned text: split on single spaces, empty pieces dropped."""
-    return F.filter(F.split(col_of(cleaned), " "), lambda w: w != "")
+    return F.array_remove(F.split(col_of(cleaned), " "), "")
 
 
 def trim_words(words: str | Column, fraction: float) -> Column:
@@ -71,24 +73,22 @@ def sentence_texts(trimmed: str | Column, abbreviations: Iterable[str]) -> Colum
 
     A sentence ends after a word ending in ``.``, ``!`` or ``?`` that is followed by
     another word, unless the word ends in ``.`` and, without that period and lower-cased,
-    is an abbreviation. Each such word gets a line feed appended (line feeds cannot
-    survive cleaning), the mark after the final word is dropped, and the text is split at
-    the marks. The lambda looks at its own word only, so the cost stays linear in the text.
+    is an abbreviation. The text is split after all such marks; then each piece that doesn't
+    end in an abbreviation gets a line feed appended (line feeds cannot survive cleaning), and
+    the rejoined text is split there. So only the last word of a piece is looked up.
     Empty or NULL text gives an empty array.
     """
     abbrevs = _normalized(abbreviations)
+    pieces = F.split(col_of(trimmed), "(?<=[.!?]) ")
 
-    def ends_sentence(w: Column) -> Column:
-        period = w.endswith(".")
-        if abbrevs:
-            period = period & ~F.lower(F.regexp_replace(w, r"\.$", "")).isin(abbrevs)
-        return period | w.endswith("!") | w.endswith("?")
-
-    marked = F.array_join(
-        F.transform(F.split(col_of(trimmed), " "),
-                    lambda w: F.when(ends_sentence(w), F.concat(w, F.lit("\n"))).otherwise(w)),
-        " ")
-    pieces = F.split(F.regexp_replace(marked, "\n$", ""), "\n ")
+    def goes_on(piece: Column) -> Column:
+        word = F.substring_index(piece, " ", -1)
+        return word.endswith(".") & F.lower(F.regexp_replace(word, r"\.$", "")).isin(abbrevs)
+
+    if abbrevs:
+        marked = F.array_join(F.transform(
+            pieces, lambda p: F.when(goes_on(p), p).otherwise(F.concat(p, F.lit("\n")))), " ")
+        pieces = F.split(F.regexp_replace(marked, "\n$", ""), "\n ")
     return F.coalesce(F.filter(pieces, lambda s: s != ""), F.array().cast("array<string>"))
 
 

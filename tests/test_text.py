@@ -1,8 +1,10 @@
 """Cleaning, trimming, sentence splitting, tokenizing and filtering on hand-made text."""
 
+from pyspark.sql import functions as F
+
 from reportpulse.config import TokenProfile
 from reportpulse.operators import sentences as S
-from reportpulse.functions.text import clean_text
+from reportpulse.functions.text import UNEVEN_SPACE, clean_text
 
 
 def docs(spark, *texts):
@@ -22,6 +24,11 @@ def test_clean_text_joins_line_end_hyphens_and_collapses_space(spark):
                    "d4": "a b c"}
 
 
+def test_single_spaces_are_not_replaced(spark):
+    row = docs(spark, "a b  c\td \u00a0 e f").select(F.regexp_count("text", F.lit(UNEVEN_SPACE)), clean_text("text")).first()
+    assert tuple(row) == (3, "a b c d e f")
+
+
 def test_trim_keeps_the_middle_positions(spark):
     w = lambda n: " ".join(f"w{i}" for i in range(1, n + 1))
     df = docs(spark, w(10), w(5), w(1), None, w(90))
