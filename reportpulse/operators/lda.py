@@ -140,20 +140,23 @@ class _Block:
         prior = 1 / (high - low)
         held = self.lengths[self.lengths > 0]
         starts = np.concatenate(([0], np.cumsum(held)[:-1]))
-        owner = np.repeat(np.arange(len(held)), held)
-        weights = self.weights[self.term, low:high]
+        weights = self.weights[:, low:high]
         shares = np.ones((len(held), high - low))
         for docs, width in _batches(held):
             filled = np.arange(width) < held[docs, None]
             entries = np.where(filled, starts[docs, None] + np.arange(width), 0)
-            used, counts = weights[entries], np.where(filled, self.counts[entries], 0.0)[:, None]
+            # A topic's weights stand side by side, so that products run along a document's words.
+            used = np.ascontiguousarray(weights[self.term[entries]].transpose(0, 2, 1))
+            counts = np.where(filled, self.counts[entries], 0.0)[:, None]
             refined = np.ones((len(docs), 1, high - low))
             for _ in range(REFINEMENTS):
-                scale = counts / (used @ refined.transpose(0, 2, 1)).transpose(0, 2, 1)
-                refined = prior + refined * (scale @ used)
+                scale = counts / (refined @ used)
+                refined = prior + refined * (used @ scale.transpose(0, 2, 1)).transpose(0, 2, 1)
             shares[docs] = refined[:, 0]
-        divided = weights * shares[owner]
-        return shares, divided * (self.counts / divided.sum(axis=1))[:, None]
+        divided = weights[self.term]
+        divided *= np.repeat(shares, held, axis=0)
+        divided *= (self.counts / np.einsum("ij->i", divided))[:, None]
+        return shares, divided
 
 
 def _priors(ks: tuple[int, ...]) -> np.ndarray:

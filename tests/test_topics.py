@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -142,6 +143,17 @@ def test_documents_are_refined_in_batches_of_similar_length():
         assert np.allclose(divided[part].sum(axis=1), block.counts[part])
 
 
+def test_dividing_words_holds_no_spare_copies_of_them():
+    rng = np.random.default_rng(6)
+    lengths = np.full(400, 50)
+    block = lda._Block(lengths, np.ones(20_000), rng.integers(0, 90, 20_000), np.arange(90), rng.random((90, 40)))
+    tracemalloc.start()
+    divided = block.divide(0, 40)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * divided.nbytes
+
+
 def count_based_model(spark, n_docs=60, k=5):
     """phi: add-one smoothed term distribution of the documents assigned to each topic
     (document i to topic i % k); theta: one-hot."""
