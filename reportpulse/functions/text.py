@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 # Whitespace: Unicode space separators, tab through carriage return, the four information
 # separators U+001C-U+001F and NEXT LINE (U+0085).
 WHITESPACE_CLASS = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+# The same class, but visible ASCII characters, which most of a text consists of, are ruled out
+# by their range before any Unicode category is looked up.
+SPACE_START = rf"[\x00-\x20\x7f-\x{{10ffff}}&&{WHITESPACE_CLASS}]"
 # The runs that collapsing changes: most words stand a single space apart already.
-UNEVEN_SPACE = f"{WHITESPACE_CLASS}(?:(?<=[^ ]){WHITESPACE_CLASS}*|{WHITESPACE_CLASS}+)"
-# A token is a maximal run of letters, numbers and '_', or of any other non-space characters.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{Z}\t-\r\x1c-\x1f\x85]+"
-# A word-only token, as used for language detection.
-WORD_PATTERN = r"[\p{L}\p{N}_]+"
+UNEVEN_SPACE = f"{SPACE_START}(?:(?<=[^ ]){WHITESPACE_CLASS}*|{WHITESPACE_CLASS}+)"
+# A word is a maximal run of letters, numbers and '_'. The range a-z is part of the letters; it
+# stands first because it decides most characters without a look at their category.
+WORD_PATTERN = r"[a-z[\p{L}\p{N}_]]+"
+# A token is a word or a maximal run of any other non-space characters.
+TOKEN_PATTERN = WORD_PATTERN + r"|[^\p{L}\p{N}_\p{Z}\t-\r\x1c-\x1f\x85]+"
 # A hyphen directly followed by line feeds joins the two halves of a broken word.
 LINE_END_HYPHEN = r"-\n+"
 
@@ -73,28 +77,25 @@ def sentence_texts(trimmed: str | Column, abbreviations: Iterable[str]) -> Colum
 
     A sentence ends after a word ending in ``.``, ``!`` or ``?`` that is followed by
     another word, unless the word ends in ``.`` and, without that period and lower-cased,
-    is an abbreviation. The text is split after all such marks; then each piece that doesn't
-    end in an abbreviation gets a line feed appended (line feeds cannot survive cleaning), and
-    the rejoined text is split there. So only the last word of a piece is looked up.
+    is an abbreviation. The text is split after all such marks; then the pieces are joined
+    again, with a space after an abbreviation and a line feed (which cannot survive cleaning)
+    after any other, and split at the line feeds. So only the last word of a piece is looked up.
     Empty or NULL text gives an empty array.
     """
-    abbrevs = _normalized(abbreviations)
-    pieces = F.split(col_of(trimmed), "(?<=[.!?]) ")
-
-    def goes_on(piece: Column) -> Column:
-        word = F.substring_index(piece, " ", -1)
-        return word.endswith(".") & F.lower(F.regexp_replace(word, r"\.$", "")).isin(abbrevs)
-
+    abbrevs = [f"{a}." for a in _normalized(abbreviations)]
+    # The space comes first in the pattern, so only spaces are checked for a mark before them.
+    pieces = F.split(col_of(trimmed), " (?<=[.!?] )")
     if abbrevs:
-        marked = F.array_join(F.transform(
-            pieces, lambda p: F.when(goes_on(p), p).otherwise(F.concat(p, F.lit("\n")))), " ")
-        pieces = F.split(F.regexp_replace(marked, "\n$", ""), "\n ")
+        marked = F.transform(pieces, lambda p: F.concat(p, F.when(
+            F.lower(F.substring_index(p, " ", -1)).isin(abbrevs), " ").otherwise("\n")))
+        pieces = F.split(F.rtrim(F.array_join(marked, "")), "\n")
     return F.coalesce(F.filter(pieces, lambda s: s != ""), F.array().cast("array<string>"))
 
 
-def tokens_of(sentence: str | Column) -> Column:
-    """Lower-cased word runs and punctuation runs of a sentence, in order."""
-    return F.transform(F.regexp_extract_all(col_of(sentence), F.lit(TOKEN_PATTERN), 0),
+def tokens_of(sentence: str | Column, pattern: str = TOKEN_PATTERN) -> Column:
+    """Lower-cased word runs and punctuation runs of a sentence, in order, or what else
+    ``pattern`` takes for a token."""
+    return F.transform(F.regexp_extract_all(col_of(sentence), F.lit(pattern), 0),
                        lambda t: F.lower(t))
 
 
@@ -107,7 +108,7 @@ def keep_token(t: Column, stopwords: list[str], min_len: int, alphabetic: bool)
     if stopwords:
         cond = cond & ~t.isin(stopwords)
     if alphabetic:
-        cond = cond & (t.rlike(r"^\p{L}+$") | (t.contains("_") & ~t.rlike(r"\p{Nd}")))
+        cond = cond & (t.rlike(r"^[a-z\p{L}]+$") | (t.contains("_") & ~t.rlike(r"\p{Nd}")))
     return cond
 
 

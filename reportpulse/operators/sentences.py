@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from reportpulse.config import DEFAULT_PROFILE, MAX_WORD_LIST_ROWS, TokenProfile, bounded_rows
 from reportpulse.operators.rows import element_counts, element_rows, struct_rows
-from reportpulse.functions.text import (ASCII_PUNCTUATION, WHITESPACE_CLASS, clean_text,
-                                        filter_tokens, sentence_texts, tokens_of, trim_words,
-                                        words_of)
+from reportpulse.functions.text import (ASCII_PUNCTUATION, TOKEN_PATTERN, WHITESPACE_CLASS,
+                                        WORD_PATTERN, clean_text, filter_tokens, sentence_texts,
+                                        tokens_of, trim_words, words_of)
 from reportpulse.sources.tables import abbreviation_values
 
 
@@ -111,11 +111,13 @@ def add_kept_sentences(docs: DataFrame, rules: TextRules, text: str = "text",
     """
     p = rules.profile
     stops = list(rules.stopwords)
+    # No run of punctuation is alphabetic.
+    pattern = WORD_PATTERN if p.alphabetic else TOKEN_PATTERN
     with_s = add_sentences(docs, rules, text, "_sentences").drop(text)
     structs = F.transform(
         "_sentences",
         lambda s, i: F.struct(i.alias("sent_idx"),
-                              filter_tokens(tokens_of(s), stops, p.min_token_len,
+                              filter_tokens(tokens_of(s, pattern), stops, p.min_token_len,
                                             p.alphabetic).alias("tokens")))
     return (with_s.withColumn("_all", structs).drop("_sentences")
             .withColumn(out, F.filter("_all", lambda x: F.size(x["tokens"]) >= p.min_tokens))

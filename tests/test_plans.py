@@ -52,6 +52,11 @@ def test_sentence_rows_do_not_filter_on_the_text_pipeline(corpus, capsys):
         assert not any("regexp" in line for line in filters), filters
 
 
+def test_only_cleaning_replaces_by_pattern(corpus, capsys):
+    plan = plan_of(S.document_tokens(corpus.docs, corpus.rules), capsys)
+    assert plan.count("regexp_replace(") == 2
+
+
 def test_reads_prune_columns(spark, data_dir, capsys):
     plan = plan_of(TP.clean_text(spark, os.path.join(data_dir, "sf0.001")), capsys)
     assert "ReadSchema: struct<doc_path:string,text:string>" in plan

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from reportpulse.config import TokenProfile
 from reportpulse.operators import sentences as S
-from reportpulse.functions.text import UNEVEN_SPACE, clean_text
+from reportpulse.functions.text import (SPACE_START, UNEVEN_SPACE, WHITESPACE_CLASS, WORD_PATTERN,
+                                        clean_text)
 
 
 def docs(spark, *texts):
@@ -52,6 +53,25 @@ def test_sentences_respect_abbreviations_and_round_trip(spark):
     assert [x["sent_idx"] for x in rows] == [0, 1, 2, 3]
 
 
+def test_only_the_last_word_before_a_mark_is_looked_up(spark):
+    df = docs(spark, "Sube etc.. Baja ETC. Sigue . Cierra a la par, etc.", "etc.", ". . .")
+    rows = S.split_sentences(df, rules(abbrevs=("etc",), profile=TokenProfile(trim=0.0)))
+    found = {}
+    for r in rows.orderBy("doc_path", "sent_idx").collect():
+        found.setdefault(r["doc_path"], []).append(r["sentence"])
+    assert found == {"d0": ["Sube etc..", "Baja ETC. Sigue .", "Cierra a la par, etc."],
+                     "d1": ["etc."], "d2": [".", ".", "."]}
+
+
+def test_character_classes_agree_with_their_unicode_categories(spark):
+    chars = (spark.range(1, 0x110000).where(~F.col("id").between(0xD800, 0xDFFF))
+             .select(F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("c")))
+    differ = [F.col("c").rlike(a) != F.col("c").rlike(b) for a, b in (
+        (WORD_PATTERN, r"[\p{L}\p{N}_]"), (SPACE_START, WHITESPACE_CLASS))]
+    assert chars.where(F.col("c").rlike(WORD_PATTERN)).count() > 100_000
+    assert chars.where(differ[0] | differ[1]).isEmpty()
+
+
 def test_empty_and_null_text_give_no_sentences(spark):
     df = docs(spark, "", None, "   ")
     assert S.split_sentences(df, rules(profile=TokenProfile(trim=0.0))).count() == 0
