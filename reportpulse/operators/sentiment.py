score_reports_stemmed: stem each distinct token once

Symptom: score_reports_stemmed spends most of its CPU time in Python, stemming words.
Evidence: joining the stems with the lexicon adds a check for NULL stems, which Spark moves below the step that makes the tokens distinct, so the stemmer ran on every single token: 56 of about 84 seconds of task time.
Fix: the table of distinct tokens and their stems is computed once before it is joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2067 -> 720 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 108 -> 33 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 10203 -> 2952 s, shuffle 7.96 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 76 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1852 -> 787 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 103 -> 35 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -185,7 +185,10 @@ def stemmed_sentence_hits(kept_docs: DataFrame, sentiment_words: DataFrame,
     sentences = struct_rows(kept_docs, [key], "kept")
     tokens = element_rows(sentences, [key, "sent_idx"], "tokens", "term")
     lexicon = stemmed_lexicon(sentiment_words, positive, negative)
-    words = materialize(stem_table(tokens).join(lexicon, "stem").groupBy("term").agg(
+    # Joined directly, the stems would be checked for NULL below the step that makes the terms
+    # distinct, which stems every single token.
+    stems = materialize(stem_table(tokens))
+    words = materialize(stems.join(lexicon, "stem").groupBy("term").agg(
         F.count_if(F.col("category") == positive).alias("p"),
         F.count_if(F.col("category") == negative).alias("n")))
     return (tokens.join(F.broadcast(words) if fits_broadcast(words) else words, "term", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reportpulse.plans import text as T
 from reportpulse.functions.stem import spanish_stem
-from reportpulse.config import TokenProfile
+from reportpulse.config import TokenProfile, materialize
 from reportpulse.functions.dates import parse_created, utc_month_end
 from reportpulse.operators import index as idx
 from reportpulse.operators import sentiment as sen
@@ -301,3 +301,22 @@ def test_selected_texts_are_the_same_above_the_broadcast_bound(spark, medium, mo
     monkeypatch.setattr(context, "fits_broadcast", lambda df: False)
     joined = corpus.texts_of(selection)
     assert joined.exceptAll(picked).isEmpty() and picked.exceptAll(joined).isEmpty()
+
+
+def test_only_distinct_tokens_are_stemmed(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(sen, "materialize", recorded)
+    kept = spark.createDataFrame(
+        [("a", [(0, ["mejoras", "mejoras", "tasa"]), (2, ["tasa"])]), ("b", []), ("c", None)],
+        "doc_path string, kept array<struct<sent_idx:int,tokens:array<string>>>")
+    words = spark.createDataFrame([("mejora", "mejora"), ("deterioro", "caída")],
+                                  "category string, word string")
+    rows = sen.stemmed_sentence_hits(kept, words).collect()
+    assert sorted(map(tuple, rows)) == [("a", 0, 2, 0), ("a", 2, 0, 0)]
+    stemming = [p.split("Generate")[0] for p in plans if "Generate" in p]
+    assert stemming and all("Aggregate" in p.rsplit("ArrowEvalPython", 1)[1] for p in stemming)
